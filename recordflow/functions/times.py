@@ -15,6 +15,10 @@ def stamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def interval(length: timedelta) -> Column:
+    return F.expr(f"INTERVAL {int(length.total_seconds())} SECONDS")
+
+
 def week_start(time: Column) -> Column:
     """The Sunday on which the crawl week of a time begins."""
     day = time.cast("date")

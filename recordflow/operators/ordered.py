@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from recordflow.operators.skew import sample_hot_keys
+from recordflow.sources.workspace import is_large
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -85,6 +86,8 @@ def overall(aggregate: Callable[[Column], Column], value: Column) -> Scan:
 
 def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
     """0 for rows of ordinary keys, else 1 plus the number of sampled cuts at or before the row."""
+    if not is_large(rows):
+        return None
     sample = sample_hot_keys(rows, keys, *order).select("key_hash", F.explode("hits").alias("cut"))
     sampled = sample.select("key_hash", F.to_json("cut", _EXACT_TIMES)).collect()
     if not sampled:

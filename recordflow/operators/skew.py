@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.sources.workspace import is_large
+
 # One row in so many is sampled, and a hot key is split into pieces of about so many rows.
 PIECE_ROWS_SETTING = "spark.recordflow.hotKeyPieceRows"
 DEFAULT_PIECE_ROWS = 10_000
@@ -36,6 +38,8 @@ def sample_hot_keys(rows: DataFrame, keys: Sequence[str], *columns: str) -> Data
 
 def piece_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A column that says into how many pieces to split a row's key; ``None`` if no key is hot."""
+    if not is_large(rows):
+        return None
     hot = sample_hot_keys(rows, keys).select(F.size("hits"), "key_hash").collect()
     if not hot:
         return None

@@ -45,10 +45,11 @@ class Table:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` exactly this table's columns and types; absent columns become null."""
-        present = set(rows.columns)
+        """Give ``rows`` this table's columns and types. Absent columns become null; further ones stay at the end."""
+        present = rows.columns
         return rows.selectExpr(
-            *(f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in self.columns.items())
+            *(f"CAST({name if name in present else 'NULL'} AS {kind}) {name}" for name, kind in self.columns.items()),
+            *(name for name in present if name not in self.columns),
         )
 
 

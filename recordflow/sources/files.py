@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -14,6 +14,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a frame reads, known without running a job; huge where Spark cannot tell."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(place).computeStats().sizeInBytes()) for place in range(sources.size()))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, independent of the working directory."""
     system, location = _resolve(spark, path)
@@ -25,6 +31,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below a path; none if it does not exist."""
+    system, location = _resolve(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)

@@ -9,6 +9,7 @@ import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -43,6 +44,10 @@ class Changes:
         return Changes(self.append | other.append, self.replace | other.replace, self.facts | other.facts)
 
 
+def _part(entry: dict, table: str) -> dict | None:
+    return entry["replace"].get(table) or entry["append"].get(table)
+
+
 class Store:
     """The tables under ``root`` as they were when it was opened, plus the steps committed through it.
 
@@ -53,6 +58,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
+        self._committing = Lock()
         self._log: list[dict] = []
         while files.exists(spark, self._next_entry()):
             self._log.append(json.loads(files.read_text(spark, self._next_entry())))
@@ -66,7 +72,7 @@ class Store:
         return {entry["step"]: entry["facts"] for entry in self._log}
 
     def __contains__(self, table: str) -> bool:
-        return any(table in entry["append"] or table in entry["replace"] for entry in self._log)
+        return any(_part(entry, table) for entry in self._log)
 
     def locate(self, table: str) -> Written:
         """The files that make up a table now."""
@@ -74,20 +80,26 @@ class Store:
         for entry in self._log:
             if table in entry["replace"]:
                 paths = []
-            if part := entry["replace"].get(table) or entry["append"].get(table):
+            if part := _part(entry, table):
                 paths, ddl = paths + part["paths"], part["ddl"]
         if ddl is None:
             raise KeyError(f"no table {table} in {self.root}")
-        return Written(paths, ddl)
+        return Written(paths, STORED[table].ddl if table in STORED else ddl)
 
-    def read(self, table: str) -> DataFrame:
-        return self.locate(table).read(self.spark)
+    def read(self, table: str, origin: str | None = None) -> DataFrame:
+        """A table as it is now.
 
-    def read_appended(self, table: str, step_prefix: str = "") -> DataFrame:
-        """Only the rows that steps whose name starts with ``step_prefix`` appended to a table."""
-        parts = [entry["append"].get(table) for entry in self._log if entry["step"].startswith(step_prefix)]
-        paths = [path for part in parts if part for path in part["paths"]]
-        return Written(paths, self.locate(table).ddl).read(self.spark)
+        Beside the declared columns, jobs write where a row came from. ``origin`` asks for such
+        columns, for example 'record_id bigint'; they are null for rows from elsewhere.
+        """
+        current = self.locate(table)
+        return Written(current.paths, f"{current.ddl}, {origin}" if origin else current.ddl).read(self.spark)
+
+    def written_by(self, step_prefix: str, table: str) -> DataFrame:
+        """The rows, with their origin, that the steps whose name starts with ``step_prefix`` wrote to a table."""
+        parts = [part for entry in self._log if entry["step"].startswith(step_prefix) and (part := _part(entry, table))]
+        ddl = parts[-1]["ddl"] if parts else self.locate(table).ddl
+        return Written([path for part in parts for path in part["paths"]], ddl).read(self.spark)
 
     def write(self, table: str, rows: DataFrame, *partition_by: str) -> Written:
         """Write rows for a table without showing them to readers yet."""
@@ -97,20 +109,21 @@ class Store:
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return Written([path], ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
 
-    def commit(self, step: str, changes: Changes) -> None:
-        """Write the changes and make them visible together."""
+    def write_all(self, changes: Changes) -> Changes:
+        """The same changes with all their rows written, ready to be committed."""
         parts = changes.append | changes.replace
         unwritten = [table for table, rows in parts.items() if isinstance(rows, DataFrame)]
         writes = [partial(self.write, table, parts[table]) for table in unwritten]
         parts.update(zip(unwritten, side_by_side(self.spark, *writes), strict=True))
-        entry = {
-            "step": step,
-            "append": {table: asdict(parts[table]) for table in changes.append},
-            "replace": {table: asdict(parts[table]) for table in changes.replace},
-            "facts": changes.facts,
-        }
-        files.create_text(self.spark, self._next_entry(), json.dumps(entry, indent=1))
-        self._log.append(entry)
+        append, replace = ({table: parts[table] for table in tables} for tables in (changes.append, changes.replace))
+        return Changes(append, replace, changes.facts)
+
+    def commit(self, step: str, changes: Changes) -> None:
+        """Write the changes and make them visible together."""
+        entry = {"step": step, **asdict(self.write_all(changes))}
+        with self._committing:
+            files.create_text(self.spark, self._next_entry(), json.dumps(entry, indent=1))
+            self._log.append(entry)
 
     def once(self, step: str, work: Callable[[], Changes]) -> None:
         """Do ``work`` and commit it, unless a step of this name is already finished."""
@@ -119,5 +132,6 @@ class Store:
 
     def publish(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace one table and return it as read back."""
-        self.commit(f"publish/{table}", Changes(replace={table: self.write(table, rows, *partition_by)}))
-        return self.read(table)
+        written = self.write(table, rows, *partition_by)
+        self.commit(f"publish/{table}", Changes(replace={table: written}))
+        return written.read(self.spark)

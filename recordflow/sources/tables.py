@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.schemas import FEEDS, TABLES
+from recordflow.sources.files import input_bytes
 from recordflow.sources.store import Changes, Store, Written
 from recordflow.sources.workspace import output_folder
 
+_BYTES_WORTH_A_TASK = 32 << 10
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> Written:
     store = Store(spark, data_dir)
@@ -35,10 +39,11 @@ def read_documents(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Repartition a scan that has fewer splits than there are cores; leave larger ones where they lie.
 
-    Markup compresses so well that a single split can hold minutes of parsing.
+    Markup compresses so well that even the smallest split can hold many seconds of parsing.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, input_bytes(scan)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return scan.repartition(tasks, *key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
 def in_page_range(pages: DataFrame, first_page: int | None, end_page: int | None) -> DataFrame:

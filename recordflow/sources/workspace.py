@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from recordflow.sources import files
 
+# By default an input is large from the size of the smallest split that Spark gives to one task.
+LARGE_INPUT_SETTING = "spark.recordflow.largeInputBytes"
+DEFAULT_LARGE_INPUT = 4 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -48,6 +52,16 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether a frame reads enough for an extra job, such as a search for hot keys, to pay off."""
+    return files.input_bytes(rows) >= int(rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(DEFAULT_LARGE_INPUT)))
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Prepare a frame for being read several times: materialized, unless computing it again is cheaper."""
+    return materialize(rows) if is_large(rows) else rows
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, also returning the row count taken while writing."""
     written = Observation()
