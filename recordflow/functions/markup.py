@@ -8,11 +8,12 @@ or stray table content around as browsers would. It only lists matches; Spark ju
 
 import html
 import re
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import lru_cache, partial
 from html.entities import html5
 from typing import NamedTuple
-from xml.etree.ElementTree import Element, TreeBuilder
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,49 +22,37 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 # Element categories of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW_TEXT = "iframe noembed noframes noscript script style textarea title xmp".split()
+_RAW_TEXT = "iframe noembed noframes noscript script style template textarea title xmp".split()
 _BLOCKS = frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
-_SCOPES = frozenset("button caption object table td template th".split())
+_SCOPES = frozenset("button caption object table td th".split())
 _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
-_FRAME = frozenset("html head body".split())
-
-_IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
-_TOKEN = re.compile(
-    rf"""((?:[^<]++|<(?![a-z!?/]))*+)                                     # text, followed by
-    (?: <({"|".join(_RAW_TEXT)})(?=[\s/>]){_IN_TAG}>(?:[^<]++|<(?!/\2[\s/>]))*+  # a script or the like,
-      | <(/?[a-z]{_IN_TAG})>                                              # a tag,
-      | <!--(?:-?>|.*?(?:--!?>|\Z))                                       # a comment,
-      | </?[a-z].*                                                        # a tag that is cut off,
-      | <[^>]*+>?                                                         # a declaration
-      | \Z )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_NEVER_NESTED = frozenset("a li td th tr".split())
+_NEVER_OPEN = _VOID | {"html", "head", "body"}
+
+_IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)[^>=]*+)*+"""
+_MARKUP = re.compile(
+    rf"""<(?: (?=[instxINSTX])((?i:{"|".join(_RAW_TEXT)}))(?=[\s/>]){_IN_TAG}>
+              (?:[^<]++|<(?!/(?i:\1)[\s/>]))*+      # a script or the like with its content,
+            | (/?[a-zA-Z]{_IN_TAG})>                # a tag,
+            | !--(?:-?>|.*?(?:--!?>|\Z))            # a comment,
+            | /?[a-zA-Z].*                          # a tag that is cut off
+            | [!?/][^>]*+>? )                       # or a declaration""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _ENTITY = re.compile(r"&#\w+;?|&([a-zA-Z0-9]++(?:;|(?!=)))")
 
 
 class Node(NamedTuple):
-    """Elements with this tag that have one of ``attributes`` with ``containing`` in its value."""
+    """Elements with this tag; if ``containing`` is given, only those that have it in one of ``attributes``."""
 
     tag: str
     containing: str | None = None
     attributes: tuple[str, ...] = ("class",)
 
-    def among(self, elements) -> list[Element]:
-        tag, part, names = self
-        if part is None:
-            return [element for element in elements if element.tag == tag]
-        return [
-            element
-            for element in elements
-            if element.tag == tag
-            for name in names
-            if (value := element.get(name)) is not None and part in value
-        ]
-
 
 class Selector(NamedTuple):
     """The text or ``attribute`` of a ``node``, of its ``child``, or of that child's next ``sibling`` of a kind."""
@@ -73,26 +62,20 @@ class Selector(NamedTuple):
     sibling: Node | None = None
     attribute: str | None = None
 
-    def values(self, scopes: list[Element]) -> list[str | None]:
-        """One value for each distinct element that matches below the scopes."""
-        found = [node for scope in scopes for node in self.node.among(scope.iter(self.node.tag)) if node is not scope]
-        if self.child:
-            found = [match for parent in found for match in self._below(parent)]
-        if self.attribute:
-            return [element.get(self.attribute) for element in dict.fromkeys(found)]
-        return ["".join(element.itertext()) for element in dict.fromkeys(found)]
-
-    def _below(self, parent: Element) -> list[Element]:
-        children = self.child.among(parent)
-        if not (self.sibling and children):
-            return children
-        labels, siblings, matches, waiting = set(children), set(self.sibling.among(parent)), [], False
-        for element in parent:
-            if waiting and element in siblings:
-                matches.append(element)
-                waiting = False
-            waiting = waiting or element in labels
-        return matches
+
+_DIV_WITH_ID = Node("div", "", ("id",))
+
+
+@dataclass(eq=False)
+class _Element:
+    """An element that some node asks for. ``start`` and ``end`` count tags; ``div_ids`` are those around it."""
+
+    attributes: dict[str, str]
+    nodes: list[Node]
+    parent: "_Element | None"
+    div_ids: frozenset[str]
+    start: int
+    end: int | None = None
 
 
 def _attribute_entity(match: re.Match) -> str:
@@ -100,110 +83,143 @@ def _attribute_entity(match: re.Match) -> str:
     return html5.get(match[1], match[0]) if match[1] else html.unescape(match[0])
 
 
-def _read_tag(tag: str) -> tuple[str, dict[str, str] | None]:
-    """A tag's name and attributes, or ``None`` in place of them for an end tag."""
-    (name, *_), *pairs = _ATTRIBUTE.findall(tag)
+def _read_tag(wanted: Mapping[str, list[Node]], tag: str | None) -> tuple[str | None, dict | None, list[Node]]:
+    """A tag's name and, for a start tag, its attributes and the wanted nodes that it matches."""
+    if tag is None:
+        return None, None, []
+    words = _ATTRIBUTE.findall(tag)
+    name, attributes, nodes = words[0][0].lower(), {}, []
     if tag[0] == "/":
-        return name.lower(), None
-    attributes = {}
-    for key, double_quoted, single_quoted, bare in pairs:
+        return name, None, nodes
+    # Of a repeated attribute the first counts, so it is stored last.
+    for key, double_quoted, single_quoted, bare in words[:0:-1]:
         value = double_quoted or single_quoted or bare
-        attributes.setdefault(key.lower(), _ENTITY.sub(_attribute_entity, value) if "&" in value else value)
-    return name.lower(), attributes
+        attributes[key.lower()] = _ENTITY.sub(_attribute_entity, value) if "&" in value else value
+    for node in wanted.get(name, ()):
+        for key in node.attributes:
+            if node.containing is None or (key in attributes and node.containing in attributes[key]):
+                nodes.append(node)
+                break
+    return name, attributes, nodes
 
 
-def _shields(inner: str, name: str) -> bool:
-    """Whether an open ``inner`` element keeps an enclosing ``name`` element from being closed."""
+def _depth_after_closing(name: str, open_names: list[str]) -> int:
+    """How many elements stay open when ``name`` is closed; all of them if it is not open or out of reach."""
     if name in _TABLE_PARTS:
-        return inner == "table"
-    if name in _BLOCKS or name in _SCOPES:
-        return inner in _SCOPES or (name == "li" and inner in ("ol", "ul"))
-    return inner in _SCOPES or inner in _BLOCKS
-
-
-def _parse(page: str, read_tag: Callable) -> Element:
-    tree, open_names = TreeBuilder(), []
-    root = tree.start("html", {})
-
-    def close(name: str) -> None:
-        for depth in range(len(open_names) - 1, -1, -1):
-            if open_names[depth] == name:
-                while len(open_names) > depth:
-                    tree.end(open_names.pop())
-                return
-            if _shields(open_names[depth], name):
-                return
-
-    for text, _, tag in _TOKEN.findall(page.replace("\r\n", "\n").replace("\r", "\n")):
-        if text:
-            tree.data(html.unescape(text) if "&" in text else text)
-        if not tag:
-            continue
-        name, attributes = read_tag(tag)
+        shields = {"table"}
+    elif name in _BLOCKS or name in _SCOPES:
+        shields = _SCOPES | {"ol", "ul"} if name == "li" else _SCOPES
+    else:
+        shields = _SCOPES | _BLOCKS
+    for depth in reversed(range(len(open_names))):
+        if open_names[depth] == name:
+            return depth
+        if open_names[depth] in shields:
+            break
+    return len(open_names)
+
+
+def _find_elements(tags: list[str | None], read_tag: Callable) -> dict[Node, list[_Element]]:
+    """The elements that match each node, in document order."""
+    found, div_ids = defaultdict(list), frozenset()
+    open_names, open_elements, times_open = [""], [None], defaultdict(int)
+    for place, (name, attributes, nodes) in enumerate(map(read_tag, tags), 1):
+        depth = len(open_names)
+        if attributes is None:
+            if not times_open[name]:
+                continue
+            depth = depth - 1 if open_names[-1] == name else _depth_after_closing(name, open_names)
+        elif name in _NEVER_NESTED and times_open[name]:
+            depth = _depth_after_closing(name, open_names)
+        elif times_open["p"] and name in _BLOCKS:
+            depth = _depth_after_closing("p", open_names)
+        while len(open_names) > depth:
+            times_open[open_names.pop()] -= 1
+            if closed := open_elements.pop():
+                closed.end, div_ids = place, closed.div_ids
         if attributes is None:
-            if open_names and open_names[-1] == name:
-                tree.end(open_names.pop())
-            else:
-                close(name)
-        elif name not in _FRAME:
-            if name in _BLOCKS and "p" in open_names:
-                close("p")
-            if name in ("a", "li", "td", "th", "tr") and name in open_names:
-                close(name)
-            tree.start(name, attributes)
-            if name in _VOID:
-                tree.end(name)
-            else:
-                open_names.append(name)
-    for name in reversed(["html", *open_names]):
-        tree.end(name)
-    for template in list(root.iter("template")):
-        template[:], template.text = [], None
-    return root
-
-
-def _trees(pages: pa.Array) -> Iterator[Element]:
+            continue
+        element = _Element(attributes, nodes, open_elements[-1], div_ids, place) if nodes else None
+        for node in nodes:
+            found[node].append(element)
+            if node == _DIV_WITH_ID:
+                div_ids = div_ids | {attributes["id"]}
+        if name not in _NEVER_OPEN:
+            times_open[name] += 1
+            open_names.append(name)
+            open_elements.append(element)
+    return found
+
+
+def _read_pages(pages: pa.Array, nodes: Iterable[Node]) -> Iterator[tuple[dict[Node, list[_Element]], list[str]]]:
+    """Each page's matching elements, and the texts between its tags."""
+    wanted = defaultdict(list)
+    for node in set(nodes):
+        wanted[node.tag].append(node)
     # Pages of one site repeat most tags letter for letter.
-    read_tag = lru_cache(maxsize=4096)(_read_tag)
-    return (_parse(page.as_py() or "", read_tag) for page in pages)
+    read_tag = lru_cache(maxsize=4096)(partial(_read_tag, wanted))
+    for page in pages:
+        parts = _MARKUP.split((page.as_py() or "").replace("\r\n", "\n").replace("\r", "\n"))
+        yield _find_elements(parts[2::3], read_tag), parts[::3]
+
+
+def _select(selector: Selector, found: dict[Node, list[_Element]]) -> list[_Element]:
+    node, child, sibling, _ = selector
+    if not child:
+        return found[node]
+    children = [element for element in found[child] if element.parent and node in element.parent.nodes]
+    if not sibling:
+        return children
+    matches, labelled = [], set()
+    for element in found[sibling]:
+        while children and children[0].start < element.start:
+            labelled.add(children.pop(0).parent)
+        if element.parent in labelled:
+            labelled.remove(element.parent)
+            matches.append(element)
+    return matches
+
+
+def _value(element: _Element, attribute: str | None, texts: list[str]) -> str | None:
+    if attribute:
+        return element.attributes.get(attribute)
+    return "".join(map(html.unescape, texts[element.start : element.end]))
+
+
+def page_matches(page: Column, selector: Selector) -> Column:
+    """The list of the selector's values on a page, in document order."""
+
+    @F.arrow_udf("array<string>")
+    def find_values(pages: pa.Array) -> pa.Array:
+        values = [
+            [_value(element, selector.attribute, texts) for element in _select(selector, found)]
+            for found, texts in _read_pages(pages, filter(None, selector[:3]))
+        ]
+        return pa.array(values, pa.list_(pa.string()))
+
+    return find_values(page)
 
 
 def container_matches(page: Column, container_class: str, selectors: Mapping[str, Selector]) -> Column:
-    """For each div of exactly this class, in order: its ``id`` and each selector's list of values.
+    """For each div of exactly this class, in order: its ``id`` and each selector's values, null if there are none.
 
     The selectors look inside all divs of the page that have the container's id.
     """
+    container = Node("div", container_class)
+    nodes = [container, _DIV_WITH_ID, *(node for selector in selectors.values() for node in selector[:3] if node)]
     result = pa.list_(pa.struct({"id": pa.string(), **dict.fromkeys(selectors, pa.list_(pa.string()))}))
 
-    def containers(root: Element) -> list[dict]:
-        ids, scopes = [], {}
-        for div in root.iter("div"):
-            if div.get("class") == container_class:
-                ids.append(div.get("id"))
-            if div.get("id") is not None:
-                scopes.setdefault(div.get("id"), []).append(div)
-        matches = {
-            key: {"id": key, **{name: selector.values(scopes.get(key, [])) for name, selector in selectors.items()}}
-            for key in set(ids)
-        }
-        return [matches[key] for key in ids]
+    def containers(found: dict[Node, list[_Element]], texts: list[str]) -> list[dict]:
+        matches = defaultdict(dict)
+        for name, selector in selectors.items():
+            for element in _select(selector, found):
+                for div_id in (element.parent if selector.child else element).div_ids:
+                    matches[div_id].setdefault(name, []).append(_value(element, selector.attribute, texts))
+        ids = [div.attributes.get("id") for div in found[container] if div.attributes["class"] == container_class]
+        return [{"id": div_id, **matches[div_id]} for div_id in ids]
 
     @F.arrow_udf(from_arrow_type(result))
     def find_containers(pages: pa.Array) -> pa.Array:
-        return pa.array([containers(root) for root in _trees(pages)], result)
+        return pa.array([containers(*page) for page in _read_pages(pages, nodes)], result)
 
     return find_containers(page)
-
-
-def child_attributes(page: Column, parent: Node, tag: str, attribute: str) -> Column:
-    """The attribute of every ``tag`` element directly below a ``parent``, in document order."""
-
-    def values(root: Element) -> list[str | None]:
-        children = {child for element in parent.among(root.iter(parent.tag)) for child in element}
-        return [element.get(attribute) for element in root.iter(tag) if element in children]
-
-    @F.arrow_udf("array<string>")
-    def find_attributes(pages: pa.Array) -> pa.Array:
-        return pa.array([values(root) for root in _trees(pages)], pa.list_(pa.string()))
-
-    return find_attributes(page)

@@ -17,9 +17,16 @@ def is_number(digits: Column) -> Column:
     return F.coalesce(digits.rlike(r"^(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)\z"), F.lit(False))
 
 
+def to_decimal(digits: Column, decimal_type: str) -> Column:
+    """A ``number_text`` rounded half up to a type of up to 19 digits; null if it is unreadable or too large."""
+    # Parsing takes quadratic time. In a very long text, only so many digits can affect the result.
+    deciding = F.regexp_extract(digits, r"^(?:0(?=[0-9]))*+([0-9]{0,20}+(?:\.[0-9]{0,20}+|\z))[0-9]*+\z", 1)
+    return F.when(F.octet_length(digits) > 64, deciding).otherwise(digits).try_cast(decimal_type)
+
+
 def whole_amount(digits: Column) -> Column:
     """A ``number_text`` rounded half up to a bigint; null if it is unreadable or too large."""
-    return digits.try_cast("decimal(19,0)").try_cast("bigint")
+    return to_decimal(digits, "decimal(19,0)").try_cast("bigint")
 
 
 def exceeds_decimals(digits: Column, decimals: int) -> Column:

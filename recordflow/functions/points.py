@@ -26,6 +26,12 @@ def point_text(lng_text: Column, lat_text: Column) -> Column:
     return F.concat(F.lit("POINT("), lng_text, F.lit(" "), lat_text, F.lit(")"))
 
 
+def parse_point(text: Column) -> Column:
+    """The struct of ``lng`` and ``lat`` in a point's well-known text; null unless both are numbers."""
+    lng, lat = (coordinate(F.regexp_extract(text, r"^POINT\( *+([^ ]++) ++([^ )]++) *+\)\z", part)) for part in (1, 2))
+    return F.when(lng.isNotNull() & lat.isNotNull(), F.struct(lng.alias("lng"), lat.alias("lat")))
+
+
 def has_point() -> Column:
     """Whether the row has both ``lng`` and ``lat``."""
     return F.col("lng").isNotNull() & F.col("lat").isNotNull()

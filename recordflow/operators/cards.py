@@ -35,7 +35,7 @@ def normalize_cards(cards: DataFrame) -> DataFrame:
             "price": numbers.whole_amount(price_digits),
             "currency": numbers.currency_code(F.col("price_text")),
             **{room: F.col(f"{room}_text").try_cast(TRACKED_TYPES[room]) for room in ROOMS},
-            "living_area": area_digits.try_cast(TRACKED_TYPES["living_area"]),
+            "living_area": numbers.to_decimal(area_digits, TRACKED_TYPES["living_area"]),
             "area_rounded": numbers.exceeds_decimals(area_digits, 4),
             "lng": F.when(has_point(), F.col("lng")),
             "lat": F.when(has_point(), F.col("lat")),

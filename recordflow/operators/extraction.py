@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.markup import Node, Selector, child_attributes, container_matches
+from recordflow.functions.markup import Node, Selector, container_matches, page_matches
 from recordflow.functions.text import squeeze_spaces
 from recordflow.operators.ordered import last_per_key
 
@@ -38,7 +38,7 @@ ICON_FIELDS = {
     )
     for field, label in ICON_LABELS.items()
 }
-GALLERY_IMAGE = (Node("div", "sp-image-container"), "img", "data-medium")
+GALLERY_IMAGE = Selector(Node("div", "sp-image-container"), Node("img"), attribute="data-medium")
 
 ALL_FIELDS = CARD_FIELDS | ICON_FIELDS
 
@@ -61,7 +61,7 @@ def extract_cards(pages: DataFrame, fields: Sequence[str] = tuple(ALL_FIELDS)) -
     for field in fields:
         columns.append(_only_match(field))
         if field == "price_text":
-            columns.append((F.size("card.price_text") == 1).alias("price_present"))
+            columns.append(F.size("card.price_text").eqNullSafe(1).alias("price_present"))
     return pages.select(*page_columns, F.posexplode(cards).alias("card_pos", "card")).select(
         *page_columns, "card_pos", F.col("card.id").alias("listing_id"), *columns
     )
@@ -73,7 +73,7 @@ def card_count(html: Column) -> Column:
 
 def gallery(html: Column) -> Column:
     """The image addresses of a detail page in gallery order; an image without address gives null."""
-    return child_attributes(html, *GALLERY_IMAGE)
+    return page_matches(html, GALLERY_IMAGE)
 
 
 def latest_galleries(detail_pages: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql.types import ArrayType
 from recordflow.operators.skew import sample_hot_keys
 from recordflow.sources.workspace import is_large
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Cuts travel as JSON, which by default would lose the microseconds that tell rows apart.
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXACT_TIMES = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}
 
 
 @dataclass(frozen=True)
@@ -84,26 +86,6 @@ def overall(aggregate: Callable[[Column], Column], value: Column) -> Scan:
     return Scan(value, whole, _unordered(aggregate), whole, lambda own, carried: F.coalesce(carried, own))
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """0 for rows of ordinary keys, else 1 plus the number of sampled cuts at or before the row."""
-    if not is_large(rows):
-        return None
-    sample = sample_hot_keys(rows, keys, *order).select("key_hash", F.explode("hits").alias("cut"))
-    sampled = sample.select("key_hash", F.to_json("cut", _EXACT_TIMES)).collect()
-    if not sampled:
-        return None
-    cut_list = F.lit(f"[{','.join(cut for _, cut in sampled)}]")
-    cuts = F.sort_array(F.from_json(cut_list, ArrayType(sample.schema["cut"].dataType), _EXACT_TIMES))
-    position = F.struct(*keys, *order)
-    halvings = F.lit([1 << bit for bit in reversed(range(len(sampled).bit_length()))])
-    cuts_passed = F.aggregate(
-        halvings,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
-    )
-    return F.when(F.xxhash64(*keys).isin({key_hash for key_hash, _ in sampled}), cuts_passed + 1).otherwise(0)
-
-
 class KeyedOrder:
     """The rows of each key, sorted ascending (nulls first) by ``order``.
 
@@ -113,36 +95,57 @@ class KeyedOrder:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        self._slice = _slice_number(like, keys, order)
+        self._slice = "_".join(["_slice_of", *keys, "by", *order])
+        self._cuts: list[str] = []
+        if is_large(like):
+            sample = sample_hot_keys(like, keys, *order).select("key_hash", F.explode("hits").alias("cut"))
+            sampled = sample.orderBy("cut").select("key_hash", F.to_json("cut", _EXACT_TIMES)).collect()
+            self._cuts = [cut for _, cut in sampled]
+            self._cuts_type = ArrayType(sample.schema["cut"].dataType)
+            self._is_hot = F.xxhash64(*keys).isin({key_hash for key_hash, _ in sampled})
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. Successive scans of one order share a single shuffle and sort."""
-        if self._slice is None:
-            window = Window.partitionBy(*self._keys).orderBy(*self._order)
-            return rows.withColumns({name: scan.in_slice(scan.value, window) for name, scan in scans.items()})
-
-        slice_name = "_".join(["_slice_of", *self._keys, "by", *self._order])
-        if slice_name not in rows.columns:
-            rows = rows.withColumn(slice_name, self._slice)
-        window = Window.partitionBy(*self._keys, slice_name).orderBy(*self._order)
-        scanned = rows.withColumns({name: scan.in_slice(scan.value, window) for name, scan in scans.items()})
+        if not self._cuts:
+            return self._windowed(rows, self._keys, scans)
+        if self._slice not in rows.columns:
+            rows = self._sliced(rows)
         # There is one carry per slice of a hot key, and the bounded sample bounds the slices.
-        carries = F.broadcast(self._carries(rows, slice_name, scans))
+        carries = F.broadcast(self._carries(rows, scans))
         return (
-            scanned.join(carries, F.struct(*self._keys, slice_name) == F.col("_carry_to"), "left")
+            self._windowed(rows, [*self._keys, self._slice], scans)
+            .join(carries, F.struct(*self._keys, self._slice) == F.col("_carry_to"), "left")
             .withColumns({name: scan.merge(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()})
             .drop("_carry_to", "_carry")
         )
 
-    def _carries(self, rows: DataFrame, slice_name: str, scans: dict[str, Scan]) -> DataFrame:
+    def _windowed(self, rows: DataFrame, partition: list[str], scans: dict[str, Scan]) -> DataFrame:
+        window = Window.partitionBy(*partition).orderBy(*self._order)
+        return rows.withColumns({name: scan.in_slice(scan.value, window) for name, scan in scans.items()})
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts at or before each row of a hot key; 0 for other rows.
+
+        This is a binary search spelled out level by level, which keeps it in generated code.
+        """
+        found = F.col(self._slice)
+        position = F.when(self._is_hot, F.struct(*self._keys, *self._order))
+        rows = rows.withColumns({"_position": position, self._slice: F.lit(0)})
+        for level in reversed(range(len(self._cuts).bit_length())):
+            middles = ",".join(self._cuts[2**level - 1 :: 2 ** (level + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), self._cuts_type, _EXACT_TIMES), found)
+            rows = rows.withColumn(self._slice, 2 * found + F.when(middle <= F.col("_position"), 1).otherwise(0))
+        return rows.drop("_position")
+
+    def _carries(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self._order)
-        slices = Window.partitionBy(*self._keys).orderBy(slice_name)
+        slices = Window.partitionBy(*self._keys).orderBy(self._slice)
         carried = [scan.across_slices(F.col(name), slices).alias(name) for name, scan in scans.items()]
         return (
-            rows.where(F.col(slice_name) > 0)
-            .groupBy(*self._keys, slice_name)
+            rows.where(self._is_hot)
+            .groupBy(*self._keys, self._slice)
             .agg(*(scan.summarize(scan.value, position).alias(name) for name, scan in scans.items()))
-            .select(F.struct(*self._keys, slice_name).alias("_carry_to"), F.struct(*carried).alias("_carry"))
+            .select(F.struct(*self._keys, self._slice).alias("_carry_to"), F.struct(*carried).alias("_carry"))
         )
 
 

@@ -49,6 +49,18 @@ def piece_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"IF({key_hash} IN ({hashes}), map({pieces})[{key_hash}], 1)")
 
 
+def cluster_by(rows: DataFrame, key: str, row_id: str) -> tuple[DataFrame, list[str]]:
+    """Shuffle rows so that those of a key lie together, those of a hot key in several pieces.
+
+    Copies of a row land in the same piece. Returns the rows and the columns that name a piece;
+    dropping copies and grouping by those columns then needs no further shuffle.
+    """
+    pieces = piece_count(rows, [key])
+    if pieces is None:
+        return rows.repartition(key), [key]
+    return rows.withColumn("_salt", F.pmod(F.hash(row_id), pieces)).repartition(key, "_salt"), [key, "_salt"]
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:

@@ -15,6 +15,9 @@ from recordflow.operators.skew import lookup
 from recordflow.schemas import MAX_NUMBER, POINT, ROOMS, TRACKED, TRACKED_TYPES
 from recordflow.sources.workspace import reusable
 
+# What change detection needs to know of a stored version.
+STATE_COLUMNS = ["listing_id", "version_no", *TRACKED]
+
 
 def latest_version(history: DataFrame) -> DataFrame:
     """Each listing's row with the highest ``version_no``."""

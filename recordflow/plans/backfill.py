@@ -1,9 +1,12 @@
 """The backfill: giving area codes to stored versions that have a point but no area yet.
 
 The codes of a listing's highest pending version that can be placed go to all its versions. The
-history is replaced in one step, so a backfill that was stopped can simply be started again.
+history is replaced in one step, which is known by its run time. So a backfill can simply be
+started again after a stop, whether or not it got as far as its commit.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from recordflow.operators.skew import lookup
 from recordflow.operators.spatial import LocalityMap
 from recordflow.operators.versions import latest_version
 from recordflow.plans.geocoding import area_changes, read_point_answers
+from recordflow.plans.schedule import DEFAULT_RUN_TIME
 from recordflow.schemas import AREA_CODES, DIMENSIONS, POINT
 from recordflow.sources.store import Changes
 from recordflow.sources.tables import open_store, read_table
@@ -27,34 +31,49 @@ def _backfilled(history: DataFrame, places: DataFrame, origin: str) -> DataFrame
     return areas.overwrite_codes(history, decisions.withColumnRenamed("version_no", "source_version_no"), origin)
 
 
-def area_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def area_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Backfill area codes from the geocoder's answers, and insert the areas they name for the first time.
 
     Returns every version's codes afterwards, with the response that decided them.
     """
     store = open_store(spark, data_dir, out_dir, "listing_version", *DIMENSIONS)
-    history = store.read("listing_version")
-    answers = materialize(read_point_answers(spark, data_dir, store.read("locality_dim")))
-    places = answers.select(*POINT, *AREA_CODES, "response_id")
-    updated, new_areas = side_by_side(
-        spark,
-        lambda: store.write("listing_version", _backfilled(history, places, "response_id")),
-        lambda: area_changes(store, areas.first_asked(areas.pending_versions(history), answers, _VERSION), _VERSION),
-    )
-    store.commit("backfill-areas", Changes(replace={"listing_version": updated}) | new_areas)
-    return updated.read(spark).select(*_VERSION, *AREA_CODES, "response_id")
 
+    def fill() -> Changes:
+        history = store.read("listing_version")
+        answers = materialize(read_point_answers(spark, data_dir, store.read("locality_dim")))
+        places = answers.select(*POINT, *AREA_CODES, "response_id")
+        offered = areas.first_asked(areas.pending_versions(history), answers, _VERSION)
+        updated, new_areas = side_by_side(
+            spark,
+            lambda: store.write("listing_version", _backfilled(history, places, "response_id")),
+            lambda: store.write_all(area_changes(store, offered, _VERSION)),
+        )
+        return Changes(replace={"listing_version": updated}) | new_areas
+
+    step = f"backfill-from-answers/{run_time.isoformat()}/"
+    store.once(step, fill)
+    return store.written_by(step, "listing_version").select(*_VERSION, *AREA_CODES, "response_id")
 
-def area_backfill_spatial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def area_backfill_spatial(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Backfill area codes from the stored locality boundaries.
 
     Returns every version's codes afterwards, with the version whose point decided them.
     """
     store = open_store(spark, data_dir, out_dir, "listing_version", "locality_dim")
-    history = store.read("listing_version")
-    places = LocalityMap.of(store.read("locality_dim")).locate(areas.pending_versions(history))
-    updated = store.publish("listing_version", _backfilled(history, places, "source_version_no"))
-    return updated.select(*_VERSION, *AREA_CODES, "source_version_no")
+
+    def fill() -> Changes:
+        history = store.read("listing_version")
+        places = LocalityMap.of(store.read("locality_dim")).locate(areas.pending_versions(history))
+        return Changes(replace={"listing_version": _backfilled(history, places, "source_version_no")})
+
+    step = f"backfill-from-boundaries/{run_time.isoformat()}/"
+    store.once(step, fill)
+    return store.written_by(step, "listing_version").select(*_VERSION, *AREA_CODES, "source_version_no")
 
 
 def pending_geocode(spark: SparkSession, data_dir: str) -> DataFrame:

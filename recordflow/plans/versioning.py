@@ -13,7 +13,7 @@ from recordflow.plans.schedule import DEFAULT_RUN_TIME, run_closing_week
 from recordflow.schemas import ARRIVAL_ORDER, POINT, TRACKED
 from recordflow.sources.store import Changes
 from recordflow.sources.tables import open_store, read_table
-from recordflow.sources.workspace import is_large, materialize
+from recordflow.sources.workspace import is_large, materialize, side_by_side
 
 RECORD_COLUMNS = [*ARRIVAL_ORDER, "listing_id", *TRACKED, "detail_url", *POINT]
 VERSION_COLUMNS = ["listing_id", "version_no", "record_id", *TRACKED]
@@ -63,14 +63,21 @@ def weekly_ingest_replay(
     )
     if before is not None:
         feed = feed.where(F.col("week_start") < before)
+    earlier = store.locate("listing_version")
+    start = earlier.read(spark).select(versions.STATE_COLUMNS)
     if is_large(feed):
-        feed = materialize(feed, "week_start")
+        # Each week then reads only its own records, and of the earlier history only the latest versions.
+        feed, start = side_by_side(
+            spark, partial(materialize, feed, "week_start"), partial(materialize, versions.latest_version(start))
+        )
     records = versions.to_stored_types(feed)
+    storable = accepted(records)
     weeks = materialize(feed.groupBy("week_start").agg(F.count_distinct("record_id").alias("records")))
 
     def apply(week: date) -> Changes:
-        arrived = accepted(records).where(F.col("week_start") == week)
-        added = versions.added_versions(arrived, ARRIVAL_ORDER, store.read("listing_version"), run_closing_week(week))
+        since = store.locate("listing_version").without(earlier).read(spark).select(versions.STATE_COLUMNS)
+        arrived = storable.where(F.col("week_start") == week)
+        added = versions.added_versions(arrived, ARRIVAL_ORDER, start.unionByName(since), run_closing_week(week))
         return Changes(append={"listing_version": added})
 
     schedule = sorted(row.week_start for row in weeks.select("week_start").collect())

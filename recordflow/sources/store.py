@@ -30,6 +30,9 @@ class Written:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.ddl).parquet(*self.paths)
 
+    def without(self, other: "Written") -> "Written":
+        return Written([path for path in self.paths if path not in other.paths], self.ddl)
+
 
 @dataclass(frozen=True)
 class Changes:

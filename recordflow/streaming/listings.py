@@ -11,7 +11,7 @@ from recordflow.operators import versions
 from recordflow.operators.ordered import KeyedOrder, earlier_max, following, previous
 from recordflow.operators.rejects import accepted
 from recordflow.plans.versioning import RECORD_COLUMNS, VERSION_COLUMNS, record_rejects
-from recordflow.schemas import ARRIVAL_ORDER, STORED, TRACKED
+from recordflow.schemas import ARRIVAL_ORDER, STORED
 from recordflow.sources.store import Changes, Store, Written
 from recordflow.sources.tables import open_store
 from recordflow.sources.workspace import materialize, reusable
@@ -22,7 +22,6 @@ DROP_PERCENT = 5
 
 _VERSIONS = "stream-versions"
 _DROPS = "stream-price-drops"
-_HEAD = ["listing_id", "version_no", *TRACKED]
 _QUOTE = ["listing_id", "observed_at", "deal_type", "currency", "price"]
 
 
@@ -30,8 +29,8 @@ def _listing_heads(store: Store) -> DataFrame:
     """The stream's state, each listing's last version. A history that is there at the start seeds it."""
     for table in ("listing_head", "listing_version"):
         if table in store:
-            return store.read(table).select(_HEAD)
-    return Written([], STORED["listing_version"].ddl).read(store.spark).select(_HEAD)
+            return store.read(table).select(versions.STATE_COLUMNS)
+    return Written([], STORED["listing_version"].ddl).read(store.spark).select(versions.STATE_COLUMNS)
 
 
 def follow_versions(store: Store, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -45,9 +44,10 @@ def follow_versions(store: Store, records: DataFrame, every: str | None = None)
         new = versions.added_versions(accepted(typed), ARRIVAL_ORDER, heads, utc_now())
         written = store.write("listing_version", new)
         added = written.read(store.spark)
+        new_heads = versions.latest_version(heads.unionByName(added.select(versions.STATE_COLUMNS)))
         return Changes(
             append={"listing_version": written, "record_rejects": record_rejects(typed, heads, added)},
-            replace={"listing_head": versions.latest_version(heads.unionByName(added.select(_HEAD)))},
+            replace={"listing_head": new_heads},
         )
 
     return commit_batches(without_repeats(records.select(RECORD_COLUMNS)), store, _VERSIONS, changes_for, every)

@@ -4,10 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from recordflow.operators.skew import PIECE_ROWS_SETTING
 from recordflow.session import build_session
-from recordflow.sources.workspace import LARGE_INPUT_SETTING
 from tests.odd_tables import write_odd_tables
+from tests.support import splitting_hot_keys
 
 
 @pytest.fixture(scope="session")
@@ -37,9 +36,5 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def at_scale(spark) -> Iterator[None]:
-    """Treat every input as large and every key with a dozen rows as hot, so that small tests take the split plans."""
-    spark.conf.set(LARGE_INPUT_SETTING, "0")
-    spark.conf.set(PIECE_ROWS_SETTING, "4")
-    yield
-    spark.conf.unset(LARGE_INPUT_SETTING)
-    spark.conf.unset(PIECE_ROWS_SETTING)
+    with splitting_hot_keys(spark):
+        yield

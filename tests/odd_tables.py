@@ -62,12 +62,13 @@ def card_html(listing_id, price_text="USD 100", lng_text=None, lat_text=None, **
     """A card in the site's markup."""
     icons = {"rooms_total_text": "Total Rooms:", "rooms_bed_text": "Bedrooms:", "living_area_text": "Living SqM:"}
     pin = "".join(f' data-{axis}="{text}"' for axis, text in (("lng", lng_text), ("lat", lat_text)) if text is not None)
+    price = f'<span class="gallery-price-main"><a href="/offer/{listing_id}">{price_text}</a></span>'
     return "".join(
         [
             '<div class="gallery-item-container"' + ("" if listing_id is None else f' id="{listing_id}"') + ">",
             '<div class="badge card-trans-type">For Sale</div>',
             '<div class="gallery-title"><a title="Nice &amp; quiet">Nice</a></div>',
-            f'<span class="gallery-price-main"><a href="/offer/{listing_id}">{price_text}</a></span>' * bool(price_text),
+            price if price_text else "",
             '<div class="gallery-icons">',
             *(
                 f'<img data-original-title="{label}"><span class="gallery-attr-item-value">{texts[field]}</span>'
@@ -141,14 +142,16 @@ class _OddRows(random.Random):
         return self.choice([html] * 7 + [html[: html.rfind(">", 0, len(html) // 2) + 1], "<h1>Busy</h1>", None])
 
     def search_pages(self) -> list[dict]:
+        def cards() -> str:
+            listings = ["promoted", *self.choices([*LISTINGS, None], k=3)]
+            return "".join(card_html(listing, **self.card_texts()) for listing in listings)
+
         return [
             {
                 "run_id": self.mostly_first([1, 2, 3]),
                 "page_no": self.mostly_first([1, 0, -1, 2, 3, 4, 6, 9, 2**31 - 1]),
                 "observed_at": self.crawl_time(),
-                "html": self.page(
-                    "".join(card_html(key, **self.card_texts()) for key in ["promoted", *self.choices([*LISTINGS, None], k=3)])
-                ),
+                "html": self.page(cards()),
             }
             for _ in range(60)
         ]

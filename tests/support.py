@@ -1,6 +1,7 @@
 """Helpers for writing small tables and for comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -9,7 +10,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from recordflow.operators.skew import PIECE_ROWS_SETTING
 from recordflow.schemas import FEEDS, TABLES
+from recordflow.sources.workspace import LARGE_INPUT_SETTING
 
 SUNDAY = datetime(2024, 1, 7, 4)
 
@@ -42,6 +45,23 @@ _FEED_DEFAULTS = {
 }
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def splitting_hot_keys(spark):
+    """Treat every input as large and every key with a dozen rows as hot, so that small tests take the split plans."""
+    return settings(spark, {LARGE_INPUT_SETTING: "0", PIECE_ROWS_SETTING: "4"})
+
+
 def after(**length) -> datetime:
     return SUNDAY + timedelta(**length)
 
@@ -74,6 +94,11 @@ def table_rows(folder: str, name: str) -> list[dict]:
     return list({tuple(row[column] for column in TABLES[name].key): row for row in rows}.values())
 
 
+def latest_rows(folder: str) -> list[dict]:
+    history = sorted(table_rows(folder, "listing_version"), key=lambda row: row["version_no"])
+    return list({row["listing_id"]: row for row in history}.values())
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
