@@ -4,15 +4,18 @@ Spark's ``xpath`` needs well-formed XML, which crawled pages are not. The helper
 the way browsers do in the respects that matter for scraping: any letter case, entities, comments,
 scripts, omitted end tags and pages that are cut off. It does not move misnested formatting tags
 or stray table content around as browsers would. It only lists matches; Spark judges them.
+
+Pages of one site repeat most of their markup letter for letter. So each tag is read once, each
+step from one nesting to the next is worked out once, and from then on both are looked up.
 """
 
 import html
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
-from functools import lru_cache, partial
+from collections.abc import Iterator, Mapping
 from html.entities import html5
+from itertools import accumulate, compress, count
+from operator import attrgetter, getitem, not_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 # Element categories of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW_TEXT = "iframe noembed noframes noscript script style template textarea title xmp".split()
+_RAW_TEXT = "|".join("iframe noembed noframes noscript script style template textarea title xmp".split())
 _BLOCKS = frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul".split()
@@ -33,17 +36,22 @@ _NEVER_NESTED = frozenset("a li td th tr".split())
 _NEVER_OPEN = _VOID | {"html", "head", "body"}
 
 _IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)[^>=]*+)*+"""
-_MARKUP = re.compile(
-    rf"""<(?: (?=[instxINSTX])((?i:{"|".join(_RAW_TEXT)}))(?=[\s/>]){_IN_TAG}>
-              (?:[^<]++|<(?!/(?i:\1)[\s/>]))*+      # a script or the like with its content,
-            | (/?[a-zA-Z]{_IN_TAG})>                # a tag,
-            | !--(?:-?>|.*?(?:--!?>|\Z))            # a comment,
-            | /?[a-zA-Z].*                          # a tag that is cut off
-            | [!?/][^>]*+>? )                       # or a declaration""",
+_TAG = re.compile(rf"(?!(?i:{_RAW_TEXT})[\s/>])(/?[a-zA-Z][^\s/>=]*+)({_IN_TAG})>([^<]*+)", re.ASCII)
+_NO_ELEMENT = re.compile(
+    rf"""(?: ((?i:{_RAW_TEXT}))(?=[\s/>]){_IN_TAG}>
+             (?:[^<]++|<(?!/(?i:\1)[\s/>]))*+      # a script or the like with its content,
+           | !--(?:-?>|.*?(?:--!?>|\Z))            # a comment,
+           | /?[a-zA-Z].*                          # a tag that is cut off
+           | [!?/][^>]*+>?                         # or a declaration,
+         )([^<]*+)                                 # and the text after it""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _ENTITY = re.compile(r"&#\w+;?|&([a-zA-Z0-9]++(?:;|(?!=)))")
+# Python refuses to convert thousands of digits; any number of eight or more lies beyond Unicode.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# A reader starts afresh after so many tags, which bounds its memory.
+_REMEMBERED_TAGS = 200_000
 
 
 class Node(NamedTuple):
@@ -66,124 +74,155 @@ class Selector(NamedTuple):
 _DIV_WITH_ID = Node("div", "", ("id",))
 
 
-@dataclass(eq=False)
-class _Element:
-    """An element that some node asks for. ``start`` and ``end`` count tags; ``div_ids`` are those around it."""
-
-    attributes: dict[str, str]
-    nodes: list[Node]
-    parent: "_Element | None"
-    div_ids: frozenset[str]
-    start: int
-    end: int | None = None
+def _decoded(text: str) -> str:
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
 
 def _attribute_entity(match: re.Match) -> str:
     """In an attribute, '&copy=1' and '&region' are parts of an address rather than entities."""
-    return html5.get(match[1], match[0]) if match[1] else html.unescape(match[0])
-
-
-def _read_tag(wanted: Mapping[str, list[Node]], tag: str | None) -> tuple[str | None, dict | None, list[Node]]:
-    """A tag's name and, for a start tag, its attributes and the wanted nodes that it matches."""
-    if tag is None:
-        return None, None, []
-    words = _ATTRIBUTE.findall(tag)
-    name, attributes, nodes = words[0][0].lower(), {}, []
-    if tag[0] == "/":
-        return name, None, nodes
-    # Of a repeated attribute the first counts, so it is stored last.
-    for key, double_quoted, single_quoted, bare in words[:0:-1]:
-        value = double_quoted or single_quoted or bare
-        attributes[key.lower()] = _ENTITY.sub(_attribute_entity, value) if "&" in value else value
-    for node in wanted.get(name, ()):
-        for key in node.attributes:
-            if node.containing is None or (key in attributes and node.containing in attributes[key]):
-                nodes.append(node)
-                break
-    return name, attributes, nodes
-
-
-def _depth_after_closing(name: str, open_names: list[str]) -> int:
-    """How many elements stay open when ``name`` is closed; all of them if it is not open or out of reach."""
-    if name in _TABLE_PARTS:
-        shields = {"table"}
-    elif name in _BLOCKS or name in _SCOPES:
-        shields = _SCOPES | {"ol", "ul"} if name == "li" else _SCOPES
-    else:
-        shields = _SCOPES | _BLOCKS
-    for depth in reversed(range(len(open_names))):
-        if open_names[depth] == name:
-            return depth
-        if open_names[depth] in shields:
-            break
-    return len(open_names)
-
-
-def _find_elements(tags: list[str | None], read_tag: Callable) -> dict[Node, list[_Element]]:
-    """The elements that match each node, in document order."""
-    found, div_ids = defaultdict(list), frozenset()
-    open_names, open_elements, times_open = [""], [None], defaultdict(int)
-    for place, (name, attributes, nodes) in enumerate(map(read_tag, tags), 1):
-        depth = len(open_names)
-        if attributes is None:
-            if not times_open[name]:
+    return html5.get(match[1], match[0]) if match[1] else _decoded(match[0])
+
+
+class _Tag:
+    """A tag and the text after it. Its ``kind`` is its name, with '/' for an end tag, and the nodes it matches."""
+
+    __slots__ = ("attributes", "kind", "nodes", "text")
+
+    def __init__(self, name: str, attribute_text: str, text: str, wanted: Mapping[str, list[Node]]):
+        name, attributes, nodes = name.lower(), {}, ()
+        if name in wanted:
+            # Of a repeated attribute the first counts, so it is stored last.
+            for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attribute_text)[::-1]:
+                value = double_quoted or single_quoted or bare
+                attributes[key.lower()] = _ENTITY.sub(_attribute_entity, value) if "&" in value else value
+            for node in wanted[name]:
+                for key in node.attributes:
+                    if node.containing is None or (key in attributes and node.containing in attributes[key]):
+                        nodes += (node,)
+                        break
+        self.kind, self.nodes, self.attributes = (name, nodes) if nodes else name, nodes, attributes
+        self.text = _decoded(text) if "&" in text else text
+
+
+class _Nesting(dict):
+    """A chain of open elements, with the fields that its innermost one gives. It maps a tag's kind to the next."""
+
+    __slots__ = ("depth", "fields", "id_count", "label_of", "name", "names", "nodes", "outer", "selectors", "value_of")
+
+    def __init__(self, selectors: Mapping[str, Selector], outer: "_Nesting | None" = None, name: str = "", nodes=()):
+        self.selectors, self.outer, self.name, self.nodes = selectors, outer, name, nodes
+        self.depth, self.id_count, self.names = 0, 0, frozenset()
+        self.fields, self.label_of, self.value_of = [], set(), set()
+        if outer is None:
+            return
+        self.depth, self.id_count = outer.depth + 1, outer.id_count + (_DIV_WITH_ID in nodes)
+        self.names = outer.names if name in outer.names else outer.names | {name}
+        for field, (node, child, sibling, _) in selectors.items():
+            if node in (outer.nodes if child else nodes):
+                if not sibling and (child or node) in nodes:
+                    self.fields.append(field)
+                if sibling and child in nodes:
+                    self.label_of.add(field)
+                if sibling in nodes:
+                    self.value_of.add(field)
+
+    def __missing__(self, kind: str | tuple[str, tuple[Node, ...]]) -> "_Nesting":
+        name, nodes = (kind, ()) if isinstance(kind, str) else kind
+        here = self.outer if self.name in _NEVER_OPEN else self
+        if name.startswith("/"):
+            here = here._closing(name[1:])
+        elif name:
+            ended = name if name in _NEVER_NESTED and name in here.names else "p" if name in _BLOCKS else None
+            here = _Nesting(self.selectors, here._closing(ended), name, nodes)
+        self[kind] = here
+        return here
+
+    def _closing(self, name: str | None) -> "_Nesting":
+        """What stays open when ``name`` is closed; everything if it is not open or out of reach."""
+        if name not in self.names:
+            return self
+        if name in _TABLE_PARTS:
+            shields = {"table"}
+        elif name in _BLOCKS or name in _SCOPES:
+            shields = _SCOPES | {"ol", "ul"} if name == "li" else _SCOPES
+        else:
+            shields = _SCOPES | _BLOCKS
+        element = self
+        while element.name != name and element.name not in shields:
+            element = element.outer
+        return element.outer if element.name == name else self
+
+
+class _Reader:
+    """Reads one page after another, remembering their markup. ``container`` is the class of the divs to list."""
+
+    def __init__(self, selectors: Mapping[str, Selector], container: str | None = None):
+        self.selectors, self.container = selectors, container
+        nodes = {node for selector in selectors.values() for node in selector[:3] if node}
+        nodes |= {_DIV_WITH_ID, Node("div", container)} if container else set()
+        self.wanted = {tag: [node for node in nodes if node.tag == tag] for tag, *_ in nodes}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.root, self.tags_read = {}, _Nesting(self.selectors), 0
+
+    def _tags(self, page: str) -> list[_Tag]:
+        if self.tags_read > _REMEMBERED_TAGS:
+            self._forget()
+        known, wanted = self.known, self.wanted
+        before, *pieces = page.split("<")
+        self.tags_read += len(pieces)
+        tags = list(map(known.get, pieces))
+        measured, offset = 0, len(before) + 1
+        for place in compress(count(), map(not_, tags)):
+            if match := _TAG.match(pieces[place]):
+                tags[place] = known[pieces[place]] = _Tag(*match.groups(), wanted)
                 continue
-            depth = depth - 1 if open_names[-1] == name else _depth_after_closing(name, open_names)
-        elif name in _NEVER_NESTED and times_open[name]:
-            depth = _depth_after_closing(name, open_names)
-        elif times_open["p"] and name in _BLOCKS:
-            depth = _depth_after_closing("p", open_names)
-        while len(open_names) > depth:
-            times_open[open_names.pop()] -= 1
-            if closed := open_elements.pop():
-                closed.end, div_ids = place, closed.div_ids
-        if attributes is None:
-            continue
-        element = _Element(attributes, nodes, open_elements[-1], div_ids, place) if nodes else None
-        for node in nodes:
-            found[node].append(element)
-            if node == _DIV_WITH_ID:
-                div_ids = div_ids | {attributes["id"]}
-        if name not in _NEVER_OPEN:
-            times_open[name] += 1
-            open_names.append(name)
-            open_elements.append(element)
-    return found
-
-
-def _read_pages(pages: pa.Array, nodes: Iterable[Node]) -> Iterator[tuple[dict[Node, list[_Element]], list[str]]]:
-    """Each page's matching elements, and the texts between its tags."""
-    wanted = defaultdict(list)
-    for node in set(nodes):
-        wanted[node.tag].append(node)
-    # Pages of one site repeat most tags letter for letter.
-    read_tag = lru_cache(maxsize=4096)(partial(_read_tag, wanted))
-    for page in pages:
-        parts = _MARKUP.split((page.as_py() or "").replace("\r\n", "\n").replace("\r", "\n"))
-        yield _find_elements(parts[2::3], read_tag), parts[::3]
-
-
-def _select(selector: Selector, found: dict[Node, list[_Element]]) -> list[_Element]:
-    node, child, sibling, _ = selector
-    if not child:
-        return found[node]
-    children = [element for element in found[child] if element.parent and node in element.parent.nodes]
-    if not sibling:
-        return children
-    matches, labelled = [], set()
-    for element in found[sibling]:
-        while children and children[0].start < element.start:
-            labelled.add(children.pop(0).parent)
-        if element.parent in labelled:
-            labelled.remove(element.parent)
-            matches.append(element)
-    return matches
-
-
-def _value(element: _Element, attribute: str | None, texts: list[str]) -> str | None:
-    if attribute:
-        return element.attributes.get(attribute)
-    return "".join(map(html.unescape, texts[element.start : element.end]))
+            # Anything else may hold further '<', so it is read from the page itself.
+            measured, offset = place, offset + sum(map(len, pieces[measured:place])) + place - measured
+            if match := _TAG.match(page, offset):
+                tag = _Tag(*match.groups(), wanted)
+            else:
+                match = _NO_ELEMENT.match(page, offset)
+                tag = _Tag("", "", match[2] if match else "<" + pieces[place], wanted)
+            covered = match[0].count("<") if match else 0
+            tags[place : place + covered + 1] = [tag, *[_Tag("", "", "", wanted)] * covered]
+        return tags
+
+    def matches(self, page: str | None) -> Iterator[tuple[str | None, str | None, tuple[str, ...]]]:
+        """Each match in document order: its field, its value and the ids of the divs around it.
+
+        A container is a match without field whose value is its id.
+        """
+        tags = self._tags((page or "").replace("\r\n", "\n").replace("\r", "\n"))
+        _, *nestings = accumulate(map(attrgetter("kind"), tags), getitem, initial=self.root)
+        div_ids, labels = {0: ()}, {}
+        for place in compress(count(), map(attrgetter("nodes"), tags)):
+            here, attributes = nestings[place], tags[place].attributes
+            outer, fields = here.outer, here.fields
+            labels.pop(here.depth, None)
+            if here.value_of and (waiting := labels.get(outer.depth)):
+                fields, labels[outer.depth] = [*fields, *(waiting & here.value_of)], waiting - here.value_of
+            if here.label_of:
+                labels[outer.depth] = here.label_of.union(labels.get(outer.depth, ()))
+            if here.id_count > outer.id_count:
+                div_ids[here.id_count] = tuple({*div_ids[outer.id_count], attributes["id"]})
+            if here.name == "div" and attributes.get("class", "") == self.container:
+                yield None, attributes.get("id"), ()
+            for field in fields:
+                _, child, _, attribute = self.selectors[field]
+                value = attributes.get(attribute) if attribute else _text_from(place, tags, nestings)
+                yield field, value, div_ids[(outer.outer if child else outer).id_count]
+
+
+def _text_from(start: int, tags: list[_Tag], nestings: list[_Nesting]) -> str:
+    """The text inside the element that the tag at ``start`` opens."""
+    element, text = nestings[start], tags[start].text
+    for place in range(start + 1, len(tags)):
+        if nestings[place].depth <= element.depth and (nestings[place] is not element or tags[place].nodes):
+            break
+        text += tags[place].text
+    return text
 
 
 def page_matches(page: Column, selector: Selector) -> Column:
@@ -191,10 +230,8 @@ def page_matches(page: Column, selector: Selector) -> Column:
 
     @F.arrow_udf("array<string>")
     def find_values(pages: pa.Array) -> pa.Array:
-        values = [
-            [_value(element, selector.attribute, texts) for element in _select(selector, found)]
-            for found, texts in _read_pages(pages, filter(None, selector[:3]))
-        ]
+        reader = _Reader({"value": selector})
+        values = [[value for _, value, _ in reader.matches(page.as_py())] for page in pages]
         return pa.array(values, pa.list_(pa.string()))
 
     return find_values(page)
@@ -205,21 +242,21 @@ def container_matches(page: Column, container_class: str, selectors: Mapping[str
 
     The selectors look inside all divs of the page that have the container's id.
     """
-    container = Node("div", container_class)
-    nodes = [container, _DIV_WITH_ID, *(node for selector in selectors.values() for node in selector[:3] if node)]
     result = pa.list_(pa.struct({"id": pa.string(), **dict.fromkeys(selectors, pa.list_(pa.string()))}))
 
-    def containers(found: dict[Node, list[_Element]], texts: list[str]) -> list[dict]:
-        matches = defaultdict(dict)
-        for name, selector in selectors.items():
-            for element in _select(selector, found):
-                for div_id in (element.parent if selector.child else element).div_ids:
-                    matches[div_id].setdefault(name, []).append(_value(element, selector.attribute, texts))
-        ids = [div.attributes.get("id") for div in found[container] if div.attributes["class"] == container_class]
-        return [{"id": div_id, **matches[div_id]} for div_id in ids]
+    def containers(reader: _Reader, markup: str | None) -> list[dict]:
+        listed, inside = [], defaultdict(dict)
+        for field, value, div_ids in reader.matches(markup):
+            if field is None:
+                inside[value]["id"] = value
+                listed.append(inside[value])
+            for div_id in div_ids:
+                inside[div_id].setdefault(field, []).append(value)
+        return listed
 
     @F.arrow_udf(from_arrow_type(result))
     def find_containers(pages: pa.Array) -> pa.Array:
-        return pa.array([containers(*page) for page in _read_pages(pages, nodes)], result)
+        reader = _Reader(selectors, container_class)
+        return pa.array((containers(reader, page.as_py()) for page in pages), result, size=len(pages))
 
     return find_containers(page)

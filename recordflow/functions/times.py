@@ -25,15 +25,20 @@ def week_start(time: Column) -> Column:
     return F.date_sub(day, F.dayofweek(day) - 1)
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact number of seconds, as a decimal."""
     return (end - start).cast("decimal(20,6)")
 
 
-def epoch_seconds(time: Column) -> Column:
-    return seconds_between(stamp(datetime(1970, 1, 1)), time)
+def as_instant(time: Column) -> Column:
+    """The time read as UTC, for watermarks, which take no timestamp without zone."""
+    return F.timestamp_micros(micros_between(stamp(datetime(1970, 1, 1)), time))
 
 
 def period_number(time: Column, length: timedelta) -> Column:
     """Which of the consecutive periods of the given length a time falls in."""
-    return F.floor(epoch_seconds(time) / int(length.total_seconds())).cast("bigint")
+    return F.call_function("div", time - stamp(datetime.min), interval(length))

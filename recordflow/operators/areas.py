@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.geocoder import decode_answer, decode_boundary
 from recordflow.functions.points import has_point
+from recordflow.operators.columns import computed_once, parsed_once_per_text
 from recordflow.operators.ordered import first_per_key, last_per_key
 from recordflow.operators.rejects import accepted, rejected
 from recordflow.operators.skew import lookup
@@ -17,26 +18,35 @@ LEVELS = {"region": AREA_CODES[:1], "district": AREA_CODES[:2], "locality": AREA
 AREA_KEY = ["area_level", *AREA_CODES]
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
-    """Add ``usable`` and the decoded codes, names, ``postal_code`` and ``geometry_type``."""
-    # A generator is evaluated once; a plain column would be parsed again for every filter on it.
-    decoded = responses.withColumn("_answer", F.explode(F.array(decode_answer(F.col("body")))))
+def with_answer(responses: DataFrame) -> DataFrame:
+    """Add ``usable`` and what the ``body`` says: the codes, names, ``postal_code`` and ``geometry_type``."""
+    decoded = computed_once(responses, {"_answer": decode_answer(F.col("body"))})
     return decoded.select(*responses.columns, F.col("_answer").isNotNull().alias("usable"), "_answer.*")
 
 
+def decode_responses(responses: DataFrame) -> DataFrame:
+    """Replace ``body`` by the columns of ``with_answer``. All points of a locality get the same body."""
+    return parsed_once_per_text(responses, "body", with_answer)
+
+
 def usable_answers(responses: DataFrame, localities: DataFrame) -> DataFrame:
     """The usable responses, decoded, with ``new_locality`` and, for new localities only, the ``boundary``.
 
     Outlines are most of a body. Leaving out those already stored keeps them out of every shuffle.
     """
-    answers = decode_responses(responses).where("usable")
     known = localities.select(*AREA_CODES, F.lit(True).alias("_known"))
-    return (
-        answers.join(known, AREA_CODES, "left")
-        .withColumn("new_locality", F.col("_known").isNull() & codes_filled(AREA_CODES))
-        .withColumn("boundary", F.when(F.col("new_locality"), decode_boundary(F.col("body"))))
-        .drop("_known", "usable", "body", "requested_at", "geometry_type")
-    )
+
+    def decode(bodies: DataFrame) -> DataFrame:
+        return (
+            with_answer(bodies)
+            .where("usable")
+            .join(known, AREA_CODES, "left")
+            .withColumn("new_locality", F.col("_known").isNull() & codes_filled(AREA_CODES))
+            .withColumn("boundary", F.when(F.col("new_locality"), decode_boundary(F.col("body"))))
+            .drop("_known", "usable", "geometry_type")
+        )
+
+    return parsed_once_per_text(responses.drop("requested_at"), "body", decode)
 
 
 def answer_per_point(answers: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from recordflow.functions import numbers
 from recordflow.functions.points import coordinate, has_point
-from recordflow.schemas import ROOMS, TRACKED_TYPES
+from recordflow.operators.columns import computed_once
+from recordflow.schemas import POINT, ROOMS, TRACKED_TYPES
 
 # Faults that stop a card altogether. With any other, it only gets no version.
 FATAL_REASONS = ["bad_number", "bad_int", "price_missing"]
@@ -23,24 +24,17 @@ def normalize_cards(cards: DataFrame) -> DataFrame:
     that the area had more decimals than are stored.
     """
     price_digits, area_digits = F.col("_price_digits"), F.col("_area_digits")
-    typed = cards.withColumns(
-        {
-            "_price_digits": numbers.number_text(F.col("price_text")),
-            "_area_digits": numbers.number_text(F.col("living_area_text")),
-            "lng": coordinate(F.col("lng_text")),
-            "lat": coordinate(F.col("lat_text")),
-        }
-    ).withColumns(
-        {
-            "price": numbers.whole_amount(price_digits),
-            "currency": numbers.currency_code(F.col("price_text")),
-            **{room: F.col(f"{room}_text").try_cast(TRACKED_TYPES[room]) for room in ROOMS},
-            "living_area": numbers.to_decimal(area_digits, TRACKED_TYPES["living_area"]),
-            "area_rounded": numbers.exceeds_decimals(area_digits, 4),
-            "lng": F.when(has_point(), F.col("lng")),
-            "lat": F.when(has_point(), F.col("lat")),
-        }
-    )
+    digits = {
+        "_price_digits": numbers.number_text(F.col("price_text")),
+        "_area_digits": numbers.number_text(F.col("living_area_text")),
+    }
+    values = {
+        "price": numbers.whole_amount(price_digits),
+        **{room: F.col(f"{room}_text").try_cast(TRACKED_TYPES[room]) for room in ROOMS},
+        "living_area": numbers.to_decimal(area_digits, TRACKED_TYPES["living_area"]),
+        **{axis: coordinate(F.col(f"{axis}_text")) for axis in POINT},
+    }
+    typed = computed_once(cards.withColumns(digits), values)
     not_an_integer = reduce(or_, (~numbers.is_integer(F.col(f"{room}_text")) for room in ROOMS))
     too_large = reduce(
         or_, (F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in ["price", "living_area", *ROOMS])
@@ -52,10 +46,12 @@ def normalize_cards(cards: DataFrame) -> DataFrame:
         .when(F.col("listing_id").isNull(), "null_key")
         .when(~F.col("price_present"), "price_missing")
         .when(too_large, "out_of_range")
-        .when(F.col("lng_text").isNotNull() & F.col("lat_text").isNotNull() & F.col("lng").isNull(), "bad_point")
-    )
-    return (
-        typed.withColumn("reject_reason", reason)
-        .withColumn("reject_fatal", F.col("reject_reason").isin(FATAL_REASONS).eqNullSafe(True))
-        .drop("_price_digits", "_area_digits", *_TEXTS)
+        .when(F.col("lng_text").isNotNull() & F.col("lat_text").isNotNull() & ~has_point(), "bad_point")
     )
+    finishing = {
+        "currency": numbers.currency_code(F.col("price_text")),
+        "area_rounded": numbers.exceeds_decimals(area_digits, 4),
+        **{axis: F.when(has_point(), F.col(axis)) for axis in POINT},
+        "reject_fatal": F.col("reject_reason").isin(FATAL_REASONS).eqNullSafe(True),
+    }
+    return computed_once(typed, {"reject_reason": reason}).withColumns(finishing).drop(*digits, *_TEXTS)

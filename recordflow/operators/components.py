@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.skew import lookup, piece_count
+from recordflow.operators.skew import lookup, salt
 from recordflow.sources.workspace import materialize, materialize_counted
 
 EDGES_PER_TASK = 250_000
@@ -53,11 +53,9 @@ def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _contract(edges: DataFrame, partitions: int, seed: int) -> DataFrame:
     """Each node with the ``component`` it merges into and the ``others`` that it ties to that one."""
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    pieces = piece_count(both_ways, ["a"])
-    salt = F.lit(0) if pieces is None else F.pmod(F.hash("b"), pieces)
     node_type = edges.schema["a"].dataType.simpleString()
     merged = (
-        both_ways.repartition(partitions, "a", salt)
+        both_ways.repartition(partitions, "a", *salt(both_ways, ["a"], "b"))
         .withColumns({"rank_a": F.xxhash64("a", F.lit(seed)), "rank_b": F.xxhash64("b", F.lit(seed))})
         .mapInArrow(_merge_partition, f"node {node_type}, root {node_type}, guest boolean")
     )

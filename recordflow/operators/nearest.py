@@ -7,20 +7,20 @@ site looks at few candidates whether it lies in the capital or far out. The grid
 lie in space, which makes poles and the date line ordinary places.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.points import EARTH_RADIUS_M, distance_m
-from recordflow.operators.skew import lookup, piece_count
+from recordflow.operators.skew import lookup, salt
 from recordflow.schemas import POINT
 from recordflow.sources.workspace import materialize
 
 _AXES = ("x", "y", "z")
 # Distances are ranked in whole millimetres, so a search must reach a little beyond its bound.
 _TIE_MARGIN_M = 0.002
+_STEPS_PER_BLOCK = 1 << 20
 
 
 def _in_space() -> dict[str, Column]:
@@ -34,8 +34,15 @@ def _cell(metres: Column) -> Column:
     return F.floor(metres / F.pow(4.0, "grid"))
 
 
-def _cell_hash(size_m: float) -> str:
-    return f"hash({', '.join(f'floor({axis} / {size_m}D)' for axis in _AXES)})"
+def _block(size_m: float) -> Column:
+    return F.hash(*(F.floor(F.col(axis) / size_m) for axis in _AXES))
+
+
+def _place_in_block(size_m: float) -> Column:
+    """The Z-order number within a block. Reading binary digits as octal ones leaves room to interleave three axes."""
+    steps = (F.pmod(F.floor(F.col(axis) / size_m * _STEPS_PER_BLOCK), F.lit(_STEPS_PER_BLOCK)) for axis in _AXES)
+    x, y, z = (F.conv(F.bin(step), 8, 10).cast("bigint") for step in steps)
+    return 4 * x + 2 * y + z
 
 
 def _with_reach(members: DataFrame, segment: Sequence[str], count: int, radius_m: float) -> DataFrame:
@@ -43,12 +50,10 @@ def _with_reach(members: DataFrame, segment: Sequence[str], count: int, radius_m
 
     Any ``count`` other rows give a valid bound, so a crowded block may be split at will.
     """
-    top = math.ceil(math.log2(max(radius_m, 1))) + 1
-    blocks = members.withColumn("block", F.expr(_cell_hash(2.0**top)))
-    pieces = piece_count(blocks, [*segment, "block"])
-    salt = F.lit(0) if pieces is None else F.pmod(F.hash(*POINT), pieces)
-    octree_path = F.expr(f"array({', '.join(_cell_hash(2.0**level) for level in range(top - 1, -5, -1))})")
-    around = Window.partitionBy(*segment, "block", salt).orderBy(octree_path, "listing_id").rowsBetween(-count, count)
+    block_m = 8.0 * max(radius_m, 1)
+    blocks = members.withColumn("block", _block(block_m))
+    block = Window.partitionBy("block", *segment, *salt(blocks, ["block", *segment], *POINT))
+    around = block.orderBy(_place_in_block(block_m), *POINT, "listing_id").rowsBetween(-count, count)
     here = F.struct(*POINT)
     distances = F.sort_array(F.transform("around", lambda other: distance_m(here, other)))
     return (
@@ -66,7 +71,7 @@ def nearest_listings(listings: DataFrame, segment: Sequence[str], count: int, ra
     The result adds ``neighbour_no`` (from 1), ``distance_m`` and ``neighbour``, a struct of the
     other listing's columns. Equal distances in whole millimetres are ordered by ``listing_id``.
     """
-    site = [*segment, *POINT]
+    site = [*POINT, *segment]
     details = [column for column in listings.columns if column not in segment]
     first_at_site = Window.partitionBy(*site).orderBy("listing_id")
     members = listings.withColumn("place", F.row_number().over(first_at_site)).where(F.col("place") <= count + 1)
@@ -85,7 +90,7 @@ def nearest_listings(listings: DataFrame, segment: Sequence[str], count: int, ra
     nearest_first = Window.partitionBy(*site).orderBy(F.floor(F.col("distance_m") * 1000 + 0.5), "neighbour.listing_id")
     # A site's list holds one more than asked for, since each listing takes itself off it.
     site_lists = (
-        searches.join(candidates, [*segment, "grid", *_AXES])
+        searches.join(candidates, [*_AXES, "grid", *segment])
         .withColumn("distance_m", distance_m(F.struct(*POINT), F.col("neighbour")))
         .where(F.col("distance_m") <= F.least("reach", F.lit(radius_m)))
         .withColumn("place", F.row_number().over(nearest_first))

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from recordflow.operators.skew import sample_hot_keys
-from recordflow.sources.workspace import is_large
+from recordflow.operators.skew import MAX_SAMPLE, HotKeys
 
 # Cuts travel as JSON, which by default would lose the microseconds that tell rows apart.
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _EXACT_TIMES = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}
+# Cutting at every fourth sampled row gives more even slices than cutting at random rows.
+_HITS_PER_CUT = 4
 
 
 @dataclass(frozen=True)
@@ -44,14 +45,23 @@ def _unordered(aggregate: Callable) -> Callable:
     return lambda value, position: aggregate(value)
 
 
-def previous(*columns: str | Column) -> Scan:
+def _neighbour(shift: Callable, nearest: Callable, columns: Sequence[str]) -> Scan:
+    # Shifting one struct instead would make Spark build it before the shuffle, doubling what is sent.
+    def in_slice(_: Column, window: WindowSpec) -> Column:
+        shifted = (shift(column).over(window).alias(column) for column in columns)
+        return F.when(shift(F.lit(True)).over(window), F.struct(*shifted))
+
+    return Scan(F.struct(*columns), in_slice, nearest, _shifted(shift), F.coalesce)
+
+
+def previous(*columns: str) -> Scan:
     """A struct of the columns of the row before; null for a key's first row."""
-    return Scan(F.struct(*columns), _shifted(F.lag), F.max_by, _shifted(F.lag), F.coalesce)
+    return _neighbour(F.lag, F.max_by, columns)
 
 
-def following(*columns: str | Column) -> Scan:
+def following(*columns: str) -> Scan:
     """A struct of the columns of the row after; null for a key's last row."""
-    return Scan(F.struct(*columns), _shifted(F.lead), F.min_by, _shifted(F.lead), F.coalesce)
+    return _neighbour(F.lead, F.min_by, columns)
 
 
 def running_sum(value: Column) -> Scan:
@@ -97,12 +107,14 @@ class KeyedOrder:
         self._keys, self._order = list(keys), list(order)
         self._slice = "_".join(["_slice_of", *keys, "by", *order])
         self._cuts: list[str] = []
-        if is_large(like):
-            sample = sample_hot_keys(like, keys, *order).select("key_hash", F.explode("hits").alias("cut"))
-            sampled = sample.orderBy("cut").select("key_hash", F.to_json("cut", _EXACT_TIMES)).collect()
-            self._cuts = [cut for _, cut in sampled]
-            self._cuts_type = ArrayType(sample.schema["cut"].dataType)
-            self._is_hot = F.xxhash64(*keys).isin({key_hash for key_hash, _ in sampled})
+        if hot := HotKeys.find(like, keys):
+            self._is_hot = hot.contain_row()
+            positions = like.where(self._is_hot).select(F.struct(*keys, *order).alias("cut"))
+            # The limit only guards against a freak sample; the expected one is at most half as large.
+            sample = positions.sample(min(1.0, _HITS_PER_CUT / hot.piece_rows), seed=1).orderBy("cut")
+            sample = sample.limit(2 * _HITS_PER_CUT * MAX_SAMPLE).select(F.to_json("cut", _EXACT_TIMES))
+            self._cuts = [cut for (cut,) in sample.collect()[::_HITS_PER_CUT]]
+            self._cuts_type = ArrayType(positions.schema["cut"].dataType)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. Successive scans of one order share a single shuffle and sort."""

@@ -6,59 +6,100 @@ so when one side is an aggregate by the same key, as most lookups here are. Thes
 keys in a small sample instead. The sample only steers partitioning; results never depend on it.
 """
 
+import math
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.sources.workspace import is_large
-
-# One row in so many is sampled, and a hot key is split into pieces of about so many rows.
-PIECE_ROWS_SETTING = "spark.recordflow.hotKeyPieceRows"
-DEFAULT_PIECE_ROWS = 10_000
-# The sample never exceeds this size; on larger inputs the pieces grow instead.
+from recordflow.sources.files import input_bytes
+from recordflow.sources.workspace import is_large, materialize
+
+# A key with so many rows is hot however large its table is.
+HOT_KEY_ROWS_SETTING = "spark.recordflow.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 2_000_000
+# A smaller key is hot if it holds more than one core's share of the rows, counting at least so
+# many cores, unless it is too small to hold up a task at all.
+_FEWEST_CORES = 8
+_FEWEST_HOT_ROWS = 30_000
+# A key that is just hot is split into so many pieces, a larger one into more.
+_FEWEST_PIECES = 6
+# One row in so many is sampled, or fewer where the sample would exceed its limit.
+_ROWS_PER_HIT = 2_000
+_FEWEST_HITS = 3
 MAX_SAMPLE = 10_000
-# A key is hot if the sample holds it this often.
-HOT_HITS = 3
-
-
-def sample_hot_keys(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
-    """One row per hot key: its ``key_hash``, and ``hits``, the sampled structs of keys and columns."""
-    piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-    sample = rows.select(*keys, *columns).sample(fraction=1 / piece_rows, seed=1)
-    return (
-        sample.select(F.xxhash64(*keys).alias("key_hash"), F.struct("*").alias("hit"), F.rand(2).alias("draw"))
-        .orderBy("draw")
-        .limit(MAX_SAMPLE)
-        .groupBy("key_hash")
-        .agg(F.collect_list("hit").alias("hits"))
-        .where(F.size("hits") >= HOT_HITS)
-    )
-
-
-def piece_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A column that says into how many pieces to split a row's key; ``None`` if no key is hot."""
-    if not is_large(rows):
-        return None
-    hot = sample_hot_keys(rows, keys).select(F.size("hits"), "key_hash").collect()
-    if not hot:
-        return None
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = ", ".join(f"{value}L" for _, value in hot)
-    pieces = ", ".join(f"{value}L, {hits}" for hits, value in sorted(hot, reverse=True))
-    return F.expr(f"IF({key_hash} IN ({hashes}), map({pieces})[{key_hash}], 1)")
-
-
-def cluster_by(rows: DataFrame, key: str, row_id: str) -> tuple[DataFrame, list[str]]:
+# A table dwarfs a batch if it is so many times larger.
+_DWARFING_FACTOR = 20
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of ``keys``, by hash, each with the number of ``pieces`` to split it into."""
+
+    keys: tuple[str, ...]
+    pieces: dict[int, int]
+    piece_rows: float
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys | None":
+        """Sample the key columns of a large input; ``None`` if it is small or no key is hot."""
+        if not is_large(rows):
+            return None
+        spark = rows.sparkSession
+        always_hot = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        rate = max(1 / _ROWS_PER_HIT, _FEWEST_HITS / always_hot)
+        drawn = rows.selectExpr(f"{_key_hash(keys)} AS key_hash", "rand(1) AS draw").where(F.col("draw") < rate)
+        sample = drawn.orderBy("draw").take(MAX_SAMPLE)
+        if len(sample) == MAX_SAMPLE:
+            rate = sample[-1].draw
+        core_share = len(sample) / rate / max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
+        hot_hits = max(_FEWEST_HITS, rate * min(always_hot, max(core_share, _FEWEST_HOT_ROWS)))
+        piece_hits = max(1, hot_hits / _FEWEST_PIECES)
+        hits = Counter(key_hash for key_hash, _ in sample)
+        pieces = {key_hash: math.ceil(n / piece_hits) for key_hash, n in hits.most_common() if n >= hot_hits}
+        return cls(tuple(keys), pieces, piece_hits / rate) if pieces else None
+
+    def contain_row(self) -> Column:
+        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{key_hash}L' for key_hash in self.pieces)})")
+
+    def piece_count(self) -> Column:
+        """Into how many pieces the row's key is split; 1 unless it is hot."""
+        entries = ", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in self.pieces.items())
+        return F.when(self.contain_row(), F.expr(f"map({entries})[{_key_hash(self.keys)}]")).otherwise(1)
+
+    def piece(self, *spread_by: str) -> Column:
+        """The row's piece, from 0. Rows of a key that are equal in ``spread_by`` share one."""
+        return F.when(self.contain_row(), F.pmod(F.hash(*spread_by), self.piece_count())).otherwise(0)
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join each piece of ``rows`` to its own copy of the key's row in ``table``."""
+        salted = rows.withColumn("_salt", self.piece(*rows.columns))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.piece_count() - 1)))
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def salt(rows: DataFrame, keys: Sequence[str], *spread_by: str) -> list[Column]:
+    """What to partition by besides ``keys`` so that the hot ones are split; nothing if none is hot."""
+    hot = HotKeys.find(rows, keys)
+    return [hot.piece(*spread_by)] if hot else []
+
+
+def cluster_by(rows: DataFrame, keys: Sequence[str], row_id: str) -> tuple[DataFrame, list[str]]:
     """Shuffle rows so that those of a key lie together, those of a hot key in several pieces.
 
     Copies of a row land in the same piece. Returns the rows and the columns that name a piece;
     dropping copies and grouping by those columns then needs no further shuffle.
     """
-    pieces = piece_count(rows, [key])
-    if pieces is None:
-        return rows.repartition(key), [key]
-    return rows.withColumn("_salt", F.pmod(F.hash(row_id), pieces)).repartition(key, "_salt"), [key, "_salt"]
+    hot = HotKeys.find(rows, keys)
+    if not hot:
+        return rows.repartition(*keys), list(keys)
+    return rows.withColumn("_salt", hot.piece(row_id)).repartition(*keys, "_salt"), [*keys, "_salt"]
 
 
 def lookup(
@@ -67,20 +108,34 @@ def lookup(
     """Join ``rows`` to a ``table`` that has one row per key, salting the keys that are hot in ``rows``.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti', and the key columns have the same types
-    on both sides. Only hot keys are copied, ``MAX_SAMPLE`` copies at most. ``like`` is a frame with
-    the same hot keys that is cheaper to sample than ``rows``.
+    on both sides. A table that reads too little to count as large is broadcast. Of any other, only
+    the hot keys are copied, ``MAX_SAMPLE`` copies at most. ``like`` is a frame with the same hot
+    keys that is cheaper to sample than ``rows``.
+    """
+    if not is_large(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    hot = HotKeys.find(rows if like is None else like, keys)
+    return hot.join(rows, table, how) if hot else rows.join(table, list(keys), how)
+
+
+def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Give every row aggregates over its group, without gathering a hot group in one task.
+
+    ``key`` is never null. ``rows`` may be read more than once, so pass a table rather than a long computation.
     """
-    pieces = piece_count(rows if like is None else like, keys)
-    if pieces is None:
-        return rows.join(table, list(keys), how)
-    salted = rows.withColumn("_salt", F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    if hot := HotKeys.find(rows, [key]):
+        groups = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+        return hot.join(rows, groups, "inner").select(*rows.columns, *totals)
+    return rows.withColumns({name: total.over(Window.partitionBy(key)) for name, total in totals.items()})
 
 
-def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
-    """Give every row aggregates over its group without gathering a group in one task.
+def touched_by(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """At least those rows of a stored ``table`` whose ``key`` occurs in ``batch``.
 
-    ``rows`` is read more than once, so pass a table rather than a long computation.
+    A table that dwarfs the batch is filtered where it lies if the batch's keys prove few enough to
+    broadcast. A small delivery then costs a scan of the table, but no shuffle of it.
     """
-    return lookup(rows, rows.groupBy(key).agg(*totals), [key], "inner")
+    if not is_large(table) or input_bytes(table) < _DWARFING_FACTOR * input_bytes(batch):
+        return table
+    keys = materialize(batch.select(key).distinct())
+    return table if is_large(keys) else table.join(F.broadcast(keys), key, "left_semi")

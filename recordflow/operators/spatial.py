@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import boundaries
 from recordflow.functions.points import is_finite
 from recordflow.schemas import AREA_CODES, POINT
+from recordflow.sources.workspace import materialize_all
 
 _EDGES_PER_BAND = 16
 _MAX_BANDS = 64
@@ -73,6 +74,10 @@ class LocalityMap:
             bands.select(*AREA_CODES, "band", F.filter("edges", reaches_band).alias("edges")),
         )
 
+    def materialized(self) -> "LocalityMap":
+        """The same map prepared once, for use by many batches."""
+        return LocalityMap(*materialize_all(self.boxes, self.bands))
+
     def _test(self, candidates: DataFrame) -> DataFrame:
         """Add ``inside`` to rows that have a point and the box of a locality."""
         banded = candidates.withColumn("band", _band(F.col("lat"))).join(self.bands, [*AREA_CODES, "band"], "left")

@@ -1,7 +1,6 @@
 """Change detection: folding the sightings of each listing into numbered versions."""
 
 from collections.abc import Sequence
-from datetime import datetime
 from functools import reduce
 from operator import or_
 
@@ -9,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.points import has_point
-from recordflow.functions.times import stamp
 from recordflow.operators.ordered import KeyedOrder, last_per_key, previous, running_max, running_sum
-from recordflow.operators.skew import lookup
+from recordflow.operators.skew import lookup, touched_by
 from recordflow.schemas import MAX_NUMBER, POINT, ROOMS, TRACKED, TRACKED_TYPES
 from recordflow.sources.workspace import reusable
 
@@ -53,40 +51,50 @@ def to_stored_types(records: DataFrame) -> DataFrame:
     )
 
 
-def number_versions(records: DataFrame, order: Sequence[str], history: DataFrame | None = None) -> DataFrame:
-    """Give each record the ``version_no`` it belongs to, and say whether it ``opens`` that version.
+def _compared(rows: DataFrame, sightings: KeyedOrder, order: Sequence[str]) -> DataFrame:
+    """Drop the copies, which are equal in ``order``, and add whether each row ``opens`` a version and ``is_first``.
 
-    ``records`` have the stored types and ``area_rounded``; those equal in ``order`` are copies and
-    count once. A record opens a version if it differs from the one before it, so A, B, A gives
-    three. An area that had to be rounded differs from any stored area, so it always opens one.
-
-    Stored versions are sorted in ahead of the records instead of being joined to them. Dropping
-    copies, comparing and numbering then take one shuffle together.
+    A row opens a version if it differs from the one before it, so A, B, A gives three. An area that
+    had to be rounded differs from any stored area, so it always opens one.
     """
-    rows = records.withColumns({"_incoming": F.lit(True), "_stored_no": F.lit(None).cast("int")})
-    if history is not None:
-        stored = history.selectExpr("listing_id", *TRACKED, "false AS _incoming", "version_no AS _stored_no")
-        rows = rows.unionByName(stored, allowMissingColumns=True)
-    sightings = KeyedOrder(rows, ["listing_id"], ["_incoming", "_stored_no", *order])
-    compared = (
+    opens = F.col("area_rounded") | ~same_as("_before", TRACKED)
+    return (
         sightings.scan(rows, _before=previous(*TRACKED, *order))
-        .where(~(F.col("_incoming") & same_as("_before", order)))
-        .withColumn("opens", F.col("_incoming") & (F.col("area_rounded") | ~same_as("_before", TRACKED)))
-    )
-    counted = sightings.scan(compared, _opened=running_sum(F.col("opens")), _base=running_max(F.col("_stored_no")))
-    return counted.where("_incoming").selectExpr(
-        *records.columns, "coalesce(_base, 0) + _opened AS version_no", "opens", "_before IS NULL AS new_listing"
+        .where(~same_as("_before", order))
+        .withColumns({"opens": opens, "is_first": F.col("_before").isNull()})
+        .drop("_before")
     )
 
 
-def added_versions(records: DataFrame, order: Sequence[str], history: DataFrame, run_time: datetime) -> DataFrame:
-    """The rows that storable records add to a history, with their ``order`` columns and ``new_listing``."""
-    records = records.select("listing_id", *TRACKED, "area_rounded", "detail_url", *POINT, *order)
+def number_versions(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give each distinct record the ``version_no`` it belongs to, from 1, and say whether it ``opens`` that version.
+
+    ``records`` have the stored types and ``area_rounded``.
+    """
+    sightings = KeyedOrder(records, ["listing_id"], order)
+    numbered = sightings.scan(_compared(records, sightings, order), version_no=running_sum(F.col("opens")))
+    return numbered.selectExpr(*records.columns, "int(version_no) AS version_no", "opens")
+
+
+def added_versions(records: DataFrame, order: Sequence[str], history: DataFrame, created_at: Column) -> DataFrame:
+    """The rows that storable records add to a history, with their ``order`` columns and ``new_listing``.
+
+    Stored versions are sorted in ahead of the records instead of being joined to them; they come
+    first because their ``order`` columns are null. Dropping copies, comparing and numbering then
+    take one shuffle together.
+    """
+    values = ["listing_id", *TRACKED, "detail_url", *POINT, *order]
+    stored = touched_by(records, history, "listing_id").selectExpr("listing_id", *TRACKED, "version_no AS _stored_no")
+    rows = records.select(*values, "area_rounded").unionByName(stored, allowMissingColumns=True)
+    position = [*order, "_stored_no"]
+    sightings = KeyedOrder(rows, ["listing_id"], position)
+    changes = _compared(rows, sightings, position).where("_stored_no IS NOT NULL OR opens")
+    stored_no = F.col("_stored_no")
     return (
-        number_versions(records, order, history)
-        .where(F.col("opens") & (F.col("version_no") <= MAX_NUMBER))
-        .withColumns({"version_no": F.col("version_no").cast("int"), "created_at": stamp(run_time)})
-        .drop("opens", "area_rounded")
+        sightings.scan(changes, _opened=running_sum(stored_no.isNull()), _base=running_max(stored_no))
+        .where(f"_stored_no IS NULL AND coalesce(_base, 0) + _opened <= {MAX_NUMBER}")
+        .selectExpr(*values, "int(coalesce(_base, 0) + _opened) AS version_no", "is_first AS new_listing")
+        .withColumn("created_at", created_at)
     )
 
 

@@ -10,17 +10,18 @@ from recordflow.functions import boundaries
 from recordflow.functions.geocoder import decode_boundary
 from recordflow.functions.points import has_point
 from recordflow.operators import areas
+from recordflow.operators.columns import parsed_once_per_text
 from recordflow.operators.skew import lookup
 from recordflow.operators.spatial import LocalityMap
 from recordflow.schemas import AREA_CODES, ARRIVAL_ORDER, DIMENSIONS, POINT
 from recordflow.sources.store import Changes, Store
-from recordflow.sources.tables import open_store, read_documents, read_table
+from recordflow.sources.tables import open_store, read_table
 from recordflow.sources.workspace import materialize
 
 
 def read_point_answers(spark: SparkSession, data_dir: str, localities: DataFrame) -> DataFrame:
     """The last usable answer recorded for each point."""
-    responses = read_documents(spark, data_dir, "geocode_responses")
+    responses = read_table(spark, data_dir, "geocode_responses")
     return areas.answer_per_point(areas.usable_answers(responses, localities))
 
 
@@ -36,23 +37,27 @@ def response_changes(store: Store, responses: DataFrame) -> Changes:
 
 def geocode_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each geocoder response's codes, names, postal code and geometry type; all null if it is not ``usable``."""
-    responses = read_documents(spark, data_dir, "geocode_responses").select("response_id", "body")
-    return areas.decode_responses(responses).drop("body").distinct()
+    responses = read_table(spark, data_dir, "geocode_responses").select("response_id", "body")
+    return areas.decode_responses(responses).distinct()
 
 
-def boundary_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each usable response's outline is ``accepted`` as a multi-polygon, and its size and extent if so."""
-    responses = areas.decode_responses(read_documents(spark, data_dir, "geocode_responses"))
-    outlines = responses.where("usable").select("response_id", decode_boundary(F.col("body")).alias("boundary"))
+def _with_outline_figures(responses: DataFrame) -> DataFrame:
+    outlines = areas.with_answer(responses).where("usable").withColumn("boundary", decode_boundary(F.col("body")))
     boundary = F.col("boundary")
     return outlines.select(
-        "response_id",
+        *responses.columns,
         boundary.isNotNull().alias("accepted"),
         F.array_size(boundary).alias("polygons"),
         F.array_size(F.flatten(boundary)).alias("rings"),
         F.array_size(boundaries.positions(boundary)).alias("vertices"),
         *(side.alias(name) for name, side in boundaries.extent(boundary).items()),
-    ).distinct()
+    )
+
+
+def boundary_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each usable response's outline is ``accepted`` as a multi-polygon, and its size and extent if so."""
+    responses = read_table(spark, data_dir, "geocode_responses").select("response_id", "body")
+    return parsed_once_per_text(responses, "body", _with_outline_figures).distinct()
 
 
 def area_dims_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,7 +66,7 @@ def area_dims_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns all areas afterwards, with the size of their boundary and the response that inserted them.
     """
     store = open_store(spark, data_dir, out_dir, *DIMENSIONS)
-    store.commit("upsert-areas", response_changes(store, read_documents(spark, data_dir, "geocode_responses")))
+    store.commit("upsert-areas", response_changes(store, read_table(spark, data_dir, "geocode_responses")))
     stored = areas.stored_areas(partial(store.read, origin="response_id bigint"), "response_id")
     vertices = F.array_size(boundaries.positions(F.col("boundary"))).alias("vertices")
     return stored.select(*areas.AREA_KEY, "area_name", "postal_code", vertices, "response_id")

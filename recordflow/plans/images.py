@@ -11,12 +11,13 @@ from recordflow.operators import assets
 from recordflow.operators.downloads import Fetch, download_images, http_get
 from recordflow.operators.ordered import KeyedOrder, place
 from recordflow.operators.rejects import accepted, rejected
+from recordflow.operators.skew import touched_by
 from recordflow.plans.schedule import DEFAULT_RUN_TIME
 from recordflow.schemas import FETCH_ORDER
 from recordflow.sources import files
 from recordflow.sources.store import Changes, Store
 from recordflow.sources.tables import open_store, read_table
-from recordflow.sources.workspace import reusable
+from recordflow.sources.workspace import materialize
 
 REGISTERED_COLUMNS = ["listing_id", "asset_no", "asset_path", "fetch_id"]
 
@@ -24,9 +25,13 @@ REGISTERED_COLUMNS = ["listing_id", "asset_no", "asset_path", "fetch_id"]
 def registry_changes(
     store: Store, images: DataFrame, order: Sequence[str], run_time: datetime, like: DataFrame | None = None
 ) -> Changes:
-    """Register downloaded images in ``order``. Those for which no number is left go to ``asset_rejects``."""
-    registry = store.read("listing_asset")
-    numbered = reusable(assets.number_new_images(images, registry, order, images if like is None else like))
+    """Register downloaded images in ``order``. Those for which no number is left go to ``asset_rejects``.
+
+    ``like`` is a frame that holds all the images' listings and is cheaper to read.
+    """
+    like = images if like is None else like
+    registry = touched_by(like, store.read("listing_asset"), "listing_id")
+    numbered = materialize(assets.number_new_images(images, registry, order, like))
     return Changes(
         append={
             "listing_asset": accepted(numbered).withColumn("created_at", stamp(run_time)),

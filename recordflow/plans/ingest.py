@@ -21,11 +21,12 @@ from recordflow.plans.schedule import DEFAULT_RUN_TIME
 from recordflow.schemas import CARD_ORDER, STORED
 from recordflow.sources.store import Changes, Store, Written
 from recordflow.sources.tables import in_page_range, open_store, read_documents, read_table
-from recordflow.sources.workspace import materialize, output_folder, side_by_side
+from recordflow.sources.workspace import materialize, materialize_all, output_folder, side_by_side
 
 DEFAULT_JOB = "site_crawl"
 STAGES = ("cards", "versions", "areas", "images", "log")
 
+_LINK = ["run_id", "detail_url"]
 _DETAIL_COLUMNS = {
     "listing_version": "price",
     "listing_asset": "asset_path",
@@ -56,8 +57,7 @@ class CrawlLookups:
 
     def materialized(self) -> "CrawlLookups":
         """The same lookups parsed once, for use by many batches."""
-        frames = (self.answers, self.galleries, self.downloaded)
-        return CrawlLookups(*side_by_side(self.answers.sparkSession, *(partial(materialize, rows) for rows in frames)))
+        return CrawlLookups(*materialize_all(self.answers, self.galleries, self.downloaded))
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class IngestRun:
 
     def version_changes(self, cards: DataFrame) -> Changes:
         history = self.store.read("listing_version")
-        new = versions.added_versions(accepted(cards), CARD_ORDER, history, self.run_time)
+        new = versions.added_versions(accepted(cards), CARD_ORDER, history, stamp(self.run_time))
         added = self.store.write("listing_version", new)
         judged = versions.with_refusals(cards, CARD_ORDER, history, added.read(self.store.spark))
         rejects = rejected(judged, "ingest", "snapshot_id", "listing_id", "page_no", "card_pos")
@@ -94,13 +94,13 @@ class IngestRun:
         return area_changes(self.store, first_asked(_going_on(cards), lookups.answers, CARD_ORDER), CARD_ORDER)
 
     def image_changes(self, cards: DataFrame, lookups: CrawlLookups) -> Changes:
-        # A promoted listing is on nearly every page, but its gallery needs looking at once per run.
-        linked = _going_on(cards).where(F.col("detail_url").isNotNull())
-        links = linked.groupBy("run_id", "detail_url", "listing_id").agg(
-            F.count("*").alias("cards"), F.min(F.struct(*CARD_ORDER)).alias("first")
+        linked = _going_on(cards).where("detail_url IS NOT NULL").select(*_LINK, "listing_id", *CARD_ORDER)
+        # A listing shows the same gallery run after run, so equal galleries are merged before they are taken apart.
+        visits = materialize(
+            lookup(linked, lookups.galleries.where(F.size("asset_urls") > 0), _LINK, "inner")
+            .groupBy("listing_id", "asset_urls")
+            .agg(F.count("*").alias("cards"), F.min(F.struct(*CARD_ORDER)).alias("first"))
         )
-        visits = lookup(links, lookups.galleries, ["run_id", "detail_url"], "inner", like=linked)
-        visits = materialize(visits.where(F.size("asset_urls") > 0))
         images = visits.select("listing_id", "first.*", F.posexplode("asset_urls").alias("asset_pos", "asset_url"))
         downloaded = lookup(images, lookups.downloaded, ["asset_url"], "left_semi")
         registered = registry_changes(self.store, downloaded, [*CARD_ORDER, "asset_pos"], self.run_time, like=images)

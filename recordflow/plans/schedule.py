@@ -1,13 +1,17 @@
 """The crawl schedule: once a week, on Sunday at 03:24."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import datetime, timedelta
 
-START_OF_RUN = time(3, 24)
+from pyspark.sql import Column
+
+from recordflow.functions.times import interval
+
+START_OF_RUN = timedelta(hours=3, minutes=24)
 
 # The stamp of a job that is not told its run time. It is fixed, so that trial runs are reproducible.
-DEFAULT_RUN_TIME = datetime.combine(date(2024, 4, 7), START_OF_RUN)
+DEFAULT_RUN_TIME = datetime(2024, 4, 7) + START_OF_RUN
 
 
-def run_closing_week(week_start: date) -> datetime:
+def run_closing_week(week_start: Column) -> Column:
     """The first scheduled run after the week that begins on this Sunday."""
-    return datetime.combine(week_start + timedelta(weeks=1), START_OF_RUN)
+    return week_start.cast("timestamp_ntz") + interval(timedelta(weeks=1) + START_OF_RUN)

@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.times import week_start
+from recordflow.functions.times import stamp, week_start
 from recordflow.operators import versions
 from recordflow.operators.rejects import accepted, rejected
 from recordflow.plans.schedule import DEFAULT_RUN_TIME, run_closing_week
 from recordflow.schemas import ARRIVAL_ORDER, POINT, TRACKED
 from recordflow.sources.store import Changes
 from recordflow.sources.tables import open_store, read_table
-from recordflow.sources.workspace import is_large, materialize, side_by_side
+from recordflow.sources.workspace import materialize, side_by_side
 
 RECORD_COLUMNS = [*ARRIVAL_ORDER, "listing_id", *TRACKED, "detail_url", *POINT]
 VERSION_COLUMNS = ["listing_id", "version_no", "record_id", *TRACKED]
@@ -38,7 +38,7 @@ def version_append(
     def append() -> Changes:
         records = versions.to_stored_types(read_table(spark, data_dir, "listing_records").select(RECORD_COLUMNS))
         history = store.read("listing_version")
-        new = versions.added_versions(accepted(records), ARRIVAL_ORDER, history, run_time)
+        new = versions.added_versions(accepted(records), ARRIVAL_ORDER, history, stamp(run_time))
         added = store.write("listing_version", new)
         rejects = record_rejects(records, history, added.read(spark))
         return Changes(append={"listing_version": added, "record_rejects": rejects})
@@ -64,20 +64,19 @@ def weekly_ingest_replay(
     if before is not None:
         feed = feed.where(F.col("week_start") < before)
     earlier = store.locate("listing_version")
-    start = earlier.read(spark).select(versions.STATE_COLUMNS)
-    if is_large(feed):
-        # Each week then reads only its own records, and of the earlier history only the latest versions.
-        feed, start = side_by_side(
-            spark, partial(materialize, feed, "week_start"), partial(materialize, versions.latest_version(start))
-        )
-    records = versions.to_stored_types(feed)
-    storable = accepted(records)
-    weeks = materialize(feed.groupBy("week_start").agg(F.count_distinct("record_id").alias("records")))
+    # Each week reads only its own records, and of the earlier history only the latest versions.
+    records, start, weeks = side_by_side(
+        spark,
+        lambda: materialize(versions.to_stored_types(feed), "week_start"),
+        lambda: materialize(versions.latest_version(earlier.read(spark).select(versions.STATE_COLUMNS))),
+        lambda: materialize(feed.groupBy("week_start").agg(F.count_distinct("record_id").alias("records"))),
+    )
+    storable, run_time = accepted(records), run_closing_week(week_start(F.col("received_at")))
 
     def apply(week: date) -> Changes:
         since = store.locate("listing_version").without(earlier).read(spark).select(versions.STATE_COLUMNS)
         arrived = storable.where(F.col("week_start") == week)
-        added = versions.added_versions(arrived, ARRIVAL_ORDER, start.unionByName(since), run_closing_week(week))
+        added = versions.added_versions(arrived, ARRIVAL_ORDER, start.unionByName(since), run_time)
         return Changes(append={"listing_version": added})
 
     schedule = sorted(row.week_start for row in weeks.select("week_start").collect())
@@ -125,6 +124,5 @@ def version_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.min("observed_at").alias("first_seen"),
         F.max("observed_at").alias("last_seen"),
     )
-    history = history.withColumn("version_no", F.col("version_no").cast("int"))
     history = history.select(*VERSION_COLUMNS, "sightings", "first_seen", "last_seen")
     return open_store(spark, data_dir, out_dir).publish("rebuilt_history", history)

@@ -5,16 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.geocoder import decode_answer
 from recordflow.functions.points import has_point
 from recordflow.functions.times import interval
+from recordflow.operators.areas import decode_responses
 from recordflow.operators.extraction import ALL_FIELDS, card_count, extract_cards
 from recordflow.operators.ordered import KeyedOrder, place, previous, running_sum
 from recordflow.operators.runs import FINISHED
 from recordflow.operators.skew import lookup, with_group_totals
 from recordflow.schemas import POINT
 from recordflow.sources.tables import read_documents, read_table
-from recordflow.sources.workspace import materialize, reusable
+from recordflow.sources.workspace import reusable
 
 # A weekly job is overdue after this long, and its usual yield is the median of so many good runs.
 OVERDUE_AFTER = timedelta(days=8)
@@ -58,9 +58,8 @@ def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("run_id")
         .agg(F.count("*").alias("cards"), *(F.count_if(field).alias(field) for field in fields))
     )
-    rates = materialize(runs.unpivot(["run_id", "cards"], fields, "field_name", "filled"))
-    totals = F.sum("cards").alias("all_cards"), F.sum("filled").alias("all_filled")
-    return with_group_totals(rates, "field_name", *totals).selectExpr(
+    rates = reusable(runs.unpivot(["run_id", "cards"], fields, "field_name", "filled"))
+    return with_group_totals(rates, "field_name", all_cards=F.sum("cards"), all_filled=F.sum("filled")).selectExpr(
         "run_id",
         "field_name",
         "cards",
@@ -81,12 +80,8 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     records = read_table(spark, data_dir, "listing_records")
     gated = records.withColumns(gates).select("record_id", "run_id", *POINT, *gates).distinct()
-    answered = (
-        read_documents(spark, data_dir, "geocode_responses")
-        .select(*POINT, decode_answer(F.col("body")).isNotNull().alias("usable"))
-        .groupBy(*POINT)
-        .agg(F.bool_or("usable").alias("with_area"))
-    )
+    answers = decode_responses(read_table(spark, data_dir, "geocode_responses"))
+    answered = answers.groupBy(*POINT).agg(F.bool_or("usable").alias("with_area"))
     return (
         lookup(gated, answered, POINT, like=records)
         .groupBy("run_id")

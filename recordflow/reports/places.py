@@ -103,8 +103,8 @@ def listing_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     hotspots = with_group_totals(
         reusable(with_component(dense, "cell", touching)),
         "component",
-        F.min(F.struct(x.alias("hotspot_x"), y.alias("hotspot_y"))).alias("first"),
-        F.count("*").alias("hotspot_cells"),
-        F.sum("listings").alias("hotspot_listings"),
+        first=F.min(F.struct(x.alias("hotspot_x"), y.alias("hotspot_y"))),
+        hotspot_cells=F.count("*"),
+        hotspot_listings=F.sum("listings"),
     )
     return hotspots.select("cell_x", "cell_y", "listings", "first.*", "hotspot_cells", "hotspot_listings")

@@ -11,7 +11,7 @@ from recordflow.operators.ordered import earlier_max
 from recordflow.operators.spatial import LocalityMap
 from recordflow.operators.versions import version_order
 from recordflow.schemas import AREA_CODES, DIMENSIONS, POINT, STORED
-from recordflow.sources.tables import open_store, read_documents, read_table
+from recordflow.sources.tables import open_store, read_table
 
 # The primary keys of the stored tables, and the columns that should identify a row of a feed.
 AUDITED_KEYS = {name: table.key for name, table in STORED.items()} | {
@@ -125,7 +125,7 @@ def area_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The dimensions keep the first name for good. A ``cosmetic`` difference is one of case or outer spaces.
     """
-    answers = areas.decode_responses(read_documents(spark, data_dir, "geocode_responses"))
+    answers = areas.decode_responses(read_table(spark, data_dir, "geocode_responses"))
     reported = (
         areas.area_offers(answers.withColumn("boundary", F.lit(None)), "response_id")
         .where("complete AND area_name IS NOT NULL")

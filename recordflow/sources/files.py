@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so that they work on every file system Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +54,18 @@ def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a fresh name, and remove that folder again on leaving."""
+    path = f"{parent}/temporary-{uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, never replacing what is at ``target``."""
     system, location = _resolve(spark, target)

@@ -6,6 +6,7 @@ not at all, and a restarted job sees which steps are done. Nothing is overwritte
 """
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -15,10 +16,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.functions.times import utc_now
 from recordflow.schemas import STORED
 from recordflow.sources import files
 from recordflow.sources.workspace import side_by_side
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -74,8 +78,17 @@ class Store:
         """The finished steps in order, each with its facts."""
         return {entry["step"]: entry["facts"] for entry in self._log}
 
+    @property
+    def log(self) -> tuple[dict, ...]:
+        """Every commit in order: its ``step``, time, facts, and the files it appended or replaced by table."""
+        return tuple(self._log)
+
     def __contains__(self, table: str) -> bool:
-        return any(_part(entry, table) for entry in self._log)
+        return self.last_change(table) > 0
+
+    def last_change(self, table: str) -> int:
+        """The number, from 1, of the last commit that wrote to a table; 0 if none did."""
+        return next((number for number in range(len(self._log), 0, -1) if _part(self._log[number - 1], table)), 0)
 
     def locate(self, table: str) -> Written:
         """The files that make up a table now."""
@@ -84,7 +97,8 @@ class Store:
             if table in entry["replace"]:
                 paths = []
             if part := _part(entry, table):
-                paths, ddl = paths + part["paths"], part["ddl"]
+                paths += part["paths"]
+                ddl = part["ddl"]
         if ddl is None:
             raise KeyError(f"no table {table} in {self.root}")
         return Written(paths, STORED[table].ddl if table in STORED else ddl)
@@ -123,14 +137,17 @@ class Store:
 
     def commit(self, step: str, changes: Changes) -> None:
         """Write the changes and make them visible together."""
-        entry = {"step": step, **asdict(self.write_all(changes))}
+        entry = {"step": step, **asdict(self.write_all(changes)), "committed_at": utc_now().isoformat()}
         with self._committing:
             files.create_text(self.spark, self._next_entry(), json.dumps(entry, indent=1))
             self._log.append(entry)
+        logger.info("committed %s to %s: %s", step, self.root, ", ".join(entry["append"] | entry["replace"]))
 
     def once(self, step: str, work: Callable[[], Changes]) -> None:
         """Do ``work`` and commit it, unless a step of this name is already finished."""
-        if step not in self.steps:
+        if step in self.steps:
+            logger.info("skipping %s, which is already in %s", step, self.root)
+        else:
             self.commit(step, work())
 
     def publish(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:

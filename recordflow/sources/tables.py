@@ -8,12 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.schemas import FEEDS, TABLES
-from recordflow.sources.files import input_bytes
 from recordflow.sources.store import Changes, Store, Written
-from recordflow.sources.workspace import output_folder
-
-_BYTES_WORTH_A_TASK = 32 << 10
-_SMALLEST_SPLIT_BYTES = 4 << 20
+from recordflow.sources.workspace import output_folder, spread
 
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> Written:
@@ -32,20 +28,10 @@ def read_distinct(spark: SparkSession, data_dir: str, feed: str, *columns: str)
 
 
 def read_documents(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """A feed of HTML or JSON documents, spread over all cores for parsing."""
+    """A feed of HTML pages, spread over all cores for parsing."""
     return spread(read_table(spark, data_dir, feed), *FEEDS[feed].key)
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Repartition a scan that has fewer splits than there are cores; leave larger ones where they lie.
-
-    Markup compresses so well that even the smallest split can hold many seconds of parsing.
-    """
-    cores, size = scan.sparkSession.sparkContext.defaultParallelism, input_bytes(scan)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return scan.repartition(tasks, *key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else scan
-
-
 def in_page_range(pages: DataFrame, first_page: int | None, end_page: int | None) -> DataFrame:
     """The snapshots with ``first_page <= page_no < end_page``; a missing bound is open."""
     if first_page is not None:

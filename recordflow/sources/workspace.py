@@ -1,9 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 from typing import Any
 from uuid import uuid4
 
@@ -13,9 +15,14 @@ from pyspark.sql import functions as F
 
 from recordflow.sources import files
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 32 << 10
+
 # By default an input is large from the size of the smallest split that Spark gives to one task.
 LARGE_INPUT_SETTING = "spark.recordflow.largeInputBytes"
-DEFAULT_LARGE_INPUT = 4 << 20
+DEFAULT_LARGE_INPUT = _SMALLEST_SPLIT_BYTES
+
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +47,17 @@ def _scratch_folder(spark: SparkSession, shared: str) -> str:
     return files.make_scratch_folder(spark, f"{shared}/recordflow")
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch tables made in this block when it ends, so that a stream can run for months."""
+    with files.temporary_folder(spark, _scratch_folder(spark, shared_folder(spark))) as folder:
+        entered = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(entered)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write ``rows`` as a scratch table and read it back.
 
@@ -47,7 +65,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     filter pushdown, and tells the planner the true size when it weighs a broadcast.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    path = f"{_short_lived_folder.get() or _scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -57,11 +75,26 @@ def is_large(rows: DataFrame) -> bool:
     return files.input_bytes(rows) >= int(rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(DEFAULT_LARGE_INPUT)))
 
 
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Repartition a scan that has fewer splits than there are cores; leave larger ones where they lie.
+
+    Markup compresses so well that even the smallest split can hold many seconds of parsing.
+    """
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, files.input_bytes(scan)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return scan.repartition(tasks, *key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else scan
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare a frame for being read several times: materialized, unless computing it again is cheaper."""
     return materialize(rows) if is_large(rows) else rows
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames at the same time."""
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, also returning the row count taken while writing."""
     written = Observation()
@@ -74,5 +107,5 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

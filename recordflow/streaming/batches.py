@@ -1,26 +1,28 @@
-"""Reading feed files as they arrive, and committing each micro-batch to a store exactly once.
-
-What a job must remember per listing or job lives in tables of the store, not in Spark's state
-store. A keyed stateful operator hands all of a batch's rows for one key to a single task, which a
-promoted listing would swamp; the batch operators split such keys, and their state is committed
-in the same step as their output.
-"""
+"""Reading feed files as they arrive, and committing each micro-batch to a store exactly once."""
 
 from collections.abc import Callable
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from recordflow.functions.times import epoch_seconds
+from recordflow.functions.times import as_instant
 from recordflow.schemas import FEEDS
 from recordflow.sources.store import Changes, Store
+from recordflow.sources.workspace import short_lived_scratch
 
 # How far record files may be out of arrival order. Ids are remembered for this long.
 ARRIVAL_TOLERANCE = "14 days"
 
-_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_QUERY_SETTINGS = {
+    # No job here has anything to do in a batch without data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Merging sessions before the shuffle keeps the records of a very busy job out of a single task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+_starting = Lock()
 
 
 def read_arrivals(spark: SparkSession, inbox: str, feed: str, max_batch_bytes: int | None = None) -> DataFrame:
@@ -38,7 +40,7 @@ def without_repeats(records: DataFrame) -> DataFrame:
     no record is dropped for having been observed long ago.
     """
     return (
-        records.withColumn("_arrival", F.timestamp_seconds(epoch_seconds(F.col("received_at"))))
+        records.withColumn("_arrival", as_instant(F.col("received_at")))
         .withWatermark("_arrival", ARRIVAL_TOLERANCE)
         .dropDuplicates(["record_id", "_arrival"])
         .drop("_arrival")
@@ -46,7 +48,12 @@ def without_repeats(records: DataFrame) -> DataFrame:
 
 
 def commit_batches(
-    stream: DataFrame, store: Store, name: str, changes_for: Callable[[DataFrame], Changes], every: str | None = None
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    changes_for: Callable[[DataFrame], Changes],
+    every: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that commits ``changes_for(batch)`` as the step ``<name>/<batch number>``.
 
@@ -64,17 +71,24 @@ def commit_batches(
         view = f"batch_{uuid4().hex}"
         batch.createGlobalTempView(view)
         try:
-            store.commit(step, changes_for(store.spark.table(f"global_temp.{view}")))
+            with short_lived_scratch(store.spark):
+                store.commit(step, changes_for(store.spark.table(f"global_temp.{view}")))
         finally:
             store.spark.catalog.dropGlobalTempView(view)
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root}/_streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A query copies the session's settings as it starts. No job here has anything to do in a batch without data.
-    settings = stream.sparkSession.conf
-    before = settings.get(_NO_DATA_BATCHES)
-    settings.set(_NO_DATA_BATCHES, "false")
-    try:
-        return writer.start()
-    finally:
-        settings.set(_NO_DATA_BATCHES, before)
+    return _start(stream.sparkSession, writer.outputMode(output_mode))
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query under ``_QUERY_SETTINGS``. It copies the session's settings, so they are put back at once."""
+    with _starting:
+        before = {key: spark.conf.get(key) for key in _QUERY_SETTINGS}
+        try:
+            for key, value in _QUERY_SETTINGS.items():
+                spark.conf.set(key, value)
+            return writer.start()
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)

@@ -15,8 +15,8 @@ from recordflow.plans.ingest import DEFAULT_JOB, CrawlLookups, IngestRun, typed_
 from recordflow.plans.schedule import DEFAULT_RUN_TIME
 from recordflow.schemas import DIMENSIONS, STORED
 from recordflow.sources.store import Changes, Store
-from recordflow.sources.tables import open_store, spread
-from recordflow.sources.workspace import side_by_side
+from recordflow.sources.tables import open_store
+from recordflow.sources.workspace import side_by_side, spread
 from recordflow.streaming.batches import commit_batches
 from recordflow.streaming.replay import DEFAULT_BATCHES, replay
 
@@ -84,11 +84,8 @@ def stream_asset_register(
 
 def follow_responses(store: Store, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Insert the areas that each batch of geocoder responses names for the first time."""
-
-    def changes_for(batch: DataFrame) -> Changes:
-        return response_changes(store, spread(batch, "response_id"))
-
-    return commit_batches(responses.select("response_id", "body"), store, _AREAS, changes_for, every)
+    bodies = responses.select("response_id", "body")
+    return commit_batches(bodies, store, _AREAS, partial(response_changes, store), every)
 
 
 def stream_area_dims(

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.functions.times import utc_now
+from recordflow.functions.times import stamp, utc_now
 from recordflow.operators import versions
 from recordflow.operators.ordered import KeyedOrder, earlier_max, following, previous
 from recordflow.operators.rejects import accepted
+from recordflow.operators.skew import touched_by
 from recordflow.plans.versioning import RECORD_COLUMNS, VERSION_COLUMNS, record_rejects
 from recordflow.schemas import ARRIVAL_ORDER, STORED
 from recordflow.sources.store import Changes, Store, Written
 from recordflow.sources.tables import open_store
-from recordflow.sources.workspace import materialize, reusable
+from recordflow.sources.workspace import materialize
 from recordflow.streaming.batches import commit_batches, without_repeats
 from recordflow.streaming.replay import DEFAULT_BATCHES, replay
+from recordflow.streaming.state import ListingState
 
 DROP_PERCENT = 5
 
@@ -25,30 +27,31 @@ _DROPS = "stream-price-drops"
 _QUOTE = ["listing_id", "observed_at", "deal_type", "currency", "price"]
 
 
-def _listing_heads(store: Store) -> DataFrame:
-    """The stream's state, each listing's last version. A history that is there at the start seeds it."""
-    for table in ("listing_head", "listing_version"):
-        if table in store:
-            return store.read(table).select(versions.STATE_COLUMNS)
-    return Written([], STORED["listing_version"].ddl).read(store.spark).select(versions.STATE_COLUMNS)
+def _listing_heads(store: Store) -> ListingState:
+    """Each listing's last version. It is taken from the history whenever another job has changed that."""
+    heads = ListingState(store, "listing_head", ["version_no"])
+    if store.last_change("listing_version") > store.last_change(heads.table):
+        store.commit("seed-heads", heads.reset_to(store.read("listing_version").select(versions.STATE_COLUMNS)))
+    elif heads.table not in store:
+        columns = ", ".join(f"{name} {STORED['listing_version'].columns[name]}" for name in versions.STATE_COLUMNS)
+        store.commit("seed-heads", Changes(replace={heads.table: Written([], columns)}))
+    return heads
 
 
 def follow_versions(store: Store, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append a version for every arriving record that changes its listing.
 
-    Records are compared with ``listing_head``, one row per listing; the history is only written.
+    Records are compared with the state in ``listing_head``; the history is only written.
     """
+    state = _listing_heads(store)
 
     def changes_for(batch: DataFrame) -> Changes:
-        typed, heads = materialize(versions.to_stored_types(batch)), _listing_heads(store)
-        new = versions.added_versions(accepted(typed), ARRIVAL_ORDER, heads, utc_now())
+        typed, heads = materialize(versions.to_stored_types(batch)), state.read()
+        new = versions.added_versions(accepted(typed), ARRIVAL_ORDER, heads, stamp(utc_now()))
         written = store.write("listing_version", new)
         added = written.read(store.spark)
-        new_heads = versions.latest_version(heads.unionByName(added.select(versions.STATE_COLUMNS)))
-        return Changes(
-            append={"listing_version": written, "record_rejects": record_rejects(typed, heads, added)},
-            replace={"listing_head": new_heads},
-        )
+        output = Changes(append={"listing_version": written, "record_rejects": record_rejects(typed, heads, added)})
+        return output | state.updated(added.select(versions.STATE_COLUMNS))
 
     return commit_batches(without_repeats(records.select(RECORD_COLUMNS)), store, _VERSIONS, changes_for, every)
 
@@ -64,7 +67,7 @@ def stream_versions(
 
 def _fresh_quotes(quotes: DataFrame) -> DataFrame:
     """The quotes observed later than all that arrived before them, with the one ``before`` and ``is_last``."""
-    order = KeyedOrder(quotes, ["listing_id"], ARRIVAL_ORDER)
+    order = KeyedOrder(quotes, ["listing_id"], [*ARRIVAL_ORDER, "observed_at"])
     fresh = order.scan(quotes, seen_until=earlier_max(F.col("observed_at"))).where(
         "seen_until IS NULL OR observed_at > seen_until"
     )
@@ -77,18 +80,20 @@ def follow_price_drops(store: Store, records: DataFrame, every: str | None = Non
 
     Repeated and overtaken sightings are ignored. ``last_quote`` holds each listing's freshest one.
     """
+    state = ListingState(store, "last_quote", ["observed_at"])
 
     def changes_for(batch: DataFrame) -> Changes:
-        if "last_quote" in store:
+        if state.table in store:
             # Remembered quotes have no arrival columns, so they sort ahead of the batch.
-            batch = batch.unionByName(store.read("last_quote"), allowMissingColumns=True)
+            batch = batch.unionByName(touched_by(batch, state.read(), "listing_id"), allowMissingColumns=True)
         new, old = (F.col(price).cast("decimal(19,0)") for price in ("price", "before.price"))
         dropped = versions.same_as("before", ["deal_type", "currency"]) & (new * 100 <= old * (100 - DROP_PERCENT))
-        quotes = reusable(_fresh_quotes(batch).withColumn("dropped", dropped).where("dropped OR is_last"))
+        fresh = _fresh_quotes(batch).where("record_id IS NOT NULL").withColumn("dropped", dropped)
+        quotes = materialize(fresh.where("dropped OR is_last"))
         alerts = quotes.where("dropped").selectExpr(
             "record_id", "listing_id", "observed_at", "currency", "before.price AS old_price", "price AS new_price"
         )
-        return Changes(append={"price_alerts": alerts}, replace={"last_quote": quotes.where("is_last").select(_QUOTE)})
+        return Changes(append={"price_alerts": alerts}) | state.updated(quotes.where("is_last").select(_QUOTE))
 
     priced = records.where("listing_id IS NOT NULL AND currency IS NOT NULL AND price > 0")
     return commit_batches(priced.select(*ARRIVAL_ORDER, *_QUOTE), store, _DROPS, changes_for, every)

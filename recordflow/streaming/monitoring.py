@@ -6,11 +6,11 @@ Each keeps a table that later batches correct, so a late row always counts.
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.functions.times import interval, period_number, seconds_between, week_start
+from recordflow.functions.times import interval, micros_between, period_number, week_start
 from recordflow.operators.runs import passed_all_stages
 from recordflow.operators.spatial import LocalityMap
 from recordflow.schemas import ARRIVAL_ORDER, POINT
@@ -66,51 +66,34 @@ def stream_area_activity(
 ) -> DataFrame:
     """Replay the records as a stream and return the weekly sightings per district."""
     store = open_store(spark, data_dir, out_dir)
-    start = partial(follow_area_activity, store, LocalityMap.of(read_table(spark, data_dir, "locality_dim")))
+    localities = LocalityMap.of(read_table(spark, data_dir, "locality_dim")).materialized()
+    start = partial(follow_area_activity, store, localities)
     replay(data_dir, store, _ACTIVITY, {"listing_records": ["observed_at", *POINT]}, start, batches)
     return store.read("area_activity")
 
 
-def _merged_pieces(pieces: DataFrame, session: Column) -> DataFrame:
-    return (
-        pieces.withColumn("session", session)
-        .groupBy("job_name", "session")
+def follow_crawl_sessions(store: Store, records: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep ``crawl_sessions`` up to date: each job's stretches of activity without a gap above ``SESSION_GAP``.
+
+    No watermark closes a session, since a late record may join any two. The state is one row per session.
+    """
+    sightings = records.select(*ARRIVAL_ORDER, "job_name", "observed_at", "page_no", passed_all_stages().alias("ok"))
+    sessions = (
+        without_repeats(sightings)
+        .groupBy("job_name", F.session_window("observed_at", f"{SESSION_GAP.seconds} seconds"))
         .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("records").alias("records"),
-            F.sum("items_ok").alias("items_ok"),
-            F.max("last_page").alias("last_page"),
+            F.min("observed_at").alias("session_start"),
+            F.max("observed_at").alias("session_end"),
+            F.count("*").alias("records"),
+            F.count_if("ok").alias("items_ok"),
+            F.max("page_no").alias("last_page"),
         )
-        .drop("session")
     )
 
+    def changes_for(all_sessions: DataFrame) -> Changes:
+        return Changes(replace={"crawl_sessions": all_sessions.drop("session_window")})
 
-def follow_crawl_sessions(store: Store, records: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``crawl_sessions`` up to date: each job's stretches of activity without a gap above ``SESSION_GAP``."""
-
-    def changes_for(batch: DataFrame) -> Changes:
-        # Records in one period of the gap's length share a session. Merging them first leaves
-        # even the busiest job a few dozen rows a day.
-        periods = _merged_pieces(batch, period_number(F.col("session_start"), SESSION_GAP))
-        by_start = Window.partitionBy("job_name").orderBy("session_start")
-        active_until = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-        goes_on = F.col("session_start") - active_until <= interval(SESSION_GAP)
-        pieces = _with_stored(store, "crawl_sessions", periods).withColumn(
-            "opens_at", F.when(goes_on, None).otherwise(F.col("session_start"))
-        )
-        return Changes(replace={"crawl_sessions": _merged_pieces(pieces, F.max("opens_at").over(by_start))})
-
-    sightings = records.select(
-        *ARRIVAL_ORDER,
-        "job_name",
-        F.col("observed_at").alias("session_start"),
-        F.col("observed_at").alias("session_end"),
-        F.lit(1).alias("records"),
-        passed_all_stages().cast("int").alias("items_ok"),
-        F.col("page_no").alias("last_page"),
-    )
-    return commit_batches(without_repeats(sightings), store, _SESSIONS, changes_for, every)
+    return commit_batches(sessions, store, _SESSIONS, changes_for, every, "complete")
 
 
 def stream_crawl_sessions(
@@ -132,11 +115,11 @@ def _new_matches(sightings: DataFrame, downloads: DataFrame) -> DataFrame:
     listed = sightings.withColumn("period", period_number(F.col("observed_at"), DOWNLOAD_WINDOW)).withColumn(
         "asset_url", F.explode(F.array_distinct("asset_urls"))
     )
-    delay_s = seconds_between(F.col("observed_at"), F.col("fetched_at"))
+    delay = micros_between(F.col("observed_at"), F.col("fetched_at"))
     return (
         listed.join(fetched, ["run_id", "listing_id", "asset_url", "period"])
-        .where(delay_s.between(0, DOWNLOAD_WINDOW.seconds))
-        .withColumn("delay_ms", F.floor(delay_s * 1000).cast("bigint"))
+        .where(delay.between(0, DOWNLOAD_WINDOW // timedelta(microseconds=1)))
+        .withColumn("delay_ms", F.floor(delay / 1000))
         .groupBy("record_id", "fetch_id", "listing_id", "asset_url", "delay_ms")
         .agg(F.bool_and(F.coalesce("arrived", "fetch_arrived", F.lit(False))).alias("is_new"))
         .where("is_new")

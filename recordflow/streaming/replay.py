@@ -23,10 +23,10 @@ def _with_batch_no(rows: DataFrame, order: Sequence[str], batches: int) -> DataF
     """Cut the rows into consecutive batches of similar size, at evenly spaced rows of a small sample."""
     position = F.struct(*order)
     sample = rows.select(*order).orderBy(F.xxhash64(*order)).limit(_SAMPLE_PER_BATCH * batches)
-    picks = [f"get(sample, int(size(sample) * {part} / {batches}))" for part in range(1, batches + 1)]
+    picks = [f"get(sample, int(size(sample) * {part} / {batches}))" for part in range(batches)]
     cuts = sample.agg(F.sort_array(F.collect_set(position)).alias("sample")).selectExpr(f"array({', '.join(picks)})")
-    passed = F.size(F.filter("_cuts", lambda cut: cut <= position))
-    return rows.withColumn("_cuts", cuts.scalar()).withColumn("batch_no", passed).drop("_cuts")
+    passed = (F.when(F.get("_cuts", part) <= position, 1).otherwise(0) for part in range(1, batches))
+    return rows.withColumn("_cuts", cuts.scalar()).withColumn("batch_no", sum(passed, F.lit(0))).drop("_cuts")
 
 
 def _prepare(data_dir: str, store: Store, folder: str, feed: str, columns: Sequence[str], batches: int) -> list[str]:

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from recordflow.operators.skew import PIECE_ROWS_SETTING
+from recordflow.operators.skew import HOT_KEY_ROWS_SETTING
 from recordflow.schemas import FEEDS, TABLES
 from recordflow.sources.workspace import LARGE_INPUT_SETTING
 
@@ -59,7 +59,7 @@ def settings(spark, values: dict[str, str]):
 
 def splitting_hot_keys(spark):
     """Treat every input as large and every key with a dozen rows as hot, so that small tests take the split plans."""
-    return settings(spark, {LARGE_INPUT_SETTING: "0", PIECE_ROWS_SETTING: "4"})
+    return settings(spark, {LARGE_INPUT_SETTING: "0", HOT_KEY_ROWS_SETTING: "12"})
 
 
 def after(**length) -> datetime:
