@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
@@ -11,13 +12,29 @@ from pyspark.sql import DataFrame
 
 from recordflow.functions.times import utc_now
 from recordflow.models import change, price, property_type, relisting, zones
-from recordflow.plans import backfill, cards, geocoding, images, ingest, migrations, pages, publishing, runs, versioning
-from recordflow.reports import crawl, history, market, places, prices, quality, sketches
+from recordflow.plans import (
+    backfill,
+    cards,
+    crawling,
+    geocoding,
+    images,
+    ingest,
+    migrations,
+    pages,
+    publishing,
+    runs,
+    upkeep,
+    versioning,
+)
+from recordflow.plans.schedule import DEFAULT_RUN_TIME
+from recordflow.reports import crawl, galleries, history, market, pins, places, prices, quality, sketches
 from recordflow.session import build_session
 from recordflow.streaming import ingest as ingest_streams
 from recordflow.streaming import listings, monitoring, watch
 
 JOBS: list[Callable[..., DataFrame | None]] = [
+    crawling.crawl_and_ingest,
+    crawling.ask_geocoder,
     ingest.ingest_run,
     ingest.ingest_restart,
     backfill.area_backfill,
@@ -26,6 +43,9 @@ JOBS: list[Callable[..., DataFrame | None]] = [
     migrations.info,
     migrations.baseline,
     migrations.migrate,
+    upkeep.store_log,
+    upkeep.compact_store,
+    upkeep.close_ingest,
     pages.page_range_scan,
     pages.card_extract,
     pages.card_icon_values,
@@ -48,10 +68,12 @@ JOBS: list[Callable[..., DataFrame | None]] = [
     images.asset_register,
     images.asset_registry_dedup,
     runs.close_runs,
+    runs.run_history_append,
     publishing.current_listings_merge,
     publishing.current_catalog,
     publishing.history_compaction,
     watch.watch,
+    watch.watch_pages,
     ingest_streams.stream_ingest,
     ingest_streams.stream_asset_register,
     ingest_streams.stream_area_dims,
@@ -61,6 +83,7 @@ JOBS: list[Callable[..., DataFrame | None]] = [
     monitoring.stream_crawl_sessions,
     monitoring.stream_download_match,
     history.latest_versions,
+    history.listings_as_of,
     history.version_intervals,
     history.version_field_changes,
     history.price_changes,
@@ -68,17 +91,25 @@ JOBS: list[Callable[..., DataFrame | None]] = [
     history.untracked_drift,
     history.asset_version_as_of,
     market.listing_spells,
+    market.listing_survival,
+    market.delisted_listings,
     market.weekly_turnover,
     market.duplicate_listings,
     market.property_clusters,
     prices.area_price_rollup,
     prices.monthly_price_index,
     prices.price_outliers,
+    prices.rental_yield,
     places.nearby_comparables,
     places.locality_density,
     places.locality_neighbours,
     places.locality_price_fill,
     places.listing_hotspots,
+    pins.suspect_pins,
+    pins.geocoder_agreement,
+    galleries.gallery_changes,
+    galleries.stale_assets,
+    galleries.duplicate_images,
     quality.key_audit,
     quality.orphan_keys,
     quality.history_audit,
@@ -87,6 +118,8 @@ JOBS: list[Callable[..., DataFrame | None]] = [
     crawl.page_coverage,
     crawl.extraction_health,
     crawl.stage_funnel,
+    crawl.reject_summary,
+    crawl.delivery_lag,
     crawl.asset_failed_downloads,
     crawl.run_anomalies,
     sketches.approx_listing_reach,
@@ -112,16 +145,17 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         option = f"--{name.replace('_', '-')}"
         if kind is bool:
             command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
-        elif name == "run_time":
-            command.add_argument(option, type=_READERS[kind], default=utc_now(), help="default: now (UTC)")
         elif kind in _READERS and parameter.default is parameter.empty:
             command.add_argument(name, type=_READERS[kind])
+        elif parameter.default is DEFAULT_RUN_TIME:
+            command.add_argument(option, type=_READERS[kind], default=utc_now(), help="default: now (UTC)")
         elif kind in _READERS:
             command.add_argument(option, type=_READERS[kind], default=parameter.default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="recordflow", description="Ingest and analyse property-listing crawls.")
+    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         about = inspect.getdoc(job).replace("``", "")
@@ -136,8 +170,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, result_dir, show = options.pop("job"), options.pop("result"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("recordflow").setLevel(options.pop("log_level"))
     if "run_time" in options:
-        print(f"To resume this run, give --run-time {options['run_time'].isoformat()}", flush=True)
+        print(f"This run is known by the run time {options['run_time'].isoformat()}; give it to resume.", flush=True)
     result = job(build_session(), **options)
     if result is not None and result_dir:
         result.write.parquet(result_dir)

@@ -55,3 +55,8 @@ def normalize_cards(cards: DataFrame) -> DataFrame:
         "reject_fatal": F.col("reject_reason").isin(FATAL_REASONS).eqNullSafe(True),
     }
     return computed_once(typed, {"reject_reason": reason}).withColumns(finishing).drop(*digits, *_TEXTS)
+
+
+def not_stopped(cards: DataFrame) -> DataFrame:
+    """The normalized cards that go on to the geocoder and the galleries: those without a fatal fault."""
+    return cards.where(~F.col("reject_fatal"))

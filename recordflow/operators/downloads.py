@@ -1,13 +1,9 @@
-"""Downloading images inside Spark tasks and saving each at its path in the image store."""
+"""Downloading pages and images inside Spark tasks. A failed request never fails a job."""
 
 import hashlib
 import posixpath
-import time
-from collections.abc import Callable
+from contextlib import suppress
 from functools import lru_cache
-from http.client import HTTPException
-from urllib.parse import quote, urlsplit
-from urllib.request import urlopen
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,23 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-# Takes an address and returns what is there, or raises one of FETCH_ERRORS.
-Fetch = Callable[[str], bytes]
-FETCH_ERRORS = (OSError, ValueError, HTTPException)
+from recordflow.operators.skew import salt
+from recordflow.sources.web import FETCH_ERRORS, Fetch
+from recordflow.sources.workspace import reusable
 
+ATTEMPTS_PER_TEXT = 2
+
+# A task keeps so many pictures at hand, so that a logo is not fetched anew for every listing.
+_RECENT_PICTURES = 64
 _OUTCOME = pa.struct({"bytes": pa.int64(), "checksum": pa.string(), "reject_reason": pa.string()})
 # A listing id comes from the site and names a folder, so it must not be able to lead out of the store.
 _SAFE_PATH = r"^(?!\.\.?/)[^/\\\p{Cntrl}]+/[^/]+\z"
 _LONGEST_FOLDER_NAME = 255
 
 
-def http_get(url: str, pause_s: float = 2.0, timeout_s: float = 15.0) -> bytes:
-    """Fetch over HTTP or HTTPS. Every task pauses between its requests, to go easy on the site."""
-    if urlsplit(url).scheme not in ("http", "https"):
-        raise ValueError(f"not a web address: {url}")
-    time.sleep(pause_s)
-    with urlopen(quote(url, safe="%/:?#[]@!$&'()*+,;="), timeout=timeout_s) as response:
-        return response.read()
+def _text_at(url: str, fetch: Fetch) -> str | None:
+    for _ in range(ATTEMPTS_PER_TEXT):
+        with suppress(*FETCH_ERRORS):
+            return fetch(url).decode(errors="replace")
+    return None
+
+
+def fetch_texts(requests: DataFrame, column: str, fetch: Fetch, connections: int) -> DataFrame:
+    """Add the UTF-8 text at each row's ``url`` as ``column``; null where every attempt failed."""
+
+    @F.arrow_udf("string")
+    def texts_at(urls: pa.Array) -> pa.Array:
+        return pa.array([_text_at(url, fetch) for url in urls.to_pylist()], pa.string())
+
+    ordered = requests.repartition(connections, "url").sortWithinPartitions("url")
+    return ordered.withColumn(column, texts_at.asNondeterministic()("url"))
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
@@ -41,48 +50,58 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _save_image(system: FileSystem, target: str, url: str, fetch: Fetch) -> dict:
-    if system.get_file_info(target).is_file:
-        with system.open_input_file(target) as saved:
-            content = saved.read()
-    else:
-        try:
-            content = fetch(url)
-        except FETCH_ERRORS:
-            return {"reject_reason": "download_failed"}
-        if not content:
-            return {"reject_reason": "empty_file"}
-        system.create_dir(posixpath.dirname(target))
+class _ImageStore:
+    """One task's access to the image store."""
+
+    def __init__(self, root: str, fetch: Fetch):
+        self._system, self._root = _open_folder(root)
+        self._fetch = lru_cache(maxsize=_RECENT_PICTURES)(fetch)
+        self._make_folder = lru_cache(maxsize=1)(self._system.create_dir)
+
+    def save(self, url: str, path: str | None) -> dict:
+        if path is None:
+            return {"reject_reason": "unsafe_path"}
+        target = f"{self._root}/{path}"
+        if self._system.get_file_info(target).is_file:
+            with self._system.open_input_file(target) as saved:
+                content = saved.read()
+        else:
+            try:
+                content = self._fetch(url)
+            except FETCH_ERRORS:
+                return {"reject_reason": "download_failed"}
+            if not content:
+                return {"reject_reason": "empty_file"}
+            self._write_whole(target, content)
+        return {"bytes": len(content), "checksum": hashlib.md5(content, usedforsecurity=False).hexdigest()}
+
+    def _write_whole(self, target: str, content: bytes) -> None:
+        self._make_folder(posixpath.dirname(target))
         draft = f"{target}.{uuid4().hex}.draft"
-        with system.open_output_stream(draft, compression=None) as out:
+        with self._system.open_output_stream(draft, compression=None) as out:
             out.write(content)
-        system.move(draft, target)
-    return {"bytes": len(content), "checksum": hashlib.md5(content, usedforsecurity=False).hexdigest()}
+        self._system.move(draft, target)
 
 
 def download_images(queue: DataFrame, image_root: str, fetch: Fetch, connections: int) -> DataFrame:
     """Save each row's ``asset_url`` at its ``asset_path``, adding ``bytes``, ``checksum`` and ``reject_reason``.
 
     A file appears whole or not at all, and one that is there already is not fetched again, so a
-    task that is retried only does what is left. ``connections`` tasks work at the same time.
+    task that is retried only does what is left. ``connections`` tasks work at the same time, each
+    filling one listing's folder after the other.
     """
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
     def save_images(urls: pa.Array, paths: pa.Array) -> pa.Array:
-        system, root = _open_folder(image_root)
-        # Rows come sorted by address, so a logo that many listings share is fetched once per batch.
-        fetch_once = lru_cache(maxsize=1)(fetch)
-        outcomes = [
-            _save_image(system, f"{root}/{path}", url, fetch_once) if path else {"reject_reason": "unsafe_path"}
-            for url, path in zip(urls.to_pylist(), paths.to_pylist(), strict=True)
-        ]
-        return pa.array(outcomes, _OUTCOME)
+        store = _ImageStore(image_root, fetch)
+        return pa.array(list(map(store.save, urls.to_pylist(), paths.to_pylist())), _OUTCOME)
 
+    queue = reusable(queue)
     safe = F.col("asset_path").rlike(_SAFE_PATH) & (F.octet_length("listing_id") <= _LONGEST_FOLDER_NAME)
     outcome = save_images.asNondeterministic()("asset_url", F.when(safe, F.col("asset_path")))
     return (
-        queue.repartition(connections, "asset_path")
-        .sortWithinPartitions("asset_url")
+        queue.repartition(connections, "listing_id", *salt(queue, ["listing_id"], "asset_path"))
+        .sortWithinPartitions("asset_path")
         .withColumn("outcome", outcome)
         .select(*queue.columns, "outcome.*")
     )

@@ -6,6 +6,7 @@ so when one side is an aggregate by the same key, as most lookups here are. Thes
 keys in a small sample instead. The sample only steers partitioning; results never depend on it.
 """
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Sequence
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from recordflow.sources.files import input_bytes
 from recordflow.sources.workspace import is_large, materialize
 
+logger = logging.getLogger(__name__)
+
 # A key with so many rows is hot however large its table is.
 HOT_KEY_ROWS_SETTING = "spark.recordflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
@@ -59,7 +62,10 @@ class HotKeys:
         piece_hits = max(1, hot_hits / _FEWEST_PIECES)
         hits = Counter(key_hash for key_hash, _ in sample)
         pieces = {key_hash: math.ceil(n / piece_hits) for key_hash, n in hits.most_common() if n >= hot_hits}
-        return cls(tuple(keys), pieces, piece_hits / rate) if pieces else None
+        if not pieces:
+            return None
+        logger.info("splitting %d hot values of %s into %d pieces", len(pieces), keys, sum(pieces.values()))
+        return cls(tuple(keys), pieces, piece_hits / rate)
 
     def contain_row(self) -> Column:
         return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{key_hash}L' for key_hash in self.pieces)})")

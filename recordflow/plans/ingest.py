@@ -1,5 +1,6 @@
 """The scheduled ingest: page snapshots become versions, areas, registered images and a run-history row."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from recordflow.functions.times import stamp, utc_now
 from recordflow.operators import versions
 from recordflow.operators.areas import first_asked
-from recordflow.operators.cards import normalize_cards
+from recordflow.operators.assets import gallery_visits
+from recordflow.operators.cards import normalize_cards, not_stopped
 from recordflow.operators.extraction import extract_cards, latest_galleries
 from recordflow.operators.rejects import accepted, rejected
 from recordflow.operators.runs import FINISHED
@@ -23,10 +25,11 @@ from recordflow.sources.store import Changes, Store, Written
 from recordflow.sources.tables import in_page_range, open_store, read_documents, read_table
 from recordflow.sources.workspace import materialize, materialize_all, output_folder, side_by_side
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_JOB = "site_crawl"
 STAGES = ("cards", "versions", "areas", "images", "log")
 
-_LINK = ["run_id", "detail_url"]
 _DETAIL_COLUMNS = {
     "listing_version": "price",
     "listing_asset": "asset_path",
@@ -79,10 +82,12 @@ class IngestRun:
         return self.store.written_by(self.step(), table)
 
     def begin(self) -> None:
+        """Note when the run first started, from which its duration is counted."""
         start = Changes(append={"run_items": Written([], "items_ok bigint")}, facts={"began": utc_now().isoformat()})
         self.store.once(self.step("begin"), lambda: start)
 
     def version_changes(self, cards: DataFrame) -> Changes:
+        """Add a version for every faultless card that changes its listing; put the others in ``card_rejects``."""
         history = self.store.read("listing_version")
         new = versions.added_versions(accepted(cards), CARD_ORDER, history, stamp(self.run_time))
         added = self.store.write("listing_version", new)
@@ -91,26 +96,24 @@ class IngestRun:
         return Changes(append={"listing_version": added, "card_rejects": rejects})
 
     def area_changes(self, cards: DataFrame, lookups: CrawlLookups) -> Changes:
-        return area_changes(self.store, first_asked(_going_on(cards), lookups.answers, CARD_ORDER), CARD_ORDER)
+        """Offer the answer for each card's point to the dimensions, in card order."""
+        return area_changes(self.store, first_asked(not_stopped(cards), lookups.answers, CARD_ORDER), CARD_ORDER)
 
     def image_changes(self, cards: DataFrame, lookups: CrawlLookups) -> Changes:
-        linked = _going_on(cards).where("detail_url IS NOT NULL").select(*_LINK, "listing_id", *CARD_ORDER)
-        # A listing shows the same gallery run after run, so equal galleries are merged before they are taken apart.
-        visits = materialize(
-            lookup(linked, lookups.galleries.where(F.size("asset_urls") > 0), _LINK, "inner")
-            .groupBy("listing_id", "asset_urls")
-            .agg(F.count("*").alias("cards"), F.min(F.struct(*CARD_ORDER)).alias("first"))
-        )
+        """Register the downloaded images of the cards' galleries, and count the cards that have a gallery."""
+        visits = materialize(gallery_visits(not_stopped(cards), lookups.galleries))
         images = visits.select("listing_id", "first.*", F.posexplode("asset_urls").alias("asset_pos", "asset_url"))
         downloaded = lookup(images, lookups.downloaded, ["asset_url"], "left_semi")
         registered = registry_changes(self.store, downloaded, [*CARD_ORDER, "asset_pos"], self.run_time, like=images)
         return registered | Changes(append={"run_items": visits.agg(F.sum("cards").alias("items_ok"))})
 
-    def finish(self) -> None:
+    def finish(self, reason: str = FINISHED) -> None:
         """Log the run under its job's next number."""
-        self.store.once(self.step("log"), lambda: Changes(append={"run_history": self._history_row()}))
+        self.store.once(self.step("log"), lambda: Changes(append={"run_history": self._history_row(reason)}))
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("run logged: %s", self.written("run_history").select(F.to_json(F.struct("*"))).first()[0])
 
-    def _history_row(self) -> DataFrame:
+    def _history_row(self, reason: str) -> DataFrame:
         elapsed = utc_now() - datetime.fromisoformat(self.store.steps[self.step("begin")]["began"])
         items = self.written("run_items").agg(F.sum("items_ok")).scalar()
         earlier_runs = self.store.read("run_history").where(F.col("job_name") == self.job_name)
@@ -119,7 +122,7 @@ class IngestRun:
                 "job_name": F.lit(self.job_name),
                 "items_ok": F.coalesce(items, F.lit(0)),
                 "files_ok": self.written("listing_asset").agg(F.count("*")).scalar(),
-                "finish_reason": F.lit(FINISHED),
+                "finish_reason": F.lit(reason),
                 "started_at": stamp(self.run_time),
                 "finished_at": stamp(self.run_time + elapsed),
             }
@@ -144,17 +147,13 @@ def typed_cards(pages: DataFrame) -> DataFrame:
     return normalize_cards(cards.distinct())
 
 
-def _going_on(cards: DataFrame) -> DataFrame:
-    return cards.where(~F.col("reject_fatal"))
-
-
 def run_stages(
     run: IngestRun, data_dir: str, first_page: int | None = None, end_page: int | None = None, last_stage: str = "log"
 ) -> None:
     """Do the stages up to ``last_stage`` that the run has not committed yet."""
     store = run.store
     due = [stage for stage in STAGES[: STAGES.index(last_stage) + 1] if not run.has_done(stage)]
-    if not due:
+    if not due or run.has_done("log"):
         return
     run.begin()
     if "cards" in due:

@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from recordflow.functions.times import interval
 
 START_OF_RUN = timedelta(hours=3, minutes=24)
+# A record that arrives more than this long after it was observed is late.
+LATE_AFTER = timedelta(hours=1)
 
 # The stamp of a job that is not told its run time. It is fixed, so that trial runs are reproducible.
 DEFAULT_RUN_TIME = datetime(2024, 4, 7) + START_OF_RUN

@@ -2,16 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.points import has_point
-from recordflow.functions.times import interval
+from recordflow.functions.times import interval, week_start
 from recordflow.operators.areas import decode_responses
+from recordflow.operators.cards import normalize_cards
 from recordflow.operators.extraction import ALL_FIELDS, card_count, extract_cards
 from recordflow.operators.ordered import KeyedOrder, place, previous, running_sum
 from recordflow.operators.runs import FINISHED
 from recordflow.operators.skew import lookup, with_group_totals
+from recordflow.plans.schedule import LATE_AFTER
 from recordflow.schemas import POINT
 from recordflow.sources.tables import read_documents, read_table
 from recordflow.sources.workspace import reusable
@@ -145,3 +147,33 @@ def run_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("job_name", "run_no", "usual_items", "aborted", *flags)
         .where(" OR ".join(["aborted", *flags]))
     )
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and reason, the cards that were rejected, their share of the run's cards, and one to look at."""
+    cards = normalize_cards(read_table(spark, data_dir, "listing_cards"))
+    verdicts = cards.groupBy("run_id", "reject_reason", "reject_fatal").agg(
+        F.count_distinct("card_id").alias("cards"), F.min("card_id").alias("example_card_id")
+    )
+    share = F.col("cards") / F.sum("cards").over(Window.partitionBy("run_id"))
+    return verdicts.withColumn("share", share).where("reject_reason IS NOT NULL")
+
+
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job and week of observation, how reliably records were delivered: twice, late, and how late at worst.
+
+    This tells how long to wait before a week's figures can be called final.
+    """
+    delay = F.col("received_at") - F.col("observed_at")
+    return (
+        read_table(spark, data_dir, "listing_records")
+        .groupBy("record_id", "job_name", "observed_at", "received_at")
+        .count()
+        .groupBy("job_name", week_start(F.col("observed_at")).alias("week_start"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(F.col("count") > 1).alias("repeated"),
+            F.count_if(delay > interval(LATE_AFTER)).alias("late"),
+            F.max(delay).cast("decimal(20,6)").cast("double").alias("longest_delay_s"),
+        )
+    )

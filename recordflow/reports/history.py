@@ -1,9 +1,12 @@
 """Reading the version history: current state, periods of validity, and what changed when."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.points import distance_m, on_globe
+from recordflow.functions.times import stamp
 from recordflow.operators.ordered import (
     KeyedOrder,
     following,
@@ -15,7 +18,8 @@ from recordflow.operators.ordered import (
     running_sum,
 )
 from recordflow.operators.versions import latest_version, same_as, version_order
-from recordflow.schemas import ARRIVAL_ORDER, POINT, TRACKED
+from recordflow.plans.schedule import DEFAULT_RUN_TIME
+from recordflow.schemas import AREA_CODES, ARRIVAL_ORDER, POINT, TRACKED
 from recordflow.sources.tables import read_table
 
 
@@ -149,3 +153,9 @@ def asset_version_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("asset_no IS NOT NULL")
         .selectExpr("listing_id", "asset_no", "in_force.*", "highest > in_force.version_no AS outdated")
     )
+
+
+def listings_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Every listing as the history knew it at ``moment``: its highest version written by then, undated ones aside."""
+    written = read_table(spark, data_dir, "listing_version").where(F.col("created_at") <= stamp(moment))
+    return latest_version(written).select("listing_id", "version_no", *TRACKED, *POINT, *AREA_CODES, "created_at")

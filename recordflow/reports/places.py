@@ -11,7 +11,7 @@ from recordflow.operators.medians import median_by
 from recordflow.operators.nearest import nearest_listings
 from recordflow.operators.skew import with_group_totals
 from recordflow.operators.versions import latest_version
-from recordflow.reports.prices import unit_prices
+from recordflow.reports.prices import FOR_SALE, unit_prices
 from recordflow.schemas import AREA_CODES, POINT
 from recordflow.sources.tables import read_table
 from recordflow.sources.workspace import materialize, reusable, side_by_side
@@ -55,7 +55,7 @@ def locality_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def locality_price_fill(
-    spark: SparkSession, data_dir: str, deal_type: str = "For Sale", currency: str = "USD"
+    spark: SparkSession, data_dir: str, deal_type: str = FOR_SALE, currency: str = "USD"
 ) -> DataFrame:
     """A price per square metre for every locality, also those without offers.
 

@@ -1,6 +1,6 @@
 """Asking prices by place and time. Currencies are never converted."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.areas import AREA_KEY, LEVELS, codes_filled
@@ -13,6 +13,7 @@ from recordflow.sources.tables import read_table
 from recordflow.sources.workspace import reusable
 
 SEGMENT = ["deal_type", "property_type", "currency"]
+FOR_SALE, FOR_RENT = "For Sale", "For Rent"
 
 
 def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +116,28 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0, min_
         .where("direction IS NOT NULL")
         .selectExpr("listing_id", "unit_price", "members AS peers", "median AS median_unit_price", "direction")
     )
+
+
+def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district, property type and currency, a year's median rent as a share of the median sale price.
+
+    Both medians are per square metre, and rents are taken as monthly. Only groups with offers of both kinds appear.
+    """
+    market = [*LEVELS["district"], "property_type", "currency"]
+    offers = unit_prices(spark, data_dir).where(F.col("deal_type").isin(FOR_RENT, FOR_SALE)).dropna(subset=market)
+
+    def of(deal_type: str, figure: str) -> Column:
+        return F.max(F.when(F.col("deal_type") == deal_type, F.col(figure)))
+
+    return (
+        median_by(offers, [*market, "deal_type"], "unit_price")
+        .groupBy(*market)
+        .agg(
+            of(FOR_RENT, "members").alias("rentals"),
+            of(FOR_SALE, "members").alias("sales"),
+            of(FOR_RENT, "median").alias("unit_rent"),
+            of(FOR_SALE, "median").alias("unit_price"),
+        )
+        .where("rentals > 0 AND sales > 0")
+        .withColumn("gross_yield", 12 * F.col("unit_rent") / F.col("unit_price"))
+    )

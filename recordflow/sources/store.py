@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.functions.times import utc_now
-from recordflow.schemas import STORED
+from recordflow.schemas import TABLES
 from recordflow.sources import files
 from recordflow.sources.workspace import side_by_side
 
@@ -90,18 +90,26 @@ class Store:
         """The number, from 1, of the last commit that wrote to a table; 0 if none did."""
         return next((number for number in range(len(self._log), 0, -1) if _part(self._log[number - 1], table)), 0)
 
-    def locate(self, table: str) -> Written:
-        """The files that make up a table now."""
-        paths, ddl = [], None
+    @property
+    def tables(self) -> list[str]:
+        return sorted({table for entry in self._log for table in entry["append"] | entry["replace"]})
+
+    def parts(self, table: str) -> list[Written]:
+        """What each step has written to a table since it was last replaced."""
+        parts = []
         for entry in self._log:
             if table in entry["replace"]:
-                paths = []
+                parts.clear()
             if part := _part(entry, table):
-                paths += part["paths"]
-                ddl = part["ddl"]
-        if ddl is None:
+                parts.append(Written(**part))
+        if not parts:
             raise KeyError(f"no table {table} in {self.root}")
-        return Written(paths, STORED[table].ddl if table in STORED else ddl)
+        return parts
+
+    def locate(self, table: str) -> Written:
+        """The files that make up a table now."""
+        parts = self.parts(table)
+        return Written([path for part in parts for path in part.paths], TABLES.get(table, parts[-1]).ddl)
 
     def read(self, table: str, origin: str | None = None) -> DataFrame:
         """A table as it is now.
@@ -120,8 +128,8 @@ class Store:
 
     def write(self, table: str, rows: DataFrame, *partition_by: str) -> Written:
         """Write rows for a table without showing them to readers yet."""
-        if table in STORED:
-            rows = STORED[table].conform(rows)
+        if table in TABLES:
+            rows = TABLES[table].conform(rows)
         path = f"{self.root}/{table}/{uuid4().hex}"
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return Written([path], ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))

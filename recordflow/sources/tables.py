@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.schemas import FEEDS, TABLES
+from recordflow.sources import files
 from recordflow.sources.store import Changes, Store, Written
 from recordflow.sources.workspace import output_folder, spread
 
@@ -41,6 +42,16 @@ def in_page_range(pages: DataFrame, first_page: int | None, end_page: int | None
     return pages
 
 
+def _starting_point(spark: SparkSession, data_dir: str, name: str) -> Written:
+    """A feed that was never delivered starts empty. A missing stored table is more likely a wrong folder."""
+    table = locate_table(spark, data_dir, name)
+    if not table.paths or files.exists(spark, table.paths[0]):
+        return table
+    if name in FEEDS:
+        return Written([], table.ddl)
+    raise FileNotFoundError(f"{data_dir} has no table {name}; the job migrate creates the tables of a new store")
+
+
 def open_store(spark: SparkSession, data_dir: str, out_dir: str | None, *tables: str) -> Store:
     """Open the store in ``out_dir`` (a fresh one if none is named) with working copies of ``tables``.
 
@@ -48,7 +59,7 @@ def open_store(spark: SparkSession, data_dir: str, out_dir: str | None, *tables:
     file, the copy shares the original's files and costs nothing, whatever the table's size.
     """
     store = Store(spark, output_folder(spark, out_dir))
-    copies = {name: locate_table(spark, data_dir, name) for name in tables if name not in store}
+    copies = {name: _starting_point(spark, data_dir, name) for name in tables if name not in store}
     if copies:
         store.commit("working-copy", Changes(replace=copies))
     return store

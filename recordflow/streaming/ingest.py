@@ -1,5 +1,6 @@
 """The ingest as a stream: pages, download results and geocoder answers are stored as they arrive."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 from operator import or_
@@ -24,7 +25,9 @@ _IMAGES = "stream-images"
 _AREAS = "stream-areas"
 
 
-def follow_pages(run: IngestRun, lookups: CrawlLookups, pages: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_pages(
+    run: IngestRun, current_lookups: Callable[[], CrawlLookups], pages: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Pass each batch of page snapshots through versioning, dimensions and registry as part of ``run``."""
     store = run.store
     run.begin()
@@ -35,7 +38,7 @@ def follow_pages(run: IngestRun, lookups: CrawlLookups, pages: DataFrame, every:
             ingested = run.written("parsed_cards").where("card_pos = 0").select("snapshot_id")
             unseen = unseen.join(ingested, "snapshot_id", "left_anti")
         parsed = store.write("parsed_cards", unseen)
-        cards = parsed.read(store.spark)
+        cards, lookups = parsed.read(store.spark), current_lookups()
         stages = side_by_side(
             store.spark,
             lambda: store.write_all(run.version_changes(cards)),
@@ -61,7 +64,8 @@ def stream_ingest(
     """
     run = IngestRun(open_store(spark, data_dir, out_dir, *STORED), job_name, run_time)
     if not run.has_done("log"):
-        start = partial(follow_pages, run, CrawlLookups.read(data_dir, run.store).materialized())
+        lookups = CrawlLookups.read(data_dir, run.store).materialized()
+        start = partial(follow_pages, run, lambda: lookups)
         replay(data_dir, run.store, run.step("pages"), {"search_pages": ["run_id", "html"]}, start, batches)
         run.finish()
     return run.added_rows()

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from recordflow.functions.times import interval, micros_between, period_number, week_start
 from recordflow.operators.runs import passed_all_stages
 from recordflow.operators.spatial import LocalityMap
+from recordflow.plans.schedule import LATE_AFTER
 from recordflow.schemas import ARRIVAL_ORDER, POINT
 from recordflow.sources.store import Changes, Store
 from recordflow.sources.tables import open_store, read_table
@@ -20,7 +21,6 @@ from recordflow.sources.workspace import is_large, materialize
 from recordflow.streaming.batches import commit_batches, without_repeats
 from recordflow.streaming.replay import DEFAULT_BATCHES, replay
 
-LATE_AFTER = timedelta(hours=1)
 SESSION_GAP = timedelta(minutes=30)
 DOWNLOAD_WINDOW = timedelta(minutes=10)
 

@@ -1,13 +1,35 @@
-"""Running a streaming job on live inbox folders."""
+"""Running the streaming jobs on live inbox folders."""
 
-from pyspark.sql import SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators.spatial import LocalityMap
+from recordflow.plans.ingest import DEFAULT_JOB, CrawlLookups, IngestRun
+from recordflow.plans.schedule import DEFAULT_RUN_TIME
 from recordflow.sources.store import Store
 from recordflow.streaming import ingest, listings, monitoring
 from recordflow.streaming.batches import read_arrivals
 
 
+def _follow_area_activity(store: Store, records: DataFrame, every: str | None) -> StreamingQuery:
+    localities = LocalityMap.of(store.read("locality_dim")).materialized()
+    return monitoring.follow_area_activity(store, localities, records, every)
+
+
+# Each stream's job and the feeds that it reads.
+STREAMS = {
+    "versions": (listings.follow_versions, ["listing_records"]),
+    "price_drops": (listings.follow_price_drops, ["listing_records"]),
+    "images": (ingest.follow_fetches, ["asset_fetches"]),
+    "areas": (ingest.follow_responses, ["geocode_responses"]),
+    "area_activity": (_follow_area_activity, ["listing_records"]),
+    "crawl_sessions": (monitoring.follow_crawl_sessions, ["listing_records"]),
+    "download_matches": (monitoring.follow_download_matches, ["listing_records", "asset_fetches"]),
+}
+
+
 def watch(
     spark: SparkSession,
     stream: str,
@@ -21,24 +43,32 @@ def watch(
     ``stream`` is one of versions, price_drops, images, areas, area_activity, crawl_sessions and
     download_matches. It runs at the interval ``every``, or without one until it has caught up.
     """
-    store = Store(spark, store_dir)
-
-    def arrivals(feed: str):
-        return read_arrivals(spark, f"{inbox_dir}/{feed}.parquet", feed, max_batch_bytes)
-
-    def follow_area_activity(store: Store, records, every: str | None):
-        return monitoring.follow_area_activity(store, LocalityMap.of(store.read("locality_dim")), records, every)
-
-    streams = {
-        "versions": (listings.follow_versions, "listing_records"),
-        "price_drops": (listings.follow_price_drops, "listing_records"),
-        "images": (ingest.follow_fetches, "asset_fetches"),
-        "areas": (ingest.follow_responses, "geocode_responses"),
-        "area_activity": (follow_area_activity, "listing_records"),
-        "crawl_sessions": (monitoring.follow_crawl_sessions, "listing_records"),
-        "download_matches": (monitoring.follow_download_matches, "listing_records", "asset_fetches"),
-    }
-    if stream not in streams:
-        raise ValueError(f"unknown stream {stream}; choose from {', '.join(streams)}")
-    follow, *feeds = streams[stream]
-    follow(store, *map(arrivals, feeds), every).awaitTermination()
+    if stream not in STREAMS:
+        raise ValueError(f"unknown stream {stream}; choose from {', '.join(STREAMS)}")
+    follow, feeds = STREAMS[stream]
+    arrivals = [read_arrivals(spark, f"{inbox_dir}/{feed}.parquet", feed, max_batch_bytes) for feed in feeds]
+    follow(Store(spark, store_dir), *arrivals, every).awaitTermination()
+
+
+def watch_pages(
+    spark: SparkSession,
+    inbox_dir: str,
+    store_dir: str,
+    job_name: str = DEFAULT_JOB,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    every: str | None = None,
+    max_batch_bytes: int | None = None,
+    finish: bool = False,
+) -> None:
+    """Ingest one crawl while it is still going, as its pages arrive in ``<inbox_dir>/search_pages.parquet/``.
+
+    A page must come after its detail pages, geocoder answers and downloads, which each batch reads
+    from the inbox as they are then. With ``finish``, the run is logged once it has caught up.
+    """
+    run = IngestRun(Store(spark, store_dir), job_name, run_time)
+    if run.has_done("log"):
+        return
+    pages = read_arrivals(spark, f"{inbox_dir}/search_pages.parquet", "search_pages", max_batch_bytes)
+    ingest.follow_pages(run, lambda: CrawlLookups.read(inbox_dir, run.store), pages, every).awaitTermination()
+    if finish:
+        run.finish()

@@ -26,6 +26,7 @@ PAGES = {
     "empty text": (CARD + PRICE.format(""), "price_present", [True]),
     "white space": (CARD + PRICE.format("\r\n 1&nbsp;\t<b>2</b><!-- x -->3 "), "price_text", ["1 23"]),
     "entities": (CARD + PRICE.format("&#8370; &lt;5 &amp;amp; &copy 1 < 2"), "price_text", ["₲ <5 &amp; © 1 < 2"]),
+    "endless entity": (CARD + PRICE.format(f"&#{'9' * 5000};&#{'0' * 5000}65;"), "price_text", ["\ufffdA"]),
     "comment": (f"{CARD}<!-- {PRICE.format(1)} --><!-->{PRICE.format(2)}", "price_text", ["2"]),
     "script": (f"<SCRIPT>'{CARD}</scripts>'</script >{CARD}", "card_pos", [0]),
     "unclosed script": (f"{CARD}</div><script>{CARD}", "card_pos", [0]),
@@ -42,6 +43,7 @@ PAGES = {
     "case and quoting": ("<DIV note='a > b'\nCLASS=gallery-item-container ID = 7 id=8>", "listing_id", ["7"]),
     "attribute untrimmed": (CARD + '<div class="gallery-title"><a title=" &quot;A ">', "title", [' "A ']),
     "address": (CARD + PRICE.replace("/x", "?a&copy=1&region=2&amp;b"), "detail_url", ["?a&copy=1&region=2&b"]),
+    "tag in an attribute": (CARD + '<div class="gallery-title"><a title="<a><!--">', "title", ["<a><!--"]),
     "one coordinate": (CARD + "<i></i><i data-lng=1 data-lat>", "lat_text", [""]),
     "cut in a tag": (CARD + PRICE.format(1) + '<span class="gallery-price-main"><a href="/>', "price_text", ["1"]),
     "cut in a text": (CARD + '<span class="gallery-price-main"><a>12', "price_text", ["12"]),

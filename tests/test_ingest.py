@@ -5,10 +5,11 @@ from datetime import datetime
 
 import pytest
 
-from recordflow.plans import ingest
+from recordflow.plans import ingest, upkeep
 from recordflow.reports.quality import key_audit
 from recordflow.schemas import STORED
 from recordflow.sources.store import Store
+from recordflow.sources.tables import open_store
 from recordflow.streaming.ingest import stream_ingest
 from tests import one_by_one
 from tests.odd_tables import answer_body, card_html, gallery_html
@@ -37,6 +38,19 @@ def test_a_crashed_run_resumes_on_odd_rows_with_hot_keys(spark, odd_dir, tmp_pat
     assert Store(spark, str(tmp_path)).steps == steps
 
 
+def test_a_run_that_was_given_up_is_logged_with_its_reason_and_stays_closed(spark, tmp_path):
+    folder = write_tables(tmp_path, search_pages=[{"html": card_html("a")}])
+    with pytest.raises(ValueError, match="has no run"):
+        upkeep.close_ingest(spark, folder, RUN_TIME)
+    run = ingest.IngestRun(open_store(spark, folder, folder, *STORED), run_time=RUN_TIME)
+    ingest.run_stages(run, folder, last_stage="cards")
+
+    logged = [("run_history", "site_crawl|1", "0")]
+    assert tuples(upkeep.close_ingest(spark, folder, RUN_TIME)) == logged
+    assert tuples(ingest.ingest_run(spark, folder, folder, run_time=RUN_TIME)) == logged
+    assert tuples(Store(spark, folder).read("run_history"), "finish_reason") == [("shutdown",)]
+
+
 def test_the_recovery_drill_ends_with_the_tables_of_an_undisturbed_run(spark, odd_dir):
     added = one_by_one.ingest(odd_dir)
     counts, expected = Counter(table for table, _, _ in added), []

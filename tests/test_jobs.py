@@ -1,5 +1,6 @@
 """What the batch jobs write besides their result, and what happens when they are started again."""
 
+from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 from hashlib import md5
@@ -7,12 +8,13 @@ from pathlib import Path
 
 import pytest
 
-from recordflow.operators.downloads import http_get
 from recordflow.plans import backfill, cards, geocoding, images, migrations, publishing, runs, versioning
+from recordflow.reports.crawl import reject_summary
 from recordflow.reports.quality import key_audit
 from recordflow.schemas import AREA_CODES, STORED
 from recordflow.sources.store import Store
 from recordflow.sources.tables import read_table
+from recordflow.sources.web import http_get
 from tests.odd_tables import answer_body
 from tests.support import after, assert_rows, table_rows, tuples, write_tables
 
@@ -67,6 +69,15 @@ def test_every_card_is_either_typed_or_rejected(spark, odd_dir, out):
     assert sorted(typed + rejected) == sorted((row["card_id"],) for row in table_rows(odd_dir, "listing_cards"))
 
 
+def test_the_reject_summary_counts_the_rejected_cards(spark, sample_dir):
+    run_of = {row["card_id"]: row["run_id"] for row in table_rows(sample_dir, "listing_cards")}
+    sizes, groups = Counter(run_of.values()), defaultdict(list)
+    for card, *verdict in tuples(cards.card_rejects(spark, sample_dir), "card_id", "reject_reason", "reject_fatal"):
+        groups[run_of[card], *verdict].append(card)
+    expected = [(*key, len(found), min(found), len(found) / sizes[key[0]]) for key, found in groups.items()]
+    assert_rows(reject_summary(spark, sample_dir), expected)
+
+
 def test_refused_area_offers_are_recorded_and_a_rerun_adds_no_area(spark, tmp_path, out):
     bodies = [answer_body(name="first", kind="Polygon"), answer_body(name="second"), answer_body("02", None)]
     folder = write_tables(tmp_path, geocode_responses=[{"body": body} for body in bodies])

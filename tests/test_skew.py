@@ -15,8 +15,8 @@ from recordflow.operators.borders import spread_outward
 from recordflow.operators.components import connected_components
 from recordflow.operators.medians import median_by
 from recordflow.operators.nearest import nearest_listings
-from recordflow.operators.skew import lookup
-from recordflow.sources.workspace import materialize
+from recordflow.operators.skew import HotKeys, lookup, touched_by, with_group_totals
+from recordflow.sources.workspace import LARGE_INPUT_SETTING, materialize
 from tests.support import after, assert_rows, settings, tuples
 
 ROWS = 3000
@@ -83,6 +83,28 @@ def test_lookup_equals_a_plain_join(skewed, at_scale, how):
     assert largest_task_share(joined) < 0.25
 
 
+def test_group_totals_equal_a_plain_window(skewed, at_scale):
+    rows = skewed.where("key IS NOT NULL")
+    totalled = with_group_totals(rows, "key", top=F.max("value"))
+    assert_rows(totalled, tuples(rows.withColumn("top", F.max("value").over(Window.partitionBy("key")))))
+    assert largest_task_share(totalled) < 0.25
+
+
+def test_by_default_a_third_of_a_table_is_hot_and_a_fiftieth_is_not(spark):
+    rows = spark.range(3_000_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 ELSE id END AS key")
+    hot = HotKeys.find(rows, ["key"])
+    assert tuples(rows.where(hot.contain_row()).distinct()) == [(-1,)]
+    assert hot.piece_rows < 100_000
+
+
+def test_a_small_batch_leaves_the_rest_of_a_table_unshuffled(spark):
+    table = materialize(spark.range(200_000).selectExpr("id DIV 2 AS key", "id"))
+    batch = materialize(spark.range(7, 9, 1, 1).toDF("key"))
+    with settings(spark, {LARGE_INPUT_SETTING: "100000"}):
+        assert tuples(touched_by(batch, table, "key"), "id") == [(14,), (15,), (16,), (17,)]
+        assert touched_by(table, table, "key") is table
+
+
 def test_numbers_continue_after_the_stored_ones(spark, skewed, at_scale):
     stored = spark.createDataFrame([("hot", 3), ("hot", 9), ("k1", -2), ("gone", 5)], "key string, no int")
     counters, expected = defaultdict(int, hot=9, k1=-2), []

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from recordflow.plans import upkeep
 from recordflow.schemas import STORED
 from recordflow.sources.store import Changes, Store
 from recordflow.sources.tables import open_store, read_table
-from recordflow.sources.workspace import materialize, shared_folder
+from recordflow.sources.workspace import materialize, materialize_all, shared_folder, short_lived_scratch
 from tests.support import tuples, write_tables
 
 
@@ -74,6 +75,33 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert Path(shared_folder(spark).removeprefix("file:")) in Path(file.removeprefix("file:")).parents
 
 
+def test_short_lived_scratch_gives_back_only_what_was_made_in_it(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived_scratch(spark):
+        passing = [file for rows in materialize_all(lasting, lasting) for file in rows.inputFiles()]
+    assert passing and not any(Path(file.removeprefix("file:")).exists() for file in passing)
+    assert lasting.count() == 1
+
+
+def test_a_missing_table_leaves_no_trace_in_the_store(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table region_dim"):
+        open_store(spark, str(tmp_path / "mistyped"), str(tmp_path), "region_dim")
+    assert not Store(spark, str(tmp_path)).steps
+
+
+def test_compaction_merges_small_folders_and_keeps_rows_and_origins(spark, store):
+    for code in ("02", "03"):
+        store.commit(f"add/{code}", Changes(append={"region_dim": region(spark, code)}))
+    store.commit("add/many", Changes(append={"region_dim": spark.range(100, 20_000).toDF("region_code")}))
+    before, large = tuples(store.read("region_dim", origin="response_id bigint")), store.locate("region_dim").paths[-1]
+
+    assert tuples(upkeep.compact_store(spark, store.root, small_bytes=10_000)) == [("region_dim", 4, 2)]
+    compacted = Store(spark, store.root)
+    assert tuples(compacted.read("region_dim", origin="response_id bigint")) == before
+    assert large in compacted.locate("region_dim").paths
+    assert upkeep.store_log(spark, store.root).first().step == "compact/region_dim"
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     def cluster(settings: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

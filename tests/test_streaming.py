@@ -5,11 +5,13 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from recordflow.plans.publishing import history_compaction
 from recordflow.schemas import STORED
 from recordflow.sources.store import Store
 from recordflow.sources.tables import open_store
-from recordflow.streaming.watch import watch
-from tests.odd_tables import answer_body, square
+from recordflow.streaming import state
+from recordflow.streaming.watch import watch, watch_pages
+from tests.odd_tables import answer_body, card_html, gallery_html, square
 from tests.support import SUNDAY, after, assert_rows, tuples, write_rows, write_tables
 
 
@@ -23,9 +25,12 @@ class Site:
         data_dir = write_tables(folder / "data", locality_dim=[town], listing_version=history)
         open_store(spark, data_dir, self.store_dir, *STORED)
 
-    def deliver(self, stream: str, **feeds: list[dict]) -> None:
+    def drop_off(self, **feeds: list[dict]) -> None:
         for feed, rows in feeds.items():
             write_rows(self.inbox / f"{feed}.parquet" / f"{next(self.files)}.parquet", feed, rows)
+
+    def deliver(self, stream: str, **feeds: list[dict]) -> None:
+        self.drop_off(**feeds)
         watch(self.spark, stream, str(self.inbox), self.store_dir)
 
     def read(self, table: str):
@@ -59,6 +64,30 @@ def test_versions_survive_repeats_and_a_crash_after_the_commit(site, monkeypatch
     assert tuples(site.read("listing_version"), "listing_id", "version_no", "price") == expected
 
 
+def test_the_state_is_folded_and_follows_a_history_that_another_job_changed(site, monkeypatch):
+    monkeypatch.setattr(state, "FOLD_AFTER_BATCHES", 2)
+    site.deliver("versions", listing_records=[record(1, price=1), record(2, price=2)])
+    site.deliver("versions", listing_records=[record(3, price=3)])
+    assert tuples(site.read("listing_head"), "listing_id", "version_no") == [("a", 3), ("old", 4)]
+
+    history_compaction(site.spark, site.store_dir, site.store_dir)
+    site.deliver("versions", listing_records=[record(4, listing_id="old", price=9)])
+    assert tuples(site.read("listing_version").where("listing_id = 'old'"), "version_no", "price") == [(1, 1), (2, 9)]
+
+
+def test_pages_are_ingested_with_what_has_arrived_by_then(site):
+    for number, listing in enumerate("ab"):
+        feeds = {
+            "detail_pages": [{"detail_id": number, "url": f"/offer/{listing}", "html": gallery_html(listing)}],
+            "asset_fetches": [{"fetch_id": number, "asset_url": listing, "fetched_ok": True}],
+            "geocode_responses": [],
+            "search_pages": [{"snapshot_id": number, "html": card_html(listing)}],
+        }
+        site.drop_off(**feeds)
+        watch_pages(site.spark, str(site.inbox), site.store_dir, finish=listing == "b")
+    assert tuples(site.read("run_history"), "run_no", "items_ok", "files_ok") == [(1, 2, 2)]
+
+
 def test_price_drops_ignore_stale_and_repeated_sightings(site):
     def quote(record_id: int, hour: int, price: int, currency: str = "USD") -> dict:
         return record(record_id, observed_at=after(hours=hour), price=price, currency=currency)
