@@ -42,7 +42,7 @@ _NO_ELEMENT = re.compile(
              (?:[^<]++|<(?!/(?i:\1)[\s/>]))*+      # a script or the like with its content,
            | !--(?:-?>|.*?(?:--!?>|\Z))            # a comment,
            | /?[a-zA-Z].*                          # a tag that is cut off
-           | [!?/][^>]*+>?                         # or a declaration,
+           | (?!/\Z)[!?/][^>]*+>?                  # or a declaration,
          )([^<]*+)                                 # and the text after it""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )

@@ -25,7 +25,7 @@ def parsed_once_per_text(rows: DataFrame, text: str, parse: Callable[[DataFrame]
     distinct text once, and the rows look up its result by digest, so their texts are never shuffled.
     """
     if not is_large(rows):
-        return parse(spread(rows, text)).drop(text)
+        return parse(spread(rows)).drop(text)
     digest = F.coalesce(F.sha2(text, 256), F.lit(""))
     parsed = parse(rows.select(text).distinct()).withColumn(text, digest)
     return lookup(rows.withColumn(text, digest), materialize(parsed), [text], "inner").drop(text)

@@ -107,15 +107,24 @@ class KeyedOrder:
         self._keys, self._order = list(keys), list(order)
         self._slice = "_".join(["_slice_of", *keys, "by", *order])
         self._cuts: list[str] = []
+        self._has_hot_copies = False
         if hot := HotKeys.find(like, keys):
             self._is_hot = hot.contain_row()
             positions = like.where(self._is_hot).select(F.struct(*keys, *order).alias("cut"))
             # The limit only guards against a freak sample; the expected one is at most half as large.
             sample = positions.sample(min(1.0, _HITS_PER_CUT / hot.piece_rows), seed=1).orderBy("cut")
             sample = sample.limit(2 * _HITS_PER_CUT * MAX_SAMPLE).select(F.to_json("cut", _EXACT_TIMES))
-            self._cuts = [cut for (cut,) in sample.collect()[::_HITS_PER_CUT]]
+            hits = [cut for (cut,) in sample.collect()]
+            self._cuts, self._has_hot_copies = hits[::_HITS_PER_CUT], len(set(hits)) < len(hits)
             self._cuts_type = ArrayType(positions.schema["cut"].dataType)
 
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated deliveries ahead of a scan if the sample met one twice, since no cut can part copies.
+
+        Otherwise the few copies stay, and are cheaper to drop within the scan.
+        """
+        return rows.distinct() if self._has_hot_copies else rows
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. Successive scans of one order share a single shuffle and sort."""
         if not self._cuts:

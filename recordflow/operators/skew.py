@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.sources.files import input_bytes
-from recordflow.sources.workspace import is_large, materialize
+from recordflow.sources.workspace import fits_broadcast, is_large, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -75,13 +75,14 @@ class HotKeys:
         entries = ", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in self.pieces.items())
         return F.when(self.contain_row(), F.expr(f"map({entries})[{_key_hash(self.keys)}]")).otherwise(1)
 
-    def piece(self, *spread_by: str) -> Column:
+    def piece(self, *spread_by: str | Column) -> Column:
         """The row's piece, from 0. Rows of a key that are equal in ``spread_by`` share one."""
         return F.when(self.contain_row(), F.pmod(F.hash(*spread_by), self.piece_count())).otherwise(0)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """Join each piece of ``rows`` to its own copy of the key's row in ``table``."""
-        salted = rows.withColumn("_salt", self.piece(*rows.columns))
+        # The partition tells copies of one row apart and, unlike a random number, is the same in a retry.
+        salted = rows.withColumn("_salt", self.piece(*rows.columns, F.spark_partition_id()))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.piece_count() - 1)))
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
@@ -96,16 +97,12 @@ def salt(rows: DataFrame, keys: Sequence[str], *spread_by: str) -> list[Column]:
     return [hot.piece(*spread_by)] if hot else []
 
 
-def cluster_by(rows: DataFrame, keys: Sequence[str], row_id: str) -> tuple[DataFrame, list[str]]:
-    """Shuffle rows so that those of a key lie together, those of a hot key in several pieces.
+def clustered(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Shuffle by ``keys`` once, so that later groupings that include them need no shuffle of their own.
 
-    Copies of a row land in the same piece. Returns the rows and the columns that name a piece;
-    dropping copies and grouping by those columns then needs no further shuffle.
+    If a key is hot the rows are left where they lie, and each grouping pre-aggregates as usual.
     """
-    hot = HotKeys.find(rows, keys)
-    if not hot:
-        return rows.repartition(*keys), list(keys)
-    return rows.withColumn("_salt", hot.piece(row_id)).repartition(*keys, "_salt"), [*keys, "_salt"]
+    return rows if HotKeys.find(rows if like is None else like, keys) else rows.repartition(*keys)
 
 
 def lookup(
@@ -114,11 +111,11 @@ def lookup(
     """Join ``rows`` to a ``table`` that has one row per key, salting the keys that are hot in ``rows``.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti', and the key columns have the same types
-    on both sides. A table that reads too little to count as large is broadcast. Of any other, only
-    the hot keys are copied, ``MAX_SAMPLE`` copies at most. ``like`` is a frame with the same hot
-    keys that is cheaper to sample than ``rows``.
+    on both sides. A table that is known to be small is broadcast. Of any other, only the hot keys
+    are copied, ``MAX_SAMPLE`` copies at most. ``like`` is a frame with the same hot keys that is
+    cheaper to sample than ``rows``.
     """
-    if not is_large(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = HotKeys.find(rows if like is None else like, keys)
     return hot.join(rows, table, how) if hot else rows.join(table, list(keys), how)
@@ -144,4 +141,4 @@ def touched_by(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     if not is_large(table) or input_bytes(table) < _DWARFING_FACTOR * input_bytes(batch):
         return table
     keys = materialize(batch.select(key).distinct())
-    return table if is_large(keys) else table.join(F.broadcast(keys), key, "left_semi")
+    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else table

@@ -59,7 +59,7 @@ def _compared(rows: DataFrame, sightings: KeyedOrder, order: Sequence[str]) -> D
     """
     opens = F.col("area_rounded") | ~same_as("_before", TRACKED)
     return (
-        sightings.scan(rows, _before=previous(*TRACKED, *order))
+        sightings.scan(sightings.thinned(rows), _before=previous(*TRACKED, *order))
         .where(~same_as("_before", order))
         .withColumns({"opens": opens, "is_first": F.col("_before").isNull()})
         .drop("_before")

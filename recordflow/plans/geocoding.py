@@ -11,6 +11,7 @@ from recordflow.functions.geocoder import decode_boundary
 from recordflow.functions.points import has_point
 from recordflow.operators import areas
 from recordflow.operators.columns import parsed_once_per_text
+from recordflow.operators.rejects import without_known_rejects
 from recordflow.operators.skew import lookup
 from recordflow.operators.spatial import LocalityMap
 from recordflow.schemas import AREA_CODES, ARRIVAL_ORDER, DIMENSIONS, POINT
@@ -66,7 +67,8 @@ def area_dims_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns all areas afterwards, with the size of their boundary and the response that inserted them.
     """
     store = open_store(spark, data_dir, out_dir, *DIMENSIONS)
-    store.commit("upsert-areas", response_changes(store, read_table(spark, data_dir, "geocode_responses")))
+    changes = response_changes(store, read_table(spark, data_dir, "geocode_responses"))
+    store.commit("upsert-areas", without_known_rejects(store, changes))
     stored = areas.stored_areas(partial(store.read, origin="response_id bigint"), "response_id")
     vertices = F.array_size(boundaries.positions(F.col("boundary"))).alias("vertices")
     return stored.select(*areas.AREA_KEY, "area_name", "postal_code", vertices, "response_id")
@@ -81,7 +83,7 @@ def batch_geocode(spark: SparkSession, data_dir: str, out_dir: str | None = None
     answers = materialize(read_point_answers(spark, data_dir, store.read("locality_dim")))
     records = read_table(spark, data_dir, "listing_records").where(has_point())
     offered = areas.first_asked(records, answers, ARRIVAL_ORDER)
-    store.commit("geocode-records", area_changes(store, offered, ARRIVAL_ORDER))
+    store.commit("geocode-records", without_known_rejects(store, area_changes(store, offered, ARRIVAL_ORDER)))
 
     attached = ["response_id", *AREA_CODES, "postal_code", "new_locality"]
     sightings = records.select("record_id", "listing_id", *POINT).distinct()

@@ -10,7 +10,7 @@ from recordflow.functions.times import stamp
 from recordflow.operators import assets
 from recordflow.operators.downloads import download_images
 from recordflow.operators.ordered import KeyedOrder, place
-from recordflow.operators.rejects import accepted, rejected
+from recordflow.operators.rejects import accepted, rejected, without_known_rejects
 from recordflow.operators.skew import touched_by
 from recordflow.plans.schedule import DEFAULT_RUN_TIME
 from recordflow.schemas import FETCH_ORDER
@@ -56,7 +56,8 @@ def asset_register(
     Returns the added images with the download behind each.
     """
     store = open_store(spark, data_dir, out_dir, "listing_asset")
-    changes = store.write_all(fetch_changes(store, read_table(spark, data_dir, "asset_fetches"), run_time))
+    fetches = read_table(spark, data_dir, "asset_fetches")
+    changes = store.write_all(without_known_rejects(store, fetch_changes(store, fetches, run_time)))
     store.commit("register-images", changes)
     return changes.append["listing_asset"].read(spark).select(*REGISTERED_COLUMNS, "created_at")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators.ordered import last_per_key, previous, running_sum
+from recordflow.operators.skew import lookup
 from recordflow.operators.versions import latest_version, same_as, version_order
 from recordflow.schemas import DIMENSIONS, POINT, STORED, TRACKED
 from recordflow.sources.tables import open_store, read_table
@@ -45,7 +46,7 @@ def current_listings_merge(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def current_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``catalog``, a folder per region: each listing's latest values, area names, image count and cover."""
-    listings = latest_version(read_table(spark, data_dir, "listing_version"))
+    history = read_table(spark, data_dir, "listing_version")
     galleries = (
         read_table(spark, data_dir, "listing_asset")
         .where("asset_path IS NOT NULL")
@@ -54,9 +55,9 @@ def current_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .groupBy("listing_id")
         .agg(F.count("*").alias("images"), F.min_by("asset_path", "asset_no").alias("cover_path"))
     )
-    catalog = listings.join(galleries, "listing_id", "left").fillna(0, "images")
+    catalog = latest_version(history).join(galleries, "listing_id", "left").fillna(0, "images")
     for dimension in DIMENSIONS:
-        catalog = catalog.join(read_table(spark, data_dir, dimension), list(STORED[dimension].key), "left")
+        catalog = lookup(catalog, read_table(spark, data_dir, dimension), STORED[dimension].key, like=history)
     listing = ["listing_id", "version_no", "title", "price", "currency"]
     area = ["region_code", "region_name", "district_name", "locality_name", "postal_code"]
     # Folder names lose leading zeros and the empty code when read back, so the folders go by a copy of the code.

@@ -12,7 +12,7 @@ from recordflow.operators.cards import normalize_cards
 from recordflow.operators.extraction import ALL_FIELDS, card_count, extract_cards
 from recordflow.operators.ordered import KeyedOrder, place, previous, running_sum
 from recordflow.operators.runs import FINISHED
-from recordflow.operators.skew import lookup, with_group_totals
+from recordflow.operators.skew import clustered, lookup, with_group_totals
 from recordflow.plans.schedule import LATE_AFTER
 from recordflow.schemas import POINT
 from recordflow.sources.tables import read_documents, read_table
@@ -98,7 +98,7 @@ def asset_failed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fetches = read_table(spark, data_dir, "asset_fetches")
     failing = (
-        fetches.where("listing_id IS NOT NULL")
+        clustered(fetches.where("listing_id IS NOT NULL"), ["listing_id", "asset_url"])
         .select("fetch_id", "listing_id", "asset_url", "run_id", "requested_at", "fetched_ok")
         .distinct()
         .groupBy("listing_id", "asset_url")

@@ -27,9 +27,9 @@ def gallery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     differences = """map(
         'added', array_except(asset_urls, before.asset_urls), 'removed', array_except(before.asset_urls, asset_urls)
     )"""
+    order = KeyedOrder(galleries, ["listing_id"], _OBSERVED)
     return (
-        KeyedOrder(galleries, ["listing_id"], _OBSERVED)
-        .scan(galleries, before=previous("asset_urls"))
+        order.scan(order.thinned(galleries), before=previous("asset_urls"))
         .where("asset_urls != before.asset_urls")
         .selectExpr("listing_id", *_OBSERVED, f"explode({differences}) AS (change, urls)")
         .select("listing_id", *_OBSERVED, "change", F.explode("urls").alias("asset_url"))

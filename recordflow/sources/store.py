@@ -23,6 +23,9 @@ from recordflow.sources.workspace import side_by_side
 
 logger = logging.getLogger(__name__)
 
+# So many log entries are also kept in one file, so that a store opens quickly after months of streaming.
+COMMITS_PER_BUNDLE = 100
+
 
 @dataclass(frozen=True)
 class Written:
@@ -47,7 +50,7 @@ class Changes:
     facts: dict[str, Any] = field(default_factory=dict)
 
     def __or__(self, other: "Changes") -> "Changes":
-        """Both sets of changes, which must concern different tables, as one."""
+        """Both sets of changes as one. Where both name a table, the second counts."""
         return Changes(self.append | other.append, self.replace | other.replace, self.facts | other.facts)
 
 
@@ -67,9 +70,14 @@ class Store:
         self.root = files.qualified(spark, root)
         self._committing = Lock()
         self._log: list[dict] = []
+        while files.exists(spark, bundle := self._bundle(len(self._log) + COMMITS_PER_BUNDLE)):
+            self._log += json.loads(files.read_text(spark, bundle))
         while files.exists(spark, self._next_entry()):
             self._log.append(json.loads(files.read_text(spark, self._next_entry())))
 
+    def _bundle(self, last_commit: int) -> str:
+        return f"{self.root}/_log/{last_commit - COMMITS_PER_BUNDLE + 1:08d}-{last_commit:08d}.json"
+
     def _next_entry(self) -> str:
         return f"{self.root}/_log/{len(self._log) + 1:08d}.json"
 
@@ -149,8 +157,17 @@ class Store:
         with self._committing:
             files.create_text(self.spark, self._next_entry(), json.dumps(entry, indent=1))
             self._log.append(entry)
+            if len(self._log) % COMMITS_PER_BUNDLE == 0:
+                self._write_bundles()
         logger.info("committed %s to %s: %s", step, self.root, ", ".join(entry["append"] | entry["replace"]))
 
+    def _write_bundles(self) -> None:
+        """Write the newest bundle, and any before it that a stop prevented."""
+        for last in range(len(self._log), 0, -COMMITS_PER_BUNDLE):
+            if files.exists(self.spark, self._bundle(last)):
+                break
+            files.create_text(self.spark, self._bundle(last), json.dumps(self._log[last - COMMITS_PER_BUNDLE : last]))
+
     def once(self, step: str, work: Callable[[], Changes]) -> None:
         """Do ``work`` and commit it, unless a step of this name is already finished."""
         if step in self.steps:

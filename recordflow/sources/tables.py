@@ -30,7 +30,7 @@ def read_distinct(spark: SparkSession, data_dir: str, feed: str, *columns: str)
 
 def read_documents(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A feed of HTML pages, spread over all cores for parsing."""
-    return spread(read_table(spark, data_dir, feed), *FEEDS[feed].key)
+    return spread(read_table(spark, data_dir, feed))
 
 
 def in_page_range(pages: DataFrame, first_page: int | None, end_page: int | None) -> DataFrame:

@@ -17,6 +17,7 @@ from recordflow.sources import files
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 32 << 10
+_BROADCAST_INPUT_BYTES = 4 << 20
 
 # By default an input is large from the size of the smallest split that Spark gives to one task.
 LARGE_INPUT_SETTING = "spark.recordflow.largeInputBytes"
@@ -70,19 +71,28 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _large_from(spark: SparkSession) -> int:
+    return int(spark.conf.get(LARGE_INPUT_SETTING, str(DEFAULT_LARGE_INPUT)))
+
+
 def is_large(rows: DataFrame) -> bool:
     """Whether a frame reads enough for an extra job, such as a search for hot keys, to pay off."""
-    return files.input_bytes(rows) >= int(rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(DEFAULT_LARGE_INPUT)))
+    return files.input_bytes(rows) >= _large_from(rows.sparkSession)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a frame that does not multiply its input reads so little that it may be sent to every executor."""
+    return files.input_bytes(rows) < min(_BROADCAST_INPUT_BYTES, _large_from(rows.sparkSession))
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Repartition a scan that has fewer splits than there are cores; leave larger ones where they lie.
 
     Markup compresses so well that even the smallest split can hold many seconds of parsing.
     """
     cores, size = scan.sparkSession.sparkContext.defaultParallelism, files.input_bytes(scan)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return scan.repartition(tasks, *key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else scan
+    return scan.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
 def reusable(rows: DataFrame) -> DataFrame:

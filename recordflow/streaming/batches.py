@@ -1,9 +1,11 @@
 """Reading feed files as they arrive, and committing each micro-batch to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from threading import Lock
 from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,14 +35,21 @@ def read_arrivals(spark: SparkSession, inbox: str, feed: str, max_batch_bytes: i
     return reader.parquet(inbox)
 
 
+def _first_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        yield chunk.take(np.unique(chunk["record_id"], return_index=True)[1])
+
+
 def without_repeats(records: DataFrame) -> DataFrame:
     """Let each record through once, in whichever batch its copies come.
 
     The watermark is on the time of arrival, which copies share. So the state stays bounded, and
-    no record is dropped for having been observed long ago.
+    no record is dropped for having been observed long ago. Spark shuffles a stream's copies as they
+    are, so those that lie together are dropped first, lest one record's copies swamp a task.
     """
     return (
-        records.withColumn("_arrival", as_instant(F.col("received_at")))
+        records.mapInArrow(_first_copies, records.schema)
+        .withColumn("_arrival", as_instant(F.col("received_at")))
         .withWatermark("_arrival", ARRIVAL_TOLERANCE)
         .dropDuplicates(["record_id", "_arrival"])
         .drop("_arrival")

@@ -33,7 +33,7 @@ def follow_pages(
     run.begin()
 
     def changes_for(batch: DataFrame) -> Changes:
-        unseen = typed_cards(spread(batch, "snapshot_id"))
+        unseen = typed_cards(spread(batch))
         if "parsed_cards" in store:
             ingested = run.written("parsed_cards").where("card_pos = 0").select("snapshot_id")
             unseen = unseen.join(ingested, "snapshot_id", "left_anti")

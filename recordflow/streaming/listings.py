@@ -16,9 +16,9 @@ from recordflow.schemas import ARRIVAL_ORDER, STORED
 from recordflow.sources.store import Changes, Store, Written
 from recordflow.sources.tables import open_store
 from recordflow.sources.workspace import materialize
-from recordflow.streaming.batches import commit_batches, without_repeats
+from recordflow.streaming.batches import commit_batches
 from recordflow.streaming.replay import DEFAULT_BATCHES, replay
-from recordflow.streaming.state import ListingState
+from recordflow.streaming.state import ListingState, first_deliveries
 
 DROP_PERCENT = 5
 
@@ -46,14 +46,15 @@ def follow_versions(store: Store, records: DataFrame, every: str | None = None)
     state = _listing_heads(store)
 
     def changes_for(batch: DataFrame) -> Changes:
-        typed, heads = materialize(versions.to_stored_types(batch)), state.read()
+        unseen, noted = first_deliveries(store, "versioned_records", batch)
+        typed, heads = versions.to_stored_types(unseen), state.read()
         new = versions.added_versions(accepted(typed), ARRIVAL_ORDER, heads, stamp(utc_now()))
         written = store.write("listing_version", new)
         added = written.read(store.spark)
         output = Changes(append={"listing_version": written, "record_rejects": record_rejects(typed, heads, added)})
-        return output | state.updated(added.select(versions.STATE_COLUMNS))
+        return output | noted | state.updated(added.select(versions.STATE_COLUMNS))
 
-    return commit_batches(without_repeats(records.select(RECORD_COLUMNS)), store, _VERSIONS, changes_for, every)
+    return commit_batches(records.select(RECORD_COLUMNS), store, _VERSIONS, changes_for, every)
 
 
 def stream_versions(
@@ -68,7 +69,7 @@ def stream_versions(
 def _fresh_quotes(quotes: DataFrame) -> DataFrame:
     """The quotes observed later than all that arrived before them, with the one ``before`` and ``is_last``."""
     order = KeyedOrder(quotes, ["listing_id"], [*ARRIVAL_ORDER, "observed_at"])
-    fresh = order.scan(quotes, seen_until=earlier_max(F.col("observed_at"))).where(
+    fresh = order.scan(order.thinned(quotes), seen_until=earlier_max(F.col("observed_at"))).where(
         "seen_until IS NULL OR observed_at > seen_until"
     )
     linked = order.scan(fresh, before=previous("deal_type", "currency", "price"), after=following("record_id"))

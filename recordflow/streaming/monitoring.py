@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.functions.times import interval, micros_between, period_number, week_start
 from recordflow.operators.runs import passed_all_stages
+from recordflow.operators.skew import lookup
 from recordflow.operators.spatial import LocalityMap
 from recordflow.plans.schedule import LATE_AFTER
 from recordflow.schemas import ARRIVAL_ORDER, POINT
@@ -106,31 +107,33 @@ def stream_crawl_sessions(
     return store.read("crawl_sessions")
 
 
+def _each_once(rows: DataFrame) -> DataFrame:
+    """Merge the copies of each row. It has ``arrived`` only if none of them came in an earlier batch."""
+    values = [column for column in rows.columns if column != "arrived"]
+    return rows.groupBy(*values).agg(F.bool_and(F.col("arrived").isNotNull()).alias("arrived"))
+
+
 def _new_matches(sightings: DataFrame, downloads: DataFrame) -> DataFrame:
     """The matching pairs whose two sides were not both there before; ``arrived`` marks the rows of this batch."""
-    period = period_number(F.col("fetched_at"), DOWNLOAD_WINDOW)
-    fetched = downloads.withColumnRenamed("arrived", "fetch_arrived").withColumn(
-        "period", F.explode(F.array(period - 1, period))
-    )
-    listed = sightings.withColumn("period", period_number(F.col("observed_at"), DOWNLOAD_WINDOW)).withColumn(
-        "asset_url", F.explode(F.array_distinct("asset_urls"))
-    )
+    visit, period = ["listing_id", "run_id", "period"], period_number(F.col("fetched_at"), DOWNLOAD_WINDOW)
+    fetched = _each_once(downloads).withColumn("period", F.explode(F.array(period - 1, period)))
+    seen = sightings.withColumn("period", period_number(F.col("observed_at"), DOWNLOAD_WINDOW))
+    # Most sightings lead to no download, so they are ruled out before their galleries are taken apart.
+    followed = _each_once(lookup(seen, fetched.select(*visit).distinct(), visit, "left_semi"))
     delay = micros_between(F.col("observed_at"), F.col("fetched_at"))
     return (
-        listed.join(fetched, ["run_id", "listing_id", "asset_url", "period"])
-        .where(delay.between(0, DOWNLOAD_WINDOW // timedelta(microseconds=1)))
-        .withColumn("delay_ms", F.floor(delay / 1000))
-        .groupBy("record_id", "fetch_id", "listing_id", "asset_url", "delay_ms")
-        .agg(F.bool_and(F.coalesce("arrived", "fetch_arrived", F.lit(False))).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+        followed.withColumn("asset_url", F.explode(F.array_distinct("asset_urls")))
+        .join(fetched.withColumnRenamed("arrived", "fetch_arrived"), [*visit, "asset_url"])
+        .where(F.expr("arrived OR fetch_arrived") & delay.between(0, DOWNLOAD_WINDOW // timedelta(microseconds=1)))
+        .select("record_id", "fetch_id", "listing_id", "asset_url", F.floor(delay / 1000).alias("delay_ms"))
     )
 
 
-def _time_span(batch: DataFrame) -> list[Column]:
-    """The first and last time that a row of the batch can match, as literals that prune Parquet files."""
-    time, margin = F.coalesce("observed_at", "fetched_at"), interval(DOWNLOAD_WINDOW)
-    span = batch.agg((F.min(time) - margin).cast("string"), (F.max(time) + margin).cast("string")).first()
+def _time_span(sightings: DataFrame, downloads: DataFrame) -> list[Column]:
+    """The first and last time that any of the rows can match, as literals that prune Parquet files."""
+    times, margin = sightings.select("observed_at").union(downloads.select("fetched_at")), interval(DOWNLOAD_WINDOW)
+    bounds = F.min("observed_at") - margin, F.max("observed_at") + margin
+    span = times.agg(*(bound.cast("string") for bound in bounds)).first()
     return [F.lit(bound).cast("timestamp_ntz") for bound in span]
 
 
@@ -144,18 +147,20 @@ def follow_download_matches(
     """
 
     def changes_for(batch: DataFrame) -> Changes:
-        arrived = {
+        sides = {
             "match_sightings": batch.where("record_id IS NOT NULL").select(_SIGHTING),
             "match_downloads": batch.where("fetch_id IS NOT NULL").select(_DOWNLOAD),
         }
+        kept = store.write_all(Changes(append=sides))
+        arrived = {table: part.read(store.spark) for table, part in kept.append.items()}
         seen, fetched = (
             _with_stored(store, table, rows.withColumn("arrived", F.lit(True))) for table, rows in arrived.items()
         )
-        if is_large(seen) or is_large(fetched):
-            span = _time_span(batch)
+        if "download_matches" in store and (is_large(seen) or is_large(fetched)):
+            span = _time_span(*arrived.values())
             seen = seen.where(F.col("observed_at").between(*span))
             fetched = fetched.where(F.col("fetched_at").between(*span))
-        return Changes(append={**arrived, "download_matches": _new_matches(seen, fetched)})
+        return kept | Changes(append={"download_matches": _new_matches(seen, fetched)})
 
     sightings = records.where("listing_id IS NOT NULL AND size(asset_urls) > 0").select(_SIGHTING)
     downloads = fetches.where("fetched_ok AND listing_id IS NOT NULL AND fetched_at IS NOT NULL").select(_DOWNLOAD)

@@ -1,4 +1,4 @@
-"""What a stream remembers about each listing from one batch to the next.
+"""What a stream remembers from one batch to the next.
 
 Spark's keyed stateful operators hand all of a batch's rows for one key to a single task, unsorted,
 which a promoted listing would swamp. So the order-dependent streams keep their state in a table
@@ -8,10 +8,14 @@ of the store, use the batch operators that split hot keys, and commit state and
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from recordflow.operators.ordered import last_per_key
+from recordflow.operators.skew import lookup
+from recordflow.schemas import ARRIVAL_ORDER
 from recordflow.sources.store import Changes, Store
+from recordflow.sources.workspace import reusable
 
 FOLD_AFTER_BATCHES = 16
 
@@ -39,3 +43,18 @@ class ListingState:
         if self.table in self.store and len(self.store.locate(self.table).paths) >= FOLD_AFTER_BATCHES:
             return self.reset_to(self.read().unionByName(changed))
         return Changes(append={self.table: changed})
+
+
+def first_deliveries(store: Store, table: str, records: DataFrame) -> tuple[DataFrame, Changes]:
+    """The records of a batch that no earlier batch held, and the change that notes the batch's ids in ``table``.
+
+    Copies share their time of arrival, so only the ids from the batch's earliest time on are read:
+    next to none while files come in order, and as many as it takes when they do not.
+    """
+    span = Observation()
+    ids = records.select(ARRIVAL_ORDER).observe(span, F.min("received_at").cast("string").alias("earliest"))
+    noted = Changes(append={table: store.write(table, ids)})
+    if table not in store:
+        return records, noted
+    since = store.read(table).where(F.col("received_at") >= F.lit(span.get["earliest"]).cast("timestamp_ntz"))
+    return lookup(records, reusable(since.select("record_id").distinct()), ["record_id"], "left_anti"), noted

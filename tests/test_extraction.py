@@ -46,6 +46,7 @@ PAGES = {
     "tag in an attribute": (CARD + '<div class="gallery-title"><a title="<a><!--">', "title", ["<a><!--"]),
     "one coordinate": (CARD + "<i></i><i data-lng=1 data-lat>", "lat_text", [""]),
     "cut in a tag": (CARD + PRICE.format(1) + '<span class="gallery-price-main"><a href="/>', "price_text", ["1"]),
+    "cut before a tag name": (CARD + '<span class="gallery-price-main"><a>12</', "price_text", ["12</"]),
     "cut in a text": (CARD + '<span class="gallery-price-main"><a>12', "price_text", ["12"]),
     "value past other icons": (ICONS + ICON.format("Bedrooms") + "<img>" + VALUE.format(2), "rooms_bed_text", ["2"]),
     "first value only": (ICONS + ICON.format("Bedrooms") + VALUE.format(2) + VALUE.format(3), "rooms_bed_text", ["2"]),

@@ -129,6 +129,7 @@ def test_downloads_that_cannot_be_registered_are_recorded(spark, tmp_path, out):
     assert tuples(store.read("fetch_rejects"), "fetch_id", "reject_reason") == reasons
     assert tuples(store.read("asset_rejects"), "listing_id", "reject_reason") == [("full", "asset_limit")]
     assert images.asset_register(spark, folder, out).isEmpty()
+    assert Store(spark, out).read("fetch_rejects").count() == len(reasons)
 
 
 def test_images_are_saved_at_their_paths_and_only_failures_are_tried_again(spark, tmp_path, out):

@@ -83,6 +83,13 @@ def test_lookup_equals_a_plain_join(skewed, at_scale, how):
     assert largest_task_share(joined) < 0.25
 
 
+def test_copies_of_one_row_do_not_end_in_one_task(spark, at_scale):
+    rows = spark.range(0, 3000, 1, 30).selectExpr("IF(id % 3 = 0, 0, id) AS id").selectExpr("id DIV 10 AS key", "id")
+    order = ordered.KeyedOrder(rows, ["key"], ["id"])
+    assert largest_task_share(order.scan(order.thinned(rows), place=ordered.place())) < 0.25
+    assert largest_task_share(lookup(rows, rows.groupBy("key").count(), ["key"])) < 0.25
+
+
 def test_group_totals_equal_a_plain_window(skewed, at_scale):
     rows = skewed.where("key IS NOT NULL")
     totalled = with_group_totals(rows, "key", top=F.max("value"))

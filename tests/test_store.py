@@ -2,12 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from recordflow.plans import upkeep
 from recordflow.schemas import STORED
+from recordflow.sources import files
 from recordflow.sources.store import Changes, Store
 from recordflow.sources.tables import open_store, read_table
 from recordflow.sources.workspace import materialize, materialize_all, shared_folder, short_lived_scratch
@@ -63,6 +65,15 @@ def test_a_step_is_done_once(spark, store):
     assert codes(spark, store.root) == ["01", "02"]
 
 
+def test_a_long_log_is_read_in_bundles(spark, store, monkeypatch):
+    monkeypatch.setattr("recordflow.sources.store.COMMITS_PER_BUNDLE", 4)
+    for number in range(8):
+        store.commit(f"note/{number}", Changes(facts={"number": number}))
+    with patch.object(files, "read_text", wraps=files.read_text) as reads:
+        assert Store(spark, store.root).log == store.log
+    assert reads.call_count == 3
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     Store(spark, store.root).publish("region_dim", region(spark, "02"))
     with pytest.raises(FileExistsError):

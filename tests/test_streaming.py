@@ -129,6 +129,20 @@ def test_downloads_match_once_whichever_side_comes_first(site):
     assert tuples(site.read("download_matches"), "record_id", "fetch_id", "delay_ms") == [(1, 1, 1), (1, 3, 600_000)]
 
 
+def test_copies_on_both_sides_are_not_paired_off(site):
+    fetch = {"fetch_id": 1, "listing_id": "a", "asset_url": "x", "fetched_ok": True, "fetched_at": SUNDAY}
+    copies = {"listing_records": [record(1, asset_urls=["x"])] * 60_000, "asset_fetches": [fetch] * 60_000}
+    site.deliver("download_matches", **copies)
+    assert tuples(site.read("download_matches"), "record_id", "fetch_id") == [(1, 1)]
+
+
+def test_a_file_that_comes_a_year_out_of_order_still_counts_once(site):
+    site.deliver("versions", listing_records=[record(1, price=1), record(400, price=2)])
+    site.deliver("versions", listing_records=[])
+    site.deliver("versions", listing_records=[record(1, price=1), record(2, price=3)])
+    assert tuples(site.read("listing_version").where("listing_id = 'a'"), "version_no", "price")[-1] == (3, 3)
+
+
 def test_images_and_areas_are_added_once_across_batches(site):
     for urls in (["x", "y"], ["y", "z"]):
         fetches = [{"listing_id": "a", "asset_url": url, "fetched_ok": True} for url in urls]
