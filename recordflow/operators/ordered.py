@@ -8,6 +8,7 @@ hot, the plan is the plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,46 +23,66 @@ _EXACT_TIMES = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICR
 _HITS_PER_CUT = 4
 
 
+@dataclass(frozen=True)
+class _Window:
+    """The columns that a window is partitioned and ordered by."""
+
+    partition: Sequence[str]
+    order: Sequence[str]
+
+    @cached_property
+    def spec(self) -> WindowSpec:
+        return Window.partitionBy(*self.partition).orderBy(*self.order)
+
+    @property
+    def sql(self) -> str:
+        return f"(PARTITION BY {', '.join(self.partition)} ORDER BY {', '.join(self.order)})"
+
+
 @dataclass(frozen=True)
 class Scan:
-    """A window function together with the way to finish it across slices."""
+    """A window function of ``value`` together with the way to finish it across slices.
+
+    ``in_slice`` is the function within one slice. ``summarize`` reduces a slice's values and their
+    positions to one value. ``across_slices`` turns those summaries into what each slice is handed
+    from the others, and ``merge`` combines a row's own result with that.
+    """
 
     value: Column
-    in_slice: Callable[[Column, WindowSpec], Column]
+    in_slice: Callable[[Column, _Window], Column]
     summarize: Callable[[Column, Column], Column]
-    across_slices: Callable[[Column, WindowSpec], Column]
+    across_slices: Callable[[Column, _Window], Column]
     merge: Callable[[Column, Column], Column]
 
 
-def _shifted(shift: Callable) -> Callable:
-    return lambda value, window: shift(value).over(window)
-
-
 def _up_to(aggregate: Callable, end: int) -> Callable:
-    return lambda value, window: aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, end))
+    return lambda value, window: aggregate(value).over(window.spec.rowsBetween(Window.unboundedPreceding, end))
 
 
 def _unordered(aggregate: Callable) -> Callable:
     return lambda value, position: aggregate(value)
 
 
-def _neighbour(shift: Callable, nearest: Callable, columns: Sequence[str]) -> Scan:
+def _neighbour(rows_back: int, nearest: Callable, columns: Sequence[str]) -> Scan:
     # Shifting one struct instead would make Spark build it before the shuffle, doubling what is sent.
-    def in_slice(_: Column, window: WindowSpec) -> Column:
-        shifted = (shift(column).over(window).alias(column) for column in columns)
-        return F.when(shift(F.lit(True)).over(window), F.struct(*shifted))
+    def in_slice(_: Column, window: _Window) -> Column:
+        shifted = ", ".join(f"lag({column}, {rows_back}) OVER {window.sql} AS {column}" for column in columns)
+        return F.expr(f"IF(lag(true, {rows_back}) OVER {window.sql}, struct({shifted}), NULL)")
+
+    def across_slices(summary: Column, window: _Window) -> Column:
+        return F.lag(summary, rows_back).over(window.spec)
 
-    return Scan(F.struct(*columns), in_slice, nearest, _shifted(shift), F.coalesce)
+    return Scan(F.expr(f"struct({', '.join(columns)})"), in_slice, nearest, across_slices, F.coalesce)
 
 
 def previous(*columns: str) -> Scan:
     """A struct of the columns of the row before; null for a key's first row."""
-    return _neighbour(F.lag, F.max_by, columns)
+    return _neighbour(1, F.max_by, columns)
 
 
 def following(*columns: str) -> Scan:
     """A struct of the columns of the row after; null for a key's last row."""
-    return _neighbour(F.lead, F.min_by, columns)
+    return _neighbour(-1, F.min_by, columns)
 
 
 def running_sum(value: Column) -> Scan:
@@ -141,7 +162,7 @@ class KeyedOrder:
         )
 
     def _windowed(self, rows: DataFrame, partition: list[str], scans: dict[str, Scan]) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*self._order)
+        window = _Window(partition, self._order)
         return rows.withColumns({name: scan.in_slice(scan.value, window) for name, scan in scans.items()})
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
@@ -160,7 +181,7 @@ class KeyedOrder:
 
     def _carries(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self._order)
-        slices = Window.partitionBy(*self._keys).orderBy(self._slice)
+        slices = _Window(self._keys, [self._slice])
         carried = [scan.across_slices(F.col(name), slices).alias(name) for name, scan in scans.items()]
         return (
             rows.where(self._is_hot)

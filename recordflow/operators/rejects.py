@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.sources.store import Changes, Store
-
 
 def accepted(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("reject_reason").isNull()).drop("reject_reason", "reject_fatal")
@@ -14,9 +12,3 @@ def rejected(rows: DataFrame, stage: str, *columns: str) -> DataFrame:
     """The rows of a reject table: the stage, the columns that identify the row, and the reason."""
     verdict = [column for column in ("reject_reason", "reject_fatal") if column in rows.columns]
     return rows.where(F.col("reject_reason").isNotNull()).select(F.lit(stage).alias("stage"), *columns, *verdict)
-
-
-def without_known_rejects(store: Store, changes: Changes) -> Changes:
-    """Leave out the rejects that are recorded already, for jobs that may be given the same feed again."""
-    known = [table for table in changes.append if table.endswith("_rejects") and table in store]
-    return changes | Changes(append={table: changes.append[table].subtract(store.read(table)) for table in known})

@@ -85,7 +85,7 @@ def added_versions(records: DataFrame, order: Sequence[str], history: DataFrame,
     """
     values = ["listing_id", *TRACKED, "detail_url", *POINT, *order]
     stored = touched_by(records, history, "listing_id").selectExpr("listing_id", *TRACKED, "version_no AS _stored_no")
-    rows = records.select(*values, "area_rounded").unionByName(stored, allowMissingColumns=True)
+    rows = records.selectExpr(*values, "area_rounded").unionByName(stored, allowMissingColumns=True)
     position = [*order, "_stored_no"]
     sightings = KeyedOrder(rows, ["listing_id"], position)
     changes = _compared(rows, sightings, position).where("_stored_no IS NOT NULL OR opens")

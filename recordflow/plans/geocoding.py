@@ -11,12 +11,11 @@ from recordflow.functions.geocoder import decode_boundary
 from recordflow.functions.points import has_point
 from recordflow.operators import areas
 from recordflow.operators.columns import parsed_once_per_text
-from recordflow.operators.rejects import without_known_rejects
 from recordflow.operators.skew import lookup
 from recordflow.operators.spatial import LocalityMap
 from recordflow.schemas import AREA_CODES, ARRIVAL_ORDER, DIMENSIONS, POINT
 from recordflow.sources.store import Changes, Store
-from recordflow.sources.tables import open_store, read_table
+from recordflow.sources.tables import open_store, read_table, without_known_rejects
 from recordflow.sources.workspace import materialize
 
 
@@ -42,7 +41,7 @@ def geocode_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.decode_responses(responses).distinct()
 
 
-def _with_outline_figures(responses: DataFrame) -> DataFrame:
+def _with_outline_figures(responses: DataFrame, keep_boundary: bool) -> DataFrame:
     outlines = areas.with_answer(responses).where("usable").withColumn("boundary", decode_boundary(F.col("body")))
     boundary = F.col("boundary")
     return outlines.select(
@@ -52,13 +51,18 @@ def _with_outline_figures(responses: DataFrame) -> DataFrame:
         F.array_size(F.flatten(boundary)).alias("rings"),
         F.array_size(boundaries.positions(boundary)).alias("vertices"),
         *(side.alias(name) for name, side in boundaries.extent(boundary).items()),
+        *(["boundary"] if keep_boundary else []),
     )
 
 
-def boundary_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each usable response's outline is ``accepted`` as a multi-polygon, and its size and extent if so."""
+def boundary_decode(spark: SparkSession, data_dir: str, keep_boundary: bool = False) -> DataFrame:
+    """Whether each usable response's outline is ``accepted`` as a multi-polygon, and its size and extent if so.
+
+    Accepted outlines are decoded to the type of ``locality_dim.boundary``; ``keep_boundary`` returns them as well.
+    """
     responses = read_table(spark, data_dir, "geocode_responses").select("response_id", "body")
-    return parsed_once_per_text(responses, "body", _with_outline_figures).distinct()
+    measure = partial(_with_outline_figures, keep_boundary=keep_boundary)
+    return parsed_once_per_text(responses, "body", measure).distinct()
 
 
 def area_dims_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

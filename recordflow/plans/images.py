@@ -10,13 +10,13 @@ from recordflow.functions.times import stamp
 from recordflow.operators import assets
 from recordflow.operators.downloads import download_images
 from recordflow.operators.ordered import KeyedOrder, place
-from recordflow.operators.rejects import accepted, rejected, without_known_rejects
+from recordflow.operators.rejects import accepted, rejected
 from recordflow.operators.skew import touched_by
 from recordflow.plans.schedule import DEFAULT_RUN_TIME
 from recordflow.schemas import FETCH_ORDER
 from recordflow.sources import files
 from recordflow.sources.store import Changes, Store
-from recordflow.sources.tables import open_store, read_table
+from recordflow.sources.tables import open_store, read_table, without_known_rejects
 from recordflow.sources.web import Fetch, http_get
 from recordflow.sources.workspace import materialize
 

@@ -16,7 +16,7 @@ from recordflow.operators.cards import normalize_cards, not_stopped
 from recordflow.operators.extraction import extract_cards, latest_galleries
 from recordflow.operators.rejects import accepted, rejected
 from recordflow.operators.runs import FINISHED
-from recordflow.operators.skew import lookup
+from recordflow.operators.skew import lookup, touched_by
 from recordflow.plans.geocoding import area_changes, read_point_answers
 from recordflow.plans.images import registry_changes
 from recordflow.plans.schedule import DEFAULT_RUN_TIME
@@ -50,11 +50,15 @@ class CrawlLookups:
     downloaded: DataFrame
 
     @classmethod
-    def read(cls, data_dir: str, store: Store) -> "CrawlLookups":
+    def read(cls, data_dir: str, store: Store, cards: DataFrame | None = None) -> "CrawlLookups":
+        """The lookups in a data folder. If they serve only a few ``cards``, other detail pages are not parsed."""
         spark = store.spark
+        details = read_documents(spark, data_dir, "detail_pages")
+        if cards is not None:
+            details = touched_by(cards.selectExpr("detail_url AS url"), details, "url")
         return cls(
             read_point_answers(spark, data_dir, store.read("locality_dim")),
-            latest_galleries(read_documents(spark, data_dir, "detail_pages")),
+            latest_galleries(details),
             read_table(spark, data_dir, "asset_fetches").where("fetched_ok").select("asset_url").distinct(),
         )
 
@@ -162,7 +166,7 @@ def run_stages(
 
     # These three stages write different tables from the same cards, so they need not wait for each other.
     cards = run.written("parsed_cards")
-    lookups = CrawlLookups.read(data_dir, store) if {"areas", "images"} & set(due) else None
+    lookups = CrawlLookups.read(data_dir, store, cards) if {"areas", "images"} & set(due) else None
     work = {
         "versions": partial(run.version_changes, cards),
         "areas": partial(run.area_changes, cards, lookups),

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from recordflow.plans.ingest import DEFAULT_JOB, IngestRun
 from recordflow.sources.files import input_bytes
-from recordflow.sources.store import Changes, Store, Written
+from recordflow.sources.store import SAME_ROWS, Changes, Store, Written
 
 
 def store_log(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def merge_small_parts(store: Store, table: str, small_bytes: int) -> None:
     if len(small.paths) > 1:
         merged = store.write(table, small.read(spark).hint("rebalance"))
         rewritten = Written(current.without(small).paths + merged.paths, current.ddl)
-        store.commit(f"compact/{table}", Changes(replace={table: rewritten}))
+        store.commit(f"compact/{table}", Changes(replace={table: rewritten}, facts={SAME_ROWS: True}))
 
 
 def compact_store(spark: SparkSession, store_dir: str, small_bytes: int = 1 << 30) -> DataFrame:

@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 
 # So many log entries are also kept in one file, so that a store opens quickly after months of streaming.
 COMMITS_PER_BUNDLE = 100
+# The fact by which a step says that it only moved rows to other files.
+SAME_ROWS = "same_rows"
 
 
 @dataclass(frozen=True)
@@ -92,11 +94,12 @@ class Store:
         return tuple(self._log)
 
     def __contains__(self, table: str) -> bool:
-        return self.last_change(table) > 0
+        return any(_part(entry, table) for entry in self._log)
 
     def last_change(self, table: str) -> int:
-        """The number, from 1, of the last commit that wrote to a table; 0 if none did."""
-        return next((number for number in range(len(self._log), 0, -1) if _part(self._log[number - 1], table)), 0)
+        """The number, from 1, of the last commit that may have changed a table's rows; 0 if none did."""
+        writes = (number for number, entry in enumerate(self._log, 1) if _part(entry, table))
+        return max((number for number in writes if SAME_ROWS not in self._log[number - 1]["facts"]), default=0)
 
     @property
     def tables(self) -> list[str]:

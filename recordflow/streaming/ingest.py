@@ -26,7 +26,7 @@ _AREAS = "stream-areas"
 
 
 def follow_pages(
-    run: IngestRun, current_lookups: Callable[[], CrawlLookups], pages: DataFrame, every: str | None = None
+    run: IngestRun, lookups_for: Callable[[DataFrame], CrawlLookups], pages: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Pass each batch of page snapshots through versioning, dimensions and registry as part of ``run``."""
     store = run.store
@@ -38,7 +38,8 @@ def follow_pages(
             ingested = run.written("parsed_cards").where("card_pos = 0").select("snapshot_id")
             unseen = unseen.join(ingested, "snapshot_id", "left_anti")
         parsed = store.write("parsed_cards", unseen)
-        cards, lookups = parsed.read(store.spark), current_lookups()
+        cards = parsed.read(store.spark)
+        lookups = lookups_for(cards)
         stages = side_by_side(
             store.spark,
             lambda: store.write_all(run.version_changes(cards)),
@@ -65,7 +66,7 @@ def stream_ingest(
     run = IngestRun(open_store(spark, data_dir, out_dir, *STORED), job_name, run_time)
     if not run.has_done("log"):
         lookups = CrawlLookups.read(data_dir, run.store).materialized()
-        start = partial(follow_pages, run, lambda: lookups)
+        start = partial(follow_pages, run, lambda cards: lookups)
         replay(data_dir, run.store, run.step("pages"), {"search_pages": ["run_id", "html"]}, start, batches)
         run.finish()
     return run.added_rows()

@@ -1,6 +1,7 @@
 """Running the streaming jobs on live inbox folders."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -69,6 +70,6 @@ def watch_pages(
     if run.has_done("log"):
         return
     pages = read_arrivals(spark, f"{inbox_dir}/search_pages.parquet", "search_pages", max_batch_bytes)
-    ingest.follow_pages(run, lambda: CrawlLookups.read(inbox_dir, run.store), pages, every).awaitTermination()
+    ingest.follow_pages(run, partial(CrawlLookups.read, inbox_dir, run.store), pages, every).awaitTermination()
     if finish:
         run.finish()

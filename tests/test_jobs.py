@@ -15,7 +15,7 @@ from recordflow.schemas import AREA_CODES, STORED
 from recordflow.sources.store import Store
 from recordflow.sources.tables import read_table
 from recordflow.sources.web import http_get
-from tests.odd_tables import answer_body
+from tests.odd_tables import answer_body, square
 from tests.support import after, assert_rows, table_rows, tuples, write_tables
 
 
@@ -91,6 +91,13 @@ def test_refused_area_offers_are_recorded_and_a_rerun_adds_no_area(spark, tmp_pa
     assert_rows(geocoding.area_dims_upsert(spark, folder, out), expected, "area_level", "area_name", "response_id")
 
 
+def test_accepted_outlines_come_in_the_stored_type(spark, tmp_path):
+    responses = [{"body": answer_body(kind=kind)} for kind in ("MultiPolygon", "Polygon")]
+    decoded = geocoding.boundary_decode(spark, write_tables(tmp_path, geocode_responses=responses), keep_boundary=True)
+    assert dict(decoded.dtypes)["boundary"] == STORED["locality_dim"].columns["boundary"]
+    assert tuples(decoded, "response_id", "boundary") == [(1, [[square(0, 0, 1)]]), (2, None)]
+
+
 def test_the_first_arriving_record_names_an_area(spark, tmp_path, out):
     responses = [{"lng": float(lng), "body": answer_body(name=f"from {lng}")} for lng in range(3)]
     records = [{"lng": 1.0, "lat": 0.0, "received_at": after(hours=1)}, {"lng": 2.0, "lat": 0.0}]

@@ -109,6 +109,7 @@ def test_compaction_merges_small_folders_and_keeps_rows_and_origins(spark, store
     assert tuples(upkeep.compact_store(spark, store.root, small_bytes=10_000)) == [("region_dim", 4, 2)]
     compacted = Store(spark, store.root)
     assert tuples(compacted.read("region_dim", origin="response_id bigint")) == before
+    assert compacted.last_change("region_dim") == store.last_change("region_dim")
     assert large in compacted.locate("region_dim").paths
     assert upkeep.store_log(spark, store.root).first().step == "compact/region_dim"
 
