@@ -2,6 +2,7 @@
 
 import hashlib
 import posixpath
+import re
 from contextlib import suppress
 from functools import lru_cache
 from uuid import uuid4
@@ -24,6 +25,8 @@ _OUTCOME = pa.struct({"bytes": pa.int64(), "checksum": pa.string(), "reject_reas
 # A listing id comes from the site and names a folder, so it must not be able to lead out of the store.
 _SAFE_PATH = r"^(?!\.\.?/)[^/\\\p{Cntrl}]+/[^/]+\z"
 _LONGEST_FOLDER_NAME = 255
+# Some servers answer a missing picture with an error page and a status of success.
+_WEB_PAGE = re.compile(rb"\s*<(?:!doctype\s+)?html", re.IGNORECASE)
 
 
 def _text_at(url: str, fetch: Fetch) -> str | None:
@@ -72,6 +75,8 @@ class _ImageStore:
                 return {"reject_reason": "download_failed"}
             if not content:
                 return {"reject_reason": "empty_file"}
+            if _WEB_PAGE.match(content):
+                return {"reject_reason": "not_an_image"}
             self._write_whole(target, content)
         return {"bytes": len(content), "checksum": hashlib.md5(content, usedforsecurity=False).hexdigest()}
 

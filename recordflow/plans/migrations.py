@@ -100,11 +100,9 @@ def _apply(store: Store, migration: Migration) -> Changes:
 
 
 def _merge_history(store: Store) -> Changes:
-    sets = [(layout, _set_name(layout)) for layout in HISTORY_LAYOUTS]
-    if "listing_version" in store:
-        sets.append((max(HISTORY_LAYOUTS), "listing_version"))
-    rows = [store.read(name).withColumn("source_layout", F.lit(layout)) for layout, name in sets]
-    return Changes(replace={"listing_version": reduce(DataFrame.unionByName, rows)})
+    """Add the older sets to ``listing_version``. What that table holds already is current and is not rewritten."""
+    sets = [store.read(_set_name(layout)).withColumn("source_layout", F.lit(layout)) for layout in HISTORY_LAYOUTS]
+    return Changes(append={"listing_version": reduce(DataFrame.unionByName, sets)})
 
 
 def migrate(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -116,4 +114,4 @@ def migrate(spark: SparkSession, store_dir: str) -> DataFrame:
     for migration in MIGRATIONS:
         store.once(migration.step, partial(_apply, store, migration))
     store.once(_PUBLISH_STEP, partial(_merge_history, store))
-    return store.read("listing_version", origin="source_layout int")
+    return store.read("listing_version", origin="source_layout int").fillna(max(HISTORY_LAYOUTS), "source_layout")

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -23,6 +24,11 @@ def test_help(arguments, capsys):
     assert "usage: recordflow" in capsys.readouterr().out
 
 
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [job.__name__ for job in cli.JOBS if f"| `{job.__name__}` |" not in guide] == []
+
+
 def test_a_report_reads_the_store_that_a_job_wrote(spark, tmp_path):
     folder = write_tables(tmp_path, listing_records=[{"listing_id": "a", "price": price} for price in (1, 2)])
     store, result = str(tmp_path / "store"), str(tmp_path / "result")

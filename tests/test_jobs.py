@@ -144,9 +144,13 @@ def test_images_are_saved_at_their_paths_and_only_failures_are_tried_again(spark
     def fetch(url: str) -> bytes:
         if url == "gone.jpg":
             raise OSError("not found")
-        return b"" if url == "empty.jpg" else url.encode()
+        return {"empty.jpg": b"", "sorry.jpg": b"<!DOCTYPE html>Sorry"}.get(url, url.encode())
 
-    galleries = {"a": ["logo.PNG", None, "gone.jpg", "a.jpg", "empty.jpg", "a.jpg"], "b": ["logo.PNG"], "..": ["x"]}
+    galleries = {
+        "a": ["logo.PNG", None, "gone.jpg", "a.jpg", "empty.jpg", "a.jpg"],
+        "b": ["logo.PNG", "sorry.jpg"],
+        "..": ["x"],
+    }
     folder = write_tables(tmp_path, listing_records=[{"listing_id": k, "asset_urls": v} for k, v in galleries.items()])
     attempts = images.download_missing_images(spark, folder, out, fetch=fetch).collect()
 
@@ -164,6 +168,7 @@ def test_images_are_saved_at_their_paths_and_only_failures_are_tried_again(spark
     assert tuples(images.download_missing_images(spark, folder, out, fetch=fetch), "asset_url", "reject_reason") == [
         ("empty.jpg", "empty_file"),
         ("gone.jpg", "download_failed"),
+        ("sorry.jpg", "not_an_image"),
         ("x", "unsafe_path"),
     ]
 
@@ -235,3 +240,9 @@ def test_an_old_store_is_migrated_once(spark, out):
     assert {name: store.read(name).count() for name in STORED} == sizes
     assert tuples(migrations.migrate(spark, out), *columns) == expected
     assert Store(spark, out).locate("listing_version") == store.locate("listing_version")
+
+
+def test_a_current_history_is_not_rewritten_by_a_migration(spark, tmp_path):
+    folder = write_tables(tmp_path, listing_version=[{"listing_id": "a", "version_no": 1}])
+    assert tuples(migrations.migrate(spark, folder), "listing_id", "source_layout") == [("a", 5)]
+    assert Store(spark, folder).locate("listing_version").paths[0].endswith("listing_version.parquet")
