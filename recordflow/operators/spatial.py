@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from recordflow.functions import boundaries
 from recordflow.functions.points import is_finite
+from recordflow.operators.columns import computed_once
 from recordflow.schemas import AREA_CODES, POINT
-from recordflow.sources.workspace import materialize_all
+from recordflow.sources.workspace import materialize_all, spread
 
 _EDGES_PER_BAND = 16
 _MAX_BANDS = 64
@@ -32,6 +33,21 @@ def _band(lat: Column) -> Column:
     return F.floor((lat - F.col("min_lat")) / F.col("band_height"))
 
 
+def _with_box(localities: DataFrame) -> DataFrame:
+    """Each locality with its bounding box, the grid that suits its size and the height of its bands."""
+    boundary = F.col("boundary")
+    width, height = F.col("max_lng") - F.col("min_lng"), F.col("max_lat") - F.col("min_lat")
+    band_count = F.least(F.floor(F.size(boundaries.positions(boundary)) / _EDGES_PER_BAND) + 1, F.lit(_MAX_BANDS))
+    boxed = computed_once(localities.select(*AREA_CODES, "postal_code", "boundary"), boundaries.extent(boundary))
+    return boxed.withColumns(
+        {
+            "has_boundary": boundary.isNotNull(),
+            "grid": F.floor(F.log(4.0, F.greatest(width, height, F.lit(_SMALLEST_EXTENT)))),
+            "band_height": F.when((height > 0) & is_finite(width + height), height / band_count),
+        }
+    )
+
+
 @dataclass(frozen=True)
 class LocalityMap:
     """Locality boundaries prepared for joins.
@@ -45,32 +61,14 @@ class LocalityMap:
 
     @classmethod
     def of(cls, localities: DataFrame) -> "LocalityMap":
-        boundary = F.col("boundary")
-        sides = [side.alias(name) for name, side in boundaries.extent(boundary).items()]
-        width, height = F.col("max_lng") - F.col("min_lng"), F.col("max_lat") - F.col("min_lat")
-        band_count = F.least(F.floor(F.size(boundaries.positions(boundary)) / _EDGES_PER_BAND) + 1, F.lit(_MAX_BANDS))
-        outlines = localities.select(*AREA_CODES, "postal_code", "boundary", F.inline(F.array(F.struct(*sides))))
-        outlines = outlines.withColumns(
-            {
-                "has_boundary": boundary.isNotNull(),
-                "grid": F.floor(F.log(4.0, F.greatest(width, height, F.lit(_SMALLEST_EXTENT)))),
-                "band_height": F.when((height > 0) & is_finite(width + height), height / band_count),
-            }
-        )
-
         def reaches_band(edge: Column) -> Column:
             a, b = edge["a"]["lat"], edge["b"]["lat"]
             return (a != b) & F.col("band").between(_band(F.least(a, b)), _band(F.greatest(a, b)))
 
-        bands = outlines.withColumn("edges", boundaries.edges(boundary)).select(
-            *AREA_CODES,
-            "min_lat",
-            "band_height",
-            "edges",
-            F.explode(F.sequence(F.lit(0), _band(F.col("max_lat")))).alias("band"),
-        )
+        outlines = _with_box(spread(localities)).withColumn("edges", boundaries.edges(F.col("boundary")))
+        bands = outlines.withColumn("band", F.explode(F.sequence(F.lit(0), _band(F.col("max_lat")))))
         return cls(
-            outlines.drop("boundary"),
+            _with_box(localities).drop("boundary"),
             bands.select(*AREA_CODES, "band", F.filter("edges", reaches_band).alias("edges")),
         )
 

@@ -10,6 +10,7 @@ from recordflow.operators.rejects import accepted, rejected
 from recordflow.schemas import POINT, TRACKED
 from recordflow.sources.store import Changes
 from recordflow.sources.tables import open_store, read_distinct, read_table
+from recordflow.sources.workspace import reusable
 
 
 def price_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def card_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rejected_cards(cards: DataFrame) -> DataFrame:
-    return rejected(cards, "normalize", "card_id", "listing_id", "page_no", "card_pos").distinct()
+    return rejected(cards, "normalize", "card_id", "listing_id", "page_no", "card_pos")
 
 
 def card_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,14 +55,15 @@ def card_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     A fatal fault stops the record altogether; any other only keeps it from getting a version.
     """
-    cards = normalize_cards(read_table(spark, data_dir, "listing_cards"))
-    return open_store(spark, data_dir, out_dir).publish("rejected_cards", _rejected_cards(cards)).drop("stage")
+    rejects = _rejected_cards(normalize_cards(read_table(spark, data_dir, "listing_cards"))).distinct()
+    return open_store(spark, data_dir, out_dir).publish("rejected_cards", rejects).drop("stage")
 
 
 def card_normalize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every card to either ``typed_cards`` or ``rejected_cards``, and return the typed ones."""
-    cards = normalize_cards(read_table(spark, data_dir, "listing_cards"))
-    typed = accepted(cards).select("card_id", "listing_id", *TRACKED, "area_rounded", "detail_url", *POINT).distinct()
+    texts = read_table(spark, data_dir, "listing_cards").drop("run_id", "observed_at", "asset_urls")
+    cards = reusable(normalize_cards(texts.distinct()))
+    typed = accepted(cards).select("card_id", "listing_id", *TRACKED, "area_rounded", "detail_url", *POINT)
     store = open_store(spark, data_dir, out_dir)
     store.commit("normalize-cards", Changes(replace={"typed_cards": typed, "rejected_cards": _rejected_cards(cards)}))
     return store.read("typed_cards")

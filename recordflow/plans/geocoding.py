@@ -16,7 +16,7 @@ from recordflow.operators.spatial import LocalityMap
 from recordflow.schemas import AREA_CODES, ARRIVAL_ORDER, DIMENSIONS, POINT
 from recordflow.sources.store import Changes, Store
 from recordflow.sources.tables import open_store, read_table, without_known_rejects
-from recordflow.sources.workspace import materialize
+from recordflow.sources.workspace import materialize, reusable
 
 
 def read_point_answers(spark: SparkSession, data_dir: str, localities: DataFrame) -> DataFrame:
@@ -102,4 +102,4 @@ def area_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = read_table(spark, data_dir, "listing_records").where(has_point()).select("record_id", *POINT)
     located = LocalityMap.of(read_table(spark, data_dir, "locality_dim")).locate(records)
-    return lookup(records.distinct(), located, POINT, like=records).drop(*POINT).fillna(0, "matches")
+    return lookup(records.distinct(), reusable(located), POINT, like=records).drop(*POINT).fillna(0, "matches")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.times import stamp
@@ -15,10 +15,9 @@ from recordflow.operators.skew import touched_by
 from recordflow.plans.schedule import DEFAULT_RUN_TIME
 from recordflow.schemas import FETCH_ORDER
 from recordflow.sources import files
-from recordflow.sources.store import Changes, Store
+from recordflow.sources.store import Changes, Store, Written
 from recordflow.sources.tables import open_store, read_table, without_known_rejects
 from recordflow.sources.web import Fetch, http_get
-from recordflow.sources.workspace import materialize
 
 REGISTERED_COLUMNS = ["listing_id", "asset_no", "asset_path", "fetch_id"]
 
@@ -32,13 +31,14 @@ def registry_changes(
     """
     like = images if like is None else like
     registry = touched_by(like, store.read("listing_asset"), "listing_id")
-    numbered = materialize(assets.number_new_images(images, registry, order, like))
-    return Changes(
-        append={
-            "listing_asset": accepted(numbered).withColumn("created_at", stamp(run_time)),
-            "asset_rejects": rejected(numbered, "images", "listing_id", "asset_path"),
-        }
-    )
+    numbered = assets.number_new_images(images, registry, order, like).withColumn("created_at", stamp(run_time))
+    # Running out of numbers is rare, so the images are gone through again only if it happened.
+    refused = Observation()
+    added = store.write("listing_asset", accepted(numbered.observe(refused, F.count("reject_reason").alias("images"))))
+    rejects = rejected(numbered, "images", "listing_id", "asset_path")
+    if not refused.get["images"]:
+        rejects = Written.of(rejects, [])
+    return Changes(append={"listing_asset": added, "asset_rejects": rejects})
 
 
 def fetch_changes(store: Store, fetches: DataFrame, run_time: datetime) -> Changes:

@@ -36,6 +36,11 @@ class Written:
     paths: list[str]
     ddl: str
 
+    @classmethod
+    def of(cls, rows: DataFrame, paths: list[str]) -> "Written":
+        """Files with the columns of ``rows``; without any, an empty table."""
+        return cls(paths, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.ddl).parquet(*self.paths)
 
@@ -143,7 +148,7 @@ class Store:
             rows = TABLES[table].conform(rows)
         path = f"{self.root}/{table}/{uuid4().hex}"
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
-        return Written([path], ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
+        return Written.of(rows, [path])
 
     def write_all(self, changes: Changes) -> Changes:
         """The same changes with all their rows written, ready to be committed."""

@@ -67,5 +67,9 @@ def open_store(spark: SparkSession, data_dir: str, out_dir: str | None, *tables:
 
 def without_known_rejects(store: Store, changes: Changes) -> Changes:
     """Leave out the rejects that are recorded already, for jobs that may be given the same feed again."""
-    known = [table for table in changes.append if table.endswith("_rejects") and table in store]
-    return changes | Changes(append={table: changes.append[table].subtract(store.read(table)) for table in known})
+    unknown = {
+        table: rows.subtract(store.read(table))
+        for table, rows in changes.append.items()
+        if table.endswith("_rejects") and table in store and isinstance(rows, DataFrame)
+    }
+    return changes | Changes(append=unknown)
