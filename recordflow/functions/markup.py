@@ -105,7 +105,11 @@ class _Tag:
 
 
 class _Nesting(dict):
-    """A chain of open elements, with the fields that its innermost one gives. It maps a tag's kind to the next."""
+    """A chain of open elements, with the fields that its innermost one gives. It maps a tag's kind to the next.
+
+    ``id_count`` is the number of divs with an id in the chain. Of the selectors with a sibling,
+    the element is the child for the fields in ``label_of`` and may be the sibling for those in ``value_of``.
+    """
 
     __slots__ = ("depth", "fields", "id_count", "label_of", "name", "names", "nodes", "outer", "selectors", "value_of")
 
@@ -128,6 +132,7 @@ class _Nesting(dict):
 
     def __missing__(self, kind: str | tuple[str, tuple[Node, ...]]) -> "_Nesting":
         name, nodes = (kind, ()) if isinstance(kind, str) else kind
+        # An element without content, such as an image, lasts only until the next tag.
         here = self.outer if self.name in _NEVER_OPEN else self
         if name.startswith("/"):
             here = here._closing(name[1:])
@@ -167,6 +172,7 @@ class _Reader:
         self.known, self.root, self.tags_read = {}, _Nesting(self.selectors), 0
 
     def _tags(self, page: str) -> list[_Tag]:
+        """One tag per '<' of the page; a nameless one where that opens no element."""
         if self.tags_read > _REMEMBERED_TAGS:
             self._forget()
         known, wanted = self.known, self.wanted
@@ -174,7 +180,8 @@ class _Reader:
         self.tags_read += len(pieces)
         tags = list(map(known.get, pieces))
         measured, offset = 0, len(before) + 1
-        for place in compress(count(), map(not_, tags)):
+        unknown_places = compress(count(), map(not_, tags))
+        for place in unknown_places:
             if match := _TAG.match(pieces[place]):
                 tags[place] = known[pieces[place]] = _Tag(*match.groups(), wanted)
                 continue
@@ -196,8 +203,10 @@ class _Reader:
         """
         tags = self._tags((page or "").replace("\r\n", "\n").replace("\r", "\n"))
         _, *nestings = accumulate(map(attrgetter("kind"), tags), getitem, initial=self.root)
+        # The ids of the first so many open divs, and by depth the fields whose label still waits for its value.
         div_ids, labels = {0: ()}, {}
-        for place in compress(count(), map(attrgetter("nodes"), tags)):
+        wanted_places = compress(count(), map(attrgetter("nodes"), tags))
+        for place in wanted_places:
             here, attributes = nestings[place], tags[place].attributes
             outer, fields = here.outer, here.fields
             labels.pop(here.depth, None)

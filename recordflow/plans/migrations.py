@@ -3,7 +3,7 @@
 An older store keeps its history as sets of Parquet files, one folder each, under ``history/``.
 Layout 2 has a 32-bit price, layout 4 a 64-bit one, and layout 5, the current one, has area codes
 as well. A migration only declares the next layout for the sets that lack it, since Spark widens
-integers and fills absent columns as it reads. The rows are rewritten once, at the end.
+integers and fills absent columns as it reads. Those sets are rewritten once, at the end.
 """
 
 from dataclasses import dataclass

@@ -20,6 +20,7 @@ enclosed AS (
 )
 SELECT region_code, district_code, locality_code, count(*) AS points, count(is_inside) AS inside,
        CASE WHEN count(boundary) > 0 THEN count(is_inside) / count(*) END AS agreement
-FROM answers LEFT JOIN enclosed USING (response_id) LEFT JOIN locality_dim USING (region_code, district_code, locality_code)
+FROM answers LEFT JOIN enclosed USING (response_id)
+LEFT JOIN locality_dim USING (region_code, district_code, locality_code)
 WHERE region_code || district_code || locality_code IS NOT NULL
 GROUP BY region_code, district_code, locality_code
