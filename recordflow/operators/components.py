@@ -20,7 +20,7 @@ from recordflow.sources.workspace import materialize, materialize_counted
 EDGES_PER_TASK = 250_000
 
 
-def _lowest_connected(sources: np.ndarray, targets: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(sources: np.ndarray, targets: np.ndarray, nodes: int) -> np.ndarray:
     """For each node number, the lowest one that the edges connect it to."""
     root = np.arange(nodes)
     while (root[sources] != root[targets]).any():
@@ -46,7 +46,7 @@ def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     sources, targets = np.split(np.argsort(by_rank)[numbers], 2)
     guest = np.ones(len(names), bool)
     guest[sources] = False
-    roots = names.take(_lowest_connected(sources, targets, len(names)))
+    roots = names.take(lowest_connected(sources, targets, len(names)))
     yield pa.record_batch({"node": names, "root": roots, "guest": guest})
 
 
@@ -54,8 +54,9 @@ def _contract(edges: DataFrame, partitions: int, seed: int) -> DataFrame:
     """Each node with the ``component`` it merges into and the ``others`` that it ties to that one."""
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
     node_type = edges.schema["a"].dataType.simpleString()
+    by_node = ["a", *salt(both_ways, ["a"], "b")] if partitions > 1 else []
     merged = (
-        both_ways.repartition(partitions, "a", *salt(both_ways, ["a"], "b"))
+        both_ways.repartition(partitions, *by_node)
         .withColumns({"rank_a": F.xxhash64("a", F.lit(seed)), "rank_b": F.xxhash64("b", F.lit(seed))})
         .mapInArrow(_merge_partition, f"node {node_type}, root {node_type}, guest boolean")
     )
@@ -92,3 +93,10 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component`` to a frame with one row per ``node``; a node without edges is its own."""
     labels = connected_components(edges).withColumnRenamed("node", node)
     return nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+
+
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of the undirected edges ``(a, b)`` with the ``smallest`` node of its component."""
+    labels = connected_components(edges)
+    smallest = materialize(labels.groupBy("component").agg(F.min("node").alias("smallest")))
+    return lookup(labels, smallest, ["component"], "inner").select("node", "smallest")

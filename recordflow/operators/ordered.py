@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from recordflow.operators.skew import MAX_SAMPLE, HotKeys
+from recordflow.operators.skew import MAX_PIECES, HotKeys
 
 # Cuts travel as JSON, which by default would lose the microseconds that tell rows apart.
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -134,7 +134,7 @@ class KeyedOrder:
             positions = like.where(self._is_hot).select(F.struct(*keys, *order).alias("cut"))
             # The limit only guards against a freak sample; the expected one is at most half as large.
             sample = positions.sample(min(1.0, _HITS_PER_CUT / hot.piece_rows), seed=1).orderBy("cut")
-            sample = sample.limit(2 * _HITS_PER_CUT * MAX_SAMPLE).select(F.to_json("cut", _EXACT_TIMES))
+            sample = sample.limit(2 * _HITS_PER_CUT * MAX_PIECES).select(F.to_json("cut", _EXACT_TIMES))
             hits = [cut for (cut,) in sample.collect()]
             self._cuts, self._has_hot_copies = hits[::_HITS_PER_CUT], len(set(hits)) < len(hits)
             self._cuts_type = ArrayType(positions.schema["cut"].dataType)

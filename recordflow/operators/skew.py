@@ -8,9 +8,9 @@ keys in a small sample instead. The sample only steers partitioning; results nev
 
 import logging
 import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,13 +29,19 @@ _FEWEST_CORES = 8
 _FEWEST_HOT_ROWS = 30_000
 # A key that is just hot is split into so many pieces, a larger one into more.
 _FEWEST_PIECES = 6
-# One row in so many is sampled, or fewer where the sample would exceed its limit.
+# One row in so many is sampled, or more where a hot key would otherwise get too few hits to be noticed.
 _ROWS_PER_HIT = 2_000
 _FEWEST_HITS = 3
-MAX_SAMPLE = 10_000
+# Hot keys become part of the plan. Beyond so many the largest are split, and a smaller one, which then
+# holds under a ten-thousandth of the table, is joined whole.
+MAX_HOT_KEYS = 10_000
+# The pieces of all hot keys together; pieces grow where there would be more.
+MAX_PIECES = 2 * MAX_HOT_KEYS
 # A table dwarfs a batch if it is so many times larger.
 _DWARFING_FACTOR = 20
 
+_hot_keys_of: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -47,25 +53,34 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys | None":
-        """Sample the key columns of a large input; ``None`` if it is small or no key is hot."""
+        """Sample the key columns of a large input; ``None`` if it is small or no key is hot.
+
+        The sample is counted on the executors, and only the hot keys come back. The answer is
+        remembered for as long as the frame lives.
+        """
         if not is_large(rows):
             return None
-        spark = rows.sparkSession
-        always_hot = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        always_hot = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        known, question = _hot_keys_of.setdefault(rows, {}), (tuple(keys), always_hot)
+        if question not in known:
+            known[question] = cls._sample(rows, *question)
+        return known[question]
+
+    @classmethod
+    def _sample(cls, rows: DataFrame, keys: tuple[str, ...], always_hot: int) -> "HotKeys | None":
         rate = max(1 / _ROWS_PER_HIT, _FEWEST_HITS / always_hot)
-        drawn = rows.selectExpr(f"{_key_hash(keys)} AS key_hash", "rand(1) AS draw").where(F.col("draw") < rate)
-        sample = drawn.orderBy("draw").take(MAX_SAMPLE)
-        if len(sample) == MAX_SAMPLE:
-            rate = sample[-1].draw
-        core_share = len(sample) / rate / max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
-        hot_hits = max(_FEWEST_HITS, rate * min(always_hot, max(core_share, _FEWEST_HOT_ROWS)))
-        piece_hits = max(1, hot_hits / _FEWEST_PIECES)
-        hits = Counter(key_hash for key_hash, _ in sample)
-        pieces = {key_hash: math.ceil(n / piece_hits) for key_hash, n in hits.most_common() if n >= hot_hits}
-        if not pieces:
+        drawn = rows.selectExpr(f"{_key_hash(keys)} AS key_hash").where(F.rand(1) < rate)
+        hits = drawn.groupBy("key_hash").agg(F.count("*").alias("hits"))
+        core_share = F.sum("hits") / max(rows.sparkSession.sparkContext.defaultParallelism, _FEWEST_CORES)
+        hot_from = F.least(F.lit(rate * always_hot), F.greatest(core_share, F.lit(rate * _FEWEST_HOT_ROWS)))
+        hot = hits.withColumn("hot_from", hits.agg(hot_from).scalar()).where("hits >= hot_from")
+        hot = hot.orderBy(F.desc("hits"), "key_hash").take(MAX_HOT_KEYS)
+        if not hot:
             return None
+        piece_hits = max(1, hot[0].hot_from / _FEWEST_PIECES, sum(key.hits for key in hot) / MAX_HOT_KEYS)
+        pieces = {key.key_hash: math.ceil(key.hits / piece_hits) for key in hot}
         logger.info("splitting %d hot values of %s into %d pieces", len(pieces), keys, sum(pieces.values()))
-        return cls(tuple(keys), pieces, piece_hits / rate)
+        return cls(keys, pieces, piece_hits / rate)
 
     def contain_row(self) -> Column:
         return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{key_hash}L' for key_hash in self.pieces)})")
@@ -111,11 +126,11 @@ def lookup(
     """Join ``rows`` to a ``table`` that has one row per key, salting the keys that are hot in ``rows``.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti', and the key columns have the same types
-    on both sides. A table that is known to be small is broadcast. Of any other, only the hot keys
-    are copied, ``MAX_SAMPLE`` copies at most. ``like`` is a frame with the same hot keys that is
+    on both sides. A table that is measured to be small is broadcast. Of any other, only the hot keys
+    are copied, ``MAX_PIECES`` copies at most. ``like`` is a frame with the same hot keys that is
     cheaper to sample than ``rows``.
     """
-    if fits_broadcast(table):
+    if is_large(rows) and fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = HotKeys.find(rows if like is None else like, keys)
     return hot.join(rows, table, how) if hot else rows.join(table, list(keys), how)

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -10,14 +10,17 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from recordflow.sources import files
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 32 << 10
 _BROADCAST_INPUT_BYTES = 4 << 20
+_BROADCAST_DECODED_BYTES = 32 << 20
+_SLOT_BYTES = 8
 
 # By default an input is large from the size of the smallest split that Spark gives to one task.
 LARGE_INPUT_SETTING = "spark.recordflow.largeInputBytes"
@@ -32,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="recordflow-"))
     return context.getCheckpointDir()
@@ -43,6 +46,19 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark)}/recordflow/output-{uuid4().hex}"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 @cache
 def _scratch_folder(spark: SparkSession, shared: str) -> str:
     return files.make_scratch_folder(spark, f"{shared}/recordflow")
@@ -59,15 +75,15 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(entered)
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as a scratch table and read it back.
+def materialize(rows: DataFrame, *partition_by: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` as a scratch table, with the given Parquet ``options``, and read it back.
 
     This cuts the lineage like a checkpoint. Unlike a checkpoint it keeps column pruning and
     filter pushdown, and tells the planner the true size when it weighs a broadcast.
     """
     spark = rows.sparkSession
     path = f"{_short_lived_folder.get() or _scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**options or {}).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -80,9 +96,36 @@ def is_large(rows: DataFrame) -> bool:
     return files.input_bytes(rows) >= _large_from(rows.sparkSession)
 
 
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.expr("0L"), lambda total, item: total + _bytes_in_memory(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        content = F.octet_length(value.cast("string"))
+    else:
+        content = F.lit(0)
+    return F.coalesce(content, F.expr("0L")) + _SLOT_BYTES
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a frame that does not multiply its input reads so little that it may be sent to every executor."""
-    return files.input_bytes(rows) < min(_BROADCAST_INPUT_BYTES, _large_from(rows.sparkSession))
+    """Whether a frame is proven small enough to be sent to every executor.
+
+    File sizes can only rule a frame out, since repeated values compress a thousandfold. One that
+    reads little is computed and measured in its decoded form.
+    """
+    if files.input_bytes(rows) >= min(_BROADCAST_INPUT_BYTES, _large_from(rows.sparkSession)):
+        return False
+    row_bytes = _bytes_in_memory(F.col("row"), rows.schema)
+    decoded = rows.select(F.struct("*").alias("row")).agg(F.sum(row_bytes)).first()[0]
+    return (decoded or 0) <= _BROADCAST_DECODED_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The frame as one side of a join: broadcast if it is proven small, and otherwise left to the planner."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def spread(scan: DataFrame) -> DataFrame:

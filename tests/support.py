@@ -1,7 +1,6 @@
 """Helpers for writing small tables and for comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +11,7 @@ import pyarrow.parquet as pq
 
 from recordflow.operators.skew import HOT_KEY_ROWS_SETTING
 from recordflow.schemas import FEEDS, TABLES
-from recordflow.sources.workspace import LARGE_INPUT_SETTING
+from recordflow.sources.workspace import LARGE_INPUT_SETTING, session_settings
 
 SUNDAY = datetime(2024, 1, 7, 4)
 
@@ -45,21 +44,9 @@ _FEED_DEFAULTS = {
 }
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def splitting_hot_keys(spark):
     """Treat every input as large and every key with a dozen rows as hot, so that small tests take the split plans."""
-    return settings(spark, {LARGE_INPUT_SETTING: "0", HOT_KEY_ROWS_SETTING: "12"})
+    return session_settings(spark, {LARGE_INPUT_SETTING: "0", HOT_KEY_ROWS_SETTING: "12"})
 
 
 def after(**length) -> datetime:

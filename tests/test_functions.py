@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import boundaries, numbers, points, text, times
 from recordflow.functions.geocoder import decode_answer, decode_boundary
 from tests.odd_tables import square
-from tests.support import settings
+from recordflow.sources.workspace import session_settings
 
 
 @pytest.fixture
@@ -126,6 +126,6 @@ def test_times_do_not_depend_on_the_session_zone(spark, check):
     sunday = times.stamp(datetime(2024, 3, 10))
     weeks = {"2024-03-10 00:00": date(2024, 3, 10), "2024-03-09 23:59:59.999999": date(2024, 3, 3)}
     elapsed = {"2024-03-10 02:30:00.000001": Decimal("9000.000001")}
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         check(lambda time: times.week_start(time.cast("timestamp_ntz")), weeks)
         check(lambda time: times.seconds_between(sunday, time.cast("timestamp_ntz")), elapsed)

@@ -15,9 +15,9 @@ from recordflow.operators.borders import spread_outward
 from recordflow.operators.components import connected_components
 from recordflow.operators.medians import median_by
 from recordflow.operators.nearest import nearest_listings
-from recordflow.operators.skew import HotKeys, lookup, touched_by, with_group_totals
-from recordflow.sources.workspace import LARGE_INPUT_SETTING, materialize
-from tests.support import after, assert_rows, settings, tuples
+from recordflow.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup, touched_by, with_group_totals
+from recordflow.sources.workspace import LARGE_INPUT_SETTING, fits_broadcast, materialize, session_settings
+from tests.support import after, assert_rows, tuples
 
 ROWS = 3000
 
@@ -38,7 +38,7 @@ def skewed(spark):
 
 def largest_task_share(rows) -> float:
     unmerged = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(rows.sparkSession, unmerged):
+    with session_settings(rows.sparkSession, unmerged):
         tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
     return max(map(tasks.count, set(tasks))) / len(tasks)
 
@@ -104,10 +104,25 @@ def test_by_default_a_third_of_a_table_is_hot_and_a_fiftieth_is_not(spark):
     assert hot.piece_rows < 100_000
 
 
+def test_a_key_above_the_row_limit_is_found_however_small_its_share(spark):
+    rows = spark.range(200_000_000).selectExpr("IF(id % 100000 = 0, -1, id) AS key")
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "500"}):
+        hot = HotKeys.find(rows, ["key"])
+        assert HotKeys.find(rows, ["key"]) is hot
+    assert tuples(spark.range(-5, 5).toDF("key").where(hot.contain_row())) == [(-1,)]
+    assert len(hot.pieces) == 1
+
+
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    wide = materialize(spark.range(0, 20_000, 1, 1).selectExpr("id", "array(repeat('long title ', 400)) AS titles"))
+    assert fits_broadcast(wide.select("id"))
+    assert not fits_broadcast(wide)
+
+
 def test_a_small_batch_leaves_the_rest_of_a_table_unshuffled(spark):
     table = materialize(spark.range(200_000).selectExpr("id DIV 2 AS key", "id"))
     batch = materialize(spark.range(7, 9, 1, 1).toDF("key"))
-    with settings(spark, {LARGE_INPUT_SETTING: "100000"}):
+    with session_settings(spark, {LARGE_INPUT_SETTING: "100000"}):
         assert tuples(touched_by(batch, table, "key"), "id") == [(14,), (15,), (16,), (17,)]
         assert touched_by(table, table, "key") is table
 
