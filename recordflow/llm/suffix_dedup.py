@@ -7,7 +7,7 @@ suffixes at anchors, each with the few bytes before it, find every repeat and no
 
 1. Each task sorts its anchored suffixes into runs, and front-codes the part of a run for each bucket.
 2. Each bucket merges its runs with loser trees, and reads repeated windows off the common prefixes.
-3. The spans of those windows are joined to their documents and cut out.
+3. Those windows are joined to their documents and cut out.
 
 Equal suffixes of a run travel once, so copies and boilerplate do not swell a bucket. An anchor that is
 hot all the same, because its surroundings vary, is split into single windows, which spread by their hash.
@@ -41,6 +41,7 @@ from recordflow.llm.arrays import (
 )
 from recordflow.llm.frames import corpus_size, settle
 from recordflow.llm.lcp_merge import as_strings, leading, shared_with_previous
+from recordflow.llm.texts import chunks, true_spans
 from recordflow.operators.skew import lookup
 
 WINDOW_BYTES = 50
@@ -54,6 +55,10 @@ _HITS_WHEN_HOT = 200
 # So many hot anchors are broadcast at most. Any beyond, the least hot, are merged unsplit.
 _MAX_HOT_ANCHORS = 1_000_000
 _RUNS = "bucket long, numbers binary, strings binary"
+# A finding is about the windows that begin from ``start`` up to ``end``. They are repeats, or else equal to those
+# of the same text from ``same_as`` on, and repeats if those are.
+_FINDING = ["doc_id", "start", "end", "same_as"]
+_REPEAT = -1
 
 
 def _bytes_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
@@ -70,6 +75,11 @@ def _row_hashes(rows: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _repeats(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    doc_ids, starts, ends = united(doc_ids, starts, ends)
+    return [doc_ids, starts, ends, np.full_like(starts, _REPEAT)]
+
+
 @dataclass
 class _Suffixes:
     """Anchored suffixes. Each stands for all windows within its bytes, which are consecutive ones of a text.
@@ -94,9 +104,6 @@ class _Suffixes:
     def __getitem__(self, rows: np.ndarray) -> "_Suffixes":
         return _Suffixes(*(field.take(rows, axis=0) for field in vars(self).values()))
 
-    def spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return united(self.doc_id, self.anchor - self.n_before, self.anchor + self.n_after)
-
     def window_counts(self) -> np.ndarray:
         return self.n_before.astype(np.int64) + self.n_after - self.after.shape[1] + 1
 
@@ -191,9 +198,9 @@ def _hot_anchors(texts: DataFrame, anchoring: _Anchoring, run_suffixes: int) ->
 
 
 def _front_coded_run(suffixes: _Suffixes, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Sort suffixes into one front-coded run per bucket. Of equal ones only that of the earliest document goes.
+    """Sort suffixes into one front-coded run per bucket. Of equal ones only the first of the earliest document goes.
 
-    The spans of the others are repeats already. They pass through the shuffle under a negative bucket.
+    The others are findings already, which pass through the shuffle under a negative bucket.
     """
     bucket = (hashes % buckets).astype(">u4")
     keys = as_strings(np.column_stack([bucket.view(np.uint8).reshape(-1, 4), suffixes.after, suffixes.before]))
@@ -201,9 +208,15 @@ def _front_coded_run(suffixes: _Suffixes, hashes: np.ndarray, buckets: int) -> p
     firsts = run_starts(keys[order], suffixes.n_after[order], suffixes.n_before[order])
     group, doc_id = owners(np.diff(firsts, append=len(order))), suffixes.doc_id[order]
     is_later = doc_id > np.minimum.reduceat(doc_id, firsts)[group]
-    rows = [(-1 - int(hashes.sum() % buckets), pack(*suffixes[order[is_later]].spans()), None)]
+    later, earliest = order[is_later], order[~is_later]
+    order = earliest[run_starts(group[~is_later])]
+    sent = order[group[~is_later]]
+    again, sent = earliest[earliest != sent], sent[earliest != sent]
+    starts = suffixes.anchor.astype(np.int64) - suffixes.n_before
+    windows = suffixes.doc_id, starts, starts + suffixes.window_counts()
+    findings = _repeats(*(values[later] for values in windows)), [*(values[again] for values in windows), starts[sent]]
+    rows = [(-1 - int(hashes.sum() % buckets), pack(*found), None) for found in findings]
 
-    order = order[~is_later][run_starts(group[~is_later])]
     for part in runs(bucket[order]):
         run = suffixes[order[part]]
         shared = shared_with_previous(run.after)
@@ -242,7 +255,7 @@ def _sort_runs(
 
 
 def _repeated_windows(suffixes: _Suffixes, shared: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The doc_id, start and end of each window that an earlier document holds, from suffixes in sorted order.
+    """Each window that an earlier document holds, as a range of one start, from suffixes in sorted order.
 
     Windows that begin ``back`` bytes ahead of their anchors are equal if they lie in one stretch of long
     enough common prefixes, both in the order of the suffixes and in that of the bytes before them.
@@ -257,7 +270,7 @@ def _repeated_windows(suffixes: _Suffixes, shared: np.ndarray) -> Iterator[tuple
         earliest = np.full(len(windows), np.iinfo(np.int64).max)
         np.minimum.at(earliest, window, suffixes.doc_id[rows])
         rows = rows[suffixes.doc_id[rows] > earliest[window]]
-        yield suffixes.doc_id[rows], suffixes.anchor[rows] - back, suffixes.anchor[rows] - back + length
+        yield suffixes.doc_id[rows], suffixes.anchor[rows] - back, suffixes.anchor[rows] - back + 1
 
 
 def _merged_repeats(anchoring: _Anchoring, table: pa.Table) -> list[np.ndarray]:
@@ -270,42 +283,46 @@ def _merged_repeats(anchoring: _Anchoring, table: pa.Table) -> list[np.ndarray]:
     close = np.flatnonzero(np.maximum(shared, np.append(shared[1:], 0)) >= anchoring.length - n_before[order])
     shared = np.minimum.reduceat(np.append(shared, 0), np.append(0, close + 1))[:-1]
     suffixes = _Suffixes(doc_id, anchor, n_after, n_before, after[:, : anchoring.length], before)[order[close]]
-    return [np.concatenate(arrays) for arrays in zip(*_repeated_windows(suffixes, shared), strict=True)]
+    return _repeats(*map(np.concatenate, zip(*_repeated_windows(suffixes, shared), strict=True)))
 
 
-def repeated_spans(docs: DataFrame, length: int = WINDOW_BYTES, run_suffixes: int = RUN_SUFFIXES) -> DataFrame:
-    """Byte spans (doc_id, start, end) that cover just the windows found in a document with a smaller ``doc_id``.
-
-    The spans of a document may overlap.
-    """
-    if not 2 <= length <= 255:
-        raise ValueError("length must be from 2 to 255 bytes")
-    anchoring = _Anchoring(length)
-
+def _findings(docs: DataFrame, anchoring: _Anchoring, run_suffixes: int) -> DataFrame:
     def merge_bucket(table: pa.Table) -> pa.Table:
         passes_through = table["bucket"][0].as_py() < 0
-        spans = unpack_all(table["numbers"])[0] if passes_through else _merged_repeats(anchoring, table)
-        return pa.table(list(united(*spans)), ["doc_id", "start", "end"])
+        found = unpack_all(table["numbers"])[0] if passes_through else _merged_repeats(anchoring, table)
+        return pa.table(found, _FINDING)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text").dropna()
     expected_suffixes = corpus_size(texts)[1] * 2 / (anchoring.reach + 2)
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(expected_suffixes / run_suffixes))
     hot = np.sort(_hot_anchors(texts, anchoring, run_suffixes))
     sorted_runs = texts.mapInArrow(partial(_sort_runs, anchoring, run_suffixes, buckets, hot), _RUNS)
-    return sorted_runs.groupBy("bucket").applyInArrow(merge_bucket, "doc_id long, start long, end long")
-
-
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans, texts = batch["spans"].flatten(), batch["text"].to_pylist()
-        row = owners(batch["spans"].value_lengths().fill_null(0).to_numpy())
-        row, starts, ends = united(row, spans.field("start").to_numpy(), spans.field("end").to_numpy())
+    return sorted_runs.groupBy("bucket").applyInArrow(merge_bucket, ", ".join(f"{name} long" for name in _FINDING))
+
+
+def _removed_spans(findings: pa.Array, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of the maximal spans of bytes that the findings on some texts remove."""
+    row, bounds = owners(findings.value_lengths().fill_null(0).to_numpy()), offsets(sizes)
+    starts, ends, same_as = (field.to_numpy() for field in findings.flatten().flatten())
+    counts = np.where(np.maximum(starts, same_as) + ends - starts + length - 1 <= sizes[row], ends - starts, 0)
+    is_repeat, equal_counts = np.zeros(bounds[-1], bool), counts * (same_as != _REPEAT)
+    is_repeat[ranges(bounds[row] + starts, counts - equal_counts)] = True
+    is_repeat[ranges(bounds[row] + starts, equal_counts)[is_repeat[ranges(bounds[row] + same_as, equal_counts)]]] = True
+    starts, ends = true_spans(is_repeat)
+    row = np.searchsorted(bounds, starts, "right") - 1
+    return united(row, starts - bounds[row], ends - bounds[row] + length - 1)
+
+
+def _cut_out(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in (batch[rows] for batch in batches for rows in chunks(batch["text"], 8 * _PIECE_BYTES)):
+        texts = docs["text"].to_pylist()
+        row, starts, ends = _removed_spans(docs["findings"], np.array([len(text) for text in texts]), length)
         for part in runs(row):
             text, gaps = texts[row[part.start]], zip([0, *ends[part]], [*starts[part], None], strict=True)
             texts[row[part.start]] = b"".join(text[start:end] for start, end in gaps)
         removed = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         removed = as_lists(removed, np.bincount(row, minlength=len(texts)))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "removed": removed, "kept": pa.array(texts, pa.binary())})
+        yield pa.record_batch({"doc_id": docs["doc_id"], "removed": removed, "kept": pa.array(texts, pa.binary())})
 
 
 def remove_repeats(docs: DataFrame, length: int = WINDOW_BYTES, run_suffixes: int = RUN_SUFFIXES) -> DataFrame:
@@ -318,8 +335,10 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_BYTES, run_suffixes: in
     do rows with the same doc_id, which count as one document and lose the same spans. A row without doc_id
     loses nothing and takes nothing from others. Other columns are ignored; an empty table gives no rows.
     """
-    spans = repeated_spans(docs, length, run_suffixes)
-    spans = settle(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    if not 2 <= length <= 255:
+        raise ValueError("length must be from 2 to 255 bytes")
+    findings = _findings(docs, _Anchoring(length), run_suffixes)
+    findings = settle(findings.groupBy("doc_id").agg(F.collect_set(F.struct(*_FINDING[1:])).alias("findings")))
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(binary(text), X'') AS text")
     cut = "doc_id long, removed array<struct<start: long, end: long>>, kept binary"
-    return lookup(texts, spans, ["doc_id"]).mapInArrow(_cut_out, cut)
+    return lookup(texts, findings, ["doc_id"]).mapInArrow(partial(_cut_out, length), cut)
