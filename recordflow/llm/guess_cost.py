@@ -39,7 +39,8 @@ _DATE_FORMS = (
     (re.compile(rf"(?=({_MONTH}([-/._]?){_DAY}\2(?:{_YEAR}|[0-9]{{2}})))"), 36_500),
 )
 _REPEATS = (re.compile(r"(.{1,32}?)\1++", re.DOTALL), re.compile(r"(.{2,32})\1++", re.DOTALL))
-_ALPHABET_SIZES = dict.fromkeys(string.digits, 10) | dict.fromkeys(string.ascii_letters, 26)
+# Brute force tries digits, letters, the four signs that part words, or all other characters.
+_ALPHABET_SIZES = dict.fromkeys(string.digits, 10) | dict.fromkeys(string.ascii_letters, 26) | dict.fromkeys("_-. ", 4)
 _OTHER_CHARACTERS = 33
 # Every segment after the first costs the choice of its pattern.
 PATTERN_CHOICE = math.log10(5)

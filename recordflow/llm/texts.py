@@ -25,8 +25,8 @@ def _kind(char: str) -> int:
     return SPACE if char.isspace() else WORD if unicodedata.category(char)[0] in "LMN" else SYMBOL
 
 
-# Both tables cover the Basic Multilingual Plane. Their last entry stands for every character beyond it.
-_KINDS = np.array([*(_kind(chr(code)) for code in range(0xFFFF)), WORD], np.uint8)
+# Each table's last entry stands for all later characters: those are ideographs, and keep their case.
+_KINDS = np.array([*(_kind(chr(code)) for code in range(0x20000)), WORD], np.uint8)
 _TO_LOWER_CASE = np.array([ord(chr(code).lower()[0]) - code for code in range(0x10000)], np.int32)
 
 
