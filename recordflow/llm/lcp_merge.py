@@ -8,7 +8,7 @@ range, and their trees play in step, so that each array operation serves all of
 
 import numpy as np
 
-from recordflow.llm.arrays import offsets, owners, ranges, run_starts
+from recordflow.llm.arrays import owners, ranges, run_starts
 
 # Matrices that are merged have so many spare columns after the strings, for eight-byte reads and row numbers.
 SPARE_BYTES = 8

@@ -6,7 +6,8 @@ corpus evaluates the kernel about once per distinct word and task. Symbols withi
 between single letters are closed up first; inserted letters are left to the kernel.
 
 Labels may be those of sentences or of whole documents. Every sentence of a clean document is clean, and
-a toxic one holds at least one toxic sentence, which training finds in turns (Andrews et al., NIPS 2002).
+which sentences of a toxic one are to blame is found in turns (Andrews et al., NIPS 2002). A toxic
+document in which nothing stands out is taken for mislabelled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,7 +27,11 @@ from recordflow.sources.workspace import materialize
 # A longer sentence is read as several, so that no margin grows with the mere number of words.
 _SENTENCE_WORDS = 24
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 9, 64)
-_TURNS = 4
+_LOPSIDED = 5
+_BEYOND_CHANCE = 7.0
+# Within a toxic text, words with this share of the highest suspicion are taken for its insults at first.
+_AS_SUSPICIOUS = 0.5
+_TURNS = 3
 _WORKING_SENTENCES = 3_000
 _COST = 3.0
 _REMEMBERED_WORDS = 1 << 21
@@ -140,16 +145,23 @@ class _TrainingSet:
         return best[self.text]
 
     def suspicion(self) -> np.ndarray:
-        """For each word, how many times more toxic texts than expected hold it or a beginning of it."""
+        """For each word, how surely it or a beginning of it belongs to toxic texts; 0 where chance could explain that.
+
+        This is the log likelihood ratio of its uses, if far more of them are in toxic texts than usual.
+        Further uses within one text count less and less.
+        """
         text, result = np.repeat(self.text, self.sizes), np.zeros(len(self.vocabulary))
-        odds = self.is_toxic.sum() / (~self.is_toxic).sum()
+        usual = self.is_toxic[text].mean()
         for length in _STEM_LENGTHS:
             stem = pa.array([word[:length] for word in self.vocabulary]).dictionary_encode().indices.to_numpy()
-            held = np.sort(text << 32 | stem[self.word])
-            holder, held = np.divmod(held[run_starts(held)], 1 << 32)
-            toxic, clean = np.bincount(held, self.is_toxic[holder]), np.bincount(held, ~self.is_toxic[holder])
-            result = np.maximum(result, (toxic / (odds * clean + 1.5))[stem])
-        return result
+            held, uses = np.unique(text << 32 | stem[self.word], return_counts=True)
+            in_toxic, held, damped = self.is_toxic[held >> 32], held & 0xFFFFFFFF, 1 + np.log(uses)
+            toxic, clean = np.bincount(held, damped * in_toxic), np.bincount(held, damped * ~in_toxic)
+            share = toxic / (toxic + clean)
+            ratio = toxic * np.log(share / usual + 1e-9) + clean * np.log((1 - share) / (1 - usual) + 1e-9)
+            is_lopsided = toxic * (1 - usual) >= _LOPSIDED * clean * usual
+            result = np.maximum(result, (ratio * is_lopsided)[stem])
+        return result * (result >= min(_BEYOND_CHANCE, result.max()))
 
     def kernel_rows(self, kernel: LandmarkKernel, sentences: np.ndarray, respell=str) -> np.ndarray:
         rows = []
@@ -171,7 +183,7 @@ def _choose_landmarks(data: _TrainingSet, suspicion: np.ndarray, count: int) ->
     in_toxic = np.repeat(data.is_toxic[data.text], data.sizes)
     toxic_uses, clean_uses = np.bincount(data.word, in_toxic), np.bincount(data.word, ~in_toxic)
     highest = np.repeat(data.best_in_text(data.per_sentence(np.maximum, suspicion)), data.sizes)
-    insults = best(np.bincount(data.word, in_toxic & (suspicion[data.word] >= 0.6 * highest)), 0.6)
+    insults = best(np.bincount(data.word, in_toxic & (suspicion[data.word] > _AS_SUSPICIOUS * highest)), 0.6)
     resemblance = np.concatenate([block.max(axis=1) for block in LandmarkKernel(insults).blocks(data.vocabulary)])
     lookalikes = best(resemblance * np.log1p(clean_uses) * (clean_uses > toxic_uses), 0.35)
     return list(dict.fromkeys(insults + lookalikes + best(clean_uses, 0.05)))
@@ -203,12 +215,12 @@ def _fit_calibration(features: np.ndarray, is_toxic: np.ndarray, weights: np.nda
 
 
 def fit_toxicity(texts: Sequence[str], is_toxic: np.ndarray, weights: np.ndarray, landmarks: int) -> ToxicityModel:
-    """Fit a model in memory. Without words under both labels it gives every text the smoothed share of toxic ones."""
+    """Fit a model in memory. Without a word that tells the labels apart it gives every text the smoothed share of toxic ones."""
     data = _TrainingSet(texts, is_toxic) if texts else None
-    if data is None or len(set(is_toxic[data.text])) < 2:
+    if data is None or len(set(is_toxic[data.text])) < 2 or not (suspicion := data.suspicion()).any():
         odds = (weights[is_toxic].sum() + 0.5) / (weights[~is_toxic].sum() + 1)
         return ToxicityModel(["a"], np.zeros(1), -1.0, np.array([np.log(odds), 0, 0, 0]))
-    suspicion, chance = data.suspicion(), np.random.default_rng(0)
+    chance = np.random.default_rng(0)
     words = _choose_landmarks(data, suspicion, landmarks)
     kernel = LandmarkKernel(words)
     values, vectors = np.linalg.eigh(kernel.matrix(words).astype(float))
@@ -220,7 +232,7 @@ def fit_toxicity(texts: Sequence[str], is_toxic: np.ndarray, weights: np.ndarray
 
     in_toxic = is_toxic[data.text]
     margins = data.per_sentence(np.maximum, suspicion)
-    is_witness = margins >= 0.6 * data.best_in_text(margins)
+    is_witness = margins > _AS_SUSPICIOUS * data.best_in_text(margins)
     clean = np.flatnonzero(~in_toxic)
     negatives = chance.permutation(clean)[:_WORKING_SENTENCES]
     for _ in range(_TURNS):
@@ -233,7 +245,7 @@ def fit_toxicity(texts: Sequence[str], is_toxic: np.ndarray, weights: np.ndarray
         *plane, bias = _fit_svm(features, signs, costs)
         coefficients = nystroem @ np.array(plane)
         margins = bias + data.per_sentence(np.add, kernel.combined(data.vocabulary, coefficients))
-        is_witness = (margins > 0) | (margins == data.best_in_text(margins))
+        is_witness = (margins > 0) | is_witness & (margins == data.best_in_text(np.where(is_witness, margins, -np.inf)))
     calibration = _fit_calibration(_text_features(margins, data.text, len(texts)), is_toxic, weights)
     return ToxicityModel(words, coefficients, float(bias), calibration)
 
