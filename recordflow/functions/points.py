@@ -42,6 +42,13 @@ def on_globe() -> Column:
     return F.col("lng").between(-180, 180) & F.col("lat").between(-90, 90)
 
 
+def in_space() -> dict[str, Column]:
+    """The row's point as ``x``, ``y`` and ``z``, in metres from the centre of the earth."""
+    lng, lat = F.radians("lng"), F.radians("lat")
+    unit = {"x": F.cos(lat) * F.cos(lng), "y": F.cos(lat) * F.sin(lng), "z": F.sin(lat)}
+    return {axis: value * EARTH_RADIUS_M for axis, value in unit.items()}
+
+
 def distance_m(a: Column, b: Column) -> Column:
     """The great-circle distance in metres between two structs with ``lng`` and ``lat``."""
     north = F.sin(F.radians(b["lat"] - a["lat"]) / 2)

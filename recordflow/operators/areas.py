@@ -11,7 +11,7 @@ from recordflow.functions.points import has_point
 from recordflow.operators.columns import computed_once, parsed_once_per_text
 from recordflow.operators.ordered import first_per_key, last_per_key
 from recordflow.operators.rejects import accepted, rejected
-from recordflow.operators.skew import lookup
+from recordflow.operators.skew import join_dimension, lookup
 from recordflow.schemas import AREA_CODES, DIMENSIONS, POINT, STORED
 
 LEVELS = {"region": AREA_CODES[:1], "district": AREA_CODES[:2], "locality": AREA_CODES}
@@ -38,9 +38,7 @@ def usable_answers(responses: DataFrame, localities: DataFrame) -> DataFrame:
 
     def decode(bodies: DataFrame) -> DataFrame:
         return (
-            with_answer(bodies)
-            .where("usable")
-            .join(known, AREA_CODES, "left")
+            join_dimension(with_answer(bodies).where("usable"), known, AREA_CODES, "left")
             .withColumn("new_locality", F.col("_known").isNull() & codes_filled(AREA_CODES))
             .withColumn("boundary", F.when(F.col("new_locality"), decode_boundary(F.col("body"))))
             .drop("_known", "usable", "geometry_type")
@@ -91,9 +89,9 @@ def choose_new_areas(answers: DataFrame, stored: DataFrame, order: Sequence[str]
     Levels are independent: an answer can add its region while its locality is refused.
     """
     no_boundary = (F.col("area_level") == "locality") & F.col("boundary").isNull()
+    offers = with_area_key(area_offers(answers, *dict.fromkeys(["response_id", *order])))
     offers = (
-        with_area_key(area_offers(answers, *dict.fromkeys(["response_id", *order])))
-        .join(with_area_key(stored).select("area"), "area", "left_anti")
+        join_dimension(offers, with_area_key(stored).select("area"), ["area"], "left_anti")
         .withColumn("reject_reason", F.when(~F.col("complete"), "null_code").when(no_boundary, "no_multipolygon"))
         .withColumn("_refused_id", F.when(F.col("reject_reason").isNotNull(), F.col("response_id")))
     )

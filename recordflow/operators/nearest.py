@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.points import EARTH_RADIUS_M, distance_m
-from recordflow.operators.skew import lookup, salt
+from recordflow.functions.points import distance_m, in_space
+from recordflow.operators.skew import HotKeys, lookup, salt
 from recordflow.schemas import POINT
-from recordflow.sources.workspace import materialize
+from recordflow.sources.workspace import is_large, materialize
 
 _AXES = ("x", "y", "z")
 # Distances are ranked in whole millimetres, so a search must reach a little beyond its bound.
@@ -23,12 +23,6 @@ _TIE_MARGIN_M = 0.002
 _STEPS_PER_BLOCK = 1 << 20
 
 
-def _in_space() -> dict[str, Column]:
-    lng, lat = F.radians("lng"), F.radians("lat")
-    unit = (F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat))
-    return {axis: value * EARTH_RADIUS_M for axis, value in zip(_AXES, unit, strict=True)}
-
-
 def _cell(metres: Column) -> Column:
     """Grid number n has cells of 4 to the power n metres."""
     return F.floor(metres / F.pow(4.0, "grid"))
@@ -75,7 +69,7 @@ def nearest_listings(listings: DataFrame, segment: Sequence[str], count: int, ra
     details = [column for column in listings.columns if column not in segment]
     first_at_site = Window.partitionBy(*site).orderBy("listing_id")
     members = listings.withColumn("place", F.row_number().over(first_at_site)).where(F.col("place") <= count + 1)
-    members = materialize(_with_reach(members.withColumns(_in_space()), segment, count, radius_m))
+    members = materialize(_with_reach(members.withColumns(in_space()), segment, count, radius_m))
 
     searches = members.where(F.col("place") == 1).select(*site, *_AXES, "reach", "grid")
     candidates = (
@@ -86,12 +80,19 @@ def nearest_listings(listings: DataFrame, segment: Sequence[str], count: int, ra
     for axis in _AXES:
         touched = F.sequence(_cell(F.col(axis) - F.col("reach")), _cell(F.col(axis) + F.col("reach")))
         searches = searches.withColumn(axis, F.explode(touched))
+    cell, crowded = [*_AXES, "grid", *segment], None
+    if is_large(members):
+        # Few searches use the coarse grids, on which a whole city quarter would fall into one cell.
+        searched = materialize(searches.select(F.xxhash64(*cell).alias("cell")).distinct())
+        candidates = lookup(candidates.withColumn("cell", F.xxhash64(*cell)), searched, ["cell"], "left_semi")
+        candidates = materialize(candidates.drop("cell"))
+        crowded = HotKeys.find(candidates, cell)
+    met = crowded.join(candidates, searches, "inner") if crowded else searches.join(candidates, cell)
 
     nearest_first = Window.partitionBy(*site).orderBy(F.floor(F.col("distance_m") * 1000 + 0.5), "neighbour.listing_id")
     # A site's list holds one more than asked for, since each listing takes itself off it.
     site_lists = (
-        searches.join(candidates, [*_AXES, "grid", *segment])
-        .withColumn("distance_m", distance_m(F.struct(*POINT), F.col("neighbour")))
+        met.withColumn("distance_m", distance_m(F.struct(*POINT), F.col("neighbour")))
         .where(F.col("distance_m") <= F.least("reach", F.lit(radius_m)))
         .withColumn("place", F.row_number().over(nearest_first))
         .where(F.col("place") <= count + 1)

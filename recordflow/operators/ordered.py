@@ -2,8 +2,8 @@
 
 A plain window sorts all rows of a key in a single task. ``KeyedOrder`` cuts hot keys into
 consecutive slices at sampled rows and runs the window per slice. What a slice needs from the
-others (the row before it, the sum so far) comes from one summary row per slice. When no key is
-hot, the plan is the plain window.
+others (the row before it, the sum so far) comes from one summary row per slice. The rows of all
+other keys go through the plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from recordflow.operators.skew import MAX_PIECES, HotKeys
+from recordflow.sources.workspace import materialize
 
 # Cuts travel as JSON, which by default would lose the microseconds that tell rows apart.
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -147,19 +148,29 @@ class KeyedOrder:
         return rows.distinct() if self._has_hot_copies else rows
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan. Successive scans of one order share a single shuffle and sort."""
+        """Add one column per scan. Successive scans of one order shuffle and sort the keys that are not hot once.
+
+        The rows of hot keys are saved first, since both their window and their carries read them.
+        """
         if not self._cuts:
             return self._windowed(rows, self._keys, scans)
-        if self._slice not in rows.columns:
-            rows = self._sliced(rows)
+        slice_no = F.col(self._slice)
+        if self._slice in rows.columns:
+            cold, hot = rows.where(slice_no.isNull()).drop(self._slice), rows.where(slice_no.isNotNull())
+        else:
+            cold, hot = rows.where(~self._is_hot), self._sliced(rows.where(self._is_hot))
+        hot = materialize(hot)
         # There is one carry per slice of a hot key, and the bounded sample bounds the slices.
-        carries = F.broadcast(self._carries(rows, scans))
-        return (
-            self._windowed(rows, [*self._keys, self._slice], scans)
+        carries = F.broadcast(self._carries(hot, scans))
+        hot = (
+            self._windowed(hot, [*self._keys, self._slice], scans)
             .join(carries, F.struct(*self._keys, self._slice) == F.col("_carry_to"), "left")
             .withColumns({name: scan.merge(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()})
             .drop("_carry_to", "_carry")
         )
+        # The planner can tell that the slice is null on one side only, so the next scan's filters each drop a side.
+        cold = self._windowed(cold, self._keys, scans).withColumn(self._slice, F.lit(None).cast("int"))
+        return cold.unionByName(hot.withColumn(self._slice, F.coalesce(slice_no, F.lit(0))))
 
     def _windowed(self, rows: DataFrame, partition: list[str], scans: dict[str, Scan]) -> DataFrame:
         window = _Window(partition, self._order)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.sources.files import input_bytes
-from recordflow.sources.workspace import fits_broadcast, is_large, materialize
+from recordflow.sources.workspace import broadcast_if_small, fits_broadcast, is_large, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -136,6 +136,11 @@ def lookup(
     return hot.join(rows, table, how) if hot else rows.join(table, list(keys), how)
 
 
+def join_dimension(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table that does not grow with them, without a shuffle if it is measured to be small."""
+    return rows.join(broadcast_if_small(dimension) if is_large(rows) else dimension, list(keys), how)
+
+
 def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     """Give every row aggregates over its group, without gathering a hot group in one task.
 

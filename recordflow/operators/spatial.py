@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import boundaries
 from recordflow.functions.points import is_finite
 from recordflow.operators.columns import computed_once
+from recordflow.operators.skew import join_dimension
 from recordflow.schemas import AREA_CODES, POINT
 from recordflow.sources.workspace import materialize_all, spread
 
@@ -78,7 +79,8 @@ class LocalityMap:
 
     def _test(self, candidates: DataFrame) -> DataFrame:
         """Add ``inside`` to rows that have a point and the box of a locality."""
-        banded = candidates.withColumn("band", _band(F.col("lat"))).join(self.bands, [*AREA_CODES, "band"], "left")
+        banded = candidates.withColumn("band", _band(F.col("lat")))
+        banded = join_dimension(banded, self.bands, [*AREA_CODES, "band"], "left")
         inside = _finite_point() & boundaries.encloses(F.col("edges"), F.col("lng"), F.col("lat"))
         return banded.withColumn("inside", F.coalesce(inside, F.lit(False)))
 
@@ -102,7 +104,7 @@ class LocalityMap:
             .select(*POINT, F.explode("grids").alias("grid"))
             .withColumns({"cell_x": _cell("lng"), "cell_y": _cell("lat")})
         )
-        candidates = probes.join(cells, ["grid", "cell_x", "cell_y"]).where(
+        candidates = join_dimension(probes, cells, ["grid", "cell_x", "cell_y"]).where(
             F.col("lng").between(F.col("min_lng") - _BOX_MARGIN, F.col("max_lng") + _BOX_MARGIN)
             & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
         )
@@ -119,7 +121,8 @@ class LocalityMap:
 
         Adds ``inside``, and ``has_boundary``, which is null if there is no such locality.
         """
-        return self._test(rows.join(self.boxes, AREA_CODES, "left")).select(*rows.columns, "has_boundary", "inside")
+        boxed = join_dimension(rows, self.boxes, AREA_CODES, "left")
+        return self._test(boxed).select(*rows.columns, "has_boundary", "inside")
 
 
 def _finite_point() -> Column:

@@ -1,4 +1,4 @@
-"""Declared columns and keys of the six crawl feeds and the six stored tables."""
+"""Declared columns and keys of the crawl feeds, the six stored tables and the tables that offices supply."""
 
 from dataclasses import dataclass
 
@@ -135,6 +135,18 @@ FEEDS = {
         key=("fetch_id",),
         order=("requested_at", "asset_pos", "fetch_id"),
     ),
+    "image_responses": Table(
+        {
+            "download_id": "bigint",
+            "asset_url": "string",
+            "requested_at": "timestamp_ntz",
+            "status": "int",
+            "content_type": "string",
+            "body": "binary",
+        },
+        key=("download_id",),
+        order=("download_id",),
+    ),
 }
 
 STORED = {
@@ -184,7 +196,15 @@ STORED = {
     ),
 }
 
-TABLES = FEEDS | STORED
+SUPPLIED = {
+    "new_listings": Table(
+        {"listing_id": "string", "first_seen_at": "timestamp_ntz", **TRACKED_TYPES, "lng": "double", "lat": "double"},
+        key=("listing_id",),
+    ),
+    "property_reviews": Table({"listing_id": "string", "property_no": "bigint"}, key=("listing_id",)),
+}
+
+TABLES = FEEDS | STORED | SUPPLIED
 DIMENSIONS = ["region_dim", "district_dim", "locality_dim"]
 
 ARRIVAL_ORDER = list(FEEDS["listing_records"].order)

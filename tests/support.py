@@ -1,13 +1,17 @@
 """Helpers for writing small tables and for comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from recordflow.operators.skew import HOT_KEY_ROWS_SETTING
 from recordflow.schemas import FEEDS, TABLES
@@ -17,6 +21,7 @@ SUNDAY = datetime(2024, 1, 7, 4)
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "boolean": pa.bool_(),
     "smallint": pa.int16(),
     "int": pa.int32(),
@@ -41,6 +46,7 @@ _FEED_DEFAULTS = {
     },
     "geocode_responses": {"requested_at": SUNDAY, "lng": 0.0, "lat": 0.0},
     "asset_fetches": {"run_id": 1, "asset_pos": 0, "requested_at": SUNDAY, "asset_url": "https://homes.example/1.jpg"},
+    "image_responses": {"requested_at": SUNDAY, "asset_url": "https://homes.example/1.jpg"},
 }
 
 
@@ -49,6 +55,23 @@ def splitting_hot_keys(spark):
     return session_settings(spark, {LARGE_INPUT_SETTING: "0", HOT_KEY_ROWS_SETTING: "12"})
 
 
+@contextmanager
+def frames_written() -> Iterator[list[DataFrame]]:
+    """Every frame that is written as Parquet within the block, since a job's result only reads such files back."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield frames
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def after(**length) -> datetime:
     return SUNDAY + timedelta(**length)
 

@@ -9,9 +9,10 @@ from pathlib import Path
 import pytest
 
 import recordflow
-from tests.support import assert_matches_sql, splitting_hot_keys
+from tests.support import assert_matches_sql, frames_written, plan_of, splitting_hot_keys
 
 SQL_FILES = {path.stem: path for path in sorted(Path(recordflow.__file__).parent.glob("*/sql/*.sql"))}
+SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
 def _query(name: str) -> Callable:
@@ -26,15 +27,21 @@ def _run_selected(request, test: str, spark, folder: str) -> dict[str, Future]:
 
     def run(query: Callable):
         result = query(spark, folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), plan_of(result)
 
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, _query(name)) for name in reversed(names)}
 
 
 @pytest.fixture(scope="module")
-def on_sample(request, spark, sample_dir):
-    return _run_selected(request, "test_sample_tables", spark, sample_dir)
+def sample_run(request, spark, sample_dir):
+    with frames_written() as written:
+        return _run_selected(request, "test_sample_tables", spark, sample_dir), written
+
+
+@pytest.fixture(scope="module")
+def on_sample(sample_run):
+    return sample_run[0]
 
 
 @pytest.fixture(scope="module")
@@ -48,10 +55,14 @@ def test_sample_tables(name, on_sample, sample_dir):
     rows, plan = on_sample[name].result()
     assert rows.num_rows
     assert_matches_sql(rows, SQL_FILES[name].read_text(), sample_dir)
-    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+    for slow_operator in SLOW_OPERATORS:
         assert slow_operator not in plan
 
 
+def test_no_written_frame_has_a_slow_operator(sample_run):
+    assert [plan for plan in map(plan_of, sample_run[1]) if any(slow in plan for slow in SLOW_OPERATORS)] == []
+
+
 @pytest.mark.parametrize("name", SQL_FILES)
 def test_odd_rows_with_hot_keys_split(name, on_odd_rows, odd_dir):
     rows, _ = on_odd_rows[name].result()

@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -17,7 +18,7 @@ from recordflow.operators.medians import median_by
 from recordflow.operators.nearest import nearest_listings
 from recordflow.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup, touched_by, with_group_totals
 from recordflow.sources.workspace import LARGE_INPUT_SETTING, fits_broadcast, materialize, session_settings
-from tests.support import after, assert_rows, tuples
+from tests.support import after, assert_rows, frames_written, plan_of, tuples
 
 ROWS = 3000
 
@@ -68,6 +69,17 @@ def test_scans_equal_plain_windows(skewed, at_scale):
     assert largest_task_share(scanned) < 0.2 < largest_task_share(skewed.withColumns(plain))
 
 
+def test_keys_that_are_not_hot_are_shuffled_once_and_pass_each_window_once(skewed, at_scale):
+    order = ordered.KeyedOrder(skewed, ["key"], ["id"])
+    with frames_written() as saved:
+        linked = order.scan(order.scan(skewed, place=ordered.place()).where("value > 0"), before=ordered.previous("place"))
+    source = Path(skewed.inputFiles()[0]).parent.name
+    with session_settings(skewed.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        cold_side = plan_of(linked).partition(source)[0]
+        assert [plan_of(rows).count(source) for rows in (*saved, linked)] == [1, 0, 1]
+    assert (cold_side.count("Window ["), cold_side.count("Exchange")) == (2, 1)
+
+
 def test_a_scan_reaches_across_slices_that_a_filter_emptied(skewed, at_scale):
     order = ordered.KeyedOrder(skewed, ["key"], ["id"])
     few = order.scan(skewed, place=ordered.place()).where("place % 50 = 1")
