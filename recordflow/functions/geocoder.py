@@ -16,9 +16,14 @@ PROPERTIES = {
     "cod_post": "postal_code",
 }
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PROPERTY_TYPES = ", ".join(f"{name}: string" for name in PROPERTIES)
 _ANSWER_TYPE = f"struct<properties: struct<{_PROPERTY_TYPES}>, geometry: struct<type: string>, end_mark: string>"
+# Spark would respell such a number (1.50 as 1.5) when it reads it as text, so it is put in quotes first.
+_RESPELLED_NUMBER = (
+    rf'("(?:{"|".join(PROPERTIES)}|type)"\s*+:\s*+)'
+    r"(-0|-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[\s,}])"
+)
 
 
 def decode_answer(body: Column) -> Column:
@@ -29,7 +34,8 @@ def decode_answer(body: Column) -> Column:
     whose second item is its checksum: only a body that ends cleanly lets the parser get there.
     """
     end_mark = F.crc32(body).cast("string")
-    marked = F.concat(F.lit("["), body, F.lit(',{"end_mark":"'), end_mark, F.lit('"}]'))
+    quoted = F.regexp_replace(body, _RESPELLED_NUMBER, '$1"$2"')
+    marked = F.concat(F.lit("["), quoted, F.lit(',{"end_mark":"'), end_mark, F.lit('"}]'))
 
     def answer_of(items: Column) -> Column:
         answer = F.get(items, 0)
@@ -38,7 +44,7 @@ def decode_answer(body: Column) -> Column:
         geometry_type = answer["geometry"]["type"].alias("geometry_type")
         return F.when(whole & answer["properties"].isNotNull(), F.struct(*fields, geometry_type))
 
-    return F.transform(F.array(F.from_json(marked, f"array<{_ANSWER_TYPE}>", _STRICT_JSON)), answer_of)[0]
+    return F.transform(F.array(F.from_json(marked, f"array<{_ANSWER_TYPE}>", STRICT_JSON)), answer_of)[0]
 
 
 def decode_boundary(body: Column) -> Column:
@@ -52,7 +58,7 @@ def decode_boundary(body: Column) -> Column:
         )
         return F.when((geometry["type"] == "MultiPolygon") & well_formed, _without_altitude(polygons))
 
-    feature = F.from_json(body, f"geometry struct<type: string, coordinates: {BOUNDARY_TYPE}>", _STRICT_JSON)
+    feature = F.from_json(body, f"geometry struct<type: string, coordinates: {BOUNDARY_TYPE}>", STRICT_JSON)
     return F.transform(F.array(feature["geometry"]), boundary_of)[0]
 
 

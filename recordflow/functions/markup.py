@@ -2,8 +2,9 @@
 
 Spark's ``xpath`` needs well-formed XML, which crawled pages are not. The helper here reads a page
 the way browsers do in the respects that matter for scraping: any letter case, entities, comments,
-scripts, omitted end tags and pages that are cut off. It does not move misnested formatting tags
-or stray table content around as browsers would. It only lists matches; Spark judges them.
+scripts, templates, inline drawings, omitted and misplaced end tags, stray table content and pages that
+are cut off. Unlike a browser it never makes copies of a misnested formatting element, and stray table
+content keeps its place in the order. It only lists matches; Spark judges them.
 
 Pages of one site repeat most of their markup letter for letter. So each tag is read once, each
 step from one nesting to the next is worked out once, and from then on both are looked up.
@@ -13,6 +14,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import reduce
 from html.entities import html5
 from itertools import accumulate, compress, count
 from operator import attrgetter, getitem, not_
@@ -25,20 +27,32 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 # Element categories of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW_TEXT = "|".join("iframe noembed noframes noscript script style template textarea title xmp".split())
+_RAW_TEXT = "|".join("iframe noembed noframes noscript script style textarea title xmp".split())
 _BLOCKS = frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
-_SCOPES = frozenset("button caption object table td th".split())
+_SCOPES = frozenset("button caption object table td template th".split())
 _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 _NEVER_NESTED = frozenset("a li td th tr".split())
-_NEVER_OPEN = _VOID | {"html", "head", "body"}
+_TABLE_FRAME = frozenset("table tbody tfoot thead tr".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_FOREIGN = frozenset(["math", "svg"])
+_ENDING_FOREIGN = _BLOCKS | _FORMATTING - {"a", "font"} | {"br", "img", "span"}
+# What is left of an element that was closed while a block inside it stays open.
+_CLOSED = "-"
+_NEVER_OPEN = _VOID | {"html", "head", "body", _CLOSED}
 
 _IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)[^>=]*+)*+"""
-_TAG = re.compile(rf"(?!(?i:{_RAW_TEXT})[\s/>])(/?[a-zA-Z][^\s/>=]*+)({_IN_TAG})>([^<]*+)", re.ASCII)
+_ANY_TAG = re.compile(rf"(/?[a-zA-Z][^\s/>=]*+)({_IN_TAG})>([^<]*+)", re.ASCII)
+_TAG = re.compile(rf"(?!(?i:{_RAW_TEXT})[\s/>]){_ANY_TAG.pattern}", re.ASCII)
+# Within a comment in a script, an inner start tag uses up the next end tag.
+_SCRIPT_END = r"</(?i:script)[\s/>]"
+_IN_SCRIPT_COMMENT = rf"(?:[^<-]++|(?!-->|{_SCRIPT_END}).)"
+_SCRIPT_COMMENT = rf"<!(?=--)(?:<(?i:script)[\s/>]{_IN_SCRIPT_COMMENT}*+(?:{_SCRIPT_END})?|{_IN_SCRIPT_COMMENT})*+"
 _NO_ELEMENT = re.compile(
-    rf"""(?: ((?i:{_RAW_TEXT}))(?=[\s/>]){_IN_TAG}>
+    rf"""(?: (?i:script)(?=[\s/>]){_IN_TAG}>(?:[^<]++|{_SCRIPT_COMMENT}|(?!{_SCRIPT_END})<)*+
+           | ((?i:{_RAW_TEXT}))(?=[\s/>]){_IN_TAG}>
              (?:[^<]++|<(?!/(?i:\1)[\s/>]))*+      # a script or the like with its content,
            | !--(?:-?>|.*?(?:--!?>|\Z))            # a comment,
            | /?[a-zA-Z].*                          # a tag that is cut off
@@ -46,6 +60,7 @@ _NO_ELEMENT = re.compile(
          )([^<]*+)                                 # and the text after it""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_FOREIGN_START = re.compile("<(?i:svg|math)")
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _ENTITY = re.compile(r"&#\w+;?|&([a-zA-Z0-9]++(?:;|(?!=)))")
 # Python refuses to convert thousands of digits; any number of eight or more lies beyond Unicode.
@@ -86,10 +101,11 @@ def _attribute_entity(match: re.Match) -> str:
 class _Tag:
     """A tag and the text after it. Its ``kind`` is its name, with '/' for an end tag, and the nodes it matches."""
 
-    __slots__ = ("attributes", "kind", "nodes", "text")
+    __slots__ = ("attributes", "kind", "name", "nodes", "text")
 
     def __init__(self, name: str, attribute_text: str, text: str, wanted: Mapping[str, list[Node]]):
         name, attributes, nodes = name.lower(), {}, ()
+        self.name = name = "" if name in _FOREIGN and attribute_text.endswith("/") else name
         if name in wanted:
             # Of a repeated attribute the first counts, so it is stored last.
             for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attribute_text)[::-1]:
@@ -104,25 +120,33 @@ class _Tag:
         self.text = _decoded(text) if "&" in text else text
 
 
+def _open_drawings(before: int, tag: _Tag) -> int:
+    """How many SVG or MathML elements are open after a tag. Within them, no element has raw text."""
+    if tag.name in _ENDING_FOREIGN:
+        return 0
+    return before + 1 if tag.name in _FOREIGN else max(0, before - (tag.name.removeprefix("/") in _FOREIGN))
+
+
 class _Nesting(dict):
     """A chain of open elements, with the fields that its innermost one gives. It maps a tag's kind to the next.
 
     ``id_count`` is the number of divs with an id in the chain. Of the selectors with a sibling,
     the element is the child for the fields in ``label_of`` and may be the sibling for those in ``value_of``.
+    Its ``parent`` is the ``outer`` element, except that stray content of a table belongs beside the table.
     """
 
-    __slots__ = ("depth", "fields", "id_count", "label_of", "name", "names", "nodes", "outer", "selectors", "value_of")
-
     def __init__(self, selectors: Mapping[str, Selector], outer: "_Nesting | None" = None, name: str = "", nodes=()):
         self.selectors, self.outer, self.name, self.nodes = selectors, outer, name, nodes
-        self.depth, self.id_count, self.names = 0, 0, frozenset()
+        self.depth, self.id_count, self.names, self.element, self.parent = 0, 0, frozenset(), object(), outer
         self.fields, self.label_of, self.value_of = [], set(), set()
         if outer is None:
             return
+        while self.parent.name in _TABLE_FRAME and name not in _TABLE_PARTS:
+            self.parent = self.parent.outer
         self.depth, self.id_count = outer.depth + 1, outer.id_count + (_DIV_WITH_ID in nodes)
         self.names = outer.names if name in outer.names else outer.names | {name}
         for field, (node, child, sibling, _) in selectors.items():
-            if node in (outer.nodes if child else nodes):
+            if node in (self.parent.nodes if child else nodes):
                 if not sibling and (child or node) in nodes:
                     self.fields.append(field)
                 if sibling and child in nodes:
@@ -133,7 +157,9 @@ class _Nesting(dict):
     def __missing__(self, kind: str | tuple[str, tuple[Node, ...]]) -> "_Nesting":
         name, nodes = (kind, ()) if isinstance(kind, str) else kind
         # An element without content, such as an image, lasts only until the next tag.
-        here = self.outer if self.name in _NEVER_OPEN else self
+        here = self
+        while here.name in _NEVER_OPEN:
+            here = here.outer
         if name.startswith("/"):
             here = here._closing(name[1:])
         elif name:
@@ -146,16 +172,25 @@ class _Nesting(dict):
         """What stays open when ``name`` is closed; everything if it is not open or out of reach."""
         if name not in self.names:
             return self
-        if name in _TABLE_PARTS:
-            shields = {"table"}
-        elif name in _BLOCKS or name in _SCOPES:
+        if name == "template":
+            shields = ()
+        elif name in _TABLE_PARTS:
+            shields = {"table", "template"}
+        elif name in _BLOCKS or name in _SCOPES or name in _FORMATTING:
             shields = _SCOPES | {"ol", "ul"} if name == "li" else _SCOPES
         else:
             shields = _SCOPES | _BLOCKS
-        element = self
-        while element.name != name and element.name not in shields:
-            element = element.outer
-        return element.outer if element.name == name else self
+        chain = [self]
+        while chain[-1].name != name and chain[-1].name not in shields:
+            chain.append(chain[-1].outer)
+        if chain[-1].name != name:
+            return self
+        here = chain[-1].outer
+        if name in _FORMATTING and any(link.name in _BLOCKS for link in chain):
+            for link in reversed(chain):
+                here = _Nesting(self.selectors, here, *((link.name, link.nodes) if link.name in _BLOCKS else [_CLOSED]))
+                here.element = link.element
+        return here
 
 
 class _Reader:
@@ -179,15 +214,17 @@ class _Reader:
         before, *pieces = page.split("<")
         self.tags_read += len(pieces)
         tags = list(map(known.get, pieces))
-        measured, offset = 0, len(before) + 1
+        measured, offset, drawings, has_drawings = 0, len(before) + 1, 0, _FOREIGN_START.search(page)
         unknown_places = compress(count(), map(not_, tags))
         for place in unknown_places:
             if match := _TAG.match(pieces[place]):
                 tags[place] = known[pieces[place]] = _Tag(*match.groups(), wanted)
                 continue
             # Anything else may hold further '<', so it is read from the page itself.
+            if has_drawings:
+                drawings = reduce(_open_drawings, tags[measured:place], drawings)
             measured, offset = place, offset + sum(map(len, pieces[measured:place])) + place - measured
-            if match := _TAG.match(page, offset):
+            if match := (_ANY_TAG if drawings else _TAG).match(page, offset):
                 tag = _Tag(*match.groups(), wanted)
             else:
                 match = _NO_ELEMENT.match(page, offset)
@@ -208,7 +245,9 @@ class _Reader:
         wanted_places = compress(count(), map(attrgetter("nodes"), tags))
         for place in wanted_places:
             here, attributes = nestings[place], tags[place].attributes
-            outer, fields = here.outer, here.fields
+            if "template" in here.names:
+                continue
+            outer, fields = here.parent, here.fields
             labels.pop(here.depth, None)
             if here.value_of and (waiting := labels.get(outer.depth)):
                 fields, labels[outer.depth] = [*fields, *(waiting & here.value_of)], waiting - here.value_of
@@ -226,11 +265,20 @@ class _Reader:
 
 def _text_from(start: int, tags: list[_Tag], nestings: list[_Nesting]) -> str:
     """The text inside the element that the tag at ``start`` opens."""
-    element, text = nestings[start], tags[start].text
+    opened, text, before_block = nestings[start], tags[start].text, None
     for place in range(start + 1, len(tags)):
-        if nestings[place].depth <= element.depth and (nestings[place] is not element or tags[place].nodes):
+        here = nestings[place]
+        if here.depth <= opened.depth and (here.element is not opened.element or tags[place].nodes):
             break
-        text += tags[place].text
+        if opened.name not in here.names:
+            # Its end tag came within a block, which browsers then move out of it.
+            return before_block[1]
+        if before_block and here.depth < before_block[0]:
+            before_block = None
+        if not before_block and here.name in _BLOCKS:
+            before_block = here.depth, text
+        if "template" not in here.names:
+            text += tags[place].text
     return text
 
 

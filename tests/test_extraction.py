@@ -54,6 +54,20 @@ PAGES = {
     "two equal values": (ICONS + (ICON.format("Bedrooms") + VALUE.format(2)) * 2, "rooms_bed_text", [None]),
     "value before icon": (ICONS + VALUE.format(2) + ICON.format("Bedrooms"), "rooms_bed_text", [None]),
     "label case": (ICONS + ICON.format("bedrooms") + VALUE.format(2), "rooms_bed_text", [None]),
+    "empty title in a drawing": (f"<svg><title/><style/></svg>{CARD}", "card_pos", [0]),
+    "empty title after a drawing": (f"<svg></svg><svg/><title/>{CARD}", "card_pos", []),
+    "script after an unclosed drawing": (f"<svg><p><script>{CARD}</script>", "card_pos", []),
+    "script in a script": (f"<script><!-- <script></script>{CARD} --></script>{CARD}", "card_pos", [0]),
+    "script ends in its comment": (f"<script><!-- </script>{CARD}", "card_pos", [0]),
+    "script after its comment": (f"<script><!--><script></script>{CARD}", "card_pos", [0]),
+    "nested templates": (f"<template><template></template>{CARD}</template>{CARD}", "card_pos", [0]),
+    "text of a template": (CARD + PRICE.format("1<template></a>2</template>3"), "price_text", ["13"]),
+    "link ends within a block": (CARD + '<span class="gallery-price-main"><a>1<p>2</a>3</p>', "price_text", ["1"]),
+    "block within a link": (CARD + PRICE.format("1<p>2</p>3"), "price_text", ["123"]),
+    "bold ends within a block": (CARD + '<div class="gallery-title"><b><p></b></p><a title=t>', "title", ["t"]),
+    "bold ends within a field": (CARD + '<b><div class="card-trans-type">a</b>b</div>c', "deal_type", ["ab"]),
+    "stray table content": (CARD + '<div class="gallery-title"><table><tr><a title=t></a></table>', "title", ["t"]),
+    "link in a cell": (CARD + '<div class="gallery-title"><table><tr><td><a title=t>', "title", [None]),
     "very deep": (CARD + "<div>" * 100_000 + PRICE.format(1), "price_text", ["1"]),
     "null page": (None, "card_pos", []),
 }

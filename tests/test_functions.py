@@ -96,6 +96,7 @@ def test_only_a_whole_object_with_properties_is_usable(check):
 
 def test_properties_keep_their_text(check):
     values = {'" 01"': " 01", '""': "", '"\\u00f1"': "ñ", "7": "7", "true": "true", "[1, 2]": "[1,2]", "null": None}
+    values |= {number: number for number in ("1.50", "12345678.5", "1e2", "-0", "123456789012345678901234567890")}
     cases = {f'{{"geometry": 5, "properties": {{"dpto": {value}}}}}': code for value, code in values.items()}
     check(lambda body: decode_answer(body)["region_code"], cases)
 
