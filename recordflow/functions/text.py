@@ -9,6 +9,8 @@ from pyspark.sql.types import StringType
 
 # The endings of an image address that are kept in its stored name.
 IMAGE_ENDINGS = ("jpg", "jpeg", "jpe", "png", "gif", "bmp", "tif", "tiff", "ico", "svg", "webp")
+# The characters that a downloader leaves as they are when it escapes an address.
+_UNESCAPED = r"!#-;=?-\[\]_a-z|~"
 
 
 def squeeze_spaces(text: Column) -> Column:
@@ -23,7 +25,8 @@ def _compose_accents(texts: pa.Array) -> pa.Array:
 
 def normal_title(title: Column) -> Column:
     """A title in which case, spacing and the Unicode form of accents no longer matter."""
-    return squeeze_spaces(F.lower(_compose_accents(title)))
+    beyond_ascii = F.when(F.octet_length(title) > F.length(title), title)
+    return squeeze_spaces(F.lower(F.coalesce(_compose_accents(beyond_ascii), title)))
 
 
 def title_words(title: Column) -> Column:
@@ -37,3 +40,13 @@ def asset_path(listing_id: Column, url: Column) -> Column:
     """An image's place in the image store: ``<listing_id>/<SHA-1 of its address><ending>``."""
     ending = F.regexp_extract(url, rf"(?i)\.(?:{'|'.join(IMAGE_ENDINGS)})\z", 0)
     return F.concat(listing_id, F.lit("/"), F.sha1(url), F.lower(ending))
+
+
+def escaped_address(url: Column) -> Column:
+    """An address as a downloader sends it, with spaces, accents and the like as percent-encoded bytes."""
+
+    def escaped(part: Column) -> Column:
+        return F.when(part.rlike(f"^[{_UNESCAPED}]"), part).otherwise(F.regexp_replace(F.hex(part), "..", "%$0"))
+
+    parts = F.regexp_extract_all(url, F.lit(f"[{_UNESCAPED}]+|[^{_UNESCAPED}]+"), 0)
+    return F.when(url.rlike(f"[^{_UNESCAPED}]"), F.array_join(F.transform(parts, escaped), "")).otherwise(url)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import asset_path
+from recordflow.functions.text import asset_path, escaped_address
 from recordflow.operators.assets import with_asset_path
 from recordflow.operators.ordered import KeyedOrder, last_per_key, previous
-from recordflow.operators.skew import lookup
+from recordflow.operators.skew import clustered, lookup, with_group_totals
 from recordflow.sources.tables import read_table
+from recordflow.sources.workspace import reusable
 
 _OBSERVED = ["observed_at", "record_id"]
 
@@ -41,9 +42,10 @@ def stale_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered images that their listing's latest gallery no longer shows, and when that gallery was seen.
 
     The registry only grows, so these are the files to move to cheaper storage. Listings without a
-    gallery in the feed are not judged.
+    gallery in the feed are not judged. An image counts as shown under its address as listed or as escaped.
     """
-    paths = F.transform(F.array_compact("asset_urls"), lambda url: asset_path(F.col("listing_id"), url))
+    addresses = F.array_compact(F.array_union("asset_urls", F.transform("asset_urls", escaped_address)))
+    paths = F.transform(addresses, lambda url: asset_path(F.col("listing_id"), url))
     shown = last_per_key(_galleries(spark, data_dir), ["listing_id"], _OBSERVED).select(
         "listing_id", paths.alias("paths"), F.col("observed_at").alias("gallery_seen_at")
     )
@@ -54,6 +56,36 @@ def stale_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def asset_path_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each registered image back to the gallery address that its path was made from.
+
+    ``path_form`` is 'raw' for the address as listed, 'escaped' for its escaped form, and else 'unknown'.
+    ``first_no`` is the listing's first image from that address. Downloads look for ``raw_path`` only, so
+    an image that is stored under no other than its escaped path would be ``fetched_again``.
+    """
+    galleries = clustered(_galleries(spark, data_dir).select("listing_id", "asset_urls"), ["listing_id"]).distinct()
+    url, listing = F.col("asset_url"), F.col("listing_id")
+    spellings = (
+        galleries.select("listing_id", F.explode(F.array_compact("asset_urls")).alias("asset_url"))
+        .distinct()
+        .select("*", F.posexplode(F.array_distinct(F.array(url, escaped_address(url)))).alias("form", "spelling"))
+        .groupBy("listing_id", asset_path(listing, F.col("spelling")).alias("asset_path"))
+        .agg(F.min(F.struct("form", "asset_url")).alias("source"))
+    )
+    traced = lookup(read_table(spark, data_dir, "listing_asset"), spellings, ["listing_id", "asset_path"])
+    traced = traced.select("listing_id", "asset_no", "source.*").withColumn("image", F.struct(listing, url))
+    images = with_group_totals(reusable(traced), "image", first_no=F.min("asset_no"), plainest=F.min("form"))
+    return images.select(
+        "listing_id",
+        "asset_no",
+        F.expr("CASE form WHEN 0 THEN 'raw' WHEN 1 THEN 'escaped' ELSE 'unknown' END AS path_form"),
+        "asset_url",
+        asset_path(listing, url).alias("raw_path"),
+        F.when(url.isNotNull(), F.col("first_no")).alias("first_no"),
+        F.col("plainest").eqNullSafe(1).alias("fetched_again"),
+    )
+
+
 def duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pictures that were saved as several ``files``, because a path follows the listing and address, not the bytes.
 

@@ -18,10 +18,11 @@ from recordflow.operators.ordered import (
     running_sum,
 )
 from recordflow.operators.versions import latest_version, same_as, version_order
-from recordflow.plans.schedule import DEFAULT_RUN_TIME
 from recordflow.schemas import AREA_CODES, ARRIVAL_ORDER, POINT, TRACKED
 from recordflow.sources.tables import read_table
 
+DEFAULT_MOMENT = datetime(2023, 10, 1)
+
 
 def latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every listing, which is its highest version, and how many ``versions`` it has."""
@@ -155,7 +156,7 @@ def asset_version_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def listings_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def listings_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
     """Every listing as the history knew it at ``moment``: its highest version written by then, undated ones aside."""
     written = read_table(spark, data_dir, "listing_version").where(F.col("created_at") <= stamp(moment))
     return latest_version(written).select("listing_id", "version_no", *TRACKED, *POINT, *AREA_CODES, "created_at")

@@ -16,12 +16,13 @@ from recordflow.sources.workspace import materialize
 def suspect_pins(spark: SparkSession, data_dir: str, shared_from: int = 5) -> DataFrame:
     """The listings whose latest pin is unlikely to mark the property, so that its area codes would mislead.
 
-    The ``verdict`` is the first that applies: 'no_pin' for (0, 0); 'swapped' if the pin lies in a
-    locality only with its coordinates exchanged; 'off_globe'; 'shared' if at least ``shared_from``
-    listings have it, as with a town centre; 'unmapped' if it lies in no locality.
+    The ``verdict`` is the first that applies: 'missing' without coordinates; 'incomplete' with only
+    one; 'no_pin' for (0, 0); 'swapped' if the pin lies in a locality only with its coordinates exchanged;
+    'off_globe'; 'shared' if at least ``shared_from`` listings have it, as with a town centre; 'unmapped'
+    if it lies in no locality.
     """
-    latest = latest_version(read_table(spark, data_dir, "listing_version"))
-    listings = materialize(latest.where(has_point()).select("listing_id", *POINT))
+    latest = materialize(latest_version(read_table(spark, data_dir, "listing_version")).select("listing_id", *POINT))
+    listings = latest.where(has_point())
     mirrored = ["lat AS lng", "lng AS lat"]
     either_way = listings.select(*POINT).unionByName(listings.selectExpr(*mirrored))
     mapped = materialize(LocalityMap.of(read_table(spark, data_dir, "locality_dim")).locate(either_way).select(*POINT))
@@ -40,7 +41,9 @@ def suspect_pins(spark: SparkSession, data_dir: str, shared_from: int = 5) -> Da
         .select(*POINT, "listings_at_pin", verdict.alias("verdict"))
         .where("verdict IS NOT NULL")
     )
-    return lookup(listings, pins, POINT, "inner").select("listing_id", *pins.columns)
+    judged = lookup(listings, pins, POINT, "inner").select("listing_id", *pins.columns)
+    lack = F.when(F.coalesce(*POINT).isNull(), "missing").otherwise("incomplete")
+    return judged.unionByName(latest.where(~has_point()).withColumn("verdict", lack), allowMissingColumns=True)
 
 
 def geocoder_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,3 +28,6 @@ SELECT pins.*, CASE WHEN lng = 0 AND lat = 0 THEN 'no_pin'
 FROM pins
 LEFT JOIN (SELECT listing_id, bool_and(swapped) AS only_swapped FROM containing GROUP BY ALL) USING (listing_id)
 WHERE verdict IS NOT NULL
+UNION ALL
+SELECT listing_id, lng, lat, NULL, if(lng IS NULL AND lat IS NULL, 'missing', 'incomplete')
+FROM latest WHERE lng IS NULL OR lat IS NULL
