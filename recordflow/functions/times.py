@@ -34,11 +34,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
-def as_instant(time: Column) -> Column:
-    """The time read as UTC, for watermarks, which take no timestamp without zone."""
-    return F.timestamp_micros(micros_between(stamp(datetime(1970, 1, 1)), time))
-
-
 def period_number(time: Column, length: timedelta) -> Column:
     """Which of the consecutive periods of the given length a time falls in."""
     return F.call_function("div", time - stamp(datetime.min), interval(length))

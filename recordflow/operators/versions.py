@@ -76,15 +76,15 @@ def number_versions(records: DataFrame, order: Sequence[str]) -> DataFrame:
     return numbered.selectExpr(*records.columns, "int(version_no) AS version_no", "opens")
 
 
-def added_versions(records: DataFrame, order: Sequence[str], history: DataFrame, created_at: Column) -> DataFrame:
+def added_versions(records: DataFrame, order: Sequence[str], heads: DataFrame, created_at: Column) -> DataFrame:
     """The rows that storable records add to a history, with their ``order`` columns and ``new_listing``.
 
-    Stored versions are sorted in ahead of the records instead of being joined to them; they come
-    first because their ``order`` columns are null. Dropping copies, comparing and numbering then
-    take one shuffle together.
+    ``heads`` holds each listing's latest version. It is sorted in ahead of the records instead of
+    being joined to them, and comes first because its ``order`` columns are null. Dropping copies,
+    comparing and numbering then take one shuffle together.
     """
     values = ["listing_id", *TRACKED, "detail_url", *POINT, *order]
-    stored = touched_by(records, history, "listing_id").selectExpr("listing_id", *TRACKED, "version_no AS _stored_no")
+    stored = touched_by(records, heads, "listing_id").selectExpr("listing_id", *TRACKED, "version_no AS _stored_no")
     rows = records.selectExpr(*values, "area_rounded").unionByName(stored, allowMissingColumns=True)
     position = [*order, "_stored_no"]
     sightings = KeyedOrder(rows, ["listing_id"], position)

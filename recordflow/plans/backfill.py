@@ -1,10 +1,11 @@
 """The backfill: giving area codes to stored versions that have a point but no area yet.
 
 The codes of a listing's highest pending version that can be placed go to all its versions. The
-history is replaced in one step, which is known by its run time. So a backfill can simply be
-started again after a stop, whether or not it got as far as its commit.
+history is replaced in one step. So a backfill can simply be started again: it does nothing if it
+got as far as its commit and neither the history nor its source of places has changed since.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,8 @@ from recordflow.operators.versions import latest_version
 from recordflow.plans.geocoding import area_changes, read_point_answers
 from recordflow.plans.schedule import DEFAULT_RUN_TIME
 from recordflow.schemas import AREA_CODES, DIMENSIONS, POINT
-from recordflow.sources.store import Changes
-from recordflow.sources.tables import open_store, read_table
+from recordflow.sources.store import Changes, Store
+from recordflow.sources.tables import input_signature, open_store, read_table
 from recordflow.sources.workspace import materialize, side_by_side
 
 _VERSION = ["listing_id", "version_no"]
@@ -31,6 +32,11 @@ def _backfilled(history: DataFrame, places: DataFrame, origin: str) -> DataFrame
     return areas.overwrite_codes(history, decisions.withColumnRenamed("version_no", "source_version_no"), origin)
 
 
+def _unless_current(store: Store, step: str, fill: Callable[[], Changes]) -> None:
+    if store.log[store.last_change("listing_version") - 1]["step"] != step:
+        store.commit(step, fill())
+
+
 def area_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -52,9 +58,9 @@ def area_backfill(
         )
         return Changes(replace={"listing_version": updated}) | new_areas
 
-    step = f"backfill-from-answers/{run_time.isoformat()}/"
-    store.once(step, fill)
-    return store.written_by(step, "listing_version").select(*_VERSION, *AREA_CODES, "response_id")
+    source = input_signature(spark, data_dir, "geocode_responses")
+    _unless_current(store, f"backfill-from-answers/{run_time.isoformat()}/{source}", fill)
+    return store.read("listing_version", "response_id bigint").select(*_VERSION, *AREA_CODES, "response_id")
 
 
 def area_backfill_spatial(
@@ -71,9 +77,9 @@ def area_backfill_spatial(
         places = LocalityMap.of(store.read("locality_dim")).locate(areas.pending_versions(history))
         return Changes(replace={"listing_version": _backfilled(history, places, "source_version_no")})
 
-    step = f"backfill-from-boundaries/{run_time.isoformat()}/"
-    store.once(step, fill)
-    return store.written_by(step, "listing_version").select(*_VERSION, *AREA_CODES, "source_version_no")
+    source = input_signature(spark, store.root, "locality_dim")
+    _unless_current(store, f"backfill-from-boundaries/{run_time.isoformat()}/{source}", fill)
+    return store.read("listing_version", "source_version_no int").select(*_VERSION, *AREA_CODES, "source_version_no")
 
 
 def pending_geocode(spark: SparkSession, data_dir: str) -> DataFrame:

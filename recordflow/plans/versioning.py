@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from recordflow.functions.times import stamp, week_start
 from recordflow.operators import versions
 from recordflow.operators.rejects import accepted, rejected
+from recordflow.operators.skew import lookup
+from recordflow.plans.heads import current_heads
 from recordflow.plans.schedule import DEFAULT_RUN_TIME, run_closing_week
 from recordflow.schemas import ARRIVAL_ORDER, POINT, TRACKED
 from recordflow.sources.store import Changes
-from recordflow.sources.tables import open_store, read_table
+from recordflow.sources.tables import input_signature, open_store, read_table
 from recordflow.sources.workspace import materialize, side_by_side
 
 RECORD_COLUMNS = [*ARRIVAL_ORDER, "listing_id", *TRACKED, "detail_url", *POINT]
@@ -31,20 +33,20 @@ def version_append(
     """Append a version for every record, in arrival order, that is new or differs from its listing's last version.
 
     Records that cannot be stored go to ``record_rejects``. Returns the added versions with the
-    record behind each. A run is known by its ``run_time``; repeating it changes nothing.
+    record behind each. A run is known by its ``run_time``; repeating it changes nothing, and
+    repeating it with a changed feed raises ``InputChangedError``.
     """
     store = open_store(spark, data_dir, out_dir, "listing_version")
 
     def append() -> Changes:
         records = versions.to_stored_types(read_table(spark, data_dir, "listing_records").select(RECORD_COLUMNS))
-        history = store.read("listing_version")
-        new = versions.added_versions(accepted(records), ARRIVAL_ORDER, history, stamp(run_time))
+        new = versions.added_versions(accepted(records), ARRIVAL_ORDER, current_heads(store), stamp(run_time))
         added = store.write("listing_version", new)
-        rejects = record_rejects(records, history, added.read(spark))
+        rejects = record_rejects(records, store.read("listing_version"), added.read(spark))
         return Changes(append={"listing_version": added, "record_rejects": rejects})
 
     step = f"append-versions/{run_time.isoformat()}/"
-    store.once(step, append)
+    store.once(step, append, input_signature(spark, data_dir, "listing_records"))
     return store.written_by(step, "listing_version").select(*VERSION_COLUMNS, "detail_url", *POINT, "created_at")
 
 
@@ -53,8 +55,8 @@ def weekly_ingest_replay(
 ) -> DataFrame:
     """Catch up on the weekly schedule: apply the records week by week, by the time they were received.
 
-    Each week is committed before the next one reads the history. A finished week is never applied
-    again, so give ``before`` to leave out the weeks from that day on while they are incomplete.
+    Each week is committed before the next one reads the history. No record is applied twice: of a
+    week that has grown since, only the new ones are. ``before`` leaves out the weeks from that day on.
     Returns per week its records, the versions added and the size of the history afterwards.
     """
     store = open_store(spark, data_dir, out_dir, "listing_version")
@@ -63,34 +65,33 @@ def weekly_ingest_replay(
     )
     if before is not None:
         feed = feed.where(F.col("week_start") < before)
-    earlier = store.locate("listing_version")
-    # Each week reads only its own records, and of the earlier history only the latest versions.
-    records, start, weeks = side_by_side(
+    # A week's digest changes with the set of its records.
+    contents = F.count("*").alias("records"), F.bit_xor(F.xxhash64("record_id")).alias("digest")
+    records, weeks = side_by_side(
         spark,
         lambda: materialize(versions.to_stored_types(feed), "week_start"),
-        lambda: materialize(versions.latest_version(earlier.read(spark).select(versions.STATE_COLUMNS))),
-        lambda: materialize(feed.groupBy("week_start").agg(F.count_distinct("record_id").alias("records"))),
+        lambda: materialize(feed.select("week_start", "record_id").distinct().groupBy("week_start").agg(*contents)),
     )
-    storable, run_time = accepted(records), run_closing_week(week_start(F.col("received_at")))
+    run_time = run_closing_week(week_start(F.col("received_at")))
 
     def apply(week: date) -> Changes:
-        since = store.locate("listing_version").without(earlier).read(spark).select(versions.STATE_COLUMNS)
-        arrived = storable.where(F.col("week_start") == week)
-        added = versions.added_versions(arrived, ARRIVAL_ORDER, start.unionByName(since), run_time)
-        return Changes(append={"listing_version": added})
-
-    schedule = sorted(row.week_start for row in weeks.select("week_start").collect())
-    for week in schedule:
-        store.once(f"replay-week/{week}", partial(apply, week))
+        arrived = records.where(F.col("week_start") == week)
+        if any(step.startswith(f"replay-week/{week}/") for step in store.steps):
+            applied = store.read("replayed_records").where(F.col("week_start") == week).select("record_id")
+            arrived = lookup(arrived, applied.distinct(), ["record_id"], "left_anti")
+        added = versions.added_versions(accepted(arrived), ARRIVAL_ORDER, current_heads(store), run_time)
+        return Changes(append={"listing_version": added, "replayed_records": arrived.select("week_start", "record_id")})
+
+    schedule, weeks = sorted(weeks.select("week_start", "digest").collect()), weeks.drop("digest")
+    for week, digest in schedule:
+        store.once(f"replay-week/{week}/{digest}", partial(apply, week))
     figures = ["first_versions", "later_versions"]
     if not schedule:
         return weeks.withColumns(dict.fromkeys([*figures, "stored_rows"], F.lit(0).cast("bigint")))
 
     history, added = store.read("listing_version"), store.written_by("replay-week/", "listing_version")
-    store.once(
-        f"replay-rejects/{schedule[-1]}",
-        lambda: Changes(replace={"replay_rejects": record_rejects(records, history, added)}),
-    )
+    if store.last_change("replayed_records") > store.last_change("replay_rejects"):
+        store.commit("replay-rejects", Changes(replace={"replay_rejects": record_rejects(records, history, added)}))
     growth = added.groupBy(week_start(F.col("received_at")).alias("week_start")).agg(
         F.count_if("new_listing").alias("first_versions"), F.count_if(~F.col("new_listing")).alias("later_versions")
     )

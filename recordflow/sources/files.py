@@ -1,7 +1,10 @@
 """Small file operations through Hadoop, so that they work on every file system Spark can read."""
 
-from collections.abc import Iterator
+import hashlib
+import os
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +43,33 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
 
 
+class DataFile(NamedTuple):
+    path: str
+    size: int
+    modified_ms: int
+
+
+def data_files(spark: SparkSession, paths: Iterable[str]) -> list[DataFile]:
+    """The files at or below these paths that Spark would read; none for a path that does not exist."""
+    found = []
+    for path in paths:
+        system, location = _resolve(spark, path)
+        for entry in system.listStatus(location) if system.exists(location) else []:
+            name = entry.getPath().toString()
+            if name.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                found += data_files(spark, [name])
+            else:
+                found.append(DataFile(name, entry.getLen(), entry.getModificationTime()))
+    return sorted(found)
+
+
+def signature(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short text that changes when a file at or below these paths is added, removed or rewritten."""
+    return hashlib.sha256(repr(data_files(spark, paths)).encode()).hexdigest()[:16]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)
@@ -85,7 +115,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that appears whole or not at all. Fails if it exists."""
+    """Create a file that appears whole or not at all. Fails if it exists.
+
+    Of two racing writers one fails on HDFS and on local disks. Object stores cannot promise that.
+    """
     draft = f"{path}.{uuid4().hex}.draft"
     system, location = _resolve(spark, draft)
     stream = system.create(location, False)
@@ -93,4 +126,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    rename(spark, draft, path)
+    if system.getUri().getScheme() != "file":
+        rename(spark, draft, path)
+        return
+    # A local rename replaces its target, whereas a link refuses to.
+    try:
+        os.link(location.toUri().getPath(), _path(spark, path).toUri().getPath())
+    finally:
+        system.delete(location, False)

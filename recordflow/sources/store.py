@@ -29,6 +29,10 @@ COMMITS_PER_BUNDLE = 100
 SAME_ROWS = "same_rows"
 
 
+class InputChangedError(RuntimeError):
+    """A finished step was asked for again with other input, which skipping it would lose."""
+
+
 @dataclass(frozen=True)
 class Written:
     """Rows that already lie in Parquet files."""
@@ -45,7 +49,8 @@ class Written:
         return spark.read.schema(self.ddl).parquet(*self.paths)
 
     def without(self, other: "Written") -> "Written":
-        return Written([path for path in self.paths if path not in other.paths], self.ddl)
+        unwanted = set(other.paths)
+        return Written([path for path in self.paths if path not in unwanted], self.ddl)
 
 
 @dataclass(frozen=True)
@@ -106,6 +111,14 @@ class Store:
         writes = (number for number, entry in enumerate(self._log, 1) if _part(entry, table))
         return max((number for number in writes if SAME_ROWS not in self._log[number - 1]["facts"]), default=0)
 
+    def appended_after(self, commit_no: int, table: str) -> Written | None:
+        """The files that later commits appended to a table; ``None`` if one of them replaced it."""
+        later = self._log[commit_no:]
+        if any(table in entry["replace"] for entry in later):
+            return None
+        paths = [path for entry in later if (part := _part(entry, table)) for path in part["paths"]]
+        return Written(paths, self.locate(table).ddl)
+
     @property
     def tables(self) -> list[str]:
         return sorted({table for entry in self._log for table in entry["append"] | entry["replace"]})
@@ -137,10 +150,15 @@ class Store:
         return Written(current.paths, f"{current.ddl}, {origin}" if origin else current.ddl).read(self.spark)
 
     def written_by(self, step_prefix: str, table: str) -> DataFrame:
-        """The rows, with their origin, that the steps whose name starts with ``step_prefix`` wrote to a table."""
+        """The rows, with their origin, that the steps whose name starts with ``step_prefix`` wrote to a table.
+
+        Files that were replaced since and have been freed no longer count.
+        """
         parts = [part for entry in self._log if entry["step"].startswith(step_prefix) and (part := _part(entry, table))]
-        ddl = parts[-1]["ddl"] if parts else self.locate(table).ddl
-        return Written([path for part in parts for path in part["paths"]], ddl).read(self.spark)
+        current = self.locate(table)
+        written = Written([path for part in parts for path in part["paths"]], parts[-1]["ddl"] if parts else current.ddl)
+        freed = [path for path in written.without(current).paths if not files.exists(self.spark, path)]
+        return written.without(Written(freed, written.ddl)).read(self.spark)
 
     def write(self, table: str, rows: DataFrame, *partition_by: str) -> Written:
         """Write rows for a table without showing them to readers yet."""
@@ -176,12 +194,17 @@ class Store:
                 break
             files.create_text(self.spark, self._bundle(last), json.dumps(self._log[last - COMMITS_PER_BUNDLE : last]))
 
-    def once(self, step: str, work: Callable[[], Changes]) -> None:
-        """Do ``work`` and commit it, unless a step of this name is already finished."""
-        if step in self.steps:
-            logger.info("skipping %s, which is already in %s", step, self.root)
+    def once(self, step: str, work: Callable[[], Changes], covers: str | None = None) -> None:
+        """Do ``work`` and commit it, unless a step of this name is already finished.
+
+        ``covers`` identifies the step's input. Asking for a finished step with another one is an error.
+        """
+        if step not in self.steps:
+            self.commit(step, work() | Changes(facts={"covers": covers} if covers else {}))
+        elif covers and self.steps[step].get("covers", covers) != covers:
+            raise InputChangedError(f"{step} in {self.root} was done on other input; apply new rows as a run of their own")
         else:
-            self.commit(step, work())
+            logger.info("skipping %s, which is already in %s", step, self.root)
 
     def publish(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace one table and return it as read back."""

@@ -7,7 +7,7 @@ a store, whose committed tables then take precedence.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.schemas import FEEDS, TABLES
+from recordflow.schemas import FEEDS, STORED, TABLES
 from recordflow.sources import files
 from recordflow.sources.store import Changes, Store, Written
 from recordflow.sources.workspace import output_folder, spread
@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return locate_table(spark, data_dir, name).read(spark)
 
 
+def input_signature(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """What identifies the present contents of these tables, known without reading them."""
+    return files.signature(spark, [path for name in names for path in locate_table(spark, data_dir, name).paths])
+
+
 def read_distinct(spark: SparkSession, data_dir: str, feed: str, *columns: str) -> DataFrame:
     """The delivery id and the given columns of a feed, every delivery once."""
     return read_table(spark, data_dir, feed).select(*FEEDS[feed].key, *columns).distinct()
@@ -47,11 +52,16 @@ def _starting_point(spark: SparkSession, data_dir: str, name: str) -> Written:
     table = locate_table(spark, data_dir, name)
     if not table.paths or files.exists(spark, table.paths[0]):
         return table
-    if name in FEEDS:
+    if name not in STORED:
         return Written([], table.ddl)
     raise FileNotFoundError(f"{data_dir} has no table {name}; the job migrate creates the tables of a new store")
 
 
+def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A feed or supplied table that is empty if the folder lacks it."""
+    return _starting_point(spark, data_dir, name).read(spark)
+
+
 def open_store(spark: SparkSession, data_dir: str, out_dir: str | None, *tables: str) -> Store:
     """Open the store in ``out_dir`` (a fresh one if none is named) with working copies of ``tables``.
 

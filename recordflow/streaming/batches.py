@@ -1,68 +1,29 @@
 """Reading feed files as they arrive, and committing each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Iterator
-from threading import Lock
+from collections.abc import Callable
 from uuid import uuid4
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.functions.times import as_instant
 from recordflow.schemas import FEEDS
 from recordflow.sources.store import Changes, Store
 from recordflow.sources.workspace import short_lived_scratch
 
-# How far record files may be out of arrival order. Ids are remembered for this long.
-ARRIVAL_TOLERANCE = "14 days"
-
-_QUERY_SETTINGS = {
-    # No job here has anything to do in a batch without data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # Merging sessions before the shuffle keeps the records of a very busy job out of a single task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-_starting = Lock()
+# Spark ignores files that are older than the newest by more than a set age, and has no setting for never.
+_ANY_AGE = f"{1 << 62}ms"
 
 
 def read_arrivals(spark: SparkSession, inbox: str, feed: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The Parquet files that appear anywhere below ``inbox``, as a stream with the feed's declared schema."""
-    reader = spark.readStream.schema(FEEDS[feed].ddl).options(recursiveFileLookup="true", maxFileAge="3650d")
+    reader = spark.readStream.schema(FEEDS[feed].ddl).options(recursiveFileLookup="true", maxFileAge=_ANY_AGE)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(inbox)
 
 
-def _first_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks:
-        yield chunk.take(np.unique(chunk["record_id"], return_index=True)[1])
-
-
-def without_repeats(records: DataFrame) -> DataFrame:
-    """Let each record through once, in whichever batch its copies come.
-
-    The watermark is on the time of arrival, which copies share. So the state stays bounded, and
-    no record is dropped for having been observed long ago. Spark shuffles a stream's copies as they
-    are, so those that lie together are dropped first, lest one record's copies swamp a task.
-    """
-    return (
-        records.mapInArrow(_first_copies, records.schema)
-        .withColumn("_arrival", as_instant(F.col("received_at")))
-        .withWatermark("_arrival", ARRIVAL_TOLERANCE)
-        .dropDuplicates(["record_id", "_arrival"])
-        .drop("_arrival")
-    )
-
-
 def commit_batches(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    changes_for: Callable[[DataFrame], Changes],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, name: str, changes_for: Callable[[DataFrame], Changes], every: str | None = None
 ) -> StreamingQuery:
     """Start a query that commits ``changes_for(batch)`` as the step ``<name>/<batch number>``.
 
@@ -73,10 +34,8 @@ def commit_batches(
     def commit(batch: DataFrame, batch_no: int) -> None:
         step = f"{name}/{batch_no}"
         if step in store.steps:
-            # Stateful operators upstream save their state only when their output is consumed.
-            batch.write.format("noop").mode("append").save()
             return
-        # A stateful stream's own session has adaptive execution off; a global view carries the batch over.
+        # A stream runs in a session of its own; a global view carries the batch over to that of the store.
         view = f"batch_{uuid4().hex}"
         batch.createGlobalTempView(view)
         try:
@@ -87,17 +46,4 @@ def commit_batches(
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root}/_streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return _start(stream.sparkSession, writer.outputMode(output_mode))
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query under ``_QUERY_SETTINGS``. It copies the session's settings, so they are put back at once."""
-    with _starting:
-        before = {key: spark.conf.get(key) for key in _QUERY_SETTINGS}
-        try:
-            for key, value in _QUERY_SETTINGS.items():
-                spark.conf.set(key, value)
-            return writer.start()
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
+    return writer.start()

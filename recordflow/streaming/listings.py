@@ -11,14 +11,16 @@ from recordflow.operators import versions
 from recordflow.operators.ordered import KeyedOrder, earlier_max, following, previous
 from recordflow.operators.rejects import accepted
 from recordflow.operators.skew import touched_by
+from recordflow.plans.heads import head_table
 from recordflow.plans.versioning import RECORD_COLUMNS, VERSION_COLUMNS, record_rejects
-from recordflow.schemas import ARRIVAL_ORDER, STORED
-from recordflow.sources.store import Changes, Store, Written
+from recordflow.schemas import ARRIVAL_ORDER
+from recordflow.sources.keyed import KeyedTable
+from recordflow.sources.store import Changes, Store
 from recordflow.sources.tables import open_store
-from recordflow.sources.workspace import materialize
+from recordflow.sources.workspace import materialize, reusable
 from recordflow.streaming.batches import commit_batches
 from recordflow.streaming.replay import DEFAULT_BATCHES, replay
-from recordflow.streaming.state import ListingState, first_deliveries
+from recordflow.streaming.state import first_deliveries
 
 DROP_PERCENT = 5
 
@@ -27,23 +29,12 @@ _DROPS = "stream-price-drops"
 _QUOTE = ["listing_id", "observed_at", "deal_type", "currency", "price"]
 
 
-def _listing_heads(store: Store) -> ListingState:
-    """Each listing's last version. It is taken from the history whenever another job has changed that."""
-    heads = ListingState(store, "listing_head", ["version_no"])
-    if store.last_change("listing_version") > store.last_change(heads.table):
-        store.commit("seed-heads", heads.reset_to(store.read("listing_version").select(versions.STATE_COLUMNS)))
-    elif heads.table not in store:
-        columns = ", ".join(f"{name} {STORED['listing_version'].columns[name]}" for name in versions.STATE_COLUMNS)
-        store.commit("seed-heads", Changes(replace={heads.table: Written([], columns)}))
-    return heads
-
-
 def follow_versions(store: Store, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append a version for every arriving record that changes its listing.
 
-    Records are compared with the state in ``listing_head``; the history is only written.
+    Records are compared with ``listing_head``, which has one row per listing; the history is only written.
     """
-    state = _listing_heads(store)
+    state = head_table(store)
 
     def changes_for(batch: DataFrame) -> Changes:
         unseen, noted = first_deliveries(store, "versioned_records", batch)
@@ -52,7 +43,7 @@ def follow_versions(store: Store, records: DataFrame, every: str | None = None)
         written = store.write("listing_version", new)
         added = written.read(store.spark)
         output = Changes(append={"listing_version": written, "record_rejects": record_rejects(typed, heads, added)})
-        return output | noted | state.updated(added.select(versions.STATE_COLUMNS))
+        return output | noted | state.updated(reusable(versions.latest_version(added.select(versions.STATE_COLUMNS))))
 
     return commit_batches(records.select(RECORD_COLUMNS), store, _VERSIONS, changes_for, every)
 
@@ -81,10 +72,10 @@ def follow_price_drops(store: Store, records: DataFrame, every: str | None = Non
 
     Repeated and overtaken sightings are ignored. ``last_quote`` holds each listing's freshest one.
     """
-    state = ListingState(store, "last_quote", ["observed_at"])
+    state = KeyedTable(store, "last_quote", ["listing_id"])
 
     def changes_for(batch: DataFrame) -> Changes:
-        if state.table in store:
+        if state.name in store:
             # Remembered quotes have no arrival columns, so they sort ahead of the batch.
             batch = batch.unionByName(touched_by(batch, state.read(), "listing_id"), allowMissingColumns=True)
         new, old = (F.col(price).cast("decimal(19,0)") for price in ("price", "before.price"))

@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.functions.times import interval, micros_between, period_number, week_start
+from recordflow.operators.ordered import KeyedOrder, earlier_max, running_sum
 from recordflow.operators.runs import passed_all_stages
 from recordflow.operators.skew import lookup
 from recordflow.operators.spatial import LocalityMap
 from recordflow.plans.schedule import LATE_AFTER
 from recordflow.schemas import ARRIVAL_ORDER, POINT
+from recordflow.sources.keyed import KeyedTable
 from recordflow.sources.store import Changes, Store
 from recordflow.sources.tables import open_store, read_table
-from recordflow.sources.workspace import is_large, materialize
-from recordflow.streaming.batches import commit_batches, without_repeats
+from recordflow.sources.workspace import is_large, materialize, reusable
+from recordflow.streaming.batches import commit_batches
 from recordflow.streaming.replay import DEFAULT_BATCHES, replay
+from recordflow.streaming.state import first_deliveries
 
 SESSION_GAP = timedelta(minutes=30)
 DOWNLOAD_WINDOW = timedelta(minutes=10)
@@ -28,6 +31,13 @@ DOWNLOAD_WINDOW = timedelta(minutes=10)
 _ACTIVITY = "stream-area-activity"
 _SESSIONS = "stream-crawl-sessions"
 _MATCHES = "stream-download-match"
+_SESSION_FIGURES = {
+    "session_start": F.min,
+    "session_end": F.max,
+    "records": F.sum,
+    "items_ok": F.sum,
+    "last_page": F.max,
+}
 _SIGHTING = ["record_id", "run_id", "listing_id", "observed_at", "asset_urls"]
 _DOWNLOAD = ["fetch_id", "run_id", "listing_id", "fetched_at", "asset_url"]
 
@@ -36,6 +46,13 @@ def _with_stored(store: Store, table: str, rows: DataFrame) -> DataFrame:
     return rows.unionByName(store.read(table), allowMissingColumns=True) if table in store else rows
 
 
+def _time_span(times: DataFrame, margin: timedelta) -> list[Column]:
+    """The first and last of a column of times, widened by a margin, as literals that prune Parquet files."""
+    bounds = F.min("time") - interval(margin), F.max("time") + interval(margin)
+    span = times.toDF("time").agg(*(bound.cast("string") for bound in bounds)).first()
+    return [F.lit(bound).cast("timestamp_ntz") for bound in span]
+
+
 def follow_area_activity(
     store: Store, localities: LocalityMap, records: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -46,7 +63,8 @@ def follow_area_activity(
         return rows.groupBy("week_start", *keys).agg(*sums, F.max("last_seen").alias("last_seen"))
 
     def changes_for(batch: DataFrame) -> Changes:
-        sightings = batch.select(
+        unseen, noted = first_deliveries(store, "placed_records", batch)
+        sightings = unseen.distinct().select(
             *POINT,
             week_start(F.col("observed_at")).alias("week_start"),
             F.lit(1).alias("sightings"),
@@ -56,9 +74,9 @@ def follow_area_activity(
         per_point = materialize(totals(sightings, *POINT))
         placed = per_point.join(localities.locate(per_point), POINT, "left")
         activity = totals(_with_stored(store, "area_activity", placed), "region_code", "district_code")
-        return Changes(replace={"area_activity": activity})
+        return noted | Changes(replace={"area_activity": activity})
 
-    arrivals = without_repeats(records.select(*ARRIVAL_ORDER, "observed_at", *POINT))
+    arrivals = records.select(*ARRIVAL_ORDER, "observed_at", *POINT)
     return commit_batches(arrivals, store, _ACTIVITY, changes_for, every)
 
 
@@ -73,28 +91,57 @@ def stream_area_activity(
     return store.read("area_activity")
 
 
-def follow_crawl_sessions(store: Store, records: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``crawl_sessions`` up to date: each job's stretches of activity without a gap above ``SESSION_GAP``.
-
-    No watermark closes a session, since a late record may join any two. The state is one row per session.
-    """
-    sightings = records.select(*ARRIVAL_ORDER, "job_name", "observed_at", "page_no", passed_all_stages().alias("ok"))
-    sessions = (
-        without_repeats(sightings)
-        .groupBy("job_name", F.session_window("observed_at", f"{SESSION_GAP.seconds} seconds"))
+def _joined_up(stretches: DataFrame) -> DataFrame:
+    """Join each job's stretches into sessions. Returns those with a new stretch, and the stored ones they ``absorb``."""
+    order = KeyedOrder(stretches, ["job_name"], ["session_start", "stored"])
+    opens = F.coalesce(F.col("session_start") - F.col("reached") > interval(SESSION_GAP), F.lit(True))
+    numbered = order.scan(order.scan(stretches, reached=earlier_max(F.col("session_end"))), number=running_sum(opens))
+    return (
+        numbered.groupBy("job_name", "number")
         .agg(
-            F.min("observed_at").alias("session_start"),
-            F.max("observed_at").alias("session_end"),
-            F.count("*").alias("records"),
-            F.count_if("ok").alias("items_ok"),
-            F.max("page_no").alias("last_page"),
+            *(total(name).alias(name) for name, total in _SESSION_FIGURES.items()),
+            F.collect_list(F.when(F.col("stored"), F.col("session_start"))).alias("absorb"),
+            F.bool_and("stored").alias("stored"),
         )
+        .where("NOT stored")
+        .drop("number", "stored")
     )
 
-    def changes_for(all_sessions: DataFrame) -> Changes:
-        return Changes(replace={"crawl_sessions": all_sessions.drop("session_window")})
 
-    return commit_batches(sessions, store, _SESSIONS, changes_for, every, "complete")
+def follow_crawl_sessions(store: Store, records: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep ``crawl_sessions`` up to date: each job's stretches of activity without a gap above ``SESSION_GAP``.
+
+    No session is ever closed, since a late record may join any two. A batch reads the sessions
+    within its own time span and replaces only those that it extends.
+    """
+    sessions = KeyedTable(store, "crawl_sessions", ["job_name", "session_start"])
+
+    def changes_for(batch: DataFrame) -> Changes:
+        unseen, noted = first_deliveries(store, "sessioned_records", batch)
+        # Records within one period of the gap's length share a session, so the calendar bounds a job's stretches.
+        periods = unseen.distinct().groupBy("job_name", period_number(F.col("session_start"), SESSION_GAP))
+        stretches = periods.agg(*(total(name).alias(name) for name, total in _SESSION_FIGURES.items()))
+        stretches = reusable(stretches.selectExpr("job_name", *_SESSION_FIGURES, "false AS stored"))
+        if sessions.name in store:
+            stored = sessions.read()
+            if is_large(stored):
+                first, last = _time_span(stretches.selectExpr("explode(array(session_start, session_end))"), SESSION_GAP)
+                stored = stored.where((F.col("session_end") >= first) & (F.col("session_start") <= last))
+            stretches = stretches.unionByName(stored.withColumn("stored", F.lit(True)))
+        changed = materialize(_joined_up(stretches))
+        absorbed = changed.select("job_name", F.explode("absorb").alias("session_start"))
+        return noted | sessions.updated(changed.drop("absorb"), absorbed)
+
+    moments = records.select(
+        *ARRIVAL_ORDER,
+        "job_name",
+        F.col("observed_at").alias("session_start"),
+        F.col("observed_at").alias("session_end"),
+        F.lit(1).alias("records"),
+        passed_all_stages().cast("int").alias("items_ok"),
+        F.col("page_no").alias("last_page"),
+    )
+    return commit_batches(moments, store, _SESSIONS, changes_for, every)
 
 
 def stream_crawl_sessions(
@@ -129,14 +176,6 @@ def _new_matches(sightings: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
 
-def _time_span(sightings: DataFrame, downloads: DataFrame) -> list[Column]:
-    """The first and last time that any of the rows can match, as literals that prune Parquet files."""
-    times, margin = sightings.select("observed_at").union(downloads.select("fetched_at")), interval(DOWNLOAD_WINDOW)
-    bounds = F.min("observed_at") - margin, F.max("observed_at") + margin
-    span = times.agg(*(bound.cast("string") for bound in bounds)).first()
-    return [F.lit(bound).cast("timestamp_ntz") for bound in span]
-
-
 def follow_download_matches(
     store: Store, records: DataFrame, fetches: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -157,7 +196,9 @@ def follow_download_matches(
             _with_stored(store, table, rows.withColumn("arrived", F.lit(True))) for table, rows in arrived.items()
         )
         if "download_matches" in store and (is_large(seen) or is_large(fetched)):
-            span = _time_span(*arrived.values())
+            new_sightings, new_downloads = arrived.values()
+            times = new_sightings.select("observed_at").union(new_downloads.select("fetched_at"))
+            span = _time_span(times, DOWNLOAD_WINDOW)
             seen = seen.where(F.col("observed_at").between(*span))
             fetched = fetched.where(F.col("fetched_at").between(*span))
         return kept | Changes(append={"download_matches": _new_matches(seen, fetched)})

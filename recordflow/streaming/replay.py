@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.schemas import FEEDS
 from recordflow.sources import files
-from recordflow.sources.store import Store
-from recordflow.sources.tables import read_table
+from recordflow.sources.store import Changes, Store
+from recordflow.sources.tables import input_signature, read_table
 from recordflow.sources.workspace import side_by_side
 from recordflow.streaming.batches import read_arrivals
 
@@ -60,9 +60,11 @@ def replay(
     """Deliver the named columns of each feed, in its processing order, to the job that ``start(*streams)`` starts.
 
     The job catches up and stops after every delivery, so each batch resumes from the checkpoint.
-    A replay that was stopped goes on with the deliveries that are left.
+    A replay that was stopped goes on with the deliveries that are left. If a feed has changed since
+    the replay began, it raises ``InputChangedError``; a feed that keeps growing needs a live inbox.
     """
     spark = store.spark
+    store.once(f"replay/{name}", Changes, input_signature(spark, data_dir, *feeds))
     folders = {feed: f"{store.root}/replays/{name}/{feed}" for feed in feeds}
     waiting = side_by_side(
         spark, *(partial(_prepare, data_dir, store, folders[feed], feed, feeds[feed], batches) for feed in feeds)

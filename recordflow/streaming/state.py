@@ -1,49 +1,18 @@
 """What a stream remembers from one batch to the next.
 
 Spark's keyed stateful operators hand all of a batch's rows for one key to a single task, unsorted,
-which a promoted listing would swamp. So the order-dependent streams keep their state in a table
-of the store, use the batch operators that split hot keys, and commit state and output together.
+which a promoted listing would swamp, and their watermarks drop late rows. So the streams keep their
+state in tables of the store, use the batch operators that split hot keys, and commit state and output together.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from recordflow.operators.ordered import last_per_key
 from recordflow.operators.skew import lookup
 from recordflow.schemas import ARRIVAL_ORDER
 from recordflow.sources.store import Changes, Store
 from recordflow.sources.workspace import reusable
 
-FOLD_AFTER_BATCHES = 16
-
-
-@dataclass(frozen=True)
-class ListingState:
-    """A table whose last row per listing, by ``order``, is that listing's state.
-
-    A batch appends only the rows that changed, so it writes in proportion to its own size. The
-    outdated rows are folded away once in ``FOLD_AFTER_BATCHES`` batches.
-    """
-
-    store: Store
-    table: str
-    order: Sequence[str]
-
-    def read(self) -> DataFrame:
-        """Every listing's state, and perhaps some of its earlier ones."""
-        return self.store.read(self.table)
-
-    def reset_to(self, rows: DataFrame) -> Changes:
-        return Changes(replace={self.table: last_per_key(rows, ["listing_id"], self.order)})
-
-    def updated(self, changed: DataFrame) -> Changes:
-        if self.table in self.store and len(self.store.locate(self.table).paths) >= FOLD_AFTER_BATCHES:
-            return self.reset_to(self.read().unionByName(changed))
-        return Changes(append={self.table: changed})
-
 
 def first_deliveries(store: Store, table: str, records: DataFrame) -> tuple[DataFrame, Changes]:
     """The records of a batch that no earlier batch held, and the change that notes the batch's ids in ``table``.

@@ -7,9 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from recordflow.plans.publishing import history_compaction
 from recordflow.schemas import STORED
-from recordflow.sources.store import Store
+from recordflow.sources.store import InputChangedError, Store
 from recordflow.sources.tables import open_store
-from recordflow.streaming import state
+from recordflow.streaming.listings import stream_versions
 from recordflow.streaming.watch import watch, watch_pages
 from tests.odd_tables import answer_body, card_html, gallery_html, square
 from tests.support import SUNDAY, after, assert_rows, tuples, write_rows, write_tables
@@ -64,8 +64,7 @@ def test_versions_survive_repeats_and_a_crash_after_the_commit(site, monkeypatch
     assert tuples(site.read("listing_version"), "listing_id", "version_no", "price") == expected
 
 
-def test_the_state_is_folded_and_follows_a_history_that_another_job_changed(site, monkeypatch):
-    monkeypatch.setattr(state, "FOLD_AFTER_BATCHES", 2)
+def test_the_state_has_one_row_per_listing_and_follows_a_history_that_another_job_changed(site):
     site.deliver("versions", listing_records=[record(1, price=1), record(2, price=2)])
     site.deliver("versions", listing_records=[record(3, price=3)])
     assert tuples(site.read("listing_head"), "listing_id", "version_no") == [("a", 3), ("old", 4)]
@@ -116,6 +115,30 @@ def test_a_late_record_corrects_an_earlier_week(site):
     assert activity == [("09", 2, 1), (None, 1, 1)]
 
 
+@pytest.mark.parametrize(("stream", "counter"), [("crawl_sessions", "records"), ("area_activity", "sightings")])
+def test_a_record_that_comes_a_month_out_of_order_counts_once(site, stream, counter):
+    for days in ([30], [31], [2, 2], [2, 30]):
+        site.deliver(stream, listing_records=[record(day) for day in days])
+    assert tuples(site.read(stream), counter) == [(3,)]
+
+
+def test_a_batch_leaves_the_sessions_alone_that_it_does_not_touch(site, at_scale):
+    site.deliver("crawl_sessions", listing_records=[record(1)])
+    untouched = set(site.read("crawl_sessions").inputFiles())
+    for record_id in (2, 3):
+        site.deliver("crawl_sessions", listing_records=[record(record_id, observed_at=after(days=1))])
+    assert untouched < set(site.read("crawl_sessions").inputFiles())
+    assert tuples(site.read("crawl_sessions"), "records") == [(1,), (2,)]
+
+
+def test_a_replay_refuses_a_feed_that_has_grown(spark, tmp_path):
+    folder = write_tables(tmp_path, listing_records=[record(1, price=1)])
+    stream_versions(spark, folder, str(tmp_path / "out"))
+    write_rows(tmp_path / "listing_records.parquet", "listing_records", [record(1, price=1), record(2, price=2)])
+    with pytest.raises(InputChangedError):
+        stream_versions(spark, folder, str(tmp_path / "out"))
+
+
 def test_downloads_match_once_whichever_side_comes_first(site):
     def fetch(fetch_id: int, **delay) -> dict:
         outcome = {"fetched_ok": True, "fetched_at": after(**delay)}
