@@ -1,58 +1,81 @@
-"""Telling a listing's property type from its title, rooms and size, by naive Bayes."""
+"""Telling a listing's property type from its title, rooms and size, by naive Bayes.
+
+The model is a table of counts by token and type, so it knows every type, however many there are.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import title_words
-from recordflow.models.training import held_out, save_models, saved_facts
+from recordflow.models.training import held_out, save_models
+from recordflow.operators.skew import lookup
 from recordflow.operators.versions import latest_version
 from recordflow.sources.store import Changes, Store
 from recordflow.sources.tables import open_store, read_table
 from recordflow.sources.workspace import materialize
 
 _NAME = "property_type"
-# The model chooses among the commonest types; the site has about ten.
-MAX_TYPES = 100
+_TABLE = "type_model"
+_SMOOTHING = 0.05
+# Smoothing reserves probability for so many tokens, seen or not.
+_NOMINAL_VOCABULARY = 1 << 14
 
 
-def _with_features(listings: DataFrame) -> DataFrame:
+def _tokens() -> Column:
+    """Every listing has the last token, through which each type is weighed even if no other token speaks for it."""
     shape = F.array(
         F.expr("concat_ws(':', 'has', isnull(rooms_bed), isnull(rooms_bath))"),
-        F.expr("concat_ws(':', 'size', floor(2 * ln(living_area)))"),
+        F.expr("concat_ws(':', ':size', floor(2 * ln(living_area)))"),
+        F.lit(":any"),
     )
-    tokens = listings.withColumn("tokens", F.concat(title_words(F.col("title")), shape))
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 14, binary=True).transform(tokens)
+    return F.concat(title_words(F.col("title")), shape)
+
+
+def _log_units(value: Column) -> Column:
+    """A logarithm in whole millionths, whose sums do not depend on the order of their terms."""
+    return F.round(F.log(value) * 1e6).cast("bigint")
 
 
 @dataclass(frozen=True)
 class TypeModel:
-    classifier: NaiveBayesModel
-    types: list[str]
+    """``weights`` has a row per token and type: the type's ``prior``, its ``cost`` for any token, and this one's ``gain``."""
+
+    weights: DataFrame
 
     @classmethod
-    def fit(cls, listings: DataFrame) -> "TypeModel | None":
-        """Learn from the listings that have a type; ``None`` if none has."""
-        counts = listings.where("property_type IS NOT NULL").groupBy("property_type").count()
-        types = [row.property_type for row in counts.orderBy(F.desc("count"), "property_type").take(MAX_TYPES)]
-        if not types:
-            return None
-        label = F.array_position(F.lit(types), F.col("property_type")) - 1.0
-        examples = _with_features(listings.withColumn("label", label).where("label >= 0"))
-        return cls(NaiveBayes(smoothing=0.05).fit(examples), types)
+    def fit(cls, listings: DataFrame) -> "TypeModel":
+        """Learn from the listings that have a type."""
+        examples = listings.where("property_type IS NOT NULL").select(
+            F.col("property_type").alias("type"), _tokens().alias("tokens")
+        )
+        types = examples.groupBy("type").agg(
+            _log_units(F.count("*")).alias("prior"),
+            _log_units(F.sum(F.size("tokens") - 1) + _SMOOTHING * _NOMINAL_VOCABULARY).alias("cost"),
+        )
+        gain = F.when(F.col("token") == ":any", 0).otherwise(_log_units(1 + F.count("*") / _SMOOTHING))
+        gains = examples.select("type", F.explode("tokens").alias("token")).groupBy("type", "token").agg(gain.alias("gain"))
+        return cls(lookup(gains, types, ["type"], "inner"))
 
     @classmethod
     def load(cls, store: Store) -> "TypeModel":
-        facts = saved_facts(store, _NAME)
-        return cls(NaiveBayesModel.load(facts["parts"]["classifier"]), facts["types"])
+        return cls(store.read(_TABLE))
 
     def predict(self, listings: DataFrame) -> DataFrame:
-        """Add ``predicted_type``."""
-        predicted_type = F.lit(self.types)[F.col("prediction").cast("int")].alias("predicted_type")
-        return self.classifier.transform(_with_features(listings)).select(*listings.columns, predicted_type)
+        """Add ``predicted_type`` to one row per listing; null only if the model has seen no type."""
+        votes = self.weights.groupBy("token").agg(F.collect_list(F.struct("type", "prior", "cost", "gain")).alias("votes"))
+        tokens = listings.select("listing_id", _tokens().alias("tokens"))
+        tokens = tokens.select("listing_id", (F.size("tokens") - 1).alias("length"), F.explode("tokens").alias("token"))
+        best = (
+            lookup(tokens, votes, ["token"], "inner")
+            .select("listing_id", "length", F.inline("votes"))
+            .groupBy("listing_id", "type")
+            .agg(F.expr("max(prior - length * cost) + sum(gain) AS score"))
+            .groupBy("listing_id")
+            .agg(F.max(F.struct("score", "type"))["type"].alias("predicted_type"))
+        )
+        return listings.join(best, "listing_id", "left")
 
 
 def property_type_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,17 +87,14 @@ def property_type_model(spark: SparkSession, data_dir: str, out_dir: str | None
     listings = materialize(
         latest.select("listing_id", "property_type", "title", "rooms_bed", "rooms_bath", "living_area")
     )
-    asked = listings.where(held_out() | F.col("property_type").isNull())
-    model = TypeModel.fit(listings.where(~held_out()))
-    if model is None:
-        return asked.selectExpr("listing_id", "property_type", "string(NULL) AS predicted_type")
-
-    predicted = model.predict(asked).select("listing_id", "property_type", "predicted_type")
+    store = open_store(spark, data_dir, out_dir)
+    weights = store.write(_TABLE, TypeModel.fit(listings.where(~held_out())).weights)
+    predicted = TypeModel(weights.read(spark)).predict(listings.where(held_out() | F.col("property_type").isNull()))
+    predicted = materialize(predicted.select("listing_id", "property_type", "predicted_type"))
     quality = (
         predicted.where("property_type IS NOT NULL")
         .groupBy("property_type")
         .agg(F.count("*").alias("held_out"), F.expr("avg(int(predicted_type = property_type)) AS accuracy"))
     )
-    changes = Changes(replace={"type_model_quality": quality}, facts={"types": model.types})
-    save_models(open_store(spark, data_dir, out_dir), _NAME, {"classifier": model.classifier}, changes)
+    save_models(store, _NAME, {}, Changes(replace={_TABLE: weights, "type_model_quality": quality}))
     return predicted

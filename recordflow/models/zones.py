@@ -1,14 +1,16 @@
 """Learning compact market zones from where the listings are.
 
 One k-means run on the listings often ends in a poor optimum, because a few stray pins lie far
-from everything. So Spark first condenses the listings into many small clusters, and the zones are
-the best of several cheap attempts on those clusters' weighted centres.
+from everything. So Spark first condenses the listings into many small clusters. The best of several
+cheap attempts on their weighted centres is then refined on all listings until it has settled.
 """
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.points import on_globe
@@ -23,6 +25,8 @@ _NAME = "zones"
 _CLUSTERS_PER_ZONE = 16
 _ATTEMPTS = 30
 _REFINEMENTS = 20
+# The zones have settled when moving the centres lowers the cost by less than this share.
+_SETTLED = 1e-3
 
 
 def _attempt(points: np.ndarray, weights: np.ndarray, zones: int, seed: int) -> tuple[float, list[list[float]]]:
@@ -49,7 +53,15 @@ def learn_centres(listings: DataFrame, zones: int) -> list[list[float]]:
     )
     points = np.array(clusters.clusterCenters())
     weights = np.array(clusters.summary.clusterSizes, float)[: len(points)]
-    return min(_attempt(points[weights > 0], weights[weights > 0], zones, seed) for seed in range(_ATTEMPTS))[1]
+    centres = min(_attempt(points[weights > 0], weights[weights > 0], zones, seed) for seed in range(_ATTEMPTS))[1]
+    while True:
+        members = listings.withColumn("zone", _nearest(centres)).groupBy("zone.zone_no")
+        means = members.agg(F.avg("lng"), F.avg("lat"), F.count("*"), F.sum(F.col("zone.distance") ** 2)).collect()
+        gain = sum(size * math.dist((lng, lat), centres[zone]) ** 2 for zone, lng, lat, size, _ in means)
+        moved = sorted([round(lng, 9), round(lat, 9)] for _, lng, lat, _, _ in means)
+        if moved == centres or gain <= _SETTLED * sum(cost for *_, cost in means):
+            return moved
+        centres = moved
 
 
 def _centre_structs(centres: list[list[float]], *leading: str) -> str:
@@ -58,10 +70,13 @@ def _centre_structs(centres: list[list[float]], *leading: str) -> str:
     return f"array({', '.join(structs)})"
 
 
+def _nearest(centres: list[list[float]]) -> Column:
+    return F.array_min(F.expr(_centre_structs(centres, "hypot(lng - {lng!r}D, lat - {lat!r}D) AS distance")))
+
+
 def assign_zones(store: Store, listings: DataFrame) -> DataFrame:
     """Add the nearest saved centre, by plane distance in degrees: ``zone_no``, ``centre_lng`` and ``centre_lat``."""
-    centres = _centre_structs(saved_facts(store, _NAME)["centres"], "hypot(lng - {lng!r}D, lat - {lat!r}D) AS distance")
-    nearest = listings.withColumn("zone", F.expr(f"array_min({centres})"))
+    nearest = listings.withColumn("zone", _nearest(saved_facts(store, _NAME)["centres"]))
     return nearest.select(*listings.columns, "zone.zone_no", "zone.centre_lng", "zone.centre_lat")
 
 

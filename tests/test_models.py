@@ -75,6 +75,16 @@ def test_types_beat_the_commonest_and_ignore_case(spark, sample_dir, tmp_path):
     assert set(rows) <= set(tuples(rescored, "listing_id", "property_type", "predicted_type"))
 
 
+def test_every_type_can_be_predicted_however_many_there_are(spark, tmp_path):
+    history = [
+        {"listing_id": f"{kind}-{copy}", "version_no": 1, "property_type": f"Type {kind}", "title": f"fine word{kind}"}
+        for kind in range(250)
+        for copy in range(12)
+    ]
+    rows = tuples(property_type.property_type_model(spark, write_tables(tmp_path, listing_version=history)))
+    assert len({row[1] for row in rows}) > 200 and all(actual == predicted for _, actual, predicted in rows)
+
+
 def test_the_forecast_ranks_changes_without_seeing_the_future(spark, sample_dir, tmp_path):
     dated = [row for row in table_rows(sample_dir, "listing_version") if row["created_at"]]
     cutoff, end = datetime(2023, 12, 3), datetime(2023, 12, 31)
@@ -136,6 +146,22 @@ def test_relistings_are_recognized_without_shared_photographs(spark, tmp_path):
     assert Store(spark, str(tmp_path / "out")).read("relisting_model_quality").first().auc > 0.8
 
 
+def test_relistings_are_scored_whatever_is_remeasured_reworded_or_missing(spark, tmp_path):
+    changes = [{"living_area": "81"}, {"living_area": None}, {"living_area": "79", "property_type": None}, {}]
+    history, later, reviews = [], [], []
+    for number in range(120):
+        home = {"property_type": "House", "title": f"villa no{number}", "living_area": "80", "lng": number / 500, "lat": 1.0}
+        moved = {"title": f"chalet by{number}", "lat": 1.00045} if changes[number % 4] else {"lng": None, "lat": None}
+        history.append(home | {"listing_id": f"{number}-old", "version_no": 1})
+        later.append(home | moved | changes[number % 4] | {"listing_id": f"{number}-new"})
+        reviews += [{"listing_id": f"{number}-{age}", "property_no": number} for age in ("old", "new") if number < 60]
+    folder = write_tables(tmp_path, listing_version=history, new_listings=later, property_reviews=reviews)
+    scores = defaultdict(list)
+    for listing, other, score in tuples(relisting.relisting_match(spark, folder), "listing_id", "other_id", "score"):
+        scores[listing[:-3] == other[:-3]].append(score)
+    assert len(scores[True]) == 120 and auc(scores[True], scores[False]) > 0.95
+
+
 def test_models_cope_with_odd_rows(spark, odd_dir):
     assert all(0 < estimate < math.inf for (estimate,) in tuples(price.price_model(spark, odd_dir), "predicted_price"))
     assert set(tuples(property_type.property_type_model(spark, odd_dir), "predicted_type")) <= {("House",), ("Land",)}
