@@ -16,6 +16,8 @@ from recordflow.plans import (
     backfill,
     cards,
     crawling,
+    drills,
+    exchange,
     geocoding,
     images,
     ingest,
@@ -33,10 +35,13 @@ from recordflow.streaming import ingest as ingest_streams
 from recordflow.streaming import listings, monitoring, watch
 
 JOBS: list[Callable[..., DataFrame | None]] = [
+    crawling.crawl_live_site,
     crawling.crawl_and_ingest,
     crawling.ask_geocoder,
+    crawling.geocode_fetch,
     ingest.ingest_run,
-    ingest.ingest_restart,
+    drills.ingest_restart,
+    drills.ingest_abort_log,
     backfill.area_backfill,
     backfill.area_backfill_spatial,
     backfill.pending_geocode,
@@ -45,7 +50,15 @@ JOBS: list[Callable[..., DataFrame | None]] = [
     migrations.migrate,
     upkeep.store_log,
     upkeep.compact_store,
+    upkeep.replaced_files,
+    upkeep.stop_ingest,
     upkeep.close_ingest,
+    exchange.export_history,
+    exchange.import_history,
+    exchange.history_wkt_exchange,
+    exchange.export_boundaries,
+    exchange.import_boundaries,
+    exchange.boundary_geojson_exchange,
     pages.page_range_scan,
     pages.card_extract,
     pages.card_icon_values,
@@ -64,7 +77,9 @@ JOBS: list[Callable[..., DataFrame | None]] = [
     geocoding.batch_geocode,
     geocoding.area_assign,
     images.asset_download_queue,
+    images.image_validate,
     images.download_missing_images,
+    images.asset_download_store,
     images.asset_register,
     images.asset_registry_dedup,
     runs.close_runs,
@@ -109,6 +124,7 @@ JOBS: list[Callable[..., DataFrame | None]] = [
     pins.geocoder_agreement,
     galleries.gallery_changes,
     galleries.stale_assets,
+    galleries.asset_path_reconcile,
     galleries.duplicate_images,
     quality.key_audit,
     quality.orphan_keys,

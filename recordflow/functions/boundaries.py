@@ -11,6 +11,15 @@ def positions(boundary: Column) -> Column:
     return F.flatten(F.flatten(boundary))
 
 
+def counts(boundary: Column) -> dict[str, Column]:
+    """The numbers of polygons, rings and positions, by column name."""
+    return {
+        "polygons": F.array_size(boundary),
+        "rings": F.array_size(F.flatten(boundary)),
+        "vertices": F.array_size(positions(boundary)),
+    }
+
+
 def extent(boundary: Column) -> dict[str, Column]:
     """The four sides of the bounding box, by column name."""
     lngs = F.transform(positions(boundary), lambda position: F.get(position, 0))

@@ -2,17 +2,18 @@
 
 import hashlib
 import posixpath
-import re
+from collections.abc import Callable
 from contextlib import suppress
-from functools import lru_cache
+from functools import lru_cache, partial
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from recordflow.functions.images import OK, inspect_image
 from recordflow.operators.skew import salt
 from recordflow.sources.web import FETCH_ERRORS, Fetch
 from recordflow.sources.workspace import reusable
@@ -23,10 +24,8 @@ ATTEMPTS_PER_TEXT = 2
 _RECENT_PICTURES = 64
 _OUTCOME = pa.struct({"bytes": pa.int64(), "checksum": pa.string(), "reject_reason": pa.string()})
 # A listing id comes from the site and names a folder, so it must not be able to lead out of the store.
-_SAFE_PATH = r"^(?!\.\.?/)[^/\\\p{Cntrl}]+/[^/]+\z"
+_SAFE_PATH = r"^(?!\.\.?/)[^/\\\p{Cntrl}]*/[^/]+\z"
 _LONGEST_FOLDER_NAME = 255
-# Some servers answer a missing picture with an error page and a status of success.
-_WEB_PAGE = re.compile(rb"\s*<(?:!doctype\s+)?html", re.IGNORECASE)
 
 
 def _text_at(url: str, fetch: Fetch) -> str | None:
@@ -56,12 +55,11 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
 class _ImageStore:
     """One task's access to the image store."""
 
-    def __init__(self, root: str, fetch: Fetch):
+    def __init__(self, root: str):
         self._system, self._root = _open_folder(root)
-        self._fetch = lru_cache(maxsize=_RECENT_PICTURES)(fetch)
         self._make_folder = lru_cache(maxsize=1)(self._system.create_dir)
 
-    def save(self, url: str, path: str | None) -> dict:
+    def save(self, path: str | None, load: Callable[[], bytes]) -> dict:
         if path is None:
             return {"reject_reason": "unsafe_path"}
         target = f"{self._root}/{path}"
@@ -70,13 +68,11 @@ class _ImageStore:
                 content = saved.read()
         else:
             try:
-                content = self._fetch(url)
+                content = load()
             except FETCH_ERRORS:
                 return {"reject_reason": "download_failed"}
-            if not content:
-                return {"reject_reason": "empty_file"}
-            if _WEB_PAGE.match(content):
-                return {"reject_reason": "not_an_image"}
+            if (verdict := inspect_image(content).verdict) != OK:
+                return {"reject_reason": verdict}
             self._write_whole(target, content)
         return {"bytes": len(content), "checksum": hashlib.md5(content, usedforsecurity=False).hexdigest()}
 
@@ -88,22 +84,41 @@ class _ImageStore:
         self._system.move(draft, target)
 
 
+def _safe_path() -> Column:
+    is_safe = F.col("asset_path").rlike(_SAFE_PATH) & (F.octet_length("listing_id") <= _LONGEST_FOLDER_NAME)
+    return F.when(is_safe, F.col("asset_path"))
+
+
+def save_images(images: DataFrame, image_root: str) -> DataFrame:
+    """Like ``download_images`` for rows that hold their ``body`` already, or a ``reject_reason`` for lacking one."""
+
+    @F.arrow_udf(from_arrow_type(_OUTCOME))
+    def save_bodies(paths: pa.Array, bodies: pa.Array) -> pa.Array:
+        store = _ImageStore(image_root)
+        return pa.array([store.save(path.as_py(), body.as_py) for path, body in zip(paths, bodies, strict=True)], _OUTCOME)
+
+    outcome = save_bodies.asNondeterministic()(F.when(F.isnull("reject_reason"), _safe_path()), "body")
+    figures = {name: F.col("outcome")[name] for name in ("bytes", "checksum")}
+    figures["reject_reason"] = F.coalesce("reject_reason", "outcome.reject_reason")
+    return images.withColumn("outcome", outcome).withColumns(figures).drop("outcome", "body")
+
+
 def download_images(queue: DataFrame, image_root: str, fetch: Fetch, connections: int) -> DataFrame:
     """Save each row's ``asset_url`` at its ``asset_path``, adding ``bytes``, ``checksum`` and ``reject_reason``.
 
-    A file appears whole or not at all, and one that is there already is not fetched again, so a
-    task that is retried only does what is left. ``connections`` tasks work at the same time, each
-    filling one listing's folder after the other.
+    Only whole images are saved. A file appears whole or not at all, and one that is there already is
+    not fetched again, so a task that is retried only does what is left. ``connections`` tasks work at
+    the same time, each filling one listing's folder after the other.
     """
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
-    def save_images(urls: pa.Array, paths: pa.Array) -> pa.Array:
-        store = _ImageStore(image_root, fetch)
-        return pa.array(list(map(store.save, urls.to_pylist(), paths.to_pylist())), _OUTCOME)
+    def fetch_and_save(urls: pa.Array, paths: pa.Array) -> pa.Array:
+        store, recent = _ImageStore(image_root), lru_cache(maxsize=_RECENT_PICTURES)(fetch)
+        loads = [partial(recent, url) for url in urls.to_pylist()]
+        return pa.array(list(map(store.save, paths.to_pylist(), loads)), _OUTCOME)
 
     queue = reusable(queue)
-    safe = F.col("asset_path").rlike(_SAFE_PATH) & (F.octet_length("listing_id") <= _LONGEST_FOLDER_NAME)
-    outcome = save_images.asNondeterministic()("asset_url", F.when(safe, F.col("asset_path")))
+    outcome = fetch_and_save.asNondeterministic()("asset_url", _safe_path())
     return (
         queue.repartition(connections, "listing_id", *salt(queue, ["listing_id"], "asset_path"))
         .sortWithinPartitions("asset_path")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from recordflow.operators.ordered import number_after
 
 FINISHED = "finished"
+SHUTDOWN = "shutdown"
+ABANDONED = "abandoned"
 
 
 def passed_all_stages() -> Column:

@@ -1,13 +1,12 @@
 """Jobs that collect the feeds: result pages, detail pages, geocoder answers and images.
 
-Requests are made by ``connections`` Spark tasks at a time through ``fetch``, plain HTTP by default.
-A site that needs a browser needs a ``fetch`` that drives one. Every answer is stored as it came,
-so the ingest can be repeated without asking again.
+Every answer is stored as it came, so the ingest can be repeated without asking again. A request that
+fails never fails the job; it goes to ``failed_requests`` with its reason.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,71 +15,125 @@ from recordflow.functions.points import has_point
 from recordflow.functions.times import stamp
 from recordflow.operators import areas, assets
 from recordflow.operators.cards import not_stopped
-from recordflow.operators.downloads import download_images, fetch_texts
 from recordflow.operators.extraction import latest_galleries
-from recordflow.plans.ingest import DEFAULT_JOB, ingest_run, typed_cards
+from recordflow.operators.rejects import rejected
+from recordflow.plans.ingest import DEFAULT_JOB, IngestRun, run_stages, typed_cards
 from recordflow.plans.schedule import DEFAULT_RUN_TIME
+from recordflow.plans.sites import DEFAULT_CONNECTIONS, LiveSite, RecordedSite, Site
 from recordflow.schemas import POINT, STORED
 from recordflow.sources import files
 from recordflow.sources.store import Changes, Store
-from recordflow.sources.tables import open_store
-from recordflow.sources.web import Fetch, http_get, within_site
-
-DEFAULT_CONNECTIONS = 8
-
-# The query parameters by which the site takes a page number and the geocoder a point.
-PAGE_QUERY = "?CurrentPage=%d"
-POINT_QUERY = "?latitud=%s&longitud=%s"
-
-
-@dataclass(frozen=True)
-class Crawl:
-    """The requests of one run. Each method returns rows of the feed that it is named after."""
-
-    run_time: datetime
-    fetch: Fetch = http_get
-    connections: int = DEFAULT_CONNECTIONS
-
-    def _as_feed(self, rows: DataFrame, id_column: str, asked_for: list[str], *time_columns: str) -> DataFrame:
-        """Ids and times follow from the run and what was asked for, so a retried task delivers the same rows."""
-        run_id = F.lit(int(f"{self.run_time:%Y%m%d%H%M%S}"))
-        times = dict.fromkeys(time_columns, stamp(self.run_time))
-        return rows.withColumns({id_column: F.xxhash64(run_id, *asked_for), "run_id": run_id, **times})
-
-    def search_pages(self, page_numbers: DataFrame, site_url: str) -> DataFrame:
-        pages = page_numbers.withColumn("url", F.concat(F.lit(site_url), F.format_string(PAGE_QUERY, "page_no")))
-        loaded = fetch_texts(pages, "html", self.fetch, self.connections)
-        return self._as_feed(loaded, "snapshot_id", ["page_no"], "observed_at")
-
-    def detail_pages(self, cards: DataFrame, site_url: str) -> DataFrame:
-        links = cards.where("detail_url IS NOT NULL").selectExpr("detail_url AS url").distinct()
-        loaded = fetch_texts(links, "html", within_site(site_url, self.fetch), self.connections)
-        return self._as_feed(loaded, "detail_id", ["url"], "fetched_at")
-
-    def geocode_responses(self, rows: DataFrame, geocoder_url: str, after_id: Column) -> DataFrame:
-        """One answer per distinct point. A point's highest id counts, so the ids go on after ``after_id``."""
-        url = F.concat(F.lit(geocoder_url), F.format_string(POINT_QUERY, "lat", "lng"))
-        points = rows.where(has_point()).select(*POINT).distinct().withColumn("url", url)
-        answers = fetch_texts(points, "body", self.fetch, self.connections).drop("url")
-        response_id = after_id + 1 + F.monotonically_increasing_id()
-        return answers.withColumns({"response_id": response_id, "requested_at": stamp(self.run_time)})
-
-    def asset_fetches(self, visits: DataFrame, registry: DataFrame, image_root: str) -> DataFrame:
-        """Save the images of the visited galleries that their listings lack."""
-        images = (
-            visits.where("listing_id IS NOT NULL")
-            .select("listing_id", F.posexplode("asset_urls").alias("asset_pos", "asset_url"))
-            .where("asset_url IS NOT NULL")
-            .groupBy("listing_id", "asset_url")
-            .agg(F.min("asset_pos").alias("asset_pos"))
+from recordflow.sources.tables import input_signature, open_store
+from recordflow.sources.web import Fetch, http_get
+from recordflow.sources.workspace import side_by_side, spread
+
+# What each feed's requests ask for.
+_REQUESTS = {
+    "search_pages": ["run_id", "page_no"],
+    "detail_pages": ["run_id", "url"],
+    "geocode_responses": POINT,
+    "asset_fetches": ["listing_id", "asset_url"],
+}
+
+
+def _responses(site: Site, rows: DataFrame, after_id: Column) -> DataFrame:
+    """One answer per distinct point. A point's highest id counts, so the ids go on after ``after_id``."""
+    answers = site.geocoder_answers(rows.where(has_point()).select(*POINT).distinct())
+    return answers.withColumn("response_id", after_id + 1 + F.monotonically_increasing_id())
+
+
+def _fetches(site: Site, run: IngestRun, visits: DataFrame, image_root: str) -> DataFrame:
+    """Save the images of the visited galleries that their listings lack."""
+    images = (
+        visits.where("listing_id IS NOT NULL")
+        .select("listing_id", F.posexplode("asset_urls").alias("asset_pos", "asset_url"))
+        .where("asset_url IS NOT NULL")
+        .groupBy("listing_id", "asset_url")
+        .agg(F.min("asset_pos").alias("asset_pos"))
+    )
+    queue = assets.not_registered(assets.with_asset_path(images), run.store.read("listing_asset"))
+    return site.save_images(queue, image_root).withColumns(
+        {
+            "fetch_id": F.xxhash64(stamp(run.run_time), "listing_id", "asset_url"),
+            "run_id": F.lit(int(f"{run.run_time:%Y%m%d%H%M%S}")),
+            "requested_at": stamp(run.run_time),
+            "fetched_at": stamp(run.run_time),
+            "fetched_ok": F.isnull("reject_reason"),
+        }
+    )
+
+
+def _failed_requests(feeds: Store, run: IngestRun) -> DataFrame:
+    failures = (
+        rejected(feeds.written_by("crawl/", feed).withColumn("request", F.to_json(F.struct(*asked))), feed, "request")
+        for feed, asked in _REQUESTS.items()
+    )
+    origin = {"job_name": F.lit(run.job_name), "run_time": stamp(run.run_time)}
+    return reduce(DataFrame.unionByName, failures).withColumns(origin)
+
+
+def crawl(
+    site: Site, run: IngestRun, source: str, first_page: int, end_page: int | None, image_root: str | None = None
+) -> DataFrame:
+    """Crawl a site, which ``source`` identifies, and ingest it as ``run``. Returns the rows added to the store.
+
+    Each link, point and new image is asked for once, however many cards show it. The feeds are kept
+    under ``<store>/crawls``, and a run that is started again fetches only those that are missing.
+    Registered images come with the ``checksum`` of their saved file.
+    """
+    store = run.store
+    image_root = files.qualified(store.spark, image_root or f"{store.root}/images")
+    feeds = Store(store.spark, f"{store.root}/crawls/{run.job_name}/{run.run_time:%Y%m%dT%H%M%S.%f}")
+
+    def collected(table: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        feeds.once(f"crawl/{table}", lambda: Changes(append={table: rows()}))
+        return feeds.read(table)
+
+    def follow_links(cards: DataFrame) -> None:
+        links = cards.where("detail_url IS NOT NULL").selectExpr("run_id", "detail_url AS url").distinct()
+        galleries = latest_galleries(collected("detail_pages", lambda: site.detail_pages(links)))
+        collected("asset_fetches", lambda: _fetches(site, run, assets.gallery_visits(cards, galleries), image_root))
+
+    run.begin(f"{source}, pages {first_page} to {end_page}")
+    if not run.has_done("log"):
+        pages = collected("search_pages", lambda: site.search_pages(first_page, end_page))
+        store.once(run.step("cards"), lambda: Changes(append={"parsed_cards": typed_cards(spread(pages))}))
+        cards = not_stopped(run.written("parsed_cards"))
+        side_by_side(
+            store.spark,
+            lambda: follow_links(cards),
+            lambda: collected("geocode_responses", lambda: _responses(site, cards, F.lit(0))),
         )
-        queue = assets.not_registered(assets.with_asset_path(images), registry)
-        outcomes = download_images(queue, image_root, self.fetch, self.connections)
-        outcomes = outcomes.selectExpr(*images.columns, "checksum", "reject_reason IS NULL AS fetched_ok")
-        return self._as_feed(outcomes, "fetch_id", ["listing_id", "asset_url"], "requested_at", "fetched_at")
+        store.once(run.step("requests"), lambda: Changes(append={"failed_requests": _failed_requests(feeds, run)}))
+        run_stages(run, feeds.root)
+    if "asset_fetches" not in feeds:
+        return run.added_rows().withColumn("checksum", F.lit(None).cast("string"))
+    saved = feeds.read("asset_fetches", "asset_path string")
+    saved = saved.selectExpr("'listing_asset' AS table_name", "asset_path AS detail", "checksum")
+    return run.added_rows().join(saved, ["table_name", "detail"], "left").select("table_name", "row_key", "detail", "checksum")
 
 
 def crawl_and_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    job_name: str = DEFAULT_JOB,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    first_page: int = 1,
+    end_page: int | None = None,
+    image_root: str | None = None,
+) -> DataFrame:
+    """Crawl the site as ``data_dir`` recorded it, pages ``first_page <= page_no < end_page``, and ingest it.
+
+    This rehearses the weekly run, or rebuilds a store and its images, without asking the site. Started
+    again with the same job name and run time, it goes on where it stopped. Returns the rows it added.
+    """
+    run = IngestRun(open_store(spark, data_dir, out_dir, *STORED), job_name, run_time)
+    source = input_signature(spark, data_dir, "search_pages", "detail_pages", "geocode_responses", "image_responses")
+    return crawl(RecordedSite(spark, data_dir), run, source, first_page, end_page, image_root)
+
+
+def crawl_live_site(
     spark: SparkSession,
     site_url: str,
     geocoder_url: str,
@@ -95,30 +148,21 @@ def crawl_and_ingest(
 ) -> DataFrame:
     """The weekly run: crawl the pages with ``first_page <= page_no < end_page`` and ingest them into a store.
 
-    Each link, point and new image is asked for once, however many cards show it. The feeds are kept
-    under ``<store_dir>/crawls``; started again with the same job name and run time, the run fetches
-    only those that are missing. Returns the rows it added to the store.
+    Started again with the same job name and run time, it goes on where it stopped. Returns the rows it added.
     """
-    store = open_store(spark, store_dir, store_dir, *STORED)
-    image_root = files.qualified(spark, image_root or f"{store.root}/images")
-    feeds = Store(spark, f"{store.root}/crawls/{job_name}/{run_time:%Y%m%dT%H%M%S.%f}")
-    crawl = Crawl(run_time, fetch, connections)
+    run = IngestRun(open_store(spark, store_dir, store_dir, *STORED), job_name, run_time)
+    site = LiveSite(spark, site_url, geocoder_url, run_time, fetch, connections)
+    return crawl(site, run, site_url, first_page, end_page, image_root)
 
-    def collected(table: str, rows: Callable[[], DataFrame]) -> DataFrame:
-        feeds.once(f"crawl/{table}", lambda: Changes(append={table: rows()}))
-        return feeds.read(table)
-
-    def saved_images() -> DataFrame:
-        visits = assets.gallery_visits(cards, latest_galleries(details))
-        return crawl.asset_fetches(visits, store.read("listing_asset"), image_root)
 
-    page_numbers = spark.range(first_page, end_page).toDF("page_no")
-    pages = collected("search_pages", lambda: crawl.search_pages(page_numbers, site_url))
-    cards = collected("followed_cards", lambda: not_stopped(typed_cards(pages)))
-    details = collected("detail_pages", lambda: crawl.detail_pages(cards, site_url))
-    collected("geocode_responses", lambda: crawl.geocode_responses(cards, geocoder_url, F.lit(0)))
-    collected("asset_fetches", saved_images)
-    return ingest_run(spark, feeds.root, store_dir, job_name, run_time)
+def _ask_for_pending_points(site: Site, store: Store) -> DataFrame:
+    known = store.read("geocode_responses")
+    answered = areas.decode_responses(known).where("usable").select(*POINT).distinct()
+    pending = areas.pending_versions(store.read("listing_version")).select(*POINT).distinct()
+    last_id = known.agg(F.coalesce(F.max("response_id"), F.lit(0))).scalar()
+    answers = store.write("geocode_responses", _responses(site, pending.join(answered, POINT, "left_anti"), last_id))
+    store.commit("ask-geocoder", Changes(append={"geocode_responses": answers}))
+    return areas.decode_responses(answers.read(store.spark).select(*POINT, "reject_reason", "body"))
 
 
 def ask_geocoder(
@@ -136,16 +180,14 @@ def ask_geocoder(
     is not ``usable`` is asked for again by the next run.
     """
     store = open_store(spark, data_dir, out_dir, "listing_version", "geocode_responses")
+    return _ask_for_pending_points(LiveSite(spark, geocoder_url, geocoder_url, run_time, fetch, connections), store)
 
-    def ask() -> Changes:
-        recorded = store.read("geocode_responses")
-        answered = areas.decode_responses(recorded).where("usable").select(*POINT).distinct()
-        pending = areas.pending_versions(store.read("listing_version")).select(*POINT).distinct()
-        last_id = recorded.agg(F.coalesce(F.max("response_id"), F.lit(0))).scalar()
-        unanswered = pending.join(answered, POINT, "left_anti")
-        answers = Crawl(run_time, fetch, connections).geocode_responses(unanswered, geocoder_url, last_id)
-        return Changes(append={"geocode_responses": answers})
-
-    step = f"ask-geocoder/{run_time.isoformat()}/"
-    store.once(step, ask)
-    return areas.decode_responses(store.written_by(step, "geocode_responses").select(*POINT, "body"))
+
+def geocode_fetch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give a store the answers that ``data_dir`` recorded for its pending points, so that they need not be asked for.
+
+    Returns each such point with its decoded answer, or with the ``reject_reason`` 'not_recorded'.
+    """
+    store_dir = open_store(spark, data_dir, out_dir, "listing_version").root
+    store = open_store(spark, store_dir, store_dir, "geocode_responses")
+    return _ask_for_pending_points(RecordedSite(spark, data_dir), store)

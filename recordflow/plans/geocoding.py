@@ -47,10 +47,7 @@ def _with_outline_figures(responses: DataFrame, keep_boundary: bool) -> DataFram
     return outlines.select(
         *responses.columns,
         boundary.isNotNull().alias("accepted"),
-        F.array_size(boundary).alias("polygons"),
-        F.array_size(F.flatten(boundary)).alias("rings"),
-        F.array_size(boundaries.positions(boundary)).alias("vertices"),
-        *(side.alias(name) for name, side in boundaries.extent(boundary).items()),
+        *(figure.alias(name) for name, figure in (boundaries.counts(boundary) | boundaries.extent(boundary)).items()),
         *(["boundary"] if keep_boundary else []),
     )
 

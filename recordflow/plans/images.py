@@ -1,11 +1,13 @@
 """Jobs that download listing images and keep their registry."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.images import judge_response
 from recordflow.functions.times import stamp
 from recordflow.operators import assets
 from recordflow.operators.downloads import download_images
@@ -13,6 +15,7 @@ from recordflow.operators.ordered import KeyedOrder, place
 from recordflow.operators.rejects import accepted, rejected
 from recordflow.operators.skew import touched_by
 from recordflow.plans.schedule import DEFAULT_RUN_TIME
+from recordflow.plans.sites import RecordedSite
 from recordflow.schemas import FETCH_ORDER
 from recordflow.sources import files
 from recordflow.sources.store import Changes, Store, Written
@@ -68,6 +71,27 @@ def asset_download_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.download_queue(records, registry)
 
 
+def image_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each recorded download is a whole image, with its format and size as told from the bytes alone.
+
+    The ``verdict`` is the first that applies of 'no_answer', 'http_error', 'empty', 'not_image', 'broken' and 'ok'.
+    """
+    judged = read_table(spark, data_dir, "image_responses").withColumn("found", judge_response(F.col("status"), F.col("body")))
+    return judged.select("download_id", "found.*").distinct()
+
+
+def _store_missing_images(
+    store: Store, data_dir: str, image_root: str | None, run_time: datetime, save: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    spark = store.spark
+    queue = assets.download_queue(read_table(spark, data_dir, "listing_records"), store.read("listing_asset"))
+    attempts = save(queue.drop("sightings"), files.qualified(spark, image_root or f"{store.root}/images"))
+    log = store.write("download_log", attempts.withColumn("run_time", stamp(run_time)))
+    registered = registry_changes(store, accepted(log.read(spark)), ["record_id", "asset_pos"], run_time)
+    store.commit("download-images", registered | Changes(append={"download_log": log}))
+    return log.read(spark).select("listing_id", "asset_url", "asset_path", "bytes", "checksum", "reject_reason")
+
+
 def download_missing_images(
     spark: SparkSession,
     data_dir: str,
@@ -80,16 +104,23 @@ def download_missing_images(
     """Download every gallery image that is not stored yet, save it under ``image_root`` and register it.
 
     Every attempt goes to ``download_log``, and this run's attempts are returned. An image that
-    failed stays unregistered, so the next run asks for it again.
+    failed, or whose bytes are no whole image, stays unregistered, so the next run asks for it again.
     """
+    save = partial(download_images, fetch=fetch, connections=connections or spark.sparkContext.defaultParallelism)
     store = open_store(spark, data_dir, out_dir, "listing_asset")
-    image_root = files.qualified(spark, image_root or f"{store.root}/images")
-    queue = assets.download_queue(read_table(spark, data_dir, "listing_records"), store.read("listing_asset"))
-    attempts = download_images(queue, image_root, fetch, connections or spark.sparkContext.defaultParallelism)
-    log = store.write("download_log", attempts.drop("sightings").withColumn("run_time", stamp(run_time)))
-    registered = registry_changes(store, accepted(log.read(spark)), ["record_id", "asset_pos"], run_time)
-    store.commit("download-images", registered | Changes(append={"download_log": log}))
-    return log.read(spark).select("listing_id", "asset_url", "asset_path", "bytes", "checksum", "reject_reason")
+    return _store_missing_images(store, data_dir, image_root, run_time, save)
+
+
+def asset_download_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    image_root: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Like ``download_missing_images``, but with the answers recorded in ``image_responses`` instead of new requests."""
+    store = open_store(spark, data_dir, out_dir, "listing_asset")
+    return _store_missing_images(store, data_dir, image_root, run_time, RecordedSite(spark, data_dir).save_images)
 
 
 def asset_registry_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

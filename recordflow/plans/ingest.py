@@ -1,6 +1,7 @@
 """The scheduled ingest: page snapshots become versions, areas, registered images and a run-history row."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -15,21 +16,25 @@ from recordflow.operators.assets import gallery_visits
 from recordflow.operators.cards import normalize_cards, not_stopped
 from recordflow.operators.extraction import extract_cards, latest_galleries
 from recordflow.operators.rejects import accepted, rejected
-from recordflow.operators.runs import FINISHED
+from recordflow.operators.runs import ABANDONED, FINISHED, SHUTDOWN
 from recordflow.operators.skew import lookup, touched_by
 from recordflow.plans.geocoding import area_changes, read_point_answers
+from recordflow.plans.heads import current_heads
 from recordflow.plans.images import registry_changes
 from recordflow.plans.schedule import DEFAULT_RUN_TIME
 from recordflow.schemas import CARD_ORDER, STORED
+from recordflow.sources import files
 from recordflow.sources.store import Changes, Store, Written
-from recordflow.sources.tables import in_page_range, open_store, read_documents, read_table
-from recordflow.sources.workspace import materialize, materialize_all, output_folder, side_by_side
+from recordflow.sources.tables import in_page_range, input_signature, open_store, read_documents, read_table
+from recordflow.sources.workspace import materialize, materialize_all, side_by_side
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_JOB = "site_crawl"
 STAGES = ("cards", "versions", "areas", "images", "log")
 
+_FEEDS = ("search_pages", "detail_pages", "geocode_responses", "asset_fetches")
+_RUN_TIME_FORMAT = "%Y%m%dT%H%M%S.%f"
 _DETAIL_COLUMNS = {
     "listing_version": "price",
     "listing_asset": "asset_path",
@@ -38,7 +43,6 @@ _DETAIL_COLUMNS = {
     "district_dim": "district_name",
     "locality_dim": "locality_name",
 }
-_NUMBER_COLUMNS = {"listing_version": "version_no", "listing_asset": "asset_no", "run_history": "run_no"}
 
 
 @dataclass(frozen=True)
@@ -76,7 +80,7 @@ class IngestRun:
     run_time: datetime = DEFAULT_RUN_TIME
 
     def step(self, name: str = "") -> str:
-        return f"ingest/{self.job_name}/{self.run_time:%Y%m%dT%H%M%S.%f}/{name}"
+        return f"ingest/{self.job_name}/{self.run_time:{_RUN_TIME_FORMAT}}/{name}"
 
     def has_done(self, name: str) -> bool:
         return self.step(name) in self.store.steps
@@ -85,15 +89,33 @@ class IngestRun:
         """The rows that this run has added to a table so far."""
         return self.store.written_by(self.step(), table)
 
-    def begin(self) -> None:
-        """Note when the run first started, from which its duration is counted."""
-        start = Changes(append={"run_items": Written([], "items_ok bigint")}, facts={"began": utc_now().isoformat()})
-        self.store.once(self.step("begin"), lambda: start)
+    def begin(self, covers: str | None = None) -> None:
+        """Note when the run first started and what input it ``covers``. The job's open runs are logged as abandoned."""
+
+        def start() -> Changes:
+            for run in self._open_runs():
+                run.finish(ABANDONED)
+            return Changes(append={"run_items": Written([], "items_ok bigint")}, facts={"began": utc_now().isoformat()})
+
+        self.store.once(self.step("begin"), start, covers)
+
+    def _open_runs(self) -> list["IngestRun"]:
+        beginnings = (step.rsplit("/", 2) for step in self.store.steps if step.endswith("/begin"))
+        times = (time for job, time, _ in beginnings if job == f"ingest/{self.job_name}")
+        runs = (IngestRun(self.store, self.job_name, datetime.strptime(time, _RUN_TIME_FORMAT)) for time in times)
+        return [run for run in runs if not run.has_done("log")]
+
+    def tell_to_stop(self) -> None:
+        """Leave word for the run, from any process, to end before its next stage."""
+        files.make_folder(self.store.spark, f"{self.store.root}/_stop/{self.step()}")
+
+    def was_told_to_stop(self) -> bool:
+        return files.exists(self.store.spark, f"{self.store.root}/_stop/{self.step()}")
 
     def version_changes(self, cards: DataFrame) -> Changes:
         """Add a version for every faultless card that changes its listing; put the others in ``card_rejects``."""
         history = self.store.read("listing_version")
-        new = versions.added_versions(accepted(cards), CARD_ORDER, history, stamp(self.run_time))
+        new = versions.added_versions(accepted(cards), CARD_ORDER, current_heads(self.store), stamp(self.run_time))
         added = self.store.write("listing_version", new)
         judged = versions.with_refusals(cards, CARD_ORDER, history, added.read(self.store.spark))
         rejects = rejected(judged, "ingest", "snapshot_id", "listing_id", "page_no", "card_pos")
@@ -118,7 +140,9 @@ class IngestRun:
             logger.info("run logged: %s", self.written("run_history").select(F.to_json(F.struct("*"))).first()[0])
 
     def _history_row(self, reason: str) -> DataFrame:
-        elapsed = utc_now() - datetime.fromisoformat(self.store.steps[self.step("begin")]["began"])
+        last_sign = max(entry["committed_at"] for entry in self.store.log if entry["step"].startswith(self.step()))
+        ended = datetime.fromisoformat(last_sign) if reason == ABANDONED else utc_now()
+        elapsed = ended - datetime.fromisoformat(self.store.steps[self.step("begin")]["began"])
         items = self.written("run_items").agg(F.sum("items_ok")).scalar()
         earlier_runs = self.store.read("run_history").where(F.col("job_name") == self.job_name)
         return earlier_runs.agg(F.coalesce(F.max("run_no") + 1, F.lit(1)).alias("run_no")).withColumns(
@@ -152,29 +176,45 @@ def typed_cards(pages: DataFrame) -> DataFrame:
 
 
 def run_stages(
-    run: IngestRun, data_dir: str, first_page: int | None = None, end_page: int | None = None, last_stage: str = "log"
+    run: IngestRun,
+    data_dir: str,
+    choose_pages: Callable[[DataFrame], DataFrame] = lambda pages: pages,
+    last_stage: str = "log",
+    after_stage: Callable[[str], None] = lambda stage: None,
 ) -> None:
-    """Do the stages up to ``last_stage`` that the run has not committed yet."""
-    store = run.store
+    """Do the stages up to ``last_stage`` that the run has not committed yet, calling ``after_stage`` with each.
+
+    A run that was told to stop commits no further stage and logs itself as shut down.
+    """
+    store, prepared = run.store, {}
     due = [stage for stage in STAGES[: STAGES.index(last_stage) + 1] if not run.has_done(stage)]
     if not due or run.has_done("log"):
         return
     run.begin()
-    if "cards" in due:
-        pages = in_page_range(read_documents(store.spark, data_dir, "search_pages"), first_page, end_page)
-        store.commit(run.step("cards"), Changes(append={"parsed_cards": typed_cards(pages)}))
-
-    # These three stages write different tables from the same cards, so they need not wait for each other.
-    cards = run.written("parsed_cards")
+    for stage in due:
+        if stage == "log" or run.was_told_to_stop():
+            run.finish(FINISHED if stage == "log" else SHUTDOWN)
+            return
+        if stage == "cards":
+            pages = choose_pages(read_documents(store.spark, data_dir, "search_pages"))
+            prepared[stage] = Changes(append={"parsed_cards": typed_cards(pages)})
+        elif stage not in prepared:
+            prepared |= _prepare_from_cards(run, data_dir, due)
+        store.commit(run.step(stage), prepared[stage])
+        after_stage(stage)
+
+
+def _prepare_from_cards(run: IngestRun, data_dir: str, due: list[str]) -> dict[str, Changes]:
+    """These stages write different tables from the same cards, so only their commits wait for each other."""
+    store, cards = run.store, run.written("parsed_cards")
     lookups = CrawlLookups.read(data_dir, store, cards) if {"areas", "images"} & set(due) else None
     work = {
-        "versions": partial(run.version_changes, cards),
-        "areas": partial(run.area_changes, cards, lookups),
-        "images": partial(run.image_changes, cards, lookups),
+        "versions": lambda: store.write_all(run.version_changes(cards)),
+        "areas": lambda: store.write_all(run.area_changes(cards, lookups)),
+        "images": lambda: store.write_all(run.image_changes(cards, lookups)),
     }
-    side_by_side(store.spark, *(partial(store.once, run.step(stage), work[stage]) for stage in due if stage in work))
-    if "log" in due:
-        run.finish()
+    stages = [stage for stage in due if stage in work]
+    return dict(zip(stages, side_by_side(store.spark, *map(work.get, stages)), strict=True))
 
 
 def ingest_run(
@@ -192,50 +232,10 @@ def ingest_run(
     card without a fatal fault offers its point's geocoder answer to the dimensions and its
     downloaded gallery images to the registry. Faulty cards go to ``card_rejects``, and the run is
     logged last. Started again with the same job name and run time, the run goes on where it
-    stopped. Returns the rows it added.
+    stopped, or raises ``InputChangedError`` if the feeds or the range have changed. Another run of
+    the job that was never logged is logged as abandoned first. Returns the rows it added.
     """
     run = IngestRun(open_store(spark, data_dir, out_dir, *STORED), job_name, run_time)
-    run_stages(run, data_dir, first_page, end_page)
+    run.begin(f"{input_signature(spark, data_dir, *_FEEDS)}, pages {first_page} to {end_page}")
+    run_stages(run, data_dir, partial(in_page_range, first_page=first_page, end_page=end_page))
     return run.added_rows()
-
-
-def ingest_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A recovery drill: stop the ingest once the versions are stored, resume it, then start it a third time.
-
-    Each start knows only what is stored. Returns per table the rows before and after, the distinct
-    keys and the sum of the version, image or run numbers, which equal those of an undisturbed run.
-    """
-    out_dir = output_folder(spark, out_dir)
-    for last_stage in ("versions", "log", "log"):
-        run_stages(IngestRun(open_store(spark, data_dir, out_dir, *STORED)), data_dir, last_stage=last_stage)
-    return _table_figures(Store(spark, out_dir))
-
-
-def _table_figures(store: Store) -> DataFrame:
-    keyed = [
-        rows.selectExpr(
-            f"'{name}' AS table_name",
-            f"{after} AS after",
-            f"IF({after}, array({', '.join(f'string({column})' for column in table.key)}), NULL) AS row_key",
-            f"bigint({_NUMBER_COLUMNS.get(name, 0) if after else 0}) AS number",
-        )
-        for name, table in STORED.items()
-        for after, rows in ((False, store.written_by("working-copy", name)), (True, store.read(name)))
-    ]
-    figures = (
-        reduce(DataFrame.unionByName, keyed)
-        .groupBy("table_name")
-        .agg(
-            F.count_if(~F.col("after")).alias("rows_before"),
-            F.count_if("after").alias("rows_after"),
-            F.count_distinct("row_key").alias("distinct_keys"),
-            F.sum("number").alias("number_sum"),
-        )
-    )
-    return (
-        store.spark.range(1)
-        .select(F.explode(F.lit(list(STORED))).alias("table_name"))
-        .join(figures, "table_name", "left")
-        .fillna(0)
-        .withColumn("number_sum", F.when(F.col("table_name").isin(*_NUMBER_COLUMNS), F.col("number_sum")))
-    )

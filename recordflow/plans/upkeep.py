@@ -1,13 +1,19 @@
-"""Looking after a store: what has been committed, merging small files, and logging a run that was given up."""
+"""Looking after a store: what has been committed, merging small files, and stopping or closing a run."""
 
+import math
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from recordflow.operators.runs import SHUTDOWN
 from recordflow.plans.ingest import DEFAULT_JOB, IngestRun
-from recordflow.sources.files import input_bytes
+from recordflow.sources import files
 from recordflow.sources.store import SAME_ROWS, Changes, Store, Written
+from recordflow.sources.workspace import side_by_side
+
+TARGET_FILE_BYTES = 128 << 20
 
 
 def store_log(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -20,44 +26,75 @@ def store_log(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.createDataFrame(commits[::-1], columns)
 
 
-def merge_small_parts(store: Store, table: str, small_bytes: int) -> None:
-    """Rewrite the folders of a table that hold less than ``small_bytes`` as one, keeping every column of each."""
-    spark, columns = store.spark, {}
+def _merge_files(store: Store, table: str, present: list[files.DataFile], target_bytes: int) -> None:
+    """Rewrite the files under half or over twice the target size, with every column that any of them has."""
+    odd = {file.path: file.size for file in present if not target_bytes / 2 <= file.size <= 2 * target_bytes}
+    count, step = math.ceil(sum(odd.values()) / target_bytes), f"compact/{table}/{target_bytes}"
+    last_write = next(entry for entry in reversed(store.log) if table in entry["append"] | entry["replace"])
+    if count == len(odd) <= 1 or last_write["step"] == step:
+        return
+    columns = {}
     for ddl in dict.fromkeys(part.ddl for part in store.parts(table)):
         columns |= {field.name: field.dataType.simpleString() for field in StructType.fromDDL(ddl)}
-    current = Written(store.locate(table).paths, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
-    sizes = {path: input_bytes(Written([path], current.ddl).read(spark)) for path in current.paths}
-    small = Written([path for path, size in sizes.items() if size < small_bytes], current.ddl)
-    if len(small.paths) > 1:
-        merged = store.write(table, small.read(spark).hint("rebalance"))
-        rewritten = Written(current.without(small).paths + merged.paths, current.ddl)
-        store.commit(f"compact/{table}", Changes(replace={table: rewritten}, facts={SAME_ROWS: True}))
+    ddl = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    merged = store.write(table, Written(list(odd), ddl).read(store.spark).repartition(count))
+    rewritten = Written([file.path for file in present if file.path not in odd] + merged.paths, ddl)
+    store.commit(step, Changes(replace={table: rewritten}, facts={SAME_ROWS: True}))
 
 
-def compact_store(spark: SparkSession, store_dir: str, small_bytes: int = 1 << 30) -> DataFrame:
-    """Merge the many small folders that frequent runs and streams leave in a store's tables. No row changes.
+def compact_store(spark: SparkSession, store_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the many small files that frequent runs and streams leave in a store's tables. No row changes.
 
-    Large folders are left as they are, so the cost follows what was appended since the last time.
-    Returns each table's number of folders before and after.
+    Files near ``target_bytes`` and partitioned tables are left as they are, so the cost follows what was
+    appended since the last time. Each table switches in one step. Returns its files before and after.
     """
-    store, figures = Store(spark, store_dir), []
-    for table in store.tables:
-        before = len(store.locate(table).paths)
-        if before > 1:
-            merge_small_parts(store, table, small_bytes)
-        figures.append((table, before, len(store.locate(table).paths)))
-    return spark.createDataFrame(figures, "table_name string, folders_before int, folders_after int")
+    store = Store(spark, store_dir)
 
+    def compact(table: str) -> tuple[str, int, int, int]:
+        paths = {files.qualified(spark, path) for path in store.locate(table).paths}
+        before = files.data_files(spark, paths)
+        if all(paths & {file.path, file.path.rpartition("/")[0]} for file in before):
+            _merge_files(store, table, before, target_bytes)
+        after = files.data_files(spark, store.locate(table).paths)
+        return table, len(before), sum(file.size for file in before), len(after)
 
-def close_ingest(
-    spark: SparkSession, store_dir: str, run_time: datetime, job_name: str = DEFAULT_JOB, reason: str = "shutdown"
-) -> DataFrame:
-    """Log an ingest that was stopped and will not go on, with ``reason`` and what it had stored by then.
+    figures = side_by_side(spark, *(partial(compact, table) for table in store.tables))
+    return spark.createDataFrame(figures, "table_name string, files_before long, bytes_before long, files_after long")
 
-    Returns the rows that the run added. A run that is logged already stays as it is.
+
+def replaced_files(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The data files that a store's finished steps wrote and that its tables no longer use, with their sizes.
+
+    They can be deleted once the readers that began before their replacement have ended, unless another
+    store took a working copy of this one. No job deletes them, as it cannot know either.
     """
+    store = Store(spark, store_dir)
+    parts = ((table, part) for entry in store.log for table, part in (entry["append"] | entry["replace"]).items())
+    own = {path for table, part in parts for path in part["paths"] if path.startswith(f"{store.root}/{table}/")}
+    in_use = {path for table in store.tables for path in store.locate(table).paths}
+    unused = set(files.data_files(spark, own - in_use)) - set(files.data_files(spark, in_use))
+    return spark.createDataFrame(sorted((file.path, file.size) for file in unused), "path string, bytes long")
+
+
+def _begun_run(spark: SparkSession, store_dir: str, job_name: str, run_time: datetime) -> IngestRun:
     run = IngestRun(Store(spark, store_dir), job_name, run_time)
     if not run.has_done("begin"):
         raise ValueError(f"{store_dir} has no run of {job_name} at {run_time.isoformat()}")
+    return run
+
+
+def stop_ingest(spark: SparkSession, store_dir: str, run_time: datetime, job_name: str = DEFAULT_JOB) -> None:
+    """Tell a running ingest to end before its next stage. It keeps what it has stored and logs itself."""
+    _begun_run(spark, store_dir, job_name, run_time).tell_to_stop()
+
+
+def close_ingest(
+    spark: SparkSession, store_dir: str, run_time: datetime, job_name: str = DEFAULT_JOB, reason: str = SHUTDOWN
+) -> DataFrame:
+    """Log an ingest that died and will not go on, with ``reason``, without waiting for the job's next run to do so.
+
+    Returns the rows that the run added. A run that is logged already stays as it is.
+    """
+    run = _begun_run(spark, store_dir, job_name, run_time)
     run.finish(reason)
     return run.added_rows()

@@ -1,16 +1,21 @@
 """Crawling into a new store, and asking the geocoder ahead of a backfill. Site and geocoder are made up."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime
+from hashlib import md5
 from pathlib import Path
 from uuid import uuid4
 
+from recordflow.functions.images import inspect_image
 from recordflow.plans.backfill import area_backfill
-from recordflow.plans.crawling import ask_geocoder, crawl_and_ingest
+from recordflow.plans.crawling import ask_geocoder, crawl_and_ingest, crawl_live_site
 from recordflow.plans.migrations import migrate
+from recordflow.schemas import TABLES
 from recordflow.sources.store import Store
+from tests import one_by_one
 from tests.odd_tables import answer_body, card_html, gallery_html
-from tests.support import tuples, write_tables
+from tests.pictures import gif
+from tests.support import after, assert_rows, table_rows, tuples, write_tables
 
 SITE = "https://homes.example/search"
 GEOCODER = "https://geocoder.example/area"
@@ -42,17 +47,17 @@ def test_a_crawl_asks_for_everything_once_and_fills_a_new_store(spark, tmp_path)
         "https://homes.example/offer/a": gallery_html("a.jpg", "gone.jpg", "a.jpg"),
         "https://homes.example/offer/b": gallery_html("b.png"),
         f"{GEOCODER}?latitud=0.25&longitud=0.5": answer_body(),
-        "a.jpg": "picture a",
-        "b.png": "picture b",
+        "a.jpg": gif("a").decode(),
+        "b.png": gif("b").decode(),
     }
     fetch, requests = made_up_web(tmp_path / "requests", answers, failing_once=f"{SITE}?CurrentPage=2")
     store_dir = str(tmp_path / "store")
     migrate(spark, store_dir)
 
     for _ in range(2):
-        added = crawl_and_ingest(spark, SITE, GEOCODER, store_dir, end_page=4, connections=2, fetch=fetch)
+        added = crawl_live_site(spark, SITE, GEOCODER, store_dir, end_page=4, connections=2, fetch=fetch)
     assert requests() == Counter([*answers, "gone.jpg", f"{SITE}?CurrentPage=2", *[f"{SITE}?CurrentPage=3"] * 2])
-    assert tuples(added.where("table_name != 'listing_asset'")) == [
+    assert tuples(added.where("table_name != 'listing_asset'").drop("checksum")) == [
         ("district_dim", "01|01", "Mill"),
         ("listing_version", "a|1", "5"),
         ("listing_version", "b|1", "7"),
@@ -62,13 +67,56 @@ def test_a_crawl_asks_for_everything_once_and_fills_a_new_store(spark, tmp_path)
         ("run_history", "site_crawl|1", "3"),
     ]
     paths = tuples(Store(spark, store_dir).read("listing_asset"), "asset_path")
-    assert [Path(store_dir, "images", path).read_text() for (path,) in paths] == ["picture a", "picture b"]
+    assert [Path(store_dir, "images", path).read_bytes() for (path,) in paths] == [gif("a"), gif("b")]
 
-    later = crawl_and_ingest(spark, SITE, GEOCODER, store_dir, run_time=NEXT_WEEK, connections=2, fetch=fetch)
-    assert tuples(later) == [("run_history", "site_crawl|2", "1")]
+    later = crawl_live_site(spark, SITE, GEOCODER, store_dir, run_time=NEXT_WEEK, connections=2, fetch=fetch)
+    assert tuples(later.drop("checksum")) == [("run_history", "site_crawl|2", "1")]
     assert (requests()["a.jpg"], requests()["gone.jpg"]) == (1, 2)
 
 
+def test_a_recorded_site_answers_only_what_it_recorded(spark, tmp_path):
+    loads = {
+        0: [card_html("page 0")],
+        1: [None, card_html("a", "USD 5", "0.5", "0.25") + card_html("b", "USD 6", "7", "7"), card_html("third load")],
+        2: [None, None, card_html("given up")],
+        3: ["no cards", card_html("never asked for")],
+    }
+    pages = [{"page_no": no, "html": html, "observed_at": after(hours=n)} for no in loads for n, html in enumerate(loads[no])]
+    folder = write_tables(
+        tmp_path,
+        search_pages=pages[::-1],
+        detail_pages=[{"url": "/offer/a", "html": gallery_html(*urls)} for urls in (["old"], ["x", "cut"])],
+        geocode_responses=[{"lng": 0.5, "lat": 0.25, "body": body} for body in (answer_body(), "<html>")],
+        image_responses=[{"asset_url": url, "status": 200, "body": gif()[:size]} for url, size in (("x", 99), ("cut", 9))],
+    )
+    for _ in range(2):
+        added = crawl_and_ingest(spark, folder, str(tmp_path / "out"), end_page=5)
+    expected = [("region_dim", "01"), ("district_dim", "01|01"), ("locality_dim", "01|01|001")]
+    expected += [("listing_version", "a|1"), ("listing_version", "b|1"), ("run_history", "site_crawl|1")]
+    image = ("listing_asset", "a|1", md5(gif()).hexdigest())
+    assert_rows(added, [image, *((*row, None) for row in expected)], "table_name", "row_key", "checksum")
+    assert tuples(Store(spark, str(tmp_path / "out")).read("failed_requests"), "stage", "request", "reject_reason") == [
+        ("asset_fetches", '{"listing_id":"a","asset_url":"cut"}', "broken"),
+        ("detail_pages", '{"run_id":1,"url":"/offer/b"}', "not_recorded"),
+        ("geocode_responses", '{"lng":7.0,"lat":7.0}', "not_recorded"),
+        ("search_pages", '{"run_id":1,"page_no":2}', "load_failed"),
+        ("search_pages", '{"run_id":1,"page_no":4}', "not_recorded"),
+    ]
+
+
+def test_a_recorded_crawl_equals_an_ingest_of_the_answering_rows(spark, sample_dir, tmp_path):
+    tables, loads = {name: table_rows(sample_dir, name) for name in TABLES}, defaultdict(list)
+    for page in sorted(tables["search_pages"], key=lambda page: (page["observed_at"], page["snapshot_id"])):
+        if page["page_no"] >= 1:
+            loads[page["run_id"], page["page_no"]].append(page)
+    tables["search_pages"] = [own[:2][-1] if own[0]["html"] is None else own[0] for own in loads.values()]
+    last = {row["asset_url"]: row for row in sorted(tables["image_responses"], key=lambda row: row["download_id"])}
+    whole = [url for url, row in last.items() if row["status"] == 200 and inspect_image(row["body"]).verdict == "ok"]
+    tables["asset_fetches"] = [{"asset_url": url, "fetched_ok": True} for url in whole]
+    expected = one_by_one.ingest(write_tables(tmp_path, **tables))
+    assert_rows(crawl_and_ingest(spark, sample_dir), expected, "table_name", "row_key", "detail")
+
+
 def test_only_pending_points_without_a_usable_answer_are_asked_for(spark, tmp_path):
     pins = {"answered": 1.0, "garbled": 2.0, "twin": 2.0, "unreachable": 3.0, "coded": 4.0, "pinless": None}
     history = [

@@ -5,15 +5,16 @@ from datetime import datetime
 
 import pytest
 
-from recordflow.plans import ingest, upkeep
+from recordflow.plans import drills, ingest, upkeep
+from recordflow.reports.crawl import run_anomalies
 from recordflow.reports.quality import key_audit
 from recordflow.schemas import STORED
-from recordflow.sources.store import Store
+from recordflow.sources.store import InputChangedError, Store
 from recordflow.sources.tables import open_store
 from recordflow.streaming.ingest import stream_ingest
 from tests import one_by_one
 from tests.odd_tables import answer_body, card_html, gallery_html
-from tests.support import assert_rows, table_rows, tuples, write_tables
+from tests.support import after, assert_rows, table_rows, tuples, write_tables
 
 RUN_TIME = datetime(2024, 2, 4, 3, 24)
 
@@ -51,6 +52,34 @@ def test_a_run_that_was_given_up_is_logged_with_its_reason_and_stays_closed(spar
     assert tuples(Store(spark, folder).read("run_history"), "finish_reason") == [("shutdown",)]
 
 
+def test_stopped_and_abandoned_runs_are_logged_once_and_flagged(spark, tmp_path):
+    weeks = {"a": 0, "b": 5, "c": 10}
+    folder = write_tables(
+        tmp_path,
+        search_pages=[{"html": card_html(key), "observed_at": after(weeks=week)} for key, week in weeks.items()],
+        detail_pages=[{"url": f"/offer/{key}", "html": gallery_html("x.jpg")} for key in weeks],
+        asset_fetches=[{"asset_url": "x.jpg", "fetched_ok": True}],
+        run_history=[{"job_name": "site_crawl", "run_no": 6, "finish_reason": "finished"}],
+    )
+    for _ in range(2):
+        assert tuples(drills.ingest_abort_log(spark, folder, folder)) == [
+            ("site_crawl", 7, "shutdown", 0, 1, 0, True),
+            ("site_crawl", 8, "abandoned", 1, 1, 1, True),
+            ("site_crawl", 9, "finished", 1, 1, 1, False),
+        ]
+    assert tuples(run_anomalies(spark, folder).where("aborted"), "run_no") == [(7,), (8,)]
+    assert Store(spark, folder).read("run_history").where("finished_at > started_at AND files_ok >= 0").count() == 3
+
+
+def test_a_run_refuses_to_go_on_with_other_pages(spark, tmp_path):
+    folder = write_tables(tmp_path, search_pages=[{"html": card_html("a")}])
+    ingest.ingest_run(spark, folder, folder)
+    with pytest.raises(InputChangedError):
+        ingest.ingest_run(spark, folder, folder, end_page=9)
+    with pytest.raises(InputChangedError):
+        ingest.ingest_run(spark, write_tables(tmp_path / "next", search_pages=[{"html": card_html("b")}]), folder)
+
+
 def test_the_recovery_drill_ends_with_the_tables_of_an_undisturbed_run(spark, odd_dir):
     added = one_by_one.ingest(odd_dir)
     counts, expected = Counter(table for table, _, _ in added), []
@@ -61,7 +90,7 @@ def test_the_recovery_drill_ends_with_the_tables_of_an_undisturbed_run(spark, od
             numbers = sum(row[table.key[1]] for row in before)
             numbers += sum(int(key.rpartition("|")[2]) for added_to, key, _ in added if added_to == name)
         expected.append((name, len(before), len(before) + counts[name], len(before) + counts[name], numbers))
-    assert_rows(ingest.ingest_restart(spark, odd_dir), expected)
+    assert_rows(drills.ingest_restart(spark, odd_dir), expected)
 
 
 def test_the_stream_equals_the_batch_run_and_is_logged_once(spark, odd_dir, tmp_path):

@@ -12,11 +12,12 @@ from recordflow.plans import backfill, cards, geocoding, images, migrations, pub
 from recordflow.reports.crawl import reject_summary
 from recordflow.reports.quality import key_audit
 from recordflow.schemas import AREA_CODES, STORED
-from recordflow.sources.store import Store
+from recordflow.sources.store import InputChangedError, Store
 from recordflow.sources.tables import read_table
 from recordflow.sources.web import http_get
 from tests.odd_tables import answer_body, square
-from tests.support import after, assert_rows, table_rows, tuples, write_tables
+from tests.pictures import gif
+from tests.support import after, assert_rows, frames_written, plan_of, table_rows, tuples, write_rows, write_tables
 
 
 @pytest.fixture
@@ -63,6 +64,35 @@ def test_the_weekly_replay_goes_on_with_the_first_unfinished_week(spark, tmp_pat
         assert_rows(versioning.weekly_ingest_replay(spark, folder, out), expected)
 
 
+def test_a_grown_feed_is_applied_or_refused_but_never_skipped(spark, tmp_path, out):
+    first = sightings("a", {}, {"price": 2}, {})
+    folder = write_tables(tmp_path, listing_records=first)
+    versioning.version_append(spark, folder, f"{out}-append")
+    versioning.weekly_ingest_replay(spark, folder, out)
+    write_rows(tmp_path / "listing_records.parquet", "listing_records", first + sightings("b", {}))
+    assert tuples(versioning.weekly_ingest_replay(spark, folder, out)) == [(date(2024, 1, 7), 4, 2, 2, 4)]
+    with pytest.raises(InputChangedError):
+        versioning.version_append(spark, folder, f"{out}-append")
+
+
+def test_what_an_append_shuffles_does_not_grow_with_the_depth_of_the_history(spark, tmp_path, out, at_scale):
+    deep = [{"listing_id": key, "version_no": number, "price": number} for key in "abc" for number in range(1, 500)]
+    versioning.version_append(spark, write_tables(tmp_path, listing_version=deep, listing_records=sightings("a", {})), out)
+    later = write_tables(tmp_path / "later", listing_records=sightings("a", {}, {"price": 2}))
+    with frames_written() as written:
+        assert tuples(versioning.version_append(spark, later, out, after(weeks=1)), "version_no") == [(501,)]
+    (compared,) = (rows for rows in written if "new_listing" in rows.columns)
+    assert "Window" in plan_of(compared)
+    assert sum(spark.read.parquet(file).count() for file in compared.inputFiles()) == 3 + 2
+
+
+def test_a_backfill_applies_answers_that_came_after_it(spark, tmp_path, out):
+    folder = write_tables(tmp_path, listing_version=[{"listing_id": "a", "version_no": 1, "lng": 0.0, "lat": 0.0}])
+    assert tuples(backfill.area_backfill(spark, folder, out), "region_code") == [(None,)]
+    write_rows(tmp_path / "geocode_responses.parquet", "geocode_responses", [{"body": answer_body()}])
+    assert tuples(backfill.area_backfill(spark, folder, out), "region_code") == [("01",)]
+
+
 def test_every_card_is_either_typed_or_rejected(spark, odd_dir, out):
     typed = tuples(cards.card_normalize(spark, odd_dir, out), "card_id")
     rejected = tuples(Store(spark, out).read("rejected_cards"), "card_id")
@@ -140,11 +170,11 @@ def test_downloads_that_cannot_be_registered_are_recorded(spark, tmp_path, out):
 
 
 def test_images_are_saved_at_their_paths_and_only_failures_are_tried_again(spark, tmp_path, out):
-    # A made-up site whose pictures are their own addresses.
+    # A made-up site whose pictures hold their own addresses.
     def fetch(url: str) -> bytes:
         if url == "gone.jpg":
             raise OSError("not found")
-        return {"empty.jpg": b"", "sorry.jpg": b"<!DOCTYPE html>Sorry"}.get(url, url.encode())
+        return {"empty.jpg": b"", "sorry.jpg": b"<!DOCTYPE html>Sorry"}.get(url, gif(url))
 
     galleries = {
         "a": ["logo.PNG", None, "gone.jpg", "a.jpg", "empty.jpg", "a.jpg"],
@@ -157,7 +187,7 @@ def test_images_are_saved_at_their_paths_and_only_failures_are_tried_again(spark
     saved = {row.asset_path: row for row in attempts if row.reject_reason is None}
     root = Path(out, "images")
     files = {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
-    assert len(files) == 3 and files == {path: row.asset_url.encode() for path, row in saved.items()}
+    assert len(files) == 3 and files == {path: gif(row.asset_url) for path, row in saved.items()}
     assert all(row.checksum == md5(files[path]).hexdigest() for path, row in saved.items())
     registry = tuples(Store(spark, out).read("listing_asset"), "listing_id", "asset_no", "asset_path")
     assert [(*key, saved[path].asset_url) for *key, path in registry] == [
@@ -166,9 +196,9 @@ def test_images_are_saved_at_their_paths_and_only_failures_are_tried_again(spark
         ("b", 1, "logo.PNG"),
     ]
     assert tuples(images.download_missing_images(spark, folder, out, fetch=fetch), "asset_url", "reject_reason") == [
-        ("empty.jpg", "empty_file"),
+        ("empty.jpg", "empty"),
         ("gone.jpg", "download_failed"),
-        ("sorry.jpg", "not_an_image"),
+        ("sorry.jpg", "not_image"),
         ("x", "unsafe_path"),
     ]
 

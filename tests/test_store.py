@@ -1,5 +1,6 @@
 """Steps are all-or-nothing, happen once, and never touch the tables that a working copy started from."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from recordflow.plans import upkeep
 from recordflow.schemas import STORED
 from recordflow.sources import files
+from recordflow.sources.keyed import KeyedTable
 from recordflow.sources.store import Changes, Store
 from recordflow.sources.tables import open_store, read_table
 from recordflow.sources.workspace import materialize, materialize_all, shared_folder, short_lived_scratch
@@ -100,18 +102,38 @@ def test_a_missing_table_leaves_no_trace_in_the_store(spark, tmp_path):
     assert not Store(spark, str(tmp_path)).steps
 
 
-def test_compaction_merges_small_folders_and_keeps_rows_and_origins(spark, store):
+def test_compaction_merges_small_files_and_keeps_rows_and_origins(spark, store):
     for code in ("02", "03"):
         store.commit(f"add/{code}", Changes(append={"region_dim": region(spark, code)}))
-    store.commit("add/many", Changes(append={"region_dim": spark.range(100, 20_000).toDF("region_code")}))
-    before, large = tuples(store.read("region_dim", origin="response_id bigint")), store.locate("region_dim").paths[-1]
+    store.commit("add/many", Changes(append={"region_dim": spark.range(100, 20_000, 1, 1).toDF("region_code")}))
+    before, paths = tuples(store.read("region_dim", origin="response_id bigint")), store.locate("region_dim").paths
+    (large,) = files.data_files(spark, paths[-1:])
 
-    assert tuples(upkeep.compact_store(spark, store.root, small_bytes=10_000)) == [("region_dim", 4, 2)]
+    assert tuples(upkeep.compact_store(spark, store.root, large.size).drop("bytes_before")) == [("region_dim", 4, 2)]
+    upkeep.compact_store(spark, store.root, large.size)
     compacted = Store(spark, store.root)
     assert tuples(compacted.read("region_dim", origin="response_id bigint")) == before
-    assert compacted.last_change("region_dim") == store.last_change("region_dim")
-    assert large in compacted.locate("region_dim").paths
-    assert upkeep.store_log(spark, store.root).first().step == "compact/region_dim"
+    assert compacted.last_change("region_dim") == store.last_change("region_dim") == len(compacted.log) - 1
+    assert large.path in compacted.locate("region_dim").paths
+    assert upkeep.store_log(spark, store.root).first().step.startswith("compact/region_dim")
+    assert tuples(upkeep.replaced_files(spark, store.root)) == [file[:2] for file in files.data_files(spark, paths[1:3])]
+
+
+def test_a_keyed_table_rewrites_only_the_files_that_an_update_touches(spark, tmp_path, at_scale):
+    store = Store(spark, str(tmp_path / "odd name 100%"))
+    table = KeyedTable(store, "state", ["id"])
+    store.commit("fill", table.updated(spark.range(0, 40, 1, 4).selectExpr("id", "'old' AS value")))
+    before = set(table.read().inputFiles())
+    store.commit("update", table.updated(spark.range(39, 41, 1, 1).selectExpr("id", "'new' AS value")))
+    assert len(before & set(table.read().inputFiles())) == 3
+    assert sorted(tuples(table.read())) == [(key, "old" if key < 39 else "new") for key in range(41)]
+
+
+def test_of_racing_writers_exactly_one_creates_a_file(spark, tmp_path):
+    path = str(tmp_path / "entry.json")
+    with ThreadPoolExecutor(8) as pool:
+        attempts = {str(number): pool.submit(files.create_text, spark, path, str(number)) for number in range(8)}
+    assert [text for text, attempt in attempts.items() if not attempt.exception()] == [files.read_text(spark, path)]
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
