@@ -34,6 +34,7 @@ from recordflow.session import build_session
 from recordflow.streaming import ingest as ingest_streams
 from recordflow.streaming import listings, monitoring, watch
 
+PURPOSE = "Ingest and analyse property-listing crawls."
 JOBS: list[Callable[..., DataFrame | None]] = [
     crawling.crawl_live_site,
     crawling.crawl_and_ingest,
@@ -169,11 +170,11 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(option, type=_READERS[kind], default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="recordflow", description="Ingest and analyse property-listing crawls.")
+def build_parser(jobs: Sequence[Callable] = JOBS, purpose: str = PURPOSE) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="recordflow", description=purpose)
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=about.splitlines()[0].replace("%", "%%"), description=about)
         _add_parameters(command, job)
@@ -183,8 +184,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS, purpose: str = PURPOSE) -> None:
+    options = vars(build_parser(jobs, purpose).parse_args(arguments))
     job, result_dir, show = options.pop("job"), options.pop("result"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("recordflow").setLevel(options.pop("log_level"))
