@@ -129,3 +129,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(items, ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+JOBS = [
+    near_duplicates,
+    repeated_passages,
+    embedding_duplicates,
+    benchmark_overlap,
+    toxicity_scores,
+    quality_scores,
+    personal_data,
+    leaked_secrets,
+    source_mix,
+]
