@@ -49,18 +49,31 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, add_turn, lambda state: state["spans"])
 
 
-def _paired_parts(chosen: DataFrame, rejected: DataFrame, turns_per_row: int) -> DataFrame:
-    """Per conversation and part, both sides' turns in order, and on how many they ``agree`` from its start."""
-    turn = F.expr("struct(turn, coalesce(role, '') AS role, coalesce(text, '') AS text)")
-    part = F.coalesce(F.expr(f"greatest(turn, 0) DIV {turns_per_row:d}"), F.lit(0))
+def _both_sides(chosen: DataFrame, rejected: DataFrame, turns_per_row: int) -> DataFrame:
+    """Every turn with its side, its part, and ``pair``, a key in which null ids are equal."""
+    turn = F.expr("struct(turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS turn")
+    part = F.expr(f"greatest(turn, 0) DIV {turns_per_row:d} AS part")
     chosen, rejected = (
-        turns.select("conv_id", part.alias("part"), F.lit(side).alias("side"), turn.alias("turn"))
+        turns.select(F.struct("conv_id").alias("pair"), part, F.lit(side).alias("side"), turn)
         for side, turns in zip(_SIDES, (chosen, rejected), strict=True)
     )
+    return chosen.union(rejected)
+
+
+def _paired_parts(turns: DataFrame) -> DataFrame:
+    """Per pair and part, both sides' turns in order, and on how many they ``agree`` from its start."""
     sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES)
     is_same = F.zip_with(*_SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
     agree = F.array_position(F.array_append(is_same, False), False) - 1
-    return chosen.union(rejected).groupBy("conv_id", "part").agg(*sides).withColumn("agree", agree.cast("int"))
+    return turns.groupBy("pair", "part").agg(*sides).withColumn("agree", agree.cast("int"))
+
+
+def _forks(turns: DataFrame) -> DataFrame:
+    """For each pair with several parts, the first in which its sides differ. No other pair's text is shuffled."""
+    long_pairs = materialize(turns.where("part > 0").select("pair").distinct())
+    parts = _paired_parts(lookup(turns, long_pairs, ["pair"], "left_semi"))
+    differing = parts.where(F.col("agree") < F.greatest(*map(F.size, _SIDES)))
+    return materialize(differing.groupBy("pair").agg(F.min("part").alias("fork")))
 
 
 def format_preferences(
@@ -79,15 +92,12 @@ def format_preferences(
     Other columns are ignored; empty tables give no rows.
     """
     template = template or ChatTemplate()
-    parts = _paired_parts(chosen, rejected, turns_per_row).withColumn("pair", F.struct("conv_id"))
-    differs = F.col("agree") < F.greatest(*map(F.size, _SIDES))
-    forks = parts.groupBy("pair").agg(F.min(F.when(differs, F.col("part"))).alias("fork"), F.max("part").alias("last"))
-    early_forks = materialize(forks.where("fork < last").drop("last"))
-    parts = lookup(parts, early_forks, ["pair"], like=chosen.select(F.struct("conv_id").alias("pair")))
+    turns = _both_sides(chosen, rejected, turns_per_row)
+    parts = lookup(_paired_parts(turns), _forks(turns), ["pair"], like=turns)
 
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("agree"))
     columns = {"n_prompt_turns": shared, "prompt": template.render(F.slice("chosen", 1, shared))}
     for side in _SIDES:
         completion = F.slice(side, shared + 1, F.size(side))
         columns |= {side: template.render(completion), f"{side}_mask": template.mask(completion)}
-    return parts.select("conv_id", "part", *(column.alias(name) for name, column in columns.items()))
+    return parts.select("pair.conv_id", "part", *(column.alias(name) for name, column in columns.items()))
