@@ -98,8 +98,11 @@ def pack(*arrays: np.ndarray) -> bytes:
     parts = []
     for values in arrays:
         planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-        parts += [struct.pack(_ARRAY_HEADER, values.dtype.char.encode(), len(values)), planes.tobytes()]
-    return zstandard.compress(b"".join(parts))
+        parts.append(struct.pack(_ARRAY_HEADER, values.dtype.char.encode(), len(values)) + planes.tobytes())
+    # Each array ends a block, so that it is coded by its own statistics.
+    stream = zstandard.ZstdCompressor().compressobj(size=sum(map(len, parts)))
+    blocks = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
+    return b"".join([*blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:

@@ -1,12 +1,11 @@
 """Removing passages that an earlier document already holds, by a distributed merge sort of suffixes.
 
-A window is any ``length`` consecutive bytes of a text. Sorting the suffix at every byte would send the
-corpus some forty times over, so the suffix array is sparse. Each window is anchored at its minimizer,
-the short substring with the lowest hash. Equal windows have their anchor at the same offset, so the
-suffixes at anchors, each with the few bytes before it, find every repeat and no false one.
+Sorting the suffix at every byte would send the corpus some forty times over, so the suffix array is
+sparse: it holds the suffixes of ``anchored_suffixes``, which find every repeated window and no false one.
 
 1. Each task sorts its anchored suffixes into runs, and front-codes the part of a run for each bucket.
 2. Each bucket merges its runs with loser trees, and reads repeated windows off the common prefixes.
+   Where there are very many buckets, runs are merged and split again on the way (see ``parcels``).
 3. Those windows are joined to their documents and cut out.
 
 Equal suffixes of a run travel once, so copies and boilerplate do not swell a bucket. An anchor that is
@@ -15,24 +14,21 @@ hot all the same, because its surroundings vary, is split into single windows, w
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm import lcp_merge
+from recordflow.llm.anchored_suffixes import Anchoring, Suffixes
 from recordflow.llm.arrays import (
     as_lists,
     contained,
-    mix,
     offsets,
     owners,
     pack,
-    portions,
     ranges,
     run_starts,
     runs,
@@ -41,153 +37,36 @@ from recordflow.llm.arrays import (
 )
 from recordflow.llm.frames import corpus_size, settle
 from recordflow.llm.lcp_merge import as_strings, leading, shared_with_previous
+from recordflow.llm.parcels import MAX_FAN_OUT, PARCELS, Parcel, Route, as_parcels, at_each_address
 from recordflow.llm.texts import chunks, true_spans
 from recordflow.operators.skew import lookup
 
 WINDOW_BYTES = 50
 # The suffixes of one sorted run, and those expected in one bucket. This bounds a task's memory.
-RUN_SUFFIXES = 250_000
+RUN_SUFFIXES = 200_000
 
-_PIECE_BYTES = 128 << 10
 # An anchor is hot from this share of a bucket, and is then met about so often in the sample that looks for it.
 _HOT_SHARE = 0.25
 _HITS_WHEN_HOT = 200
 # So many hot anchors are broadcast at most. Any beyond, the least hot, are merged unsplit.
 _MAX_HOT_ANCHORS = 1_000_000
-_RUNS = "bucket long, numbers binary, strings binary"
 # A finding is about the windows that begin from ``start`` up to ``end``. They are repeats, or else equal to those
 # of the same text from ``same_as`` on, and repeats if those are.
 _FINDING = ["doc_id", "start", "end", "same_as"]
 _REPEAT = -1
 
 
-def _bytes_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    """One row per start with its ``lengths`` bytes of ``data``, padded with zeros."""
-    padded = np.concatenate([data, np.zeros(width, np.uint8)])
-    return sliding_window_view(padded, width)[starts] * leading(lengths, width)
-
-
-def _row_hashes(rows: np.ndarray) -> np.ndarray:
-    words = np.pad(rows, [(0, 0), (0, -rows.shape[1] % 8)]).view(np.uint64)
-    hashes = np.zeros(len(rows), np.uint64)
-    for word in words.T:
-        hashes = mix(hashes + word)
-    return hashes
-
-
 def _repeats(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     doc_ids, starts, ends = united(doc_ids, starts, ends)
     return [doc_ids, starts, ends, np.full_like(starts, _REPEAT)]
 
 
-@dataclass
-class _Suffixes:
-    """Anchored suffixes. Each stands for all windows within its bytes, which are consecutive ones of a text.
-
-    ``after`` holds the bytes from the anchor on, and ``before`` those ahead of it, nearest first.
-    """
-
-    doc_id: np.ndarray
-    anchor: np.ndarray
-    n_after: np.ndarray
-    n_before: np.ndarray
-    after: np.ndarray
-    before: np.ndarray
-
-    @classmethod
-    def joined(cls, parts: list["_Suffixes"]) -> "_Suffixes":
-        return cls(*map(np.concatenate, zip(*(vars(part).values() for part in parts), strict=True)))
-
-    def __len__(self) -> int:
-        return len(self.doc_id)
-
-    def __getitem__(self, rows: np.ndarray) -> "_Suffixes":
-        return _Suffixes(*(field.take(rows, axis=0) for field in vars(self).values()))
-
-    def window_counts(self) -> np.ndarray:
-        return self.n_before.astype(np.int64) + self.n_after - self.after.shape[1] + 1
-
-    def single_windows(self) -> "_Suffixes":
-        """Each window as a suffix of its own, anchored at its first byte."""
-        length, reach, counts = self.after.shape[1], self.before.shape[1], self.window_counts()
-        row, back = owners(counts), ranges(length - self.n_after.astype(np.int64), counts)
-        windows = sliding_window_view(np.hstack([self.before[:, ::-1], self.after]), length, axis=1)
-        none_before = np.zeros(len(row), np.uint8)
-        return _Suffixes(
-            self.doc_id[row],
-            (self.anchor[row] - back).astype(np.int32),
-            none_before + length,
-            none_before,
-            windows[row, reach - back],
-            np.zeros((len(row), reach), np.uint8),
-        )
-
-
-@dataclass(frozen=True)
-class _Anchoring:
-    """How windows of ``length`` bytes choose their anchor, a substring of ``seed`` bytes."""
-
-    length: int
-
-    @property
-    def seed(self) -> int:
-        return min(12, self.length // 2)
-
-    @property
-    def reach(self) -> int:
-        """How far a window may begin ahead of its anchor."""
-        return self.length - self.seed
-
-    def _minimizers(self, data: np.ndarray) -> np.ndarray:
-        """For each window, where its seed of the lowest hash begins; the leftmost of equals."""
-        count = len(data) - self.seed + 1
-        hashes = np.zeros(count, np.uint32)
-        for place in range(self.seed):
-            hashes += data[place : place + count]
-            hashes *= 0x9E3779B1
-        lowest = hashes.astype(np.int64) << 31 | np.arange(count)
-        covered = 1
-        while step := min(covered, self.reach + 1 - covered):
-            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-        return lowest & 0x7FFFFFFF
-
-    def _of_pieces(self, doc_ids: np.ndarray, skipped: np.ndarray, pieces: list[memoryview]) -> _Suffixes:
-        data, bounds = np.frombuffer(b"".join(pieces), np.uint8), offsets([len(piece) for piece in pieces])
-        windows = ranges(bounds[:-1], np.diff(bounds) - self.length + 1)
-        anchors = self._minimizers(data)[windows]
-        firsts = run_starts(anchors)
-        anchors, lasts = anchors[firsts], np.append(firsts[1:], len(windows)) - 1
-        n_before, n_after = anchors - windows[firsts], windows[lasts] + self.length - anchors
-        piece = np.searchsorted(bounds, anchors, "right") - 1
-        return _Suffixes(
-            doc_ids[piece],
-            (anchors - bounds[piece] + skipped[piece]).astype(np.int32),
-            n_after.astype(np.uint8),
-            n_before.astype(np.uint8),
-            _bytes_at(data, anchors, n_after, self.length),
-            _bytes_at(data[::-1], len(data) - anchors, n_before, self.reach),
-        )
-
-    def suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Suffixes]:
-        """The anchored suffixes of all texts. Long texts are read in pieces that overlap by almost a window."""
-        for batch in batches:
-            texts = [memoryview(text.as_buffer()) for text in batch["text"]]
-            windows = np.array([max(0, len(text) - self.length + 1) for text in texts], np.int64)
-            counts = -(-windows // _PIECE_BYTES)
-            row, skipped = owners(counts), ranges(np.zeros_like(counts), counts) * _PIECE_BYTES
-            size = _PIECE_BYTES + self.length - 1
-            pieces = [texts[text][start : start + size] for text, start in zip(row, skipped, strict=True)]
-            doc_ids = batch["doc_id"].to_numpy()[row]
-            for part in portions(np.array([len(piece) for piece in pieces]), _PIECE_BYTES):
-                yield self._of_pieces(doc_ids[part], skipped[part], pieces[part])
-
-
-def _hot_anchors(texts: DataFrame, anchoring: _Anchoring, run_suffixes: int) -> np.ndarray:
+def _hot_anchors(texts: DataFrame, anchoring: Anchoring, run_suffixes: int) -> np.ndarray:
     """The hashes of the seeds that would fill much of a bucket. They steer partitioning, never the result."""
 
     def count_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in anchoring.suffixes(batches):
-            seeds, hits = np.unique(_row_hashes(suffixes.after[:, : anchoring.seed]), return_counts=True)
+            seeds, hits = np.unique(anchoring.hashes(suffixes), return_counts=True)
             yield pa.record_batch({"seed": seeds.view(np.int64), "hits": hits})
 
     hot_from = _HOT_SHARE * run_suffixes
@@ -197,107 +76,121 @@ def _hot_anchors(texts: DataFrame, anchoring: _Anchoring, run_suffixes: int) ->
     return hot.orderBy(F.desc("hits"), "seed").limit(_MAX_HOT_ANCHORS).toArrow()["seed"].to_numpy().view(np.uint64)
 
 
-def _front_coded_run(suffixes: _Suffixes, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Sort suffixes into one front-coded run per bucket. Of equal ones only the first of the earliest document goes.
+def _front_coded(run: Suffixes) -> bytes:
+    shared = shared_with_previous(run.after)
+    tails = lcp_merge.front_code(run.after, run.n_after, shared)
+    ahead = run.before[leading(run.n_before, run.before.shape[1])]
+    return pack(run.doc_id, run.anchor, run.n_after, run.n_before, run.is_split, shared, tails, ahead)
+
+
+def _merged(anchoring: Anchoring, front_coded: pa.ChunkedArray) -> tuple[Suffixes, np.ndarray, np.ndarray]:
+    """The suffixes of these runs, their sorted order, and in that order what each shares with the one before."""
+    (doc_id, anchor, n_after, n_before, is_split, shared, tails, ahead), run_sizes = unpack_all(front_coded)
+    after = lcp_merge.front_decode(tails, n_after, shared, anchoring.length + lcp_merge.SPARE_BYTES)
+    before = lcp_merge.front_decode(ahead, n_before, np.zeros_like(shared), anchoring.reach)
+    suffixes = Suffixes(doc_id, anchor, n_after, n_before, is_split, after[:, : anchoring.length], before)
+    return suffixes, *lcp_merge.merge_runs(after, shared, run_sizes)
+
+
+def _split_run(suffixes: Suffixes, order: np.ndarray, addresses: np.ndarray) -> list[Parcel]:
+    """The suffixes in ``order`` as one front-coded run for each of their addresses."""
+    order = order[np.argsort(addresses[order], kind="stable")]
+    return [(addresses[order[part.start]], _front_coded(suffixes[order[part]])) for part in runs(addresses[order])]
+
+
+def _sorted_without_equals(suffixes: Suffixes) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted order of the suffixes, in which the first of the earliest document stands for all that equal it.
 
-    The others are findings already, which pass through the shuffle under a negative bucket.
+    The others are returned as findings.
     """
-    bucket = (hashes % buckets).astype(">u4")
-    keys = as_strings(np.column_stack([bucket.view(np.uint8).reshape(-1, 4), suffixes.after, suffixes.before]))
+    keys = as_strings(np.hstack([suffixes.after, suffixes.before]))
     order = np.argsort(keys, kind="stable")
     firsts = run_starts(keys[order], suffixes.n_after[order], suffixes.n_before[order])
     group, doc_id = owners(np.diff(firsts, append=len(order))), suffixes.doc_id[order]
     is_later = doc_id > np.minimum.reduceat(doc_id, firsts)[group]
-    later, earliest = order[is_later], order[~is_later]
-    order = earliest[run_starts(group[~is_later])]
-    sent = order[group[~is_later]]
-    again, sent = earliest[earliest != sent], sent[earliest != sent]
+    later, earliest, group = order[is_later], order[~is_later], group[~is_later]
+    order = earliest[run_starts(group)]
+    is_again = earliest != order[group]
+
     starts = suffixes.anchor.astype(np.int64) - suffixes.n_before
     windows = suffixes.doc_id, starts, starts + suffixes.window_counts()
-    findings = _repeats(*(values[later] for values in windows)), [*(values[again] for values in windows), starts[sent]]
-    rows = [(-1 - int(hashes.sum() % buckets), pack(*found), None) for found in findings]
-
-    for part in runs(bucket[order]):
-        run = suffixes[order[part]]
-        shared = shared_with_previous(run.after)
-        numbers = pack(shared, run.n_after, run.n_before, run.anchor, run.doc_id)
-        before = run.before[leading(run.n_before, run.before.shape[1])]
-        strings = pack(lcp_merge.front_code(run.after, run.n_after, shared), before)
-        rows.append((int(bucket[order[part.start]]), numbers, strings))
-    schema = pa.schema({"bucket": pa.int64(), "numbers": pa.binary(), "strings": pa.binary()})
-    return pa.record_batch(list(map(list, zip(*rows, strict=True))), schema)
-
-
-def _sort_runs(
-    anchoring: _Anchoring, run_suffixes: int, buckets: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def placed() -> Iterator[tuple[_Suffixes, np.ndarray]]:
-        for suffixes in anchoring.suffixes(batches):
-            seeds = _row_hashes(suffixes.after[:, : anchoring.seed])
-            is_hot = contained(seeds, hot)
-            yield suffixes[np.flatnonzero(~is_hot)], seeds[~is_hot]
-            windows = suffixes[np.flatnonzero(is_hot)].single_windows()
-            yield windows, _row_hashes(windows.after)
-
-    def flush() -> pa.RecordBatch:
-        suffixes, hashes = _Suffixes.joined([part for part, _ in waiting]), np.concatenate([h for _, h in waiting])
-        waiting.clear()
-        return _front_coded_run(suffixes, hashes, buckets)
-
-    waiting, size = [], 0
-    for suffixes, hashes in placed():
-        waiting.append((suffixes, hashes))
-        if (size := size + len(suffixes)) >= run_suffixes:
-            yield flush()
-            size = 0
-    if size:
-        yield flush()
-
-
-def _repeated_windows(suffixes: _Suffixes, shared: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Each window that an earlier document holds, as a range of one start, from suffixes in sorted order.
+    repeats = _repeats(*(values[later] for values in windows))
+    equals = [*(values[earliest[is_again]] for values in windows), starts[order[group[is_again]]]]
+    return order, list(map(np.append, repeats, equals))
+
+
+def _runs_to_sort(pieces: Iterator[Suffixes], anchoring: Anchoring, hot: np.ndarray, size: int) -> Iterator[Suffixes]:
+    """The suffixes in lots of about ``size``, with those of hot anchors split into their windows."""
+    waiting, count = [], 0
+    for suffixes in pieces:
+        is_hot = contained(anchoring.hashes(suffixes), hot)
+        waiting += suffixes[np.flatnonzero(~is_hot)], suffixes[np.flatnonzero(is_hot)].single_windows()
+        if (count := count + len(waiting[-2]) + len(waiting[-1])) >= size:
+            lot, waiting, count = Suffixes.joined(waiting), [], 0
+            yield lot
+    if count:
+        yield Suffixes.joined(waiting)
+
+
+def _repeated_windows(suffixes: Suffixes, shared: np.ndarray) -> list[np.ndarray]:
+    """The findings on all windows that an earlier document holds, from suffixes in sorted order.
 
     Windows that begin ``back`` bytes ahead of their anchors are equal if they lie in one stretch of long
     enough common prefixes, both in the order of the suffixes and in that of the bytes before them.
     """
-    length = suffixes.after.shape[1]
+    length, reach = suffixes.after.shape[1], suffixes.before.shape[1]
     backward_order = np.argsort(as_strings(suffixes.before), kind="stable")
     backward_shared, backward_place = shared_with_previous(suffixes.before[backward_order]), np.argsort(backward_order)
-    for back in range(suffixes.before.shape[1] + 1):
+    is_repeat = np.zeros((len(suffixes), reach + 2), bool)
+    for back in range(reach + 1):
         rows = np.flatnonzero((suffixes.n_before >= back) & (suffixes.n_after >= length - back))
         window = np.cumsum(shared < length - back)[rows] << 32 | np.cumsum(backward_shared < back)[backward_place[rows]]
         windows, window = np.unique(window, return_inverse=True)
         earliest = np.full(len(windows), np.iinfo(np.int64).max)
         np.minimum.at(earliest, window, suffixes.doc_id[rows])
-        rows = rows[suffixes.doc_id[rows] > earliest[window]]
-        yield suffixes.doc_id[rows], suffixes.anchor[rows] - back, suffixes.anchor[rows] - back + 1
+        is_repeat[rows, reach - back] = suffixes.doc_id[rows] > earliest[window]
+    starts, ends = true_spans(is_repeat.ravel())
+    row, column = np.divmod(starts, reach + 2)
+    first = suffixes.anchor[row] - reach + column
+    return _repeats(suffixes.doc_id[row], first, first + ends - starts)
+
+
+def _repeats_in_bucket(anchoring: Anchoring, front_coded: pa.ChunkedArray) -> list[np.ndarray]:
+    suffixes, order, shared = _merged(anchoring, front_coded)
+    # Most suffixes share less with both neighbours than even their first window has after the anchor.
+    needed = anchoring.length - suffixes.n_before[order]
+    close = np.flatnonzero(np.maximum(shared, np.append(shared[1:], 0)) >= needed)
+    shared = np.minimum.reduceat(np.append(shared, 0), np.append(0, close + 1))[:-1]
+    return _repeated_windows(suffixes[order[close]], shared)
 
 
-def _merged_repeats(anchoring: _Anchoring, table: pa.Table) -> list[np.ndarray]:
-    (shared, n_after, n_before, anchor, doc_id), run_sizes = unpack_all(table["numbers"])
-    (tails, ahead), _ = unpack_all(table["strings"])
-    after = lcp_merge.front_decode(tails, n_after, shared, anchoring.length + lcp_merge.SPARE_BYTES)
-    before = lcp_merge.front_decode(ahead, n_before, np.zeros_like(shared), anchoring.reach)
-    order, shared = lcp_merge.merge_runs(after, shared, run_sizes)
-    # Most suffixes share less with both neighbours than even the window that begins first has after the anchor.
-    close = np.flatnonzero(np.maximum(shared, np.append(shared[1:], 0)) >= anchoring.length - n_before[order])
-    shared = np.minimum.reduceat(np.append(shared, 0), np.append(0, close + 1))[:-1]
-    suffixes = _Suffixes(doc_id, anchor, n_after, n_before, after[:, : anchoring.length], before)[order[close]]
-    return _repeats(*map(np.concatenate, zip(*_repeated_windows(suffixes, shared), strict=True)))
+def _findings(docs: DataFrame, anchoring: Anchoring, run_suffixes: int, max_fan_out: int) -> DataFrame:
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text").dropna()
+    expected_runs = math.ceil(corpus_size(texts)[1] * 2 / (anchoring.reach + 2) / run_suffixes)
+    route = Route.to(max(texts.sparkSession.sparkContext.defaultParallelism, expected_runs), max_fan_out)
+    hot = np.sort(_hot_anchors(texts, anchoring, run_suffixes))
 
+    def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for suffixes in _runs_to_sort(anchoring.suffixes(batches), anchoring, hot, run_suffixes):
+            (order, found), hashes = _sorted_without_equals(suffixes), anchoring.hashes(suffixes)
+            sender = int(hashes.sum() % route.buckets)
+            sent = _split_run(suffixes, order, route.next_addresses(0, sender, hashes))
+            yield as_parcels([(-1 - sender, pack(*found)), *sent])
 
-def _findings(docs: DataFrame, anchoring: _Anchoring, run_suffixes: int) -> DataFrame:
-    def merge_bucket(table: pa.Table) -> pa.Table:
-        passes_through = table["bucket"][0].as_py() < 0
-        found = unpack_all(table["numbers"])[0] if passes_through else _merged_repeats(anchoring, table)
+    def pass_on(leg: int, address: int, front_coded: pa.ChunkedArray) -> list[Parcel]:
+        suffixes, order, _ = _merged(anchoring, front_coded)
+        return _split_run(suffixes, order, route.next_addresses(leg, address, anchoring.hashes(suffixes)))
+
+    def judge(bucket: pa.Table) -> pa.Table:
+        is_carried = bucket["address"][0].as_py() < 0
+        found = unpack_all(bucket["content"])[0] if is_carried else _repeats_in_bucket(anchoring, bucket["content"])
         return pa.table(found, _FINDING)
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text").dropna()
-    expected_suffixes = corpus_size(texts)[1] * 2 / (anchoring.reach + 2)
-    buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(expected_suffixes / run_suffixes))
-    hot = np.sort(_hot_anchors(texts, anchoring, run_suffixes))
-    sorted_runs = texts.mapInArrow(partial(_sort_runs, anchoring, run_suffixes, buckets, hot), _RUNS)
-    return sorted_runs.groupBy("bucket").applyInArrow(merge_bucket, ", ".join(f"{name} long" for name in _FINDING))
+    # Sorted rows give a retried task the same runs, of which some buckets may have read its first attempt's.
+    parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(sort_runs, PARCELS)
+    for leg in range(1, route.legs):
+        parcels = at_each_address(parcels, partial(pass_on, leg))
+    return parcels.groupBy("address").applyInArrow(judge, ", ".join(f"{name} long" for name in _FINDING))
 
 
 def _removed_spans(findings: pa.Array, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -314,7 +207,7 @@ def _removed_spans(findings: pa.Array, sizes: np.ndarray, length: int) -> tuple[
 
 
 def _cut_out(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[rows] for batch in batches for rows in chunks(batch["text"], 8 * _PIECE_BYTES)):
+    for docs in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
         texts = docs["text"].to_pylist()
         row, starts, ends = _removed_spans(docs["findings"], np.array([len(text) for text in texts]), length)
         for part in runs(row):
@@ -325,7 +218,9 @@ def _cut_out(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.record_batch({"doc_id": docs["doc_id"], "removed": removed, "kept": pa.array(texts, pa.binary())})
 
 
-def remove_repeats(docs: DataFrame, length: int = WINDOW_BYTES, run_suffixes: int = RUN_SUFFIXES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = WINDOW_BYTES, run_suffixes: int = RUN_SUFFIXES, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """Remove every byte within ``length`` bytes that also occur, in one piece, in a document of smaller ``doc_id``.
 
     Returns one row per row of ``docs``: doc_id; ``removed``, the maximal removed spans in UTF-8 bytes; and
@@ -337,7 +232,7 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_BYTES, run_suffixes: in
     """
     if not 2 <= length <= 255:
         raise ValueError("length must be from 2 to 255 bytes")
-    findings = _findings(docs, _Anchoring(length), run_suffixes)
+    findings = _findings(docs, Anchoring(length), run_suffixes, max_fan_out)
     findings = settle(findings.groupBy("doc_id").agg(F.collect_set(F.struct(*_FINDING[1:])).alias("findings")))
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(binary(text), X'') AS text")
     cut = "doc_id long, removed array<struct<start: long, end: long>>, kept binary"

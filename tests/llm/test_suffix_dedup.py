@@ -72,17 +72,23 @@ def brute_force(rows, length):
         yield doc_id, [{"start": a, "end": b} for a, b in edges], np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
-@pytest.mark.parametrize("length, run_suffixes", [(50, 250_000), (50, 400), (7, 2_000)])
-def test_removal_equals_brute_force_on_odd_rows(spark, length, run_suffixes):
+@pytest.mark.parametrize("length, run_suffixes, fan_out", [(50, 250_000, 1024), (50, 400, 4), (7, 2_000, 1024)])
+def test_removal_equals_brute_force_on_odd_rows(spark, length, run_suffixes, fan_out):
     chance = random.Random(3)
     passage, long_text = prose(chance, 300), prose(chance, 25_000)
-    texts = [prose(chance, 12) + passage[start : start + size] + prose(chance, 5) for start in (0, 3, 90) for size in range(45, 56)]
+    texts = [
+        prose(chance, 12) + passage[start : start + size] + prose(chance, 5)
+        for start in (0, 3, 90)
+        for size in range(45, 56)
+    ]
     texts += [f"{prose(chance, 8)} All rights reserved by nobody at all. {prose(chance, 8)}" for _ in range(150)]
-    texts += [passage] * 30 + [long_text, long_text[131_000:131_200], "é" * 40, "a" + "é" * 30, "\0" * 70, "\0" * 49, "\0" * 300]
+    texts += [passage] * 30 + [
+        long_text, long_text[131_000:131_200], "é" * 40, "a" + "é" * 30, "\0" * 70, "\0" * 49, "\0" * 300
+    ]
     texts += ["".join(chance.choices("ab", [20, 1], k=200)) for _ in range(10)] + ["", None, 2 * prose(chance, 40)]
     ids = chance.sample(range(-(2**62), 2**62, 2**40), len(texts))
     rows = [*zip(ids, texts, strict=True), (None, passage), (None, None), (ids[-1], texts[-1]), (ids[5], texts[5])]
-    result = remove_repeats(documents(spark, rows, "spans", "bucket", "kept"), length, run_suffixes)
+    result = remove_repeats(documents(spark, rows, "spans", "bucket", "kept"), length, run_suffixes, fan_out)
     assert_rows(result, list(brute_force(rows, length)))
 
 
