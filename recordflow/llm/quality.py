@@ -27,7 +27,9 @@ _NEIGHBOURS = 2
 _NONZEROS = 2
 _TOKENS_AT_ONCE = 4096
 _TABLE_STRIPES = 64
-_POOLED = 2 * DIMENSIONS + 4
+# A pooled vector as a whole is given the same spread as each of the four single figures, which it would drown out.
+_EMPHASIS = np.array([DIMENSIONS**-0.5] * 2 * DIMENSIONS + [1.0] * 4)
+_POOLED = len(_EMPHASIS)
 _HIDDEN_UNITS = 64
 _STEPS = 3_000
 _BATCH_ROWS = 128
@@ -79,6 +81,10 @@ def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"stripe": [stripe], "sums": [_pack_signed(sums)]})
 
 
+def _unit_rows(table: np.ndarray) -> np.ndarray:
+    return table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
+
+
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """The unit word vectors from every ``text``, one per token row; zero for a row that no token has."""
     stripes = "stripe long, sums binary"
@@ -86,8 +92,10 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     table = np.zeros((_TABLE_STRIPES, TOKEN_ROWS * DIMENSIONS // _TABLE_STRIPES))
     for stripe, sums in partial_sums.repartition(_TABLE_STRIPES, "stripe").mapInArrow(_add_stripes, stripes).collect():
         table[stripe] = _unpack_signed(sums)
-    table = table.reshape(TOKEN_ROWS, DIMENSIONS)
-    return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1)).astype(np.float32)
+    vectors = _unit_rows(table.reshape(TOKEN_ROWS, DIMENSIONS))
+    # Every word keeps company with the commonest ones. Taking out that shared direction leaves what tells words apart.
+    is_seen = vectors.any(axis=1, keepdims=True)
+    return _unit_rows(vectors - is_seen * vectors.sum(axis=0) / max(1, is_seen.sum())).astype(np.float32)
 
 
 def _pooled(texts: Sequence[str], vectors: np.ndarray) -> np.ndarray:
@@ -158,15 +166,17 @@ class Network:
         self.temperature = float(temperatures[((np.logaddexp(0, logits) - targets * logits) @ weights).argmin()])
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "Network":
-        """Without both labels the network gives every row the smoothed share of ones."""
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, weights: np.ndarray, emphasis: np.ndarray | float = 1.0
+    ) -> "Network":
+        """Inputs are scaled to the spread ``emphasis``. Without both labels, every row gets the share of ones."""
         chance, width = np.random.default_rng(0), features.shape[1]
         prior = np.log([(weights @ labels + 1) / (weights @ (1 - labels) + 1)])
         inner = chance.normal(0, width**-0.5, (width, _HIDDEN_UNITS))
         parameters = [inner, np.zeros(_HIDDEN_UNITS), np.zeros(_HIDDEN_UNITS), prior]
         if len(set(labels)) < 2:
             return cls(np.zeros(width), np.ones(width), parameters)
-        network = cls(features.mean(axis=0), features.std(axis=0) + 1e-6, parameters)
+        network = cls(features.mean(axis=0), (features.std(axis=0) + 1e-6) / emphasis, parameters)
         aside, fitted = np.split(chance.permutation(len(labels)), [int(_CALIBRATION_SHARE * len(labels))])
         batches = chance.choice(fitted, (_STEPS, _BATCH_ROWS), p=weights[fitted] / weights[fitted].sum())
         network._descend(features, labels, batches)
@@ -209,4 +219,5 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 10_000) -
     sample = sample.select("doc_id", "label", "weight", pooled(whole_text("text")).alias("features"))
     sample = sample.toArrow().sort_by("doc_id")
     features = from_lists(sample["features"])[0].reshape(-1, _POOLED)
-    return QualityModel(vectors, Network.fit(features, sample["label"].to_numpy(), sample["weight"].to_numpy()))
+    network = Network.fit(features, sample["label"].to_numpy(), sample["weight"].to_numpy(), _EMPHASIS)
+    return QualityModel(vectors, network)

@@ -15,7 +15,11 @@ def labelled_texts(seed, count):
     spoilers = [" | ".join, "$$$ ".join, lambda own: " ".join(word for word in own[::8] for _ in range(8))]
     good = [int(chance.random() < 0.7) for _ in range(count)]
     sizes = [chance.randint(30, 200) for _ in good]
-    return [prose(chance, n) if flag else chance.choice(spoilers)(words(chance, n)) for flag, n in zip(good, sizes, strict=True)], good
+    texts = [
+        prose(chance, n) if flag else chance.choice(spoilers)(words(chance, n))
+        for flag, n in zip(good, sizes, strict=True)
+    ]
+    return texts, good
 
 
 def scores(spark, model, texts):
