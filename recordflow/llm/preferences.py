@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.operators.ordered import KeyedOrder, place
 from recordflow.operators.skew import lookup
-from recordflow.sources.workspace import materialize
+from recordflow.sources.workspace import materialize, materialize_counted
 
-# A row of the result covers so many turn numbers, so that no conversation is gathered in one place unbounded.
+# A row of the result holds at most so many turns of a side, so that no conversation is gathered whole in one task.
 TURNS_PER_ROW = 1024
 
 _SIDES = ("chosen", "rejected")
@@ -49,12 +50,11 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, add_turn, lambda state: state["spans"])
 
 
-def _both_sides(chosen: DataFrame, rejected: DataFrame, turns_per_row: int) -> DataFrame:
-    """Every turn with its side, its part, and ``pair``, a key in which null ids are equal."""
+def _both_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Every turn with its side and with ``pair``, a key in which null ids are equal."""
     turn = F.expr("struct(turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS turn")
-    part = F.expr(f"greatest(turn, 0) DIV {turns_per_row:d} AS part")
     chosen, rejected = (
-        turns.select(F.struct("conv_id").alias("pair"), part, F.lit(side).alias("side"), turn)
+        turns.select(F.struct("conv_id").alias("pair"), F.lit(side).alias("side"), turn)
         for side, turns in zip(_SIDES, (chosen, rejected), strict=True)
     )
     return chosen.union(rejected)
@@ -68,12 +68,15 @@ def _paired_parts(turns: DataFrame) -> DataFrame:
     return turns.groupBy("pair", "part").agg(*sides).withColumn("agree", agree.cast("int"))
 
 
-def _forks(turns: DataFrame) -> DataFrame:
-    """For each pair with several parts, the first in which its sides differ. No other pair's text is shuffled."""
-    long_pairs = materialize(turns.where("part > 0").select("pair").distinct())
-    parts = _paired_parts(lookup(turns, long_pairs, ["pair"], "left_semi"))
+def _in_several_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """``_paired_parts`` for pairs of any length. After the first part that differs, no turn counts as agreed."""
+    turns = materialize(turns.distinct())
+    numbered = KeyedOrder(turns, ["pair", "side"], ["turn"]).scan(turns, place=place())
+    parts = materialize(_paired_parts(numbered.withColumn("part", F.floor((F.col("place") - 1) / turns_per_row))))
     differing = parts.where(F.col("agree") < F.greatest(*map(F.size, _SIDES)))
-    return materialize(differing.groupBy("pair").agg(F.min("part").alias("fork")))
+    forks = differing.groupBy("pair").agg(F.min("part").alias("fork"))
+    agree = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("agree"))
+    return lookup(parts, forks, ["pair"]).withColumn("agree", agree).drop("fork")
 
 
 def format_preferences(
@@ -83,8 +86,8 @@ def format_preferences(
 
     Returns conv_id, part, ``prompt`` and ``n_prompt_turns``, the completions ``chosen`` and ``rejected``,
     and in ``chosen_mask`` and ``rejected_mask`` the spans of each completion to compute the loss on.
-    A pair is one row, part 0, if its turn numbers stay below ``turns_per_row``. A longer one goes on in
-    further parts, which are compared with each other; concatenate their texts in the order of ``part``.
+    A pair is one row, part 0, unless a side has more than ``turns_per_row`` turns. Then it goes on in
+    further rows; concatenate their texts in the order of ``part``.
 
     Turns agree if role and text do; null is empty in both, and texts stay whole and unchanged. They are
     ordered by turn (null first), then role and text, and a repeated row counts once. Equal sides give
@@ -92,10 +95,14 @@ def format_preferences(
     Other columns are ignored; empty tables give no rows.
     """
     template = template or ChatTemplate()
-    turns = _both_sides(chosen, rejected, turns_per_row)
-    parts = lookup(_paired_parts(turns), _forks(turns), ["pair"], like=turns)
-
-    shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("agree"))
+    turns = _both_sides(chosen, rejected)
+    long_pairs = turns.groupBy("pair").count().where(F.col("count") > turns_per_row).select("pair")
+    long_pairs, has_long_pairs = materialize_counted(long_pairs)
+    parts = _paired_parts(lookup(turns, long_pairs, ["pair"], "left_anti").withColumn("part", F.lit(0).cast("long")))
+    if has_long_pairs:
+        parts = parts.unionByName(_in_several_parts(lookup(turns, long_pairs, ["pair"], "left_semi"), turns_per_row))
+
+    shared = F.col("agree")
     columns = {"n_prompt_turns": shared, "prompt": template.render(F.slice("chosen", 1, shared))}
     for side in _SIDES:
         completion = F.slice(side, shared + 1, F.size(side))

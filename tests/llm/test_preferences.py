@@ -16,8 +16,11 @@ def turns(spark, rows):
 
 def test_a_pair_by_hand(spark):
     start = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "2+2?")]
-    chosen, rejected = [(1, 3, "assistant", "4 😀")], [(1, 3, "assistant", "5"), (1, 4, "user", "No"), (1, 5, "assistant", "6")]
-    pairs = format_preferences(turns(spark, start + chosen), turns(spark, start + rejected), ChatTemplate("[", "]", "$", " "))
+    chosen = [(1, 3, "assistant", "4 😀")]
+    rejected = [(1, 3, "assistant", "5"), (1, 4, "user", "No"), (1, 5, "assistant", "6")]
+    pairs = format_preferences(
+        turns(spark, start + chosen), turns(spark, start + rejected), ChatTemplate("[", "]", "$", " ")
+    )
     assert pairs.toArrow().to_pylist() == [
         {
             "conv_id": 1,
@@ -37,7 +40,10 @@ def expected_pair(conv_id, *sides):
     def rendered(own):
         return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in own)
 
-    distinct = ({(-1 if turn is None else turn, role or "", text or "") for c, turn, role, text in side if c == conv_id} for side in sides)
+    distinct = (
+        {(-1 if turn is None else turn, role or "", text or "") for c, turn, role, text in side if c == conv_id}
+        for side in sides
+    )
     a, b = ([turn[1:] for turn in sorted(own)] for own in distinct)
     shared = next((n for n, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
     trained = ("".join(f"{text}<|im_end|>" for role, text in own[shared:] if role == "assistant") for own in (a, b))
@@ -48,18 +54,33 @@ def expected_pair(conv_id, *sides):
 def test_pairs_equal_brute_force_on_odd_rows(spark, turns_per_row):
     chance = random.Random(8)
     lengths = {conv_id: chance.randint(1, 14) for conv_id in [*range(40), None]} | {40: 1500}
-    chosen = [(c, n, ["user", "assistant"][n % 2], prose(chance, 4)) for c, length in lengths.items() for n in range(length)]
+    chosen = [
+        (c, n, ["user", "assistant"][n % 2], prose(chance, 4)) for c, length in lengths.items() for n in range(length)
+    ]
     chosen += [(1, None, None, None), (2, 1, "assistant", ""), (3, 20, "assistant", "long " * 200_000), chosen[0]]
-    rejected = [(*row[:3], "worse") if chance.random() < 0.15 else row for row in chosen if row[0] != 5 and (row[0] != 6 or not row[1])]
+    rejected = [
+        (*row[:3], "worse") if chance.random() < 0.15 else row
+        for row in chosen
+        if row[0] != 5 and (row[0] != 6 or not row[1])
+    ]
     rejected.append((77, 0, "assistant", "only here"))
     parts = format_preferences(turns(spark, chosen), turns(spark, rejected), turns_per_row=turns_per_row)
     joined = defaultdict(lambda: [""] * 5)
     for row in parts.orderBy("part").toArrow().to_pylist():
-        trained = ("".join(row[side][s["start"] : s["end"]] for s in row[f"{side}_mask"]) for side in ("chosen", "rejected"))
+        trained = (
+            "".join(row[side][s["start"] : s["end"]] for s in row[f"{side}_mask"]) for side in ("chosen", "rejected")
+        )
         pieces = [row["prompt"], row["chosen"], row["rejected"], *trained]
         joined[row["conv_id"]] = [before + piece for before, piece in zip(joined[row["conv_id"]], pieces, strict=True)]
     assert joined == {conv_id: expected_pair(conv_id, chosen, rejected) for conv_id in [*lengths, 77]}
 
 
+def test_a_huge_conversation_of_tied_turns_comes_in_bounded_parts(spark, at_scale):
+    chosen = [(None, number % 2, "user", f"{number:04}") for number in range(300)]
+    rejected = [(conv_id, 10 * turn, role, text) for conv_id, turn, role, text in chosen[:-1]]
+    parts = format_preferences(turns(spark, chosen), turns(spark, rejected), turns_per_row=100).orderBy("part")
+    assert [(row.n_prompt_turns, "0299" in row.chosen) for row in parts.collect()] == [(100, False)] * 2 + [(99, True)]
+
+
 def test_empty_tables(spark):
     assert format_preferences(turns(spark, []), turns(spark, [])).isEmpty()
