@@ -81,8 +81,8 @@ def _screen(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             possible = np.triu(possible, 1)
         rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
         if len(rows):
-            candidates = pack(rows, columns, np.packbits(possible[rows][:, columns]))
-            yield pa.record_batch({key: [pair[key]] for key in ("dims", "tile", "other")} | {"candidates": [candidates]})
+            pair["candidates"] = pack(rows, columns, np.packbits(possible[rows][:, columns]))
+            yield pa.record_batch({key: [pair[key]] for key in ("dims", "tile", "other", "candidates")})
 
 
 def _precise_rows(packed: bytes, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,9 +117,9 @@ def _confirm(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _links(distinct: DataFrame, tile_count: int, threshold: float) -> DataFrame:
-    placed = distinct.withColumns({"dims": F.expr("bigint(size(vector))"), "tile": F.pmod(F.xxhash64("vec_id"), tile_count)})
-    tiles = placed.groupBy("dims", "tile").applyInArrow(_build_tile, "dims long, tile long, codes binary, precise binary")
-    tiles = settle(tiles)
+    place = {"dims": F.size("vector").cast("long"), "tile": F.pmod(F.xxhash64("vec_id"), tile_count)}
+    members = distinct.withColumns(place).groupBy(*place)
+    tiles = settle(members.applyInArrow(_build_tile, "dims long, tile long, codes binary, precise binary"))
     codes, precise = tiles.drop("precise"), tiles.drop("codes")
 
     # Each tile meets the next half of the circle of tiles, so all do equally much and each pair meets once.
@@ -130,7 +130,8 @@ def _links(distinct: DataFrame, tile_count: int, threshold: float) -> DataFrame:
     screened = meetings.mapInArrow(partial(_screen, threshold), "dims long, tile long, other long, candidates binary")
     return settle(
         screened.join(precise, ["dims", "tile"])
-        .select("dims", F.col("other").alias("tile"), "candidates", _needed_rows("candidates", "precise").alias("needed"))
+        .withColumn("needed", _needed_rows("candidates", "precise"))
+        .selectExpr("dims", "other AS tile", "candidates", "needed")
         .join(precise, ["dims", "tile"])
         .mapInArrow(partial(_confirm, threshold), "vec_id long, links long, root long")
     )

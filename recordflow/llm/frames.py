@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +42,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     """
     agreed = labels.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     usable = agreed.where("label = highest AND label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
-    usable = materialize(usable.selectExpr("doc_id", "int(label) AS label", "xxhash64(doc_id) / pow(2, 64) + 0.5 AS draw"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    usable = materialize(usable.select("doc_id", F.col("label").cast("int"), draw.alias("draw")))
     chosen = []
     for label, count in sorted(usable.groupBy("label").count().collect()):
         # The filter keeps the rows that tasks send for the final choice near twice the bound at any size.
         drawn = usable.where((F.col("label") == label) & (F.col("draw") <= (2 * per_label + 20) / count))
         ids = drawn.orderBy("draw").select("doc_id").take(per_label)
-        chosen += [(doc_id, label, count / len(ids)) for (doc_id,) in ids]
-    chosen = docs.sparkSession.createDataFrame(chosen, "doc_id long, label int, weight double")
+        chosen += [{"doc_id": doc_id, "label": label, "weight": count / len(ids)} for (doc_id,) in ids]
+    columns = pa.schema({"doc_id": pa.int64(), "label": pa.int32(), "weight": pa.float64()})
+    chosen = docs.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, columns))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))

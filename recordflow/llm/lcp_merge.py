@@ -94,7 +94,8 @@ class _LoserTrees:
         rivals, rival_known = self._losers[nodes], self._loser_known[nodes]
         wins, between = known > rival_known, np.minimum(known, rival_known)
         if len(tied := np.flatnonzero((known == rival_known) & (known != _EXHAUSTED))):
-            wins[tied], between[tied] = self._compare(self._heads[players[tied]], self._heads[rivals[tied]], known[tied])
+            heads = self._heads[players[tied]], self._heads[rivals[tied]]
+            wins[tied], between[tied] = self._compare(*heads, known[tied])
         winners = np.where(wins, players, rivals)
         self._losers[nodes], self._loser_known[nodes] = players + rivals - winners, between
         return winners, np.maximum(known, rival_known)
@@ -120,7 +121,8 @@ def _merge_pass(rows: np.ndarray, shared: np.ndarray, starts: np.ndarray, leaf:
     heads[tree, leaf], ends[tree, leaf] = starts, np.append(starts[1:], len(rows))
     sizes = np.diff(tree_starts, append=len(rows))
     largest_first = np.argsort(-sizes)
-    trees, tree_starts = _LoserTrees(rows, shared, heads[largest_first], ends[largest_first]), tree_starts[largest_first]
+    trees = _LoserTrees(rows, shared, heads[largest_first], ends[largest_first])
+    tree_starts = tree_starts[largest_first]
     order, merged_shared = np.empty(len(rows), np.int64), np.empty_like(shared)
     for step, unfinished in enumerate((len(sizes) - np.cumsum(np.bincount(sizes)))[:-1].tolist()):
         places = tree_starts[:unfinished] + step

@@ -154,7 +154,8 @@ class _Segment:
             document = np.searchsorted(self.first_words, starts, "right") - 1
             longest = (windows != _NO_TERM).sum(axis=1)[window] + slack
             is_match = (ends - starts <= longest) & (ends <= self.first_words[document + 1])
-            found = possible[part][window], document, starts - self.first_words[document], ends - self.first_words[document]
+            first_word = self.first_words[document]
+            found = possible[part][window], document, starts - first_word, ends - first_word
             yield tuple(values[is_match] for values in found)
 
 

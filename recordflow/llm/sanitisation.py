@@ -54,8 +54,9 @@ class _Reading:
 
     def __init__(self, texts: pa.Array):
         self.texts = texts.to_pylist()
-        hinted = pc.match_substring_regex(texts, IDENTIFIER_HINT).to_pylist()
-        self.identifiers = [find_identifiers(text) if hint else [] for text, hint in zip(self.texts, hinted, strict=True)]
+        self.identifiers: list[list[Span]] = [[] for _ in self.texts]
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, IDENTIFIER_HINT)).to_pylist():
+            self.identifiers[row] = find_identifiers(self.texts[row])
         self.chars = chars = Chars.of(self.texts)
         places = [(row, span.start, span.end) for row, spans in enumerate(self.identifiers) for span in spans]
         rows, starts, ends = np.array(places, np.int64).reshape(-1, 3).T
@@ -79,7 +80,8 @@ class _Reading:
         """Distinct rows (row, entity, term). An entity also meets itself, which counts its documents."""
         named = contained(self.terms[0], protected)
         starts, ends = np.append(self._masked[0], self.starts[named]), np.append(self._masked[1], self.ends[named])
-        entity, row = self.chars.hashes(starts, ends).view(np.int64), np.searchsorted(self.chars.bounds, starts, "right") - 1
+        entity = self.chars.hashes(starts, ends).view(np.int64)
+        row = np.searchsorted(self.chars.bounds, starts, "right") - 1
         first = np.maximum(np.searchsorted(self.starts, starts) - context_words, np.searchsorted(self.rows, row))
         last = np.minimum(np.searchsorted(self.starts, ends) + context_words, np.searchsorted(self.rows, row, "right"))
         mention, word = owners(last - first), ranges(first, last - first)
@@ -94,7 +96,8 @@ class _Reading:
             row = self.rows[word]
             start, end = int(self.starts[word] - self.chars.bounds[row]), int(self.ends[word] - self.chars.bounds[row])
             general = f"{self.texts[row][start : start + _GENERAL_LETTERS]}*"
-            spans[row].append(Span("term", start, end, _REMOVED if too_telling or end - start <= len(general) else general))
+            hides_nothing = too_telling or end - start <= len(general)
+            spans[row].append(Span("term", start, end, _REMOVED if hides_nothing else general))
         return [in_order(found, KINDS) for found in spans]
 
 
@@ -136,7 +139,8 @@ def disclosures(docs: DataFrame, policy: Policy) -> DataFrame:
     counts = settle(counts.where(F.col("documents") >= policy.min_documents))
     with_term = counts.where("entity IS NULL").selectExpr("term", "documents AS with_term")
     with_entity = counts.where("entity = term").selectExpr("entity", "documents AS with_entity")
-    pairs = lookup(lookup(counts.where("entity != term"), with_term, ["term"], "inner"), with_entity, ["entity"], "inner")
+    pairs = lookup(counts.where("entity != term"), with_term, ["term"], "inner")
+    pairs = lookup(pairs, with_entity, ["entity"], "inner")
     information = F.log(F.lit(float(docs.count())) / F.col("with_entity"))
     mutual = information + F.log(F.col("documents") / F.col("with_term"))
     disclosed = pairs.select("term", "entity", F.try_divide(mutual, information).alias("disclosure"))
@@ -148,7 +152,8 @@ def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batch["text"]):
             if held := dict(_Reading(batch["text"][rows]).held_terms()):
                 holder = np.repeat(list(held), [len(terms) for terms in held.values()])
-                yield pa.record_batch({"key": batch["key"][rows].take(holder), "term": np.concatenate(list(held.values()))})
+                terms = np.concatenate(list(held.values()))
+                yield pa.record_batch({"key": batch["key"][rows].take(holder), "term": terms})
 
 
 def _sanitised(everywhere: Broadcast, texts: pa.Array, joined: pa.Array) -> pa.Array:
@@ -185,4 +190,5 @@ def sanitise(docs: DataFrame, policy: Policy | None = None, broadcast_terms: int
         return _sanitised(everywhere, texts, joined)
 
     result = sanitised(whole_text("row.text"), "terms")
-    return rows.select("row.*", result["spans"].alias("spans"), F.coalesce(result["text"], "row.text").alias("sanitised"))
+    text = F.coalesce(result["text"], "row.text")
+    return rows.select("row.*", result["spans"].alias("spans"), text.alias("sanitised"))

@@ -12,9 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from recordflow.llm.guess_cost import COMMON_PASSWORD_WORDS, GuessModel
-from recordflow.llm.spans import SPANS, SPANS_ARROW, Span, in_order, replaced
+from recordflow.llm.spans import SPANS, Span, in_order, replaced
 from recordflow.llm.texts import chunks, whole_text
 
 SHAPE_KINDS = ("assign", "access", "hex")
@@ -39,9 +41,6 @@ _HINT = f"(?i:{_NAMES}|authorization)|://|AKIA|[0-9a-f]{{16}}"
 
 _COUNTED_BYTES = 8 << 20
 _CREDENTIALS = "array<struct<start: long, end: long, log10_guesses: double, patterns: array<string>>>"
-_CREDENTIALS_ARROW = pa.list_(
-    pa.struct({"start": pa.int64(), "end": pa.int64(), "log10_guesses": pa.float64(), "patterns": pa.list_(pa.string())})
-)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,9 +88,10 @@ def scan_secrets(docs: DataFrame, min_log10_guesses: float = 8.0, dictionary_wor
     new names. An empty table gives no rows.
     """
     words = [*COMMON_PASSWORD_WORDS, *frequent_words(docs, dictionary_words)]
-    result_type = pa.struct({"spans": SPANS_ARROW, "credentials": _CREDENTIALS_ARROW, "text": pa.string()})
+    findings = StructType.fromDDL(f"spans {SPANS}, credentials {_CREDENTIALS}, text string")
+    result_type = to_arrow_type(findings)
 
-    @F.arrow_udf(f"spans {SPANS}, credentials {_CREDENTIALS}, text string")
+    @F.arrow_udf(findings)
     def scanned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = GuessModel(words)
         for texts in batches:
@@ -101,5 +101,5 @@ def scan_secrets(docs: DataFrame, min_log10_guesses: float = 8.0, dictionary_wor
             yield pa.array(results, result_type)
 
     found = scanned(whole_text("text"))
-    added = {"spans": found["spans"], "credentials": found["credentials"], "redacted": F.coalesce(found["text"], "text")}
-    return docs.withColumns(added)
+    redacted = F.coalesce(found["text"], "text")
+    return docs.withColumns({"spans": found["spans"], "credentials": found["credentials"], "redacted": redacted})

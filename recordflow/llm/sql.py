@@ -31,7 +31,8 @@ windows AS (
     FROM texts WHERE doc_id IS NULL AND len(words) > 0
 ),
 places AS (
-    SELECT doc_id, generate_subscripts(words, 1) AS start, unnest([words[n:n + 12] FOR n IN range(1, len(words) + 1)]) AS ahead
+    SELECT doc_id, generate_subscripts(words, 1) AS start,
+           unnest([words[n:n + 12] FOR n IN range(1, len(words) + 1)]) AS ahead
     FROM texts WHERE doc_id IS NOT NULL
 ),
 hits AS (

@@ -210,12 +210,13 @@ def _fit_calibration(features: np.ndarray, is_toxic: np.ndarray, weights: np.nda
     for _ in range(30):
         chances = sigmoid(features @ calibration)
         gradient = features.T @ (weights * (chances - is_toxic)) + stiffness @ (calibration - prior)
-        calibration -= np.linalg.solve((features.T * weights * chances * (1 - chances)) @ features + stiffness, gradient)
+        curvature = (features.T * weights * chances * (1 - chances)) @ features + stiffness
+        calibration -= np.linalg.solve(curvature, gradient)
     return calibration
 
 
 def fit_toxicity(texts: Sequence[str], is_toxic: np.ndarray, weights: np.ndarray, landmarks: int) -> ToxicityModel:
-    """Fit a model in memory. Without a word that tells the labels apart it gives every text the smoothed share of toxic ones."""
+    """Fit a model in memory. If no word tells the labels apart, every text gets the share of toxic ones."""
     data = _TrainingSet(texts, is_toxic) if texts else None
     if data is None or len(set(is_toxic[data.text])) < 2 or not (suspicion := data.suspicion()).any():
         odds = (weights[is_toxic].sum() + 0.5) / (weights[~is_toxic].sum() + 1)
@@ -263,5 +264,6 @@ def train_toxicity(
     sample = materialize(sample.groupBy("text", "label").agg(F.sum("weight").alias("weight")))
     lengths = np.sort(sample.select(F.length("text")).toArrow()[0].to_numpy())
     too_long = lengths[np.cumsum(lengths) > max_characters].min(initial=max_characters + 1)
-    rows = sample.where(F.length("text") < int(too_long)).toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
+    rows = sample.where(F.length("text") < int(too_long)).toArrow()
+    rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
     return fit_toxicity(rows["text"].to_pylist(), rows["label"].to_numpy() == 1, rows["weight"].to_numpy(), landmarks)

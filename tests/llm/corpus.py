@@ -25,7 +25,10 @@ def with_words(chance: random.Random, text: str, inserted: list[str]) -> str:
 def documents(spark, rows, *clashing: str, partitions: int = 3):
     """A frame of texts, numbered from 0, or of (doc_id, text) pairs, with an extra column for each clashing name."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
+    columns = {
+        "doc_id": pa.array([row[0] for row in rows], pa.int64()),
+        "text": pa.array([row[1] for row in rows], pa.string()),
+    }
     frame = spark.createDataFrame(pa.table(columns)).repartition(partitions)
     return frame.selectExpr("*", *(f"map('clash', 1) AS `{name}`" for name in clashing))
 

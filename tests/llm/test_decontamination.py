@@ -48,8 +48,13 @@ def test_matches_equal_brute_force_on_odd_rows(spark, width, slack, small):
     items += [(30, "Two WORDS"), (31, "la " * 30), (32, None), (33, "?!"), (34, "Éa ñu"), (100, items[0][1]), items[1]]
     items.append((None, prose(chance, 15)))
     quotes = [" ".join(text.split()[2 : 2 + size]) for _, text in items[:20] for size in (12, 13, 30)]
-    texts = [f"{prose(chance, chance.randint(0, 300))} {with_words(chance, quote, ['um'] * (n % 4))}" for n, quote in enumerate(quotes)]
-    texts += [items[2][1].upper().replace(" ", "_"), "two", "words", "two-words", "la " * 500, "éa ñu", "ÉA ñU", "", None]
+    texts = [
+        f"{prose(chance, chance.randint(0, 300))} {with_words(chance, quote, ['um'] * (n % 4))}"
+        for n, quote in enumerate(quotes)
+    ]
+    texts += [
+        items[2][1].upper().replace(" ", "_"), "two", "words", "two-words", "la " * 500, "éa ñu", "ÉA ñU", "", None
+    ]
     texts += [prose(chance, 30_000) + " " + items[3][1], items[-1][1], "two words" + " x" * 38, "two words" + " x" * 39]
     rows = [*enumerate(texts), (None, items[0][1]), (2, texts[2])]
     index = build_index(documents(spark, rows, "segment", "n_words"), 3_000 if small else 1 << 22)
@@ -63,6 +68,8 @@ def test_a_stored_index_gives_word_positions(spark, tmp_path):
     assert_rows(matches, [(0, "7", 0, 2), (0, "7", 4, 6)], "doc_id", "item_id", "start", "end")
 
 
-@pytest.mark.parametrize("texts, items", [([], [(1, "a b")]), (["a b", None], []), ([None, "..."], [(1, "a"), (2, "")])])
+@pytest.mark.parametrize(
+    "texts, items", [([], [(1, "a b")]), (["a b", None], []), ([None, "..."], [(1, "a"), (2, "")])]
+)
 def test_empty_tables_drop_nothing(spark, texts, items):
     assert_rows(drop_contaminated(documents(spark, texts), benchmark(spark, items)), list(enumerate(texts)))

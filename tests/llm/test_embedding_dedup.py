@@ -38,10 +38,14 @@ def brute_force(rows):
 @pytest.mark.parametrize("tile_vectors", [2048, 60, 45])
 def test_components_equal_brute_force_on_odd_rows(spark, tile_vectors):
     chance = np.random.default_rng(5)
-    vectors = [(centre + chance.normal(0, 0.33, 16)).tolist() for centre in chance.normal(0, 1, (8, 16)) for _ in range(25)]
+    vectors = [
+        (centre + chance.normal(0, 0.33, 16)).tolist() for centre in chance.normal(0, 1, (8, 16)) for _ in range(25)
+    ]
     angles = np.cumsum([math.acos(0.9) + offset for offset in [-1e-9, -1e-9, 1e-9] * 3])
     vectors += [[math.cos(angle), math.sin(angle)] for angle in angles] + [vectors[0]] * 100
-    vectors += [[1e300, 1e300, 0.0], [1e-300, 1e-300, -0.0], [2.0, 2.0, 0.0], [0.0, 0.0], [0.0, 0.0], [], None, [1.0, None]]
+    vectors += [
+        [1e300, 1e300, 0.0], [1e-300, 1e-300, -0.0], [2.0, 2.0, 0.0], [0.0, 0.0], [0.0, 0.0], [], None, [1.0, None]
+    ]
     vectors += [[math.nan, 1.0], [math.inf, 1.0], [math.inf, 1.0]]
     rows = [*zip(chance.permutation(len(vectors)).tolist(), vectors, strict=True), (None, vectors[0])]
     rows.append(rows[3])

@@ -87,11 +87,14 @@ def test_classifiers_predict_held_out_labels_without_seeing_them(spark, sample_d
     scores = by_id(job(spark, sample_dir))
     assert all(scores[row["doc_id"]]["held_out"] == (row["doc_id"] in held_out) for row in marks)
     for wanted in (0, 1):
-        assert np.mean([scores[doc_id]["predicted"] == mark for doc_id, mark in held_out.items() if mark == wanted]) > 0.8
+        right = [scores[doc_id]["predicted"] == mark for doc_id, mark in held_out.items() if mark == wanted]
+        assert np.mean(right) > 0.8
 
     flipped = [row | {label: 1 - row[label]} if row["doc_id"] in held_out else row for row in marks]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    pq.write_table(
+        pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet"
+    )
     assert by_id(job(spark, str(tmp_path))) == scores
 
 

@@ -21,7 +21,9 @@ def reshared(sizes, weights, budget):
     full = set()
     while True:
         left = budget - sum(3 * sizes[source] for source in full)
-        shares = {s: left * weights[s] / sum(weights[o] for o in sizes if o not in full) for s in sizes if s not in full}
+        shares = {
+            s: left * weights[s] / sum(weights[o] for o in sizes if o not in full) for s in sizes if s not in full
+        }
         if not (over := {source for source, share in shares.items() if share > 3 * sizes[source]}):
             return shares | {source: 3 * sizes[source] for source in full}
         full |= over
@@ -65,14 +67,18 @@ def test_a_document_is_drawn_in_proportion_to_its_quality(spark):
 
 def test_prose_outweighs_junk(spark):
     texts = [(prose(random.Random(1), 80),), ("buy " * 80,), ("a$$$ b### c%%% " * 9,)]
-    good, *junk = (row[0] for row in spark.createDataFrame(texts, "text string").select(prose_quality(F.col("text"))).collect())
+    good, *junk = (
+        row[0] for row in spark.createDataFrame(texts, "text string").select(prose_quality(F.col("text"))).collect()
+    )
     assert good > 10 * max(junk)
 
 
 def test_the_mixed_corpus_repeats_and_drops_documents(spark):
     rows = [(1, "a", "w w"), (None, "a", "w"), (3, "a", None), (4, "b", "w " * 6)]
     mixed = mix_sources(corpus(spark, rows), {"a": 1})
-    assert_rows(mixed, [(doc_id, -1, epoch) for doc_id in (1, None) for epoch in (1, 2, 3)], "doc_id", "copies", "epoch")
+    assert_rows(
+        mixed, [(doc_id, -1, epoch) for doc_id in (1, None) for epoch in (1, 2, 3)], "doc_id", "copies", "epoch"
+    )
 
 
 def test_an_empty_table(spark):

@@ -16,7 +16,9 @@ CLASHING = ["row", "spans", "label", "kept", "size", "key"]
 
 def write_corpus(folder, rows, toxic, items) -> str:
     def write(name, **columns):
-        pq.write_table(pa.table({key: pa.array(*column) for key, column in columns.items()}), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.table({key: pa.array(*column) for key, column in columns.items()}), folder / f"{name}.parquet"
+        )
 
     ids, texts = [row[0] for row in rows], [row[1] for row in rows]
     write(
@@ -39,7 +41,9 @@ def test_each_stage_catches_its_cases_and_nothing_else(spark, tmp_path):
     toxic = {doc_id: int(doc_id % 5 == 4) for doc_id in texts}
     texts |= {doc_id: with_words(chance, texts[doc_id], ["nitwit", "blockhead"]) for doc_id in texts if toxic[doc_id]}
     item = prose(chance, 30)
-    texts |= {300: texts[0], 301: texts[1] + " more", 302: f"{prose(chance, 50)} {item}", 303: "Write to me@mail.example soon"}
+    texts |= {
+        300: texts[0], 301: texts[1] + " more", 302: f"{prose(chance, 50)} {item}", 303: "Write to me@mail.example soon"
+    }
     texts |= {304: None, 305: "", 306: prose(chance, 40_000), 307: "you blockhead. you nitwit"}
     folder = write_corpus(tmp_path, [*texts.items(), (2, texts[2]), (None, "no id")], toxic, [item])
 

@@ -20,7 +20,8 @@ def plain_identifiers(text):
         return [int(digit) for digit in re.findall("[0-9]", match)]
 
     def passes_luhn(match):
-        return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(match)[::-1])) % 10 == 0
+        weighted = (digit * (1 + place % 2) for place, digit in enumerate(digits(match)[::-1]))
+        return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -28,7 +29,9 @@ def plain_identifiers(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda match: 14 <= len(digits(match)) <= 19 and passes_luhn(match)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
     }
-    found = [(kind, *m.span()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])]
+    found = [
+        (kind, *m.span()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -51,7 +54,11 @@ def revealing_words(texts, policy):
     with_word, with_entity, together = defaultdict(set), defaultdict(set), defaultdict(set)
     for number, text in enumerate(texts):
         found = plain_identifiers(text)
-        free = [m for m in re.finditer(r"[^\W_]+", text) if not any(m.start() < end and start < m.end() for _, start, end in found)]
+        free = [
+            m
+            for m in re.finditer(r"[^\W_]+", text)
+            if not any(m.start() < end and start < m.end() for _, start, end in found)
+        ]
         for word in free:
             with_word[word[0].lower()].add(number)
         for _, start, end in found:
@@ -61,7 +68,8 @@ def revealing_words(texts, policy):
                 together[text[start:end].lower(), word[0].lower()].add(number)
     for (entity, word), both in together.items():
         p_entity, p_word, p_both = (len(held) / len(texts) for held in (with_entity[entity], with_word[word], both))
-        if len(both) >= policy.min_documents and math.log(p_both / p_entity / p_word) >= -policy.threshold * math.log(p_entity):
+        disclosure = math.log(p_both / p_entity / p_word) / -math.log(p_entity)
+        if len(both) >= policy.min_documents and disclosure >= policy.threshold:
             yield word
 
 
@@ -69,7 +77,10 @@ def revealing_words(texts, policy):
 def test_revealing_terms_equal_brute_force(spark, broadcast_terms):
     chance, policy = random.Random(9), Policy(threshold=0.7, context_words=6)
     people = [f"Name{n} of Town{n % 4} p{n}@mail.example" for n in range(8)] + ["Router 192.0.2.7 Attic"]
-    texts = [with_words(chance, prose(chance, 40), chance.choices(people, k=chance.choice([0, 0, 0, 1, 2]))) for _ in range(200)]
+    texts = [
+        with_words(chance, prose(chance, 40), chance.choices(people, k=chance.choice([0, 0, 0, 1, 2])))
+        for _ in range(200)
+    ]
     texts += ["Only name3 is here", "Town1 alone"]
     revealing = set(revealing_words(texts, policy))
     assert {"name3", "attic"} <= revealing and "of" not in revealing

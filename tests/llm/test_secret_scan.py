@@ -28,7 +28,9 @@ def test_patterns_are_recognized(value, patterns):
     assert [segment.pattern for segment in MODEL.cheapest(value)[1]] == patterns
 
 
-@given(st.lists(st.sampled_from(["key", "My", "1999", "asd", "aa", "İ", "7", "!"]), min_size=1, max_size=4).map("".join))
+@given(
+    st.lists(st.sampled_from(["key", "My", "1999", "asd", "aa", "İ", "7", "!"]), min_size=1, max_size=4).map("".join)
+)
 @settings(max_examples=60, deadline=None)
 def test_the_cost_is_the_least_of_all_segmentations(value):
     patterns = MODEL.patterns(value)

@@ -25,7 +25,9 @@ def test_the_kernel_equals_a_sum_over_all_subsequences():
         return {key: weight / np.linalg.norm(list(weights.values())) for key, weight in weights.items()}
 
     words = ["nitwit", "nixtwit", "a", "aaaaaaa", "blöckhead", "dim", "zzz"]
-    expected = [[sum(w * features(b).get(key, 0) for key, w in features(a).items()) ** 3 for b in INSULTS] for a in words]
+    expected = [
+        [sum(w * features(b).get(key, 0) for key, w in features(a).items()) ** 3 for b in INSULTS] for a in words
+    ]
     assert LandmarkKernel(INSULTS).matrix(words) == pytest.approx(np.array(expected), abs=1e-5)
 
 
@@ -54,7 +56,9 @@ def test_held_out_accuracy(spark, model):
 
 
 def test_disguised_insults_are_caught(spark, model):
-    disguised = ["N.I.T.W.I.T", "b l o c k h e a d", "block*head", "scounxdrel", "blockheaad", "clodpooll", "dim\u200bwit!!"]
+    disguised = [
+        "N.I.T.W.I.T", "b l o c k h e a d", "block*head", "scounxdrel", "blockheaad", "clodpooll", "dim\u200bwit!!"
+    ]
     assert min(scores(spark, model, [f"dabe mo {word} sathe" for word in disguised])) >= 0.5
 
 
