@@ -19,7 +19,9 @@ _JPEG_FRAMES = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 _JPEG_BARE = frozenset([0x01, *range(0xD0, 0xD9)])
 _JPEG_PAST_HEADERS = frozenset([0xD9, 0xDA])
 
-_INSPECTION = pa.struct({"verdict": pa.string(), "image_format": pa.string(), "width": pa.int32(), "height": pa.int32()})
+_INSPECTION = pa.struct(
+    {"verdict": pa.string(), "image_format": pa.string(), "width": pa.int32(), "height": pa.int32()}
+)
 
 
 class Inspection(NamedTuple):

@@ -40,7 +40,7 @@ def _log_units(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class TypeModel:
-    """``weights`` has a row per token and type: the type's ``prior``, its ``cost`` for any token, and this one's ``gain``."""
+    """Per token and type, ``weights`` has the type's ``prior``, its ``cost`` per token, and this token's ``gain``."""
 
     weights: DataFrame
 
@@ -55,7 +55,8 @@ class TypeModel:
             _log_units(F.sum(F.size("tokens") - 1) + _SMOOTHING * _NOMINAL_VOCABULARY).alias("cost"),
         )
         gain = F.when(F.col("token") == ":any", 0).otherwise(_log_units(1 + F.count("*") / _SMOOTHING))
-        gains = examples.select("type", F.explode("tokens").alias("token")).groupBy("type", "token").agg(gain.alias("gain"))
+        uses = examples.select("type", F.explode("tokens").alias("token"))
+        gains = uses.groupBy("type", "token").agg(gain.alias("gain"))
         return cls(lookup(gains, types, ["type"], "inner"))
 
     @classmethod
@@ -64,7 +65,8 @@ class TypeModel:
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_type`` to one row per listing; null only if the model has seen no type."""
-        votes = self.weights.groupBy("token").agg(F.collect_list(F.struct("type", "prior", "cost", "gain")).alias("votes"))
+        vote = F.struct("type", "prior", "cost", "gain")
+        votes = self.weights.groupBy("token").agg(F.collect_list(vote).alias("votes"))
         tokens = listings.select("listing_id", _tokens().alias("tokens"))
         tokens = tokens.select("listing_id", (F.size("tokens") - 1).alias("length"), F.explode("tokens").alias("token"))
         best = (

@@ -95,7 +95,8 @@ def save_images(images: DataFrame, image_root: str) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_OUTCOME))
     def save_bodies(paths: pa.Array, bodies: pa.Array) -> pa.Array:
         store = _ImageStore(image_root)
-        return pa.array([store.save(path.as_py(), body.as_py) for path, body in zip(paths, bodies, strict=True)], _OUTCOME)
+        loads = [body.as_py for body in bodies]
+        return pa.array(list(map(store.save, paths.to_pylist(), loads)), _OUTCOME)
 
     outcome = save_bodies.asNondeterministic()(F.when(F.isnull("reject_reason"), _safe_path()), "body")
     figures = {name: F.col("outcome")[name] for name in ("bytes", "checksum")}

@@ -106,11 +106,12 @@ def crawl(
         )
         store.once(run.step("requests"), lambda: Changes(append={"failed_requests": _failed_requests(feeds, run)}))
         run_stages(run, feeds.root)
+    added = run.added_rows()
     if "asset_fetches" not in feeds:
-        return run.added_rows().withColumn("checksum", F.lit(None).cast("string"))
+        return added.withColumn("checksum", F.lit(None).cast("string"))
     saved = feeds.read("asset_fetches", "asset_path string")
     saved = saved.selectExpr("'listing_asset' AS table_name", "asset_path AS detail", "checksum")
-    return run.added_rows().join(saved, ["table_name", "detail"], "left").select("table_name", "row_key", "detail", "checksum")
+    return added.join(saved, ["table_name", "detail"], "left").select(*added.columns, "checksum")
 
 
 def crawl_and_ingest(

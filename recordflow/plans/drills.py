@@ -85,7 +85,8 @@ def ingest_abort_log(
     run_stages(started(second_from), data_dir, lambda pages: pages.where(run_no == 1), after_stage=stop_before_images)
     run_stages(started(third_from), data_dir, lambda pages: pages.where(run_no == 2), last_stage="images")
     run_stages(started(DEFAULT_RUN_TIME), data_dir, lambda pages: pages.where(run_no == 3))
-    return reduce(DataFrame.unionByName, (_outcome(started(time)) for time in (second_from, third_from, DEFAULT_RUN_TIME)))
+    runs = map(started, (second_from, third_from, DEFAULT_RUN_TIME))
+    return reduce(DataFrame.unionByName, map(_outcome, runs))
 
 
 def _outcome(run: IngestRun) -> DataFrame:

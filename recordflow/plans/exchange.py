@@ -72,9 +72,10 @@ def import_history(spark: SparkSession, csv_dir: str, store_dir: str) -> DataFra
     ``listing_version_import_rejects``. A file with another header fails the import.
     """
     # The reader hands an empty field over as its text for null, which must therefore be one that no value has.
-    options = {"multiLine": "true", "enforceSchema": "false", "nullValue": uuid4().hex, "columnNameOfCorruptRecord": "torn"}
-    reader = spark.read.schema(", ".join(f"{name} string" for name in [*_CSV_COLUMNS, "torn"])).options(**_CSV, **options)
-    texts = reader.csv(csv_dir).withColumn("file", F.col("_metadata.file_name"))
+    reader = spark.read.options(**_CSV, nullValue=uuid4().hex, multiLine=True, enforceSchema=False)
+    all_text = ", ".join(f"{name} string" for name in [*_CSV_COLUMNS, "torn"])
+    texts = reader.csv(csv_dir, all_text, columnNameOfCorruptRecord="torn")
+    texts = texts.withColumn("file", F.col("_metadata.file_name"))
     texts = computed_once(texts, {"point": parse_point(F.col("location"))})
     typed = {name: F.col(name).try_cast(kind) for name, kind in _HISTORY.columns.items() if name not in POINT}
     reason = (

@@ -76,7 +76,8 @@ def image_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ``verdict`` is the first that applies of 'no_answer', 'http_error', 'empty', 'not_image', 'broken' and 'ok'.
     """
-    judged = read_table(spark, data_dir, "image_responses").withColumn("found", judge_response(F.col("status"), F.col("body")))
+    responses = read_table(spark, data_dir, "image_responses")
+    judged = responses.withColumn("found", judge_response(F.col("status"), F.col("body")))
     return judged.select("download_id", "found.*").distinct()
 
 
@@ -118,7 +119,7 @@ def asset_download_store(
     image_root: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Like ``download_missing_images``, but with the answers recorded in ``image_responses`` instead of new requests."""
+    """Like ``download_missing_images``, but from the answers that ``image_responses`` recorded."""
     store = open_store(spark, data_dir, out_dir, "listing_asset")
     return _store_missing_images(store, data_dir, image_root, run_time, RecordedSite(spark, data_dir).save_images)
 

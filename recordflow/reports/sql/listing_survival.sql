@@ -11,12 +11,12 @@ seen AS (
     GROUP BY listing_id, last_deal, spell
 ),
 spells AS (
-    SELECT deal_type, last_seen + INTERVAL 360 HOURS < (SELECT max(observed_at) FROM listing_records) AS gone,
-           if(since < first_seen AND first_seen - INTERVAL 360 HOURS <= (SELECT min(observed_at) FROM listing_records),
-              since, first_seen) AS began,
+    SELECT deal_type, last_seen + INTERVAL 360 HOURS < feed_end AS gone,
+           if(since < first_seen AND first_seen - INTERVAL 360 HOURS <= feed_start, since, first_seen) AS began,
            (epoch_us(first_seen) - epoch_us(began)) // 604800000000 AS entry,
            (epoch_us(last_seen) - epoch_us(began)) // 604800000000 AS weeks
-    FROM seen LEFT JOIN (SELECT listing_id, min(created_at) AS since FROM listing_version GROUP BY ALL) USING (listing_id)
+    FROM (SELECT min(observed_at) AS feed_start, max(observed_at) AS feed_end FROM listing_records), seen
+    LEFT JOIN (SELECT listing_id, min(created_at) AS since FROM listing_version GROUP BY ALL) USING (listing_id)
 ),
 steps AS (
     SELECT w.deal_type, w.weeks, count(*) AS at_risk, count(*) FILTER (s.gone AND s.weeks = w.weeks) AS ended

@@ -156,7 +156,8 @@ class Store:
         """
         parts = [part for entry in self._log if entry["step"].startswith(step_prefix) and (part := _part(entry, table))]
         current = self.locate(table)
-        written = Written([path for part in parts for path in part["paths"]], parts[-1]["ddl"] if parts else current.ddl)
+        ddl = parts[-1]["ddl"] if parts else current.ddl
+        written = Written([path for part in parts for path in part["paths"]], ddl)
         freed = [path for path in written.without(current).paths if not files.exists(self.spark, path)]
         return written.without(Written(freed, written.ddl)).read(self.spark)
 
@@ -202,7 +203,7 @@ class Store:
         if step not in self.steps:
             self.commit(step, work() | Changes(facts={"covers": covers} if covers else {}))
         elif covers and self.steps[step].get("covers", covers) != covers:
-            raise InputChangedError(f"{step} in {self.root} was done on other input; apply new rows as a run of their own")
+            raise InputChangedError(f"{step} in {self.root} had other input; give new rows a run of their own")
         else:
             logger.info("skipping %s, which is already in %s", step, self.root)
 

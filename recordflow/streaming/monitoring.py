@@ -92,7 +92,7 @@ def stream_area_activity(
 
 
 def _joined_up(stretches: DataFrame) -> DataFrame:
-    """Join each job's stretches into sessions. Returns those with a new stretch, and the stored ones they ``absorb``."""
+    """Join each job's stretches into sessions. Returns the changed ones, with the stored ones they ``absorb``."""
     order = KeyedOrder(stretches, ["job_name"], ["session_start", "stored"])
     opens = F.coalesce(F.col("session_start") - F.col("reached") > interval(SESSION_GAP), F.lit(True))
     numbered = order.scan(order.scan(stretches, reached=earlier_max(F.col("session_end"))), number=running_sum(opens))
@@ -125,7 +125,8 @@ def follow_crawl_sessions(store: Store, records: DataFrame, every: str | None =
         if sessions.name in store:
             stored = sessions.read()
             if is_large(stored):
-                first, last = _time_span(stretches.selectExpr("explode(array(session_start, session_end))"), SESSION_GAP)
+                times = stretches.select(F.explode(F.array("session_start", "session_end")))
+                first, last = _time_span(times, SESSION_GAP)
                 stored = stored.where((F.col("session_end") >= first) & (F.col("session_start") <= last))
             stretches = stretches.unionByName(stored.withColumn("stored", F.lit(True)))
         changed = materialize(_joined_up(stretches))

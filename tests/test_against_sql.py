@@ -13,6 +13,8 @@ from tests.support import assert_matches_sql, frames_written, plan_of, splitting
 
 SQL_FILES = {path.stem: path for path in sorted(Path(recordflow.__file__).parent.glob("*/sql/*.sql"))}
 SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+# What these queries look for first occurs in the larger sample.
+RARE_FINDINGS = ["stale_assets"]
 
 
 def _query(name: str) -> Callable:
@@ -50,7 +52,7 @@ def on_odd_rows(request, spark, odd_dir):
         return _run_selected(request, "test_odd_rows_with_hot_keys_split", spark, odd_dir)
 
 
-@pytest.mark.parametrize("name", SQL_FILES)
+@pytest.mark.parametrize("name", [name for name in SQL_FILES if name not in RARE_FINDINGS])
 def test_sample_tables(name, on_sample, sample_dir):
     rows, plan = on_sample[name].result()
     assert rows.num_rows
@@ -59,6 +61,14 @@ def test_sample_tables(name, on_sample, sample_dir):
         assert slow_operator not in plan
 
 
+@pytest.mark.parametrize("name", RARE_FINDINGS)
+def test_larger_sample_tables(name, spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    result = _query(name)(spark, folder)
+    assert not result.isEmpty() and not any(slow in plan_of(result) for slow in SLOW_OPERATORS)
+    assert_matches_sql(result, SQL_FILES[name].read_text(), folder)
+
+
 def test_no_written_frame_has_a_slow_operator(sample_run):
     assert [plan for plan in map(plan_of, sample_run[1]) if any(slow in plan for slow in SLOW_OPERATORS)] == []
 

@@ -81,13 +81,17 @@ def test_a_recorded_site_answers_only_what_it_recorded(spark, tmp_path):
         2: [None, None, card_html("given up")],
         3: ["no cards", card_html("never asked for")],
     }
-    pages = [{"page_no": no, "html": html, "observed_at": after(hours=n)} for no in loads for n, html in enumerate(loads[no])]
+    pages = [
+        {"page_no": no, "html": html, "observed_at": after(hours=n)} for no in loads for n, html in enumerate(loads[no])
+    ]
     folder = write_tables(
         tmp_path,
         search_pages=pages[::-1],
         detail_pages=[{"url": "/offer/a", "html": gallery_html(*urls)} for urls in (["old"], ["x", "cut"])],
         geocode_responses=[{"lng": 0.5, "lat": 0.25, "body": body} for body in (answer_body(), "<html>")],
-        image_responses=[{"asset_url": url, "status": 200, "body": gif()[:size]} for url, size in (("x", 99), ("cut", 9))],
+        image_responses=[
+            {"asset_url": url, "status": 200, "body": gif()[:size]} for url, size in (("x", 99), ("cut", 9))
+        ],
     )
     for _ in range(2):
         added = crawl_and_ingest(spark, folder, str(tmp_path / "out"), end_page=5)

@@ -21,7 +21,12 @@ TEXTS += ["e\u0301 é 😀\u2028", "\ufeffx", "\t", '\\"', 'x",', "007", "long "
 def test_awkward_versions_survive_two_round_trips(spark, tmp_path):
     history = [
         {"listing_id": text or "", "version_no": number, "title": text, "locality_code": text, "living_area": "1.5"}
-        | {"lng": 1e-300 * 7**number, "lat": -1 / 3, "price": -(2**63), "created_at": datetime(2024, 3, 10, 2, 30, 0, number)}
+        | {
+            "lng": 1e-300 * 7**number,
+            "lat": -1 / 3,
+            "price": -(2**63),
+            "created_at": datetime(2024, 3, 10, 2, 30, 0, number),
+        }
         for number, text in enumerate(TEXTS)
     ]
     folder, first = write_tables(tmp_path, listing_version=history), str(tmp_path / "first")
@@ -30,13 +35,15 @@ def test_awkward_versions_survive_two_round_trips(spark, tmp_path):
         imported = exchange.history_wkt_exchange(spark, folder, first)
     assert_rows(imported, tuples(stored), *stored.columns)
     assert_rows(exchange.history_wkt_exchange(spark, f"{first}/store"), tuples(imported))
-    other_reader = f"SELECT version_no, title FROM read_csv('{first}/csv/*.csv', allow_quoted_nulls = false, escape = '\"')"
-    assert sorted(duckdb.sql(other_reader).fetchall()) == list(enumerate(TEXTS))
+    other_reader = duckdb.read_csv(f"{first}/csv/*.csv", allow_quoted_nulls=False, escapechar='"')
+    assert sorted(other_reader.select("version_no, title").fetchall()) == list(enumerate(TEXTS))
 
 
 def test_incomplete_points_come_back_null(spark, tmp_path):
     pins = [(1.5, -200.0), (None, 1.0), (math.nan, 1.0), (1.0, math.inf)]
-    history = [{"listing_id": "a", "version_no": number, "lng": lng, "lat": lat} for number, (lng, lat) in enumerate(pins)]
+    history = [
+        {"listing_id": "a", "version_no": number, "lng": lng, "lat": lat} for number, (lng, lat) in enumerate(pins)
+    ]
     imported = exchange.history_wkt_exchange(spark, write_tables(tmp_path, listing_version=history))
     assert_rows(imported, [("POINT(1.5 -200.0)", 1.5, -200.0)] + [(None, None, None)] * 3, "location", "lng", "lat")
 
@@ -46,7 +53,9 @@ def test_bad_csv_rows_are_set_aside(spark, tmp_path):
     header = next((tmp_path / "csv").glob("*.csv")).read_text()
 
     def line(**values) -> str:
-        return ",".join(({"listing_id": "a", "version_no": "1"} | values).get(name, "") for name in header.strip().split(","))
+        return ",".join(
+            ({"listing_id": "a", "version_no": "1"} | values).get(name, "") for name in header.strip().split(",")
+        )
 
     cases = {
         line(version_no="2", price="cheap"): "bad_value",
@@ -58,14 +67,17 @@ def test_bad_csv_rows_are_set_aside(spark, tmp_path):
         line(version_no="6") + ",more": "bad_row",
     }
     (tmp_path / "csv" / "more.csv").write_text(header + "\n".join([line(), *cases]))
-    assert tuples(exchange.import_history(spark, str(tmp_path / "csv"), str(tmp_path / "store")), "version_no") == [(1,)]
+    imported = exchange.import_history(spark, str(tmp_path / "csv"), str(tmp_path / "store"))
+    assert tuples(imported, "version_no") == [(1,)]
     rejects = Store(spark, str(tmp_path / "store")).read("listing_version_import_rejects")
     assert_rows(rejects, [(reason,) for reason in cases.values()], "reject_reason")
 
 
 def test_localities_survive_the_round_trip(spark, sample_dir, tmp_path):
     exchange.boundary_geojson_exchange(spark, sample_dir, str(tmp_path))
-    assert_rows(Store(spark, f"{tmp_path}/store").read("locality_dim"), tuples(read_table(spark, sample_dir, "locality_dim")))
+    assert_rows(
+        Store(spark, f"{tmp_path}/store").read("locality_dim"), tuples(read_table(spark, sample_dir, "locality_dim"))
+    )
 
 
 def test_odd_boundaries_and_bad_features(spark, tmp_path):

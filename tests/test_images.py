@@ -41,7 +41,9 @@ def test_verdicts(spark, tmp_path):
 
 
 def test_only_whole_recorded_images_are_stored_and_the_others_asked_for_again(spark, tmp_path):
-    answers = [("good", 500, None), ("good", 200, png()), ("cut", 200, png()), ("cut", 200, png()[:-1]), ("moved", 301, png())]
+    answers = [
+        ("good", 500, None), ("good", 200, png()), ("cut", 200, png()), ("cut", 200, png()[:-1]), ("moved", 301, png())
+    ]
     folder = write_tables(
         tmp_path,
         listing_records=[{"listing_id": "a", "asset_urls": ["cut", "good", "moved", "unknown"]}],
@@ -50,7 +52,8 @@ def test_only_whole_recorded_images_are_stored_and_the_others_asked_for_again(sp
     refused = [("cut", "broken"), ("moved", "http_error"), ("unknown", "not_recorded")]
     assert_rows(asset_download_store(spark, folder, folder), [("good", None), *refused], "asset_url", "reject_reason")
     ((path,),) = tuples(Store(spark, folder).read("listing_asset"), "asset_path")
-    assert {file: file.read_bytes() for file in Path(folder).glob("images/*/*")} == {Path(folder, "images", path): png()}
+    saved = {file: file.read_bytes() for file in Path(folder).glob("images/*/*")}
+    assert saved == {Path(folder, "images", path): png()}
     assert_rows(asset_download_store(spark, folder, folder), refused, "asset_url", "reject_reason")
 
 

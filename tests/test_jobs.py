@@ -77,7 +77,9 @@ def test_a_grown_feed_is_applied_or_refused_but_never_skipped(spark, tmp_path, o
 
 def test_what_an_append_shuffles_does_not_grow_with_the_depth_of_the_history(spark, tmp_path, out, at_scale):
     deep = [{"listing_id": key, "version_no": number, "price": number} for key in "abc" for number in range(1, 500)]
-    versioning.version_append(spark, write_tables(tmp_path, listing_version=deep, listing_records=sightings("a", {})), out)
+    versioning.version_append(
+        spark, write_tables(tmp_path, listing_version=deep, listing_records=sightings("a", {})), out
+    )
     later = write_tables(tmp_path / "later", listing_records=sightings("a", {}, {"price": 2}))
     with frames_written() as written:
         assert tuples(versioning.version_append(spark, later, out, after(weeks=1)), "version_no") == [(501,)]

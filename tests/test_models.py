@@ -150,7 +150,9 @@ def test_relistings_are_scored_whatever_is_remeasured_reworded_or_missing(spark,
     changes = [{"living_area": "81"}, {"living_area": None}, {"living_area": "79", "property_type": None}, {}]
     history, later, reviews = [], [], []
     for number in range(120):
-        home = {"property_type": "House", "title": f"villa no{number}", "living_area": "80", "lng": number / 500, "lat": 1.0}
+        home = {
+            "property_type": "House", "title": f"villa no{number}", "living_area": "80", "lng": number / 500, "lat": 1.0
+        }
         moved = {"title": f"chalet by{number}", "lat": 1.00045} if changes[number % 4] else {"lng": None, "lat": None}
         history.append(home | {"listing_id": f"{number}-old", "version_no": 1})
         later.append(home | moved | changes[number % 4] | {"listing_id": f"{number}-new"})

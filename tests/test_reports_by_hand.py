@@ -12,8 +12,12 @@ def test_images_stored_under_an_escaped_address_are_traced_and_not_stale(spark,
     paths = [f"a/{sha1(spelling.encode()).hexdigest()}.jpg" for spelling in spellings]
     folder = write_tables(
         tmp_path,
-        listing_asset=[{"listing_id": "a", "asset_no": no, "asset_path": path} for no, path in enumerate([*paths, None])],
-        listing_records=[{"listing_id": "a", "asset_urls": urls} for urls in (["gone.jpg"], ["baño 1%.jpg", "{x}[|].jpg"])],
+        listing_asset=[
+            {"listing_id": "a", "asset_no": no, "asset_path": path} for no, path in enumerate([*paths, None])
+        ],
+        listing_records=[
+            {"listing_id": "a", "asset_urls": urls} for urls in (["gone.jpg"], ["baño 1%.jpg", "{x}[|].jpg"])
+        ],
     )
     assert tuples(galleries.stale_assets(spark, folder), "asset_no") == [(3,), (4,)]
     assert tuples(galleries.asset_path_reconcile(spark, folder)) == [
@@ -32,17 +36,25 @@ def test_every_kind_of_suspect_pin(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         listing_version=[{"listing_id": name, "version_no": 1, "lng": x, "lat": y} for name, (x, y) in spots.items()],
-        locality_dim=[{"region_code": "1", "district_code": "1", "locality_code": "1", "boundary": [[square(5, 1, 1)]]}],
+        locality_dim=[
+            {"region_code": "1", "district_code": "1", "locality_code": "1", "boundary": [[square(5, 1, 1)]]}
+        ],
+    )
+    assert_rows(
+        pins.suspect_pins(spark, folder), [(name, name) for name in spots if name != "fine"], "listing_id", "verdict"
     )
-    assert_rows(pins.suspect_pins(spark, folder), [(name, name) for name in spots if name != "fine"], "listing_id", "verdict")
 
 
 def test_a_listing_that_was_on_the_market_before_the_feed_enters_at_its_age(spark, tmp_path):
     weeks_seen = {"old": [0, 1, 2], "brief": [0, 1], "lasting": range(13), "returning": [5, 6]}
     folder = write_tables(
         tmp_path,
-        listing_records=[{"listing_id": key, "observed_at": after(weeks=n)} for key in weeks_seen for n in weeks_seen[key]],
-        listing_version=[{"listing_id": key, "version_no": 1, "created_at": after(weeks=-8)} for key in ("old", "returning")],
+        listing_records=[
+            {"listing_id": key, "observed_at": after(weeks=n)} for key in weeks_seen for n in weeks_seen[key]
+        ],
+        listing_version=[
+            {"listing_id": key, "version_no": 1, "created_at": after(weeks=-8)} for key in ("old", "returning")
+        ],
     )
     expected = [(None, 1, 3, 2, 1 / 3), (None, 10, 2, 1, 1 / 6), (None, 12, 1, 0, 1 / 6)]
     assert_rows(market.listing_survival(spark, folder), expected)

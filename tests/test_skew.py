@@ -72,7 +72,9 @@ def test_scans_equal_plain_windows(skewed, at_scale):
 def test_keys_that_are_not_hot_are_shuffled_once_and_pass_each_window_once(skewed, at_scale):
     order = ordered.KeyedOrder(skewed, ["key"], ["id"])
     with frames_written() as saved:
-        linked = order.scan(order.scan(skewed, place=ordered.place()).where("value > 0"), before=ordered.previous("place"))
+        linked = order.scan(
+            order.scan(skewed, place=ordered.place()).where("value > 0"), before=ordered.previous("place")
+        )
     source = Path(skewed.inputFiles()[0]).parent.name
     with session_settings(skewed.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
         cold_side = plan_of(linked).partition(source)[0]

@@ -116,7 +116,9 @@ def test_compaction_merges_small_files_and_keeps_rows_and_origins(spark, store):
     assert compacted.last_change("region_dim") == store.last_change("region_dim") == len(compacted.log) - 1
     assert large.path in compacted.locate("region_dim").paths
     assert upkeep.store_log(spark, store.root).first().step.startswith("compact/region_dim")
-    assert tuples(upkeep.replaced_files(spark, store.root)) == [file[:2] for file in files.data_files(spark, paths[1:3])]
+    assert tuples(upkeep.replaced_files(spark, store.root)) == [
+        file[:2] for file in files.data_files(spark, paths[1:3])
+    ]
 
 
 def test_a_keyed_table_rewrites_only_the_files_that_an_update_touches(spark, tmp_path, at_scale):
