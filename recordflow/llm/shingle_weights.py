@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +22,37 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.arrays import as_lists, mix, owners, pack, ranges, run_starts, runs, unpack, unpack_all
 from recordflow.llm.frames import corpus_size
+from recordflow.llm.parcels import MAX_FAN_OUT, PARCELS, Parcel, Route, as_parcels, at_each_address
 from recordflow.llm.texts import SPACE, Chars, chunks, true_spans, whole_text
 
 # The text of one block, and that whose postings one bucket gets. This bounds a task's memory.
 BLOCK_BYTES = 6 << 20
 
-_POSTINGS = "bucket long, block long, postings binary"
-_POSTINGS_ARROW = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "postings": pa.binary()})
 _VECTORS = """doc_id long, digest binary, n_shingles long, shared_weight double, own_weight double,
               shingles array<long>, weights array<double>"""
 
 
+class _Postings(NamedTuple):
+    """How often each shingle stands in a row of a block, and how many documents are known to hold it."""
+
+    shingle: np.ndarray
+    block: np.ndarray
+    row: np.ndarray
+    frequency: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def received(cls, contents: pa.ChunkedArray) -> "_Postings":
+        return cls(*unpack_all(contents)[0])
+
+    def take(self, places: np.ndarray | slice) -> "_Postings":
+        return _Postings(*(values[places] for values in self))
+
+    def sent_to(self, addresses: np.ndarray) -> list[Parcel]:
+        order = np.argsort(addresses, kind="stable")
+        return [(addresses[order[part.start]], pack(*self.take(order[part]))) for part in runs(addresses[order])]
+
+
 def inverse_document_frequency(holders, documents: int):
     """Smoothed, so that a shingle which every document holds still counts."""
     return 1 + np.log((1 + documents) / (1 + holders))
@@ -52,8 +73,8 @@ def _shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[ranges(firsts, slots - width + 1)], slots - width + 1
 
 
-def _block_postings(docs: pa.RecordBatch, width: int, buckets: int) -> Iterator[tuple[int | None, bytes]]:
-    """What a block sends to each bucket, and, under ``None``, what it keeps for itself."""
+def _block_postings(docs: pa.RecordBatch, block: int, width: int) -> tuple[_Postings, bytes]:
+    """What a block sends out, and what it keeps: its documents, and the further postings of each shingle."""
     parts = [_shingles(docs["text"][rows].to_pylist(), width) for rows in chunks(docs["text"])]
     shingle, lengths = map(np.concatenate, zip(*parts, strict=True))
     order = np.argsort(shingle, kind="stable")
@@ -61,44 +82,54 @@ def _block_postings(docs: pa.RecordBatch, width: int, buckets: int) -> Iterator[
     firsts = run_starts(shingle, row)
     shingle, row, frequency = shingle[firsts], row[firsts], np.diff(firsts, append=len(order)).astype(np.int32)
     leads = run_starts(shingle)
-    yield None, pack(docs["doc_id"].to_numpy(), lengths, *(np.delete(part, leads) for part in (shingle, row, frequency)))
-    sent = shingle[leads], row[leads], frequency[leads], np.diff(leads, append=len(shingle)).astype(np.int32)
-    bucket = (sent[0] >> 32) * buckets >> 32
-    for part in runs(bucket):
-        yield int(bucket[part.start]), pack(*(values[part] for values in sent))
+    holders = np.diff(leads, append=len(shingle)).astype(np.int32)
+    sent = _Postings(shingle[leads], np.full(len(leads), block), row[leads], frequency[leads], holders)
+    further = (np.delete(values, leads) for values in (shingle, row, frequency))
+    return sent, pack(docs["doc_id"].to_numpy(), lengths, *further)
 
 
-def _send_postings(width: int, buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]):
+def _send_postings(width: int, route: Route, block_bytes: int, batches: Iterator[pa.RecordBatch]):
     numbers = count((TaskContext.get().partitionId() << 32) + 1)
     for batch in batches:
         for rows, block in zip(chunks(batch["text"], block_bytes), numbers, strict=False):
-            targets, postings = zip(*_block_postings(batch[rows], width, buckets), strict=True)
-            targets = [-block if target is None else target for target in targets]
-            yield pa.record_batch([targets, [block] * len(targets), postings], _POSTINGS_ARROW)
-
-
-def _count_bucket(table: pa.Table) -> pa.Table:
-    """Answer each block with those of its postings that several documents hold. Negative buckets pass through."""
-    bucket = table["bucket"][0].as_py()
-    if bucket < 0:
-        return table
-    (shingle, row, frequency, in_block), sizes = unpack_all(table["postings"])
-    number = np.unique(shingle, return_inverse=True)[1]
-    holders = np.bincount(number, in_block).astype(np.int64)[number]
-    shared = np.flatnonzero(holders > 1)
-    block = np.repeat(table["block"].to_numpy(), sizes)[shared]
-    answers = [pack(*(values[shared[part]] for values in (shingle, row, frequency, holders))) for part in runs(block)]
-    return pa.table([[bucket] * len(answers), block[run_starts(block)], answers], _POSTINGS_ARROW)
-
-
-def _block_vectors(table: pa.Table, documents: int) -> pa.Table:
-    postings = table.sort_by("bucket")["postings"]
-    doc_ids, lengths, kept_shingle, kept_row, kept_frequency = unpack(postings[0].as_py())
-    (shingle, row, frequency, holders), _ = unpack_all(postings[1:])
-    holders = np.append(holders, holders[np.searchsorted(shingle, kept_shingle)])
-    shingle, row = np.append(shingle, kept_shingle).view(np.int64), np.append(row, kept_row)
+            postings, kept = _block_postings(batch[rows], block, width)
+            addresses = route.next_addresses(0, int(postings.shingle.sum()), postings.shingle)
+            yield as_parcels([(-block, kept), *postings.sent_to(addresses)])
+
+
+def _exchange(parcels: DataFrame, route: Route) -> DataFrame:
+    """Take the postings to their shingles' buckets, and those that several documents hold back to their blocks."""
+
+    def outward(leg: int, address: int, contents: pa.ChunkedArray) -> list[Parcel]:
+        postings = _Postings.received(contents)
+        return postings.sent_to(route.next_addresses(leg, address, postings.shingle))
+
+    def homeward(leg: int, address: int, contents: pa.ChunkedArray) -> list[Parcel]:
+        postings = _Postings.received(contents)
+        if leg == 0:
+            number = np.unique(postings.shingle, return_inverse=True)[1]
+            holders = np.bincount(number, postings.holders).astype(np.int64)[number]
+            postings = postings._replace(holders=holders).take(holders > 1)
+        if leg == route.legs - 1:
+            return postings.sent_to(postings.block)
+        return postings.sent_to(route.next_addresses(leg, address, mix(postings.block.view(np.uint64))))
+
+    for leg in range(1, route.legs):
+        parcels = at_each_address(parcels, partial(outward, leg))
+    for leg in range(route.legs):
+        parcels = at_each_address(parcels, partial(homeward, leg))
+    return parcels
+
+
+def _block_vectors(parcels: pa.Table, documents: int) -> pa.Table:
+    contents = parcels.sort_by("address")["content"]
+    doc_ids, lengths, further_shingle, further_row, further_frequency = unpack(contents[0].as_py())
+    shingle, _, row, frequency, holders = _Postings.received(contents[1:])
+    order = np.argsort(shingle)
+    holders = np.append(holders, holders[order[np.searchsorted(shingle[order], further_shingle)]])
+    shingle, row = np.append(shingle, further_shingle).view(np.int64), np.append(row, further_row)
     order = np.lexsort((shingle, row))
-    shingle, row, frequency = shingle[order], row[order], np.append(frequency, kept_frequency)[order]
+    shingle, row, frequency = shingle[order], row[order], np.append(frequency, further_frequency)[order]
     weight = frequency * inverse_document_frequency(holders[order], documents)
 
     firsts = run_starts(row)
@@ -120,7 +151,9 @@ def _block_vectors(table: pa.Table, documents: int) -> pa.Table:
     return pa.table(columns)
 
 
-def shared_shingle_vectors(docs: DataFrame, width: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def shared_shingle_vectors(
+    docs: DataFrame, width: int, block_bytes: int = BLOCK_BYTES, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """The TF-IDF vector of each document that shares a shingle of ``width`` lower-cased words with another.
 
     ``shingles`` are the ascending hashes of the shared ones and ``weights`` theirs, which add up to
@@ -129,13 +162,12 @@ def shared_shingle_vectors(docs: DataFrame, width: int, block_bytes: int = BLOCK
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text")).dropna()
     documents, size = corpus_size(texts)
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
+    route = Route.to(buckets, max_fan_out)
 
-    def weigh_block(table: pa.Table) -> pa.Table:
-        return _block_vectors(table, documents) if len(table) > 1 else pa.table({})
+    def weigh_block(parcels: pa.Table) -> pa.Table:
+        return _block_vectors(parcels, documents) if len(parcels) > 1 else pa.table({})
 
-    # Sorted rows give a retried task the same blocks, which answers from its first attempt may refer to.
-    postings = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
-        partial(_send_postings, width, buckets, block_bytes), _POSTINGS
-    )
-    answers = postings.groupBy("bucket").applyInArrow(_count_bucket, _POSTINGS)
-    return answers.groupBy("block").applyInArrow(weigh_block, _VECTORS)
+    # Sorted rows give a retried task the same blocks, which answers to its first attempt may refer to.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    answers = _exchange(in_order.mapInArrow(partial(_send_postings, width, route, block_bytes), PARCELS), route)
+    return answers.withColumn("block", F.abs("address")).groupBy("block").applyInArrow(weigh_block, _VECTORS)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.arrays import as_lists, from_lists, mix, offsets
 from recordflow.llm.frames import settle, without_documents
+from recordflow.llm.parcels import MAX_FAN_OUT
 from recordflow.llm.shingle_weights import BLOCK_BYTES, shared_shingle_vectors
 from recordflow.operators.components import connected_components, smallest_reachable
 from recordflow.operators.ordered import first_per_key
@@ -171,12 +172,13 @@ def near_duplicate_classes(
     bands: int = 20,
     rows_per_band: int = 5,
     block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
     tile_entries: int = TILE_ENTRIES,
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, ``class_id`` (the smallest doc_id of its class) and ``kept`` (they agree).
 
     Words are parted by white space and lower-cased. With the default bands, a pair at similarity 0.8
-    shares one with probability 0.9996.
+    shares one with probability 0.9996. The last three settings size the work and do not affect the result.
 
     Texts are read whole. One with fewer words than a shingle is a single shingle, so null, empty and
     blank texts form one class. Repeated rows count as copies in the frequencies and get equal results.
@@ -186,7 +188,7 @@ def near_duplicate_classes(
         raise ValueError("threshold must be above 0 and at most 1")
     # No similarity can exceed the share of a document's weight that other documents hold too.
     may_match = F.col("shared_weight") >= threshold * (F.col("shared_weight") + F.col("own_weight"))
-    candidates = settle(shared_shingle_vectors(docs, shingle_words, block_bytes).where(may_match))
+    candidates = settle(shared_shingle_vectors(docs, shingle_words, block_bytes, max_fan_out).where(may_match))
     vectors = settle(first_per_key(candidates, ["digest"], ["doc_id"]))
 
     members = _bucket_members(vectors, bands, rows_per_band)

@@ -56,7 +56,14 @@ def rows():
     texts += [track[start : start + 150] for start in range(0, 450, 9)]
     for original in (words(chance, chance.randint(3, 300)) for _ in range(30)):
         texts += [edited(chance, original, chance.randint(0, 3)) for _ in range(chance.randint(1, 4))]
-    texts += [long_text, edited(chance, long_text, 40), long_text[:25_000] + words(chance, 25_000), base * 3, ["ha"] * 90, ["ha"] * 99]
+    texts += [
+        long_text,
+        edited(chance, long_text, 40),
+        long_text[:25_000] + words(chance, 25_000),
+        base * 3,
+        ["ha"] * 90,
+        ["ha"] * 99,
+    ]
     texts = [*map(" ".join, texts), "\n".join(base).upper(), "", None, " \n", "one", "One", "one two"]
     ids = chance.sample(range(-5000, 5000), len(texts))
     return [*zip(ids, texts, strict=True), (None, texts[0]), (ids[-1], texts[-1])]
@@ -69,12 +76,14 @@ def test_classes_equal_brute_force_on_odd_rows(spark, rows):
 
 
 def test_small_blocks_tiles_and_split_keys_change_nothing(spark, rows, at_scale):
-    classes = near_duplicate_classes(documents(spark, rows), block_bytes=30_000, tile_entries=2_000)
+    classes = near_duplicate_classes(documents(spark, rows), block_bytes=30_000, max_fan_out=4, tile_entries=2_000)
     assert_rows(classes, brute_force(rows))
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
-    docs = documents(spark, [(3, "a b"), (2, "a b"), (2, "a b"), (5, "c"), (None, "c"), (6, None), (7, "")], "row", "kept")
+    docs = documents(
+        spark, [(3, "a b"), (2, "a b"), (2, "a b"), (5, "c"), (None, "c"), (6, None), (7, "")], "row", "kept"
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept, [(2, "a b"), (5, "c"), (None, "c"), (6, None)], "doc_id", "text")
