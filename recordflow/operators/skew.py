@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.sources.files import input_bytes
-from recordflow.sources.workspace import broadcast_if_small, fits_broadcast, is_large, materialize
+from recordflow.sources.workspace import broadcast_if_small, is_large, join_strategy, materialize_counted
 
 logger = logging.getLogger(__name__)
 
@@ -39,6 +39,8 @@ MAX_HOT_KEYS = 10_000
 MAX_PIECES = 2 * MAX_HOT_KEYS
 # A table dwarfs a batch if it is so many times larger.
 _DWARFING_FACTOR = 20
+# So many hashes of keys, eight bytes each, may be broadcast to filter a table.
+_BROADCAST_HASHES = 8_000_000
 
 _hot_keys_of: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
@@ -130,9 +132,9 @@ def lookup(
     are copied, ``MAX_PIECES`` copies at most. ``like`` is a frame with the same hot keys that is
     cheaper to sample than ``rows``.
     """
-    if is_large(rows) and fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    hot = HotKeys.find(rows if like is None else like, keys)
+    if strategy := is_large(rows) and join_strategy(table):
+        table = table.hint(strategy)
+    hot = strategy != "broadcast" and HotKeys.find(rows if like is None else like, keys)
     return hot.join(rows, table, how) if hot else rows.join(table, list(keys), how)
 
 
@@ -160,5 +162,7 @@ def touched_by(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """
     if not is_large(table) or input_bytes(table) < _DWARFING_FACTOR * input_bytes(batch):
         return table
-    keys = materialize(batch.select(key).distinct())
-    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else table
+    hashes, count = materialize_counted(batch.select(F.xxhash64(key).alias("_touched")).distinct())
+    if count > _BROADCAST_HASHES:
+        return table
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_touched"), "left_semi")

@@ -110,22 +110,22 @@ def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, F.expr("0L")) + _SLOT_BYTES
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a frame is proven small enough to be sent to every executor.
+def join_strategy(side: DataFrame) -> str | None:
+    """'broadcast' for a frame that is proven small, 'merge' for one that only looks small, and else ``None``.
 
-    File sizes can only rule a frame out, since repeated values compress a thousandfold. One that
-    reads little is computed and measured in its decoded form.
+    File sizes can only rule a broadcast out, since repeated values compress a thousandfold. A frame that
+    reads little is therefore computed and measured in its decoded form.
     """
-    if files.input_bytes(rows) >= min(_BROADCAST_INPUT_BYTES, _large_from(rows.sparkSession)):
-        return False
-    row_bytes = _bytes_in_memory(F.col("row"), rows.schema)
-    decoded = rows.select(F.struct("*").alias("row")).agg(F.sum(row_bytes)).first()[0]
-    return (decoded or 0) <= _BROADCAST_DECODED_BYTES
+    if files.input_bytes(side) >= min(_BROADCAST_INPUT_BYTES, _large_from(side.sparkSession)):
+        return None
+    row_bytes = _bytes_in_memory(F.col("row"), side.schema)
+    decoded = side.select(F.struct("*").alias("row")).agg(F.sum(row_bytes)).first()[0]
+    return "broadcast" if (decoded or 0) <= _BROADCAST_DECODED_BYTES else "merge"
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The frame as one side of a join: broadcast if it is proven small, and otherwise left to the planner."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """The frame as one side of a join, with the hint that its measured size calls for."""
+    return side.hint(strategy) if (strategy := join_strategy(side)) else side
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from recordflow.operators.components import connected_components
 from recordflow.operators.medians import median_by
 from recordflow.operators.nearest import nearest_listings
 from recordflow.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup, touched_by, with_group_totals
-from recordflow.sources.workspace import LARGE_INPUT_SETTING, fits_broadcast, materialize, session_settings
+from recordflow.sources.workspace import LARGE_INPUT_SETTING, materialize, session_settings
 from tests.support import after, assert_rows, frames_written, plan_of, tuples
 
 ROWS = 3000
@@ -129,8 +129,10 @@ def test_a_key_above_the_row_limit_is_found_however_small_its_share(spark):
 
 def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
     wide = materialize(spark.range(0, 20_000, 1, 1).selectExpr("id", "array(repeat('long title ', 400)) AS titles"))
-    assert fits_broadcast(wide.select("id"))
-    assert not fits_broadcast(wide)
+    many = spark.range(5_000_000)
+    assert "Broadcast" not in plan_of(lookup(many, wide, ["id"]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" in plan_of(lookup(many, wide.select("id"), ["id"]))
 
 
 def test_a_small_batch_leaves_the_rest_of_a_table_unshuffled(spark):
