@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 MAX_FAN_OUT = 1024
 
@@ -27,14 +28,21 @@ def as_parcels(parcels: list[Parcel]) -> pa.RecordBatch:
     return pa.record_batch({"address": addresses, "content": contents})
 
 
+def by_address(parcels: DataFrame) -> GroupedData:
+    """Addresses are dealt to the partitions in turn. A hash would give some several times their share of so few."""
+    partitions = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = parcels.withColumn("partition", F.pmod("address", partitions).cast("int"))
+    return dealt.repartitionById(partitions, "partition").groupBy("partition", "address")
+
+
 def at_each_address(parcels: DataFrame, receive: Callable[[int, pa.ChunkedArray], list[Parcel]]) -> DataFrame:
     """Shuffle the parcels, and replace those of each address by the ones that ``receive`` makes of their contents."""
 
     def deliver(table: pa.Table) -> pa.Table:
         address = table["address"][0].as_py()
-        return table if address < 0 else pa.table(as_parcels(receive(address, table["content"])))
+        return table.drop("partition") if address < 0 else pa.table(as_parcels(receive(address, table["content"])))
 
-    return parcels.groupBy("address").applyInArrow(deliver, PARCELS)
+    return by_address(parcels).applyInArrow(deliver, PARCELS)
 
 
 @dataclass(frozen=True)

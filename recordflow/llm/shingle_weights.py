@@ -26,7 +26,7 @@ from recordflow.llm.parcels import MAX_FAN_OUT, PARCELS, Parcel, Route, as_parce
 from recordflow.llm.texts import SPACE, Chars, chunks, true_spans, whole_text
 
 # The text of one block, and that whose postings one bucket gets. This bounds a task's memory.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 
 _VECTORS = """doc_id long, digest binary, n_shingles long, shared_weight double, own_weight double,
               shingles array<long>, weights array<double>"""

@@ -27,8 +27,10 @@ from recordflow.operators.skew import lookup
 from recordflow.sources.workspace import broadcast_if_small, materialize
 
 # The vector entries on one side of a tile. This bounds a task's memory.
-TILE_ENTRIES = 400_000
+TILE_ENTRIES = 200_000
 
+# A leader is cheap to copy, so its followers are cut so many times finer than a tile requires.
+_FINER_FOR_LEADERS = 8
 _SHINGLES_AT_ONCE = 128
 _DRAWS_PER_SAMPLE = 6
 
@@ -193,7 +195,8 @@ def near_duplicate_classes(
 
     members = _bucket_members(vectors, bands, rows_per_band)
     entries = (members.agg(F.sum("size")).first()[0] or 1) / bands
-    links = _verified_links(_leader_tiles(members, math.ceil(entries / tile_entries)), vectors, threshold)
+    slices = math.ceil(_FINER_FOR_LEADERS * entries / tile_entries)
+    links = _verified_links(_leader_tiles(members, slices), vectors, threshold)
     links = links.union(_verified_links(_remainder_tiles(members, links, tile_entries), vectors, threshold))
 
     smallest = smallest_reachable(links).toDF("doc_id", "smallest")
