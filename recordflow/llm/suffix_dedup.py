@@ -37,7 +37,7 @@ from recordflow.llm.arrays import (
 )
 from recordflow.llm.frames import corpus_size, settle
 from recordflow.llm.lcp_merge import as_strings, leading, shared_with_previous
-from recordflow.llm.parcels import MAX_FAN_OUT, PARCELS, Parcel, Route, as_parcels, at_each_address
+from recordflow.llm.parcels import MAX_FAN_OUT, PARCELS, Parcel, Route, as_parcels, at_each_address, by_address
 from recordflow.llm.texts import chunks, true_spans
 from recordflow.operators.skew import lookup
 
@@ -61,6 +61,13 @@ def _repeats(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[
     return [doc_ids, starts, ends, np.full_like(starts, _REPEAT)]
 
 
+def _equals(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, same_as: np.ndarray) -> list[np.ndarray]:
+    """Consecutive windows at one distance from their equals, as those of a repeated line are, make one finding."""
+    doc_ids, document = np.unique(doc_ids, return_inverse=True)
+    keys, starts, ends = united(document << 32 | (starts - same_as) & 0xFFFFFFFF, starts, ends)
+    return [doc_ids[keys >> 32], starts, ends, starts - keys.astype(np.int32)]
+
+
 def _hot_anchors(texts: DataFrame, anchoring: Anchoring, run_suffixes: int) -> np.ndarray:
     """The hashes of the seeds that would fill much of a bucket. They steer partitioning, never the result."""
 
@@ -115,7 +122,7 @@ def _sorted_without_equals(suffixes: Suffixes) -> tuple[np.ndarray, list[np.ndar
     starts = suffixes.anchor.astype(np.int64) - suffixes.n_before
     windows = suffixes.doc_id, starts, starts + suffixes.window_counts()
     repeats = _repeats(*(values[later] for values in windows))
-    equals = [*(values[earliest[is_again]] for values in windows), starts[order[group[is_again]]]]
+    equals = _equals(*(values[earliest[is_again]] for values in windows), starts[order[group[is_again]]])
     return order, list(map(np.append, repeats, equals))
 
 
@@ -190,7 +197,7 @@ def _findings(docs: DataFrame, anchoring: Anchoring, run_suffixes: int, max_fan_
     parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(sort_runs, PARCELS)
     for leg in range(1, route.legs):
         parcels = at_each_address(parcels, partial(pass_on, leg))
-    return parcels.groupBy("address").applyInArrow(judge, ", ".join(f"{name} long" for name in _FINDING))
+    return by_address(parcels).applyInArrow(judge, ", ".join(f"{name} long" for name in _FINDING))
 
 
 def _removed_spans(findings: pa.Array, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
