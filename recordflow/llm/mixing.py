@@ -3,6 +3,7 @@
 A source's budget is spent on complete epochs first. What is left buys a weighted sample without
 replacement (Efraimidis and Spirakis, 2006): each document draws an exponential key divided by its
 quality weight, and documents are taken in the order of their keys until their sizes fill the budget.
+The gap that the first document too long for it leaves is closed with the next ones that fit.
 
 Neither the documents of a source nor the list of sources ever lies in one task. All running totals
 are taken over sorted ranges, between which only one subtotal per range is passed.
@@ -18,6 +19,8 @@ from recordflow.sources.workspace import broadcast_if_small, materialize
 
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _LOWEST_QUALITY = 1e-6
+# So many documents after the end of a sample are tried for the gap between it and its budget.
+_GAP_CANDIDATES = 64
 
 
 def _words(text: Column) -> Column:
@@ -70,13 +73,39 @@ def _source_targets(sized: DataFrame, weight: Column, budget_share: float, max_e
     # which fill before a given one are full never overrates that level, and is right for one of them.
     sources = materialize(sources)
     filling = _with_totals_before(sources, ["full_at", "source_key"], spent=F.col("cap"), full=F.col("weight"))
-    size, weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
-    levels = F.try_divide(budget_share * (size or 0) - F.col("spent"), (weight or 0) - F.col("full"))
+    corpus_size, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).fillna(0).first()
+    levels = F.try_divide(budget_share * corpus_size - F.col("spent"), all_weight - F.col("full"))
     level = filling.agg(F.max(levels)).first()[0] or 0.0
     target = F.least(F.col("cap").cast("double"), level * F.col("weight"))
     return materialize(sources.select("source_key", "source_size", "source_start", target.alias("target")))
 
 
+def _gap_fillers(queued: DataFrame) -> DataFrame:
+    """Per source, the ``start`` of each further document that brings its sample closer to the budget."""
+    place = F.row_number().over(Window.partitionBy("source_key").orderBy("start"))
+    while_they_fit = """aggregate(
+        next, struct(gap, CAST(array() AS array<bigint>) AS starts),
+        (so_far, doc) -> IF(
+            doc.size > so_far.gap,
+            so_far,
+            struct(so_far.gap - doc.size AS gap, array_append(so_far.starts, doc.start) AS starts)
+        )
+    ) AS filled"""
+    least_overshooting = """array_min(transform(
+        filter(next, doc -> doc.size < 2 * filled.gap AND NOT array_contains(filled.starts, doc.start)),
+        doc -> struct(doc.size AS size, doc.start AS start)
+    )).start"""
+    return (
+        queued.where("size > greatest(room, 0)")
+        .withColumn("place", place)
+        .where(F.col("place") <= _GAP_CANDIDATES)
+        .groupBy("source_key")
+        .agg(F.max("room").alias("gap"), F.sort_array(F.collect_list(F.struct("start", "size"))).alias("next"))
+        .selectExpr("source_key", "next", while_they_fit)
+        .selectExpr("source_key", f"array_compact(array_append(filled.starts, {least_overshooting})) AS fillers")
+    )
+
+
 def plan_mix(
     docs: DataFrame,
     weights: Mapping[str | None, float] | Sequence[float],
@@ -115,12 +144,13 @@ def plan_mix(
     targets = _source_targets(sized, _source_weight(weights), budget_share, max_epochs)
     queued = _with_totals_before(sized, ["source_key", "key", "doc_id", "size"], start=F.col("size"))
 
-    epochs = F.floor(F.col("target") / F.col("source_size"))
-    middle = F.col("start") - F.col("source_start") + F.col("size") / 2
-    is_drawn = middle < F.col("target") - epochs * F.col("source_size")
+    epochs = F.floor(F.try_divide("target", "source_size"))
+    room = F.col("target") - epochs * F.col("source_size") - (F.col("start") - F.col("source_start"))
+    queued = lookup(materialize(queued.drop("key")), targets, ["source_key"], "inner").withColumn("room", room)
+    is_drawn = F.expr("size <= room OR array_contains(fillers, start) IS TRUE")
     copies = F.when(F.col("size") > 0, epochs + is_drawn.cast("int")).otherwise(0).cast("int")
     return (
-        lookup(materialize(queued.drop("key")), targets, ["source_key"], "inner")
+        lookup(queued, materialize(_gap_fillers(queued)), ["source_key"])
         .withColumn("copies", copies)
         .selectExpr("doc_id", "source", "size", "source_size", "target", "copies", "copies * size AS taken")
     )

@@ -65,6 +65,13 @@ def test_a_document_is_drawn_in_proportion_to_its_quality(spark):
     assert drawn[0] + drawn[1] == 800 and 3.1 < drawn[0] / drawn[1] < 4.7
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_a_document_too_long_for_the_budget_is_passed_over(spark, seed):
+    rows = [(number, "a", "word " * (900 if number < 10 else 10)) for number in range(50)]
+    plan = plan_mix(corpus(spark, rows), (1,), budget_share=300 / 9400, quality=F.lit(1), seed=seed)
+    assert plan.agg(F.sum("taken")).first()[0] == 300
+
+
 def test_prose_outweighs_junk(spark):
     texts = [(prose(random.Random(1), 80),), ("buy " * 80,), ("a$$$ b### c%%% " * 9,)]
     good, *junk = (
