@@ -1,14 +1,10 @@
 """Array helpers for the work inside tasks."""
 
-import struct
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-
-_ARRAY_HEADER = "<cI"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -91,33 +87,3 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     """The concatenated values and the sizes of lists that are not null."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
     return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy()
-
-
-def pack(*arrays: np.ndarray) -> bytes:
-    """Compress flat arrays for a shuffle or a table. Bytes are grouped by significance, so unused ones vanish."""
-    parts = []
-    for values in arrays:
-        planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-        parts.append(struct.pack(_ARRAY_HEADER, values.dtype.char.encode(), len(values)) + planes.tobytes())
-    # Each array ends a block, so that it is coded by its own statistics.
-    stream = zstandard.ZstdCompressor().compressobj(size=sum(map(len, parts)))
-    blocks = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
-    return b"".join([*blocks, stream.flush()])
-
-
-def unpack(packed: bytes) -> list[np.ndarray]:
-    """The arrays that were given to ``pack``."""
-    data, place, arrays = zstandard.decompress(packed), 0, []
-    while place < len(data):
-        code, count = struct.unpack_from(_ARRAY_HEADER, data, place)
-        kind, place = np.dtype(code.decode()), place + struct.calcsize(_ARRAY_HEADER)
-        planes = np.frombuffer(data, np.uint8, count * kind.itemsize, place).reshape(kind.itemsize, count)
-        arrays.append(planes.T.copy().view(kind).ravel())
-        place += planes.size
-    return arrays
-
-
-def unpack_all(column: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The arrays of all packed values, concatenated by position, and the length of each value's first array."""
-    parts = [unpack(value.as_py()) for value in column]
-    return [np.concatenate(arrays) for arrays in zip(*parts, strict=True)], np.array([len(part[0]) for part in parts])

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from recordflow.llm.arrays import from_lists, pack, unpack
+from recordflow.llm.arrays import from_lists
 from recordflow.llm.frames import settle
+from recordflow.llm.packing import pack, unpack
 from recordflow.operators.components import lowest_connected, smallest_reachable
 from recordflow.operators.skew import lookup
 from recordflow.sources.workspace import materialize, materialize_counted

@@ -20,8 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.arrays import offsets, owners, pack, portions, ranges, run_starts, united, unpack
+from recordflow.llm.arrays import offsets, owners, portions, ranges, run_starts, united
 from recordflow.llm.frames import corpus_size, settle
+from recordflow.llm.packing import pack, unpack
 from recordflow.llm.texts import chunks, true_spans
 from recordflow.sources.workspace import materialize
 

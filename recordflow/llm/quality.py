@@ -16,8 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.arrays import as_lists, from_lists, mix, pack, runs, sigmoid, unpack
+from recordflow.llm.arrays import as_lists, from_lists, mix, runs, sigmoid
 from recordflow.llm.frames import labelled_sample
+from recordflow.llm.packing import pack, unpack
 from recordflow.llm.texts import SPACE, Chars, chunks, whole_text
 
 TOKEN_ROWS = 1 << 15

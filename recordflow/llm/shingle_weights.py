@@ -20,8 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.arrays import as_lists, mix, owners, pack, ranges, run_starts, runs, unpack, unpack_all
+from recordflow.llm.arrays import as_lists, mix, owners, ranges, run_starts, runs
 from recordflow.llm.frames import corpus_size
+from recordflow.llm.packing import pack, unpack, unpack_all
 from recordflow.llm.parcels import MAX_FAN_OUT, PARCELS, Parcel, Route, as_parcels, at_each_address
 from recordflow.llm.texts import SPACE, Chars, chunks, true_spans, whole_text
 

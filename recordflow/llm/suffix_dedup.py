@@ -23,20 +23,10 @@ from pyspark.sql import functions as F
 
 from recordflow.llm import lcp_merge
 from recordflow.llm.anchored_suffixes import Anchoring, Suffixes
-from recordflow.llm.arrays import (
-    as_lists,
-    contained,
-    offsets,
-    owners,
-    pack,
-    ranges,
-    run_starts,
-    runs,
-    united,
-    unpack_all,
-)
+from recordflow.llm.arrays import as_lists, contained, offsets, owners, ranges, run_starts, runs, united
 from recordflow.llm.frames import corpus_size, settle
 from recordflow.llm.lcp_merge import as_strings, leading, shared_with_previous
+from recordflow.llm.packing import pack, unpack_all
 from recordflow.llm.parcels import MAX_FAN_OUT, PARCELS, Parcel, Route, as_parcels, at_each_address, by_address
 from recordflow.llm.texts import chunks, true_spans
 from recordflow.operators.skew import lookup
@@ -68,6 +58,14 @@ def _equals(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, same_as:
     return [doc_ids[keys >> 32], starts, ends, starts - keys.astype(np.int32)]
 
 
+def _is_later(doc_ids: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Which entries have one with a smaller doc_id in their group."""
+    names, groups = np.unique(groups, return_inverse=True)
+    earliest = np.full(len(names), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, groups, doc_ids)
+    return doc_ids > earliest[groups]
+
+
 def _hot_anchors(texts: DataFrame, anchoring: Anchoring, run_suffixes: int) -> np.ndarray:
     """The hashes of the seeds that would fill much of a bucket. They steer partitioning, never the result."""
 
@@ -113,8 +111,8 @@ def _sorted_without_equals(suffixes: Suffixes) -> tuple[np.ndarray, list[np.ndar
     keys = as_strings(np.hstack([suffixes.after, suffixes.before]))
     order = np.argsort(keys, kind="stable")
     firsts = run_starts(keys[order], suffixes.n_after[order], suffixes.n_before[order])
-    group, doc_id = owners(np.diff(firsts, append=len(order))), suffixes.doc_id[order]
-    is_later = doc_id > np.minimum.reduceat(doc_id, firsts)[group]
+    group = owners(np.diff(firsts, append=len(order)))
+    is_later = _is_later(suffixes.doc_id[order], group)
     later, earliest, group = order[is_later], order[~is_later], group[~is_later]
     order = earliest[run_starts(group)]
     is_again = earliest != order[group]
@@ -126,6 +124,21 @@ def _sorted_without_equals(suffixes: Suffixes) -> tuple[np.ndarray, list[np.ndar
     return order, list(map(np.append, repeats, equals))
 
 
+def _without_later_windows(
+    suffixes: Suffixes, order: np.ndarray, shared: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A merged order without the split windows that it shows to be repeats, and the findings on those.
+
+    Every run holds the commonest windows, so each leg thins them out again.
+    """
+    group = np.cumsum(shared < suffixes.after.shape[1])
+    is_split, doc_id = suffixes.is_split[order], suffixes.doc_id[order]
+    is_later = np.zeros(len(order), bool)
+    is_later[is_split] = _is_later(doc_id[is_split], group[is_split])
+    later = suffixes[order[is_later]]
+    return order[~is_later], _repeats(later.doc_id, later.anchor, later.anchor + 1)
+
+
 def _runs_to_sort(pieces: Iterator[Suffixes], anchoring: Anchoring, hot: np.ndarray, size: int) -> Iterator[Suffixes]:
     """The suffixes in lots of about ``size``, with those of hot anchors split into their windows."""
     waiting, count = [], 0
@@ -152,10 +165,7 @@ def _repeated_windows(suffixes: Suffixes, shared: np.ndarray) -> list[np.ndarray
     for back in range(reach + 1):
         rows = np.flatnonzero((suffixes.n_before >= back) & (suffixes.n_after >= length - back))
         window = np.cumsum(shared < length - back)[rows] << 32 | np.cumsum(backward_shared < back)[backward_place[rows]]
-        windows, window = np.unique(window, return_inverse=True)
-        earliest = np.full(len(windows), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, window, suffixes.doc_id[rows])
-        is_repeat[rows, reach - back] = suffixes.doc_id[rows] > earliest[window]
+        is_repeat[rows, reach - back] = _is_later(suffixes.doc_id[rows], window)
     starts, ends = true_spans(is_repeat.ravel())
     row, column = np.divmod(starts, reach + 2)
     first = suffixes.anchor[row] - reach + column
@@ -185,8 +195,10 @@ def _findings(docs: DataFrame, anchoring: Anchoring, run_suffixes: int, max_fan_
             yield as_parcels([(-1 - sender, pack(*found)), *sent])
 
     def pass_on(leg: int, address: int, front_coded: pa.ChunkedArray) -> list[Parcel]:
-        suffixes, order, _ = _merged(anchoring, front_coded)
-        return _split_run(suffixes, order, route.next_addresses(leg, address, anchoring.hashes(suffixes)))
+        suffixes, order, shared = _merged(anchoring, front_coded)
+        order, found = _without_later_windows(suffixes, order, shared)
+        sent = _split_run(suffixes, order, route.next_addresses(leg, address, anchoring.hashes(suffixes)))
+        return [(-1 - address, pack(*found)), *sent]
 
     def judge(bucket: pa.Table) -> pa.Table:
         is_carried = bucket["address"][0].as_py() < 0
@@ -204,10 +216,12 @@ def _removed_spans(findings: pa.Array, sizes: np.ndarray, length: int) -> tuple[
     """The row, start and end of the maximal spans of bytes that the findings on some texts remove."""
     row, bounds = owners(findings.value_lengths().fill_null(0).to_numpy()), offsets(sizes)
     starts, ends, same_as = (field.to_numpy() for field in findings.flatten().flatten())
+    # A finding can lie beyond a text only if a longer one has the same doc_id.
     counts = np.where(np.maximum(starts, same_as) + ends - starts + length - 1 <= sizes[row], ends - starts, 0)
-    is_repeat, equal_counts = np.zeros(bounds[-1], bool), counts * (same_as != _REPEAT)
-    is_repeat[ranges(bounds[row] + starts, counts - equal_counts)] = True
-    is_repeat[ranges(bounds[row] + starts, equal_counts)[is_repeat[ranges(bounds[row] + same_as, equal_counts)]]] = True
+    is_repeat = np.zeros(bounds[-1], bool)
+    is_repeat[ranges(bounds[row] + starts, counts * (same_as == _REPEAT))] = True
+    copies, originals = (ranges(bounds[row] + first, counts * (same_as != _REPEAT)) for first in (starts, same_as))
+    is_repeat[copies[is_repeat[originals]]] = True
     starts, ends = true_spans(is_repeat)
     row = np.searchsorted(bounds, starts, "right") - 1
     return united(row, starts - bounds[row], ends - bounds[row] + length - 1)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from recordflow.llm import lcp_merge
-from recordflow.llm.arrays import pack, unpack
+from recordflow.llm.packing import pack, unpack
 from recordflow.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows
