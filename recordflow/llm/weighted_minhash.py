@@ -29,6 +29,8 @@ from recordflow.sources.workspace import broadcast_if_small, materialize
 # The vector entries on one side of a tile. This bounds a task's memory.
 TILE_ENTRIES = 200_000
 
+# The rows on one side of a tile, however short they are. This bounds the pairs that a task compares.
+_TILE_ROWS = 128
 # A leader is cheap to copy, so its followers are cut so many times finer than a tile requires.
 _FINER_FOR_LEADERS = 8
 _SHINGLES_AT_ONCE = 128
@@ -146,7 +148,7 @@ def _remainder_tiles(members: DataFrame, links: DataFrame, tile_entries: int) ->
     placed = materialize(placed.withColumn("class_id", F.coalesce("class_id", "doc_id")))
     mixed = (
         placed.groupBy("bucket", "class_id")
-        .agg(F.sum("size").alias("size"))
+        .agg(F.sum(F.greatest("size", F.lit(tile_entries // _TILE_ROWS))).alias("size"))
         .groupBy("bucket")
         .agg(
             F.max_by("class_id", F.struct("size", "class_id")).alias("largest"),
