@@ -1,38 +1,28 @@
 """Near-duplicate classes by weighted MinHash over TF-IDF shingles.
 
 Signatures come from improved consistent weighted sampling (Ioffe, ICDM 2010) and are cut into bands.
-Two documents are linked if they share a band and their weighted Jaccard similarity, computed in full,
-reaches the threshold. A class is a connected component of those links.
+Two documents that the bands bring together are linked if their weighted Jaccard similarity, computed in
+full, reaches the threshold. A class is a connected component of those links.
 
-Not all pairs of a bucket need comparing for that. Equal vectors are merged first. Then each member is
-compared with its bucket's most typical one, which settles a group of near copies in linear time. Only
-buckets that still hold several classes compare across them, in tiles of bounded size. No link between
-two classes is left untried, whatever a bucket's size.
+Equal vectors are merged first. The most typical member of each bucket leads it, and all followers of
+one leader are verified as a group (see ``weighted_jaccard``).
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.arrays import as_lists, from_lists, mix, offsets
+from recordflow.llm.arrays import as_lists, mix
 from recordflow.llm.frames import settle, without_documents
 from recordflow.llm.parcels import MAX_FAN_OUT
 from recordflow.llm.shingle_weights import BLOCK_BYTES, shared_shingle_vectors
-from recordflow.operators.components import connected_components, smallest_reachable
+from recordflow.llm.weighted_jaccard import TILE_ENTRIES, verified_links
+from recordflow.operators.components import smallest_reachable
 from recordflow.operators.ordered import first_per_key
 from recordflow.operators.skew import lookup
 from recordflow.sources.workspace import broadcast_if_small, materialize
 
-# The vector entries on one side of a tile. This bounds a task's memory.
-TILE_ENTRIES = 200_000
-
-# The rows on one side of a tile, however short they are. This bounds the pairs that a task compares.
-_TILE_ROWS = 128
-# A leader is cheap to copy, so its followers are cut so many times finer than a tile requires.
-_FINER_FOR_LEADERS = 8
 _SHINGLES_AT_ONCE = 128
 _DRAWS_PER_SAMPLE = 6
 
@@ -72,101 +62,20 @@ def _band_keys(bands: int, rows: int, doc_ids: pa.Array, own: pa.Array, shingles
     return as_lists(buckets.ravel().view(np.int64), [bands] * len(doc_ids))
 
 
-def _bucket_members(vectors: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
-    """Each member of a bucket with several, with its vector's ``size`` and the bucket's ``leader``."""
+def _followers(vectors: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
+    """Each ``vector`` with every other one that is the ``leader`` of one of its buckets."""
 
     @F.arrow_udf("array<long>")
     def band_keys(doc_ids: pa.Array, own: pa.Array, shingles: pa.Array, weights: pa.Array) -> pa.Array:
         return _band_keys(bands, rows_per_band, doc_ids, own, shingles, weights)
 
-    members = vectors.select(
-        "doc_id",
-        F.size("shingles").alias("size"),
-        F.expr("(shared_weight + own_weight) / n_shingles").alias("rarity"),
-        F.explode(band_keys("doc_id", "own_weight", "shingles", "weights")).alias("bucket"),
-    )
-    members = materialize(members)
-    most_typical = F.min_by("doc_id", F.struct("rarity", "doc_id"))
+    rarity = F.expr("(shared_weight + own_weight) / n_shingles AS rarity")
+    buckets = F.explode(band_keys("doc_id", "own_weight", "shingles", "weights"))
+    members = materialize(vectors.select("vector", "doc_id", rarity, buckets.alias("bucket")))
+    most_typical = F.min_by("vector", F.struct("rarity", "doc_id"))
     leaders = members.groupBy("bucket").agg(most_typical.alias("leader"), F.count("*").alias("members"))
-    leaders = materialize(leaders.where("members > 1").drop("members"))
-    return materialize(lookup(members.drop("rarity"), leaders, ["bucket"], "inner"))
-
-
-def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Compare each probe with the later rows of other classes, and give one link for each merge of two."""
-    tile = tile.sort_by([("probe", "descending"), ("doc_id", "ascending")])
-    ids, totals, classes = tile["doc_id"].to_numpy(), tile["total"].to_numpy(), tile["class_id"].to_numpy().copy()
-    (shingles, sizes), (weights, _) = from_lists(tile["shingles"]), from_lists(tile["weights"])
-    distinct, column = np.unique(shingles, return_inverse=True)
-    bounds, probe, links = offsets(sizes), np.zeros(len(distinct)), [np.empty((2, 0), np.int64)]
-    for row in np.flatnonzero(tile["probe"].to_numpy()):
-        is_open = classes[row + 1 :] != classes[row]
-        if not is_open.any():
-            continue
-        own, rest = slice(bounds[row], bounds[row + 1]), slice(bounds[row + 1], None)
-        probe[column[own]] = weights[own]
-        common = np.add.reduceat(np.minimum(probe[column[rest]], weights[rest]), bounds[row + 1 : -1] - rest.start)
-        probe[column[own]] = 0
-        is_similar = common / (totals[row] + totals[row + 1 :] - common) >= threshold
-        similar = row + 1 + np.flatnonzero(is_open & is_similar)
-        merged, firsts = np.unique(classes[similar], return_index=True)
-        classes[np.isin(classes, merged)] = classes[row]
-        links.append(np.stack([np.full(len(merged), ids[row]), ids[similar[firsts]]]))
-    return pa.table(list(np.hstack(links)), ["a", "b"])
-
-
-def _verified_links(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    def verify(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, threshold)
-
-    contents = vectors.selectExpr("doc_id", "shared_weight + own_weight AS total", "shingles", "weights")
-    filled = lookup(materialize(tiles), contents, ["doc_id"], "inner")
-    return settle(filled.groupBy("tile").applyInArrow(verify, "a long, b long"))
-
-
-def _leader_tiles(members: DataFrame, slices: int) -> DataFrame:
-    """Each leader as the probe of its followers, who are cut into so many ``slices`` that any number fits."""
-    return (
-        members.where("doc_id != leader")
-        .select(
-            F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.lit(slices))).alias("tile"),
-            F.expr("inline(array(struct(doc_id, false AS probe), struct(leader AS doc_id, true AS probe)))"),
-        )
-        .distinct()
-        .withColumn("class_id", F.col("doc_id"))
-    )
-
-
-def _remainder_tiles(members: DataFrame, links: DataFrame, tile_entries: int) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless both belong to its largest class."""
-
-    def slices(entries: Column) -> Column:
-        return F.ceil(entries / tile_entries)
-
-    classes = connected_components(links).toDF("doc_id", "class_id")
-    placed = lookup(members.where("doc_id != leader").drop("leader"), classes, ["doc_id"])
-    placed = materialize(placed.withColumn("class_id", F.coalesce("class_id", "doc_id")))
-    mixed = (
-        placed.groupBy("bucket", "class_id")
-        .agg(F.sum(F.greatest("size", F.lit(tile_entries // _TILE_ROWS))).alias("size"))
-        .groupBy("bucket")
-        .agg(
-            F.max_by("class_id", F.struct("size", "class_id")).alias("largest"),
-            slices(F.max("size")).alias("inner_slices"),
-            slices(F.sum("size") - F.max("size")).alias("outer_slices"),
-        )
-        .where("outer_slices > 0")
-    )
-    # The other classes fill the first slices, which meet all. Slices of the largest class meet only those.
-    is_inner, inner, outer = F.col("class_id") == F.col("largest"), F.col("inner_slices"), F.col("outer_slices")
-    own = F.when(is_inner, outer + F.pmod(F.xxhash64("doc_id"), inner)).otherwise(F.pmod(F.xxhash64("doc_id"), outer))
-    met = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    return (
-        lookup(placed, materialize(mixed), ["bucket"], "inner")
-        .select("bucket", "doc_id", "class_id", own.alias("own"), F.explode(met).alias("met"))
-        .selectExpr("xxhash64(bucket, least(own, met), greatest(own, met)) AS tile", "own <= met AS probe", "*")
-        .select("tile", "doc_id", "probe", "class_id")
-    )
+    followers = lookup(members, materialize(leaders.where("members > 1").drop("members")), ["bucket"], "inner")
+    return materialize(followers.where("vector != leader").select("vector", "leader").distinct())
 
 
 def near_duplicate_classes(
@@ -193,13 +102,9 @@ def near_duplicate_classes(
     # No similarity can exceed the share of a document's weight that other documents hold too.
     may_match = F.col("shared_weight") >= threshold * (F.col("shared_weight") + F.col("own_weight"))
     candidates = settle(shared_shingle_vectors(docs, shingle_words, block_bytes, max_fan_out).where(may_match))
-    vectors = settle(first_per_key(candidates, ["digest"], ["doc_id"]))
-
-    members = _bucket_members(vectors, bands, rows_per_band)
-    entries = (members.agg(F.sum("size")).first()[0] or 1) / bands
-    slices = math.ceil(_FINER_FOR_LEADERS * entries / tile_entries)
-    links = _verified_links(_leader_tiles(members, slices), vectors, threshold)
-    links = links.union(_verified_links(_remainder_tiles(members, links, tile_entries), vectors, threshold))
+    vectors = first_per_key(candidates, ["digest"], ["doc_id"])
+    vectors = settle(vectors.withColumn("vector", F.monotonically_increasing_id()))
+    links = verified_links(_followers(vectors, bands, rows_per_band), vectors, threshold, tile_entries)
 
     smallest = smallest_reachable(links).toDF("doc_id", "smallest")
     of_vector = vectors.join(smallest, "doc_id", "left").selectExpr("digest", "coalesce(smallest, doc_id) AS class_id")

@@ -76,7 +76,7 @@ def test_classes_equal_brute_force_on_odd_rows(spark, rows):
 
 
 def test_small_blocks_tiles_and_split_keys_change_nothing(spark, rows, at_scale):
-    classes = near_duplicate_classes(documents(spark, rows), block_bytes=30_000, max_fan_out=4, tile_entries=2_000)
+    classes = near_duplicate_classes(documents(spark, rows), block_bytes=30_000, max_fan_out=4, tile_entries=300)
     assert_rows(classes, brute_force(rows))
 
 
