@@ -20,6 +20,7 @@ from recordflow.llm.secret_scan import SHAPE_KINDS, scan_secrets
 from recordflow.llm.suffix_dedup import remove_repeats
 from recordflow.llm.toxicity import train_toxicity
 from recordflow.llm.weighted_minhash import near_duplicate_classes
+from recordflow.sources.workspace import spread
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
@@ -33,6 +34,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, spread over all cores if they lie in too few splits."""
+    return spread(read_corpus_table(spark, data_dir, "documents"))
+
+
 def is_held_out() -> Column:
     """The fifth of the documents whose labels no model learns from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS == 0
@@ -67,12 +73,12 @@ def _span_summary(marked: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its class of near duplicates, and whether it is the one to keep."""
-    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_documents(spark, data_dir))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes and spans each document loses to earlier ones, and a digest of what remains."""
-    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
+    cut = remove_repeats(read_documents(spark, data_dir))
     n_removed = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
     return cut.select(
         "doc_id",
@@ -85,13 +91,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifiers in each document, and the terms that would reveal one."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return _span_summary(sanitise(docs), IDENTIFIER_KINDS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from the labels that are not held out."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return _predictions(docs, train_toxicity(docs, training_labels(spark, data_dir, "toxic")).score("text"), TOXIC_FROM)
 
 
@@ -102,25 +108,25 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document."""
-    plan = plan_mix(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    plan = plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good prose, learned from the labels that are not held out."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return _predictions(docs, train_quality(docs, training_labels(spark, data_dir, "quality")).score("text"), GOOD_FROM)
 
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: those of a known shape, and credentials that are hard to guess."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return _span_summary(scan_secrets(docs), SHAPE_KINDS)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document quote the benchmark, from which items, and whether that is too much."""
-    index = build_index(read_corpus_table(spark, data_dir, "documents"))
+    index = build_index(read_documents(spark, data_dir))
     return contamination(index, read_corpus_table(spark, data_dir, "benchmark")).selectExpr(
         "doc_id",
         "n_words",
