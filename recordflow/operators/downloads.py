@@ -24,7 +24,7 @@ ATTEMPTS_PER_TEXT = 2
 _RECENT_PICTURES = 64
 _OUTCOME = pa.struct({"bytes": pa.int64(), "checksum": pa.string(), "reject_reason": pa.string()})
 # A listing id comes from the site and names a folder, so it must not be able to lead out of the store.
-_SAFE_PATH = r"^(?!\.\.?/)[^/\\\p{Cntrl}]*/[^/]+\z"
+_SAFE_PATH = r"(?s)^(?!(?:.*/)?\.\.?/)[^\\\p{Cntrl}]+\z"
 _LONGEST_FOLDER_NAME = 255
 
 
