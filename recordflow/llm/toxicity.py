@@ -26,15 +26,18 @@ from recordflow.sources.workspace import materialize
 
 # A longer sentence is read as several, so that no margin grows with the mere number of words.
 _SENTENCE_WORDS = 24
+# A word is suspicious if its beginning of such a length is so many times commoner in toxic texts, with such a ratio.
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 9, 64)
 _LOPSIDED = 5
 _BEYOND_CHANCE = 7.0
 # Within a toxic text, words with this share of the highest suspicion are taken for its insults at first.
 _AS_SUSPICIOUS = 0.5
+# Each turn fits so many toxic sentences, and adds half as many of the hardest clean ones to those it has.
 _TURNS = 3
 _WORKING_SENTENCES = 3_000
 _COST = 3.0
-_REMEMBERED_WORDS = 1 << 21
+# The slots of a task's cache of word values.
+_REMEMBERED_WORDS = 1 << 20
 
 
 @dataclass
@@ -64,7 +67,7 @@ class _Sentences:
         opens = run_starts(np.searchsorted(np.flatnonzero(chars.codes == ord("\n")), starts))
         is_first = ranges(np.zeros_like(opens), np.diff(opens, append=len(starts))) % _SENTENCE_WORDS == 0
         hashes, example, word = distinct(chars.hashes(starts, ends))
-        entries = np.sort(np.cumsum(is_first) - 1 << 32 | word)
+        entries = np.sort((np.cumsum(is_first) - 1) << 32 | word)
         sentence, word = np.divmod(entries[run_starts(entries)], 1 << 32)
         return cls(chars, hashes, starts[example], ends[example], sentence, word, chars.rows(starts[is_first]))
 
@@ -246,7 +249,8 @@ def fit_toxicity(texts: Sequence[str], is_toxic: np.ndarray, weights: np.ndarray
         *plane, bias = _fit_svm(features, signs, costs)
         coefficients = nystroem @ np.array(plane)
         margins = bias + data.per_sentence(np.add, kernel.combined(data.vocabulary, coefficients))
-        is_witness = (margins > 0) | is_witness & (margins == data.best_in_text(np.where(is_witness, margins, -np.inf)))
+        is_best_witness = margins == data.best_in_text(np.where(is_witness, margins, -np.inf))
+        is_witness = (margins > 0) | is_best_witness
     calibration = _fit_calibration(_text_features(margins, data.text, len(texts)), is_toxic, weights)
     return ToxicityModel(words, coefficients, float(bias), calibration)
 
