@@ -164,6 +164,13 @@ def test_relistings_are_scored_whatever_is_remeasured_reworded_or_missing(spark,
     assert len(scores[True]) == 120 and auc(scores[True], scores[False]) > 0.95
 
 
+def test_equal_offers_and_offers_at_a_town_centre_are_not_paired_off(spark, tmp_path):
+    offer = {"version_no": 1, "living_area": "80", "lng": 1.0, "lat": 1.0}
+    history = [offer | {"listing_id": f"centre {number}", "title": f"no{number}"} for number in range(300)]
+    history += [offer | {"listing_id": f"copy {number}", "title": "villa", "lat": 2.0} for number in range(300)]
+    assert relisting.relisting_match(spark, write_tables(tmp_path, listing_version=history)).count() == 299
+
+
 def test_models_cope_with_odd_rows(spark, odd_dir):
     assert all(0 < estimate < math.inf for (estimate,) in tuples(price.price_model(spark, odd_dir), "predicted_price"))
     assert set(tuples(property_type.property_type_model(spark, odd_dir), "predicted_type")) <= {("House",), ("Land",)}
