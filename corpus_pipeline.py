@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.decontamination import drop_contaminated
 from recordflow.llm.frames import settle
-from recordflow.llm.jobs import SOURCE_WEIGHTS, TOXIC_FROM, read_corpus_table, training_labels
+from recordflow.llm.jobs import (
+    SOURCE_WEIGHTS,
+    TOXIC_FROM,
+    read_corpus_table,
+    read_documents,
+    training_labels,
+    use_small_batches,
+)
 from recordflow.llm.mixing import mix_sources
 from recordflow.llm.sanitisation import sanitise
 from recordflow.llm.toxicity import train_toxicity
@@ -17,22 +24,26 @@ from recordflow.llm.weighted_minhash import drop_near_duplicates
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the labelled ones finds toxic. Null and empty texts stay."""
+    use_small_batches(spark)
     model = train_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
     return docs.where(model.score("text") < TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each class, once. Null and empty texts are one class."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more quotes the benchmark. Null and empty texts stay."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its identifiers and revealing terms replaced and ``n_chars`` to match."""
+    use_small_batches(spark)
     masked = sanitise(docs.select("text", F.struct("*").alias("row")))
     row = F.col("row").withField("text", F.col("sanitised")).withField("n_chars", F.length("sanitised").cast("long"))
     return masked.select(row.alias("row")).select("row.*")
@@ -54,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
