@@ -1,6 +1,9 @@
 """From raw documents to a training mix: toxicity, near duplicates, benchmark leaks, personal data, mixing.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. All read
+texts of any length whole, pass extra columns through whatever their names (only ``epoch`` is replaced),
+and give no rows for none. Any column may be null. Repeated rows share one fate, and the second stage
+leaves one row per doc_id; rows without doc_id are never taken for duplicates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
