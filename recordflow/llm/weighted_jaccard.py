@@ -25,7 +25,7 @@ from recordflow.sources.workspace import materialize
 TILE_ENTRIES = 100_000
 
 # Groups that would fit few tiles are still spread over up to so many slices of so many rows.
-_SPREAD_SLICES, _SPREAD_ROWS = 16, 128
+_SPREAD_SLICES, _SPREAD_ROWS = 48, 32
 _ROUNDING = 1e-9
 
 
