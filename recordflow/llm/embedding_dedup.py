@@ -5,13 +5,15 @@ inequality, x.y <= s_x s_y (q_x.q_y) + e_x + e_y + e_x e_y. Tiles of codes are m
 and only pairs whose bound reaches the threshold are computed again in double precision.
 
 The products grow with the square of the number of distinct vectors, as in any exact search without
-structure to exploit. Only codes are copied from tile to tile, a task holds two tiles at a time, and no
-pair becomes a row: a tile pair returns a count and one representative link per vector.
+structure to exploit. Tiles meet in pairs of blocks, so only their codes are copied, once per block.
+No pair of vectors becomes a row: a tile pair returns a count and one representative link per vector.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,41 +24,74 @@ from pyspark.sql.types import BinaryType
 from recordflow.llm.arrays import from_lists
 from recordflow.llm.frames import settle
 from recordflow.llm.packing import pack, unpack
+from recordflow.llm.parcels import by_address
 from recordflow.operators.components import lowest_connected, smallest_reachable
 from recordflow.operators.skew import lookup
 from recordflow.sources.workspace import materialize, materialize_counted
 
 TILE_VECTORS = 2048
+# The codes of one block of tiles. A task holds two blocks.
+BLOCK_BYTES = 16 << 20
 
 _LARGEST_CODE = 127
 # Covers the rounding of single-precision scales and sums, which stays below 1e-6.
 _ROUNDING_MARGIN = 1e-5
 
 
-def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class Quantised(NamedTuple):
+    codes: np.ndarray
+    scales: np.ndarray
+    errors: np.ndarray
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> "Quantised":
+        codes, scales, errors = unpack(packed)
+        return cls(codes.reshape(len(scales), -1), scales, errors)
+
+    def take(self, rows: np.ndarray) -> "Quantised":
+        return Quantised(*(values[rows] for values in self))
+
+
+def quantise(vectors: np.ndarray) -> Quantised:
     """The int8 codes of the vectors' directions, with each one's scale and error."""
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     scales = (np.abs(units).max(axis=1) / _LARGEST_CODE).astype(np.float32)
     codes = np.rint(units / scales[:, None])
-    return codes.astype(np.int8), scales, np.linalg.norm(units - codes * scales[:, None], axis=1).astype(np.float32)
+    errors = np.linalg.norm(units - codes * scales[:, None], axis=1)
+    return Quantised(codes.astype(np.int8), scales, errors.astype(np.float32))
 
 
-def cosine_upper_bounds(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> np.ndarray:
-    """For each pair from two results of ``quantise``, a number that its cosine cannot exceed."""
-    (codes, scales, errors), (other_codes, other_scales, other_errors) = left, right
+def _products(codes: np.ndarray, right: Quantised) -> np.ndarray:
+    """The products of all pairs of codes, times the scales on the right."""
     # Floating point holds these integer sums exactly, and unlike integer types has a fast matrix product.
     exact = np.float32 if codes.shape[1] * _LARGEST_CODE**2 < 2**24 else np.float64
-    bounds = codes.astype(exact) @ other_codes.astype(exact).T
-    bounds *= scales[:, None]
-    bounds *= other_scales
-    bounds += (errors * (1 + other_errors.max()) + _ROUNDING_MARGIN)[:, None]
-    bounds += other_errors
+    products = codes.astype(exact) @ right.codes.astype(exact).T
+    products *= right.scales
+    return products
+
+
+def _allowance(left: Quantised, right: Quantised) -> np.ndarray:
+    """What each left vector's own error can add to any of its cosines."""
+    return left.errors * (1 + right.errors.max()) + _ROUNDING_MARGIN
+
+
+def cosine_upper_bounds(left: Quantised, right: Quantised) -> np.ndarray:
+    """For each pair, a number that its cosine cannot exceed."""
+    bounds = _products(left.codes, right)
+    bounds *= left.scales[:, None]
+    bounds += _allowance(left, right)[:, None]
+    bounds += right.errors
     return bounds
 
 
+def row_upper_bounds(left: Quantised, right: Quantised) -> np.ndarray:
+    """For each left vector, a number that none of its cosines can exceed. This rules most rows out cheaply."""
+    return _products(left.codes, right).max(axis=1) * left.scales + _allowance(left, right) + right.errors.max()
+
+
 def _build_tile(members: pa.Table) -> pa.Table:
     members = members.sort_by("vec_id")
-    vectors = from_lists(members["vector"])[0].reshape(len(members), -1)
+    vectors = from_lists(members["vector"])[0].astype(np.float64).reshape(len(members), -1)
     # Scaling by a power of two changes no cosine and keeps the squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     codes, scales, errors = quantise(vectors)
@@ -69,21 +104,42 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
 
-def _screen(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each pair of tiles with possible links: the rows and columns that have any, and a bit per pair of those."""
+def _candidates(left: Quantised, right: Quantised, threshold: float) -> bytes | None:
+    """The rows and columns of two tiles that have possible links, and a bit per pair of those."""
+    rows = np.flatnonzero(row_upper_bounds(left, right) >= threshold)
+    possible = cosine_upper_bounds(left.take(rows), right) >= threshold
+    if left is right:
+        possible &= rows[:, None] < np.arange(len(right.scales))
+    has_any, columns = possible.any(axis=1), np.flatnonzero(possible.any(axis=0))
+    return pack(rows[has_any], columns, np.packbits(possible[has_any][:, columns])) if len(columns) else None
 
-    def quantised(packed: bytes) -> tuple[np.ndarray, ...]:
-        codes, scales, errors = unpack(packed)
-        return codes.reshape(len(scales), -1), scales, errors
 
-    for pair in _rows_of(batches):
-        possible = cosine_upper_bounds(quantised(pair["codes"]), quantised(pair["other_codes"])) >= threshold
-        if pair["tile"] == pair["other"]:
-            possible = np.triu(possible, 1)
-        rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
-        if len(rows):
-            pair["candidates"] = pack(rows, columns, np.packbits(possible[rows][:, columns]))
-            yield pa.record_batch({key: [pair[key]] for key in ("dims", "tile", "other", "candidates")})
+def _screen(meeting: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """The candidates of each tile with every tile of the block that it has ``met`` here."""
+    # Sorted tiles give a retried task the same rows.
+    tiles = sorted(_rows_of(meeting), key=lambda tile: tile["tile"])
+    for tile in tiles:
+        tile["codes"] = Quantised.unpacked(tile["codes"])
+    for left, right in combinations_with_replacement(tiles, 2):
+        are_due = left["met"] == right["block"] and left["dims"] == right["dims"]
+        if are_due and (candidates := _candidates(left["codes"], right["codes"], threshold)):
+            pair = {"dims": left["dims"], "tile": left["tile"], "other": right["tile"], "candidates": candidates}
+            yield pa.RecordBatch.from_pylist([pair])
+
+
+def _screened(codes: DataFrame, tile_count: int, threshold: float, block_bytes: int) -> DataFrame:
+    """Every pair of tiles with possible links. Blocks are as few as will fit a task and keep all cores busy."""
+
+    def screen(meeting: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _screen(meeting, threshold)
+
+    to_fit = (codes.agg(F.sum(F.octet_length("codes"))).first()[0] or 0) / block_bytes
+    to_spread = 2 * math.sqrt(codes.sparkSession.sparkContext.defaultParallelism)
+    blocks = min(tile_count, math.ceil(max(to_fit, to_spread)))
+    copies = codes.selectExpr("*", f"tile % {blocks} AS block", f"explode(sequence(0L, {blocks - 1}L)) AS met")
+    low, high = F.least("block", "met"), F.greatest("block", "met")
+    meetings = by_address(copies.withColumn("address", F.shiftright(high * (high + 1), 1) + low))
+    return meetings.applyInArrow(screen, "dims long, tile long, other long, candidates binary")
 
 
 def _precise_rows(packed: bytes, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,20 +173,14 @@ def _confirm(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"vec_id": names, "links": links, "root": root}).filter(links > 0)
 
 
-def _links(distinct: DataFrame, tile_count: int, threshold: float) -> DataFrame:
+def _links(distinct: DataFrame, tile_count: int, threshold: float, block_bytes: int) -> DataFrame:
     place = {"dims": F.size("vector").cast("long"), "tile": F.pmod(F.xxhash64("vec_id"), tile_count)}
     members = distinct.withColumns(place).groupBy(*place)
     tiles = settle(members.applyInArrow(_build_tile, "dims long, tile long, codes binary, precise binary"))
-    codes, precise = tiles.drop("precise"), tiles.drop("codes")
-
-    # Each tile meets the next half of the circle of tiles, so all do equally much and each pair meets once.
-    steps = F.explode(F.sequence(F.lit(0), F.lit(tile_count // 2)))
-    meetings = codes.withColumn("step", steps).withColumn("other", (F.col("tile") + F.col("step")) % tile_count)
-    meetings = meetings.where((2 * F.col("step") < tile_count) | (F.col("tile") < F.col("other"))).drop("step")
-    meetings = meetings.join(codes.toDF("dims", "other", "other_codes"), ["dims", "other"])
-    screened = meetings.mapInArrow(partial(_screen, threshold), "dims long, tile long, other long, candidates binary")
+    precise = tiles.drop("codes")
     return settle(
-        screened.join(precise, ["dims", "tile"])
+        _screened(tiles.drop("precise"), tile_count, threshold, block_bytes)
+        .join(precise, ["dims", "tile"])
         .withColumn("needed", _needed_rows("candidates", "precise"))
         .selectExpr("dims", "other AS tile", "candidates", "needed")
         .join(precise, ["dims", "tile"])
@@ -138,35 +188,49 @@ def _links(distinct: DataFrame, tile_count: int, threshold: float) -> DataFrame:
     )
 
 
-def embedding_components(embeddings: DataFrame, threshold: float = 0.9, tile_vectors: int = TILE_VECTORS) -> DataFrame:
+def _usable(embeddings: DataFrame) -> DataFrame:
+    """The vectors that can link, no wider than they came, each with a 128-bit ``digest`` to stand for it in joins."""
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
+    is_finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
+    return (
+        embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"))
+        .where(f"vec_id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)")
+        .withColumn("digest", F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
+    )
+
+
+def embedding_components(
+    embeddings: DataFrame, threshold: float = 0.9, tile_vectors: int = TILE_VECTORS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Link all rows (vec_id, embedding) whose cosine, in double precision, reaches ``threshold``.
 
     Returns one row per row: vec_id, ``n_links`` (other vectors linked directly), ``component_id`` (the
-    smallest vec_id that links lead to) and ``kept`` (it is that one).
+    smallest vec_id that links lead to) and ``kept`` (it is that one). The last two settings size the work
+    and do not affect the result.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite number, or has no
     vec_id. Vectors of different lengths never link, and equal ones always do. Rows with the same vec_id
-    are one vector, the smallest of theirs. Other columns are ignored; an empty table gives no rows.
+    are one vector, that of the lowest hash. Other columns are ignored; an empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
-    is_finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
-    usable = rows.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)")
-    usable = materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    usable = _usable(embeddings)
+    members = materialize(usable.groupBy("vec_id").agg(F.min("digest").alias("digest")))
+    distinct = members.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     distinct, count = materialize_counted(distinct)
 
-    links = _links(distinct, max(1, math.ceil(count / tile_vectors)), threshold)
+    vectors = usable.drop("vec_id").dropDuplicates(["digest"]).join(distinct, "digest").drop("digest")
+    links = _links(vectors, max(1, math.ceil(count / tile_vectors)), threshold, block_bytes)
     smallest = smallest_reachable(links.where("vec_id != root").selectExpr("vec_id AS a", "root AS b"))
     results = (
         distinct.join(links.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
         .join(smallest.toDF("vec_id", "smallest"), "vec_id", "left")
-        .selectExpr("vector", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(smallest, vec_id) AS smallest")
+        .selectExpr("digest", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(smallest, vec_id) AS smallest")
     )
-    results = lookup(usable, materialize(results), ["vector"], "inner").drop("vector")
+    results = lookup(members, materialize(results), ["digest"], "inner").drop("digest")
     return (
-        rows.select("vec_id")
+        embeddings.select(F.col("vec_id").cast("long"))
         .join(results, "vec_id", "left")
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(smallest, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))

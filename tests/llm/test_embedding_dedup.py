@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from recordflow.llm.embedding_dedup import cosine_upper_bounds, embedding_components, quantise
+from recordflow.llm.embedding_dedup import cosine_upper_bounds, embedding_components, quantise, row_upper_bounds
 from tests.llm.corpus import smallest_in_component
 from tests.support import assert_rows
 
@@ -21,6 +21,8 @@ def test_bounds_hold_and_are_close(dims):
     slack = cosine_upper_bounds(quantise(vectors), quantise(vectors)) - units @ units.T
     assert quantise(vectors)[0].dtype == np.int8
     assert slack.min() >= 0 and np.median(slack) < 0.08
+    best = (units[:100] @ units[100:].T).max(axis=1)
+    assert (row_upper_bounds(quantise(vectors[:100]), quantise(vectors[100:])) >= best).all()
 
 
 def brute_force(rows):
@@ -35,8 +37,8 @@ def brute_force(rows):
     return [(vec_id, degree[vec_id], component[vec_id], component[vec_id] == vec_id) for vec_id, _ in rows]
 
 
-@pytest.mark.parametrize("tile_vectors", [2048, 60, 45])
-def test_components_equal_brute_force_on_odd_rows(spark, tile_vectors):
+@pytest.mark.parametrize("tile_vectors, block_bytes", [(2048, 1 << 24), (60, 1 << 24), (45, 1 << 24), (8, 900)])
+def test_components_equal_brute_force_on_odd_rows(spark, tile_vectors, block_bytes):
     chance = np.random.default_rng(5)
     vectors = [
         (centre + chance.normal(0, 0.33, 16)).tolist() for centre in chance.normal(0, 1, (8, 16)) for _ in range(25)
@@ -50,7 +52,22 @@ def test_components_equal_brute_force_on_odd_rows(spark, tile_vectors):
     rows = [*zip(chance.permutation(len(vectors)).tolist(), vectors, strict=True), (None, vectors[0])]
     rows.append(rows[3])
     embeddings = spark.createDataFrame(rows, COLUMNS).selectExpr("*", "1 AS vector", "2 AS tile", "3 AS n_links")
-    assert_rows(embedding_components(embeddings, tile_vectors=tile_vectors), brute_force(rows))
+    assert_rows(embedding_components(embeddings, tile_vectors=tile_vectors, block_bytes=block_bytes), brute_force(rows))
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark, at_scale):
+    angles = math.acos(0.9) + np.linspace(-1e-7, 1e-7, 40)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32).tolist() + [[1.0, 0.0]] * 60
+    rows = list(enumerate(vectors))
+    assert len({n_links for _, n_links, *_ in brute_force(rows)}) == 3
+    embeddings = spark.createDataFrame(rows, "vec_id int, embedding array<float>")
+    assert_rows(embedding_components(embeddings), brute_force(rows))
+
+
+def test_rows_with_one_id_are_one_vector(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [1.0, 0.05])]
+    expected = [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False)]
+    assert_rows(embedding_components(spark.createDataFrame(rows, COLUMNS)), expected)
 
 
 def test_an_empty_table(spark):
