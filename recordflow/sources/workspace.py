@@ -75,16 +75,31 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(entered)
 
 
+def _fresh_path(spark: SparkSession) -> str:
+    return f"{_short_lived_folder.get() or _scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
+def _stored_at(path: str, rows: DataFrame, *partition_by: str, options: Mapping[str, str] | None) -> DataFrame:
+    rows.write.options(**options or {}).parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, *partition_by: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``rows`` as a scratch table, with the given Parquet ``options``, and read it back.
 
     This cuts the lineage like a checkpoint. Unlike a checkpoint it keeps column pruning and
     filter pushdown, and tells the planner the true size when it weighs a broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{_short_lived_folder.get() or _scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
-    rows.write.options(**options or {}).parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(_fresh_path(rows.sparkSession), rows, *partition_by, options=options)
+
+
+def materialize_step(
+    spark: SparkSession, step: Callable[[], DataFrame], options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``materialize`` what ``step`` returns, and then give back the scratch tables that it made on the way."""
+    path = _fresh_path(spark)
+    with short_lived_scratch(spark):
+        return _stored_at(path, step(), options=options)
 
 
 def _large_from(spark: SparkSession) -> int:

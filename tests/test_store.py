@@ -14,7 +14,13 @@ from recordflow.sources import files
 from recordflow.sources.keyed import KeyedTable
 from recordflow.sources.store import Changes, Store
 from recordflow.sources.tables import open_store, read_table
-from recordflow.sources.workspace import materialize, materialize_all, shared_folder, short_lived_scratch
+from recordflow.sources.workspace import (
+    materialize,
+    materialize_all,
+    materialize_step,
+    shared_folder,
+    short_lived_scratch,
+)
 from tests.support import tuples, write_tables
 
 
@@ -121,6 +127,18 @@ def test_compaction_merges_small_files_and_keeps_rows_and_origins(spark, store):
     ]
 
 
+def test_a_step_keeps_its_result_and_gives_back_the_steps_before_it(spark):
+    earlier = []
+
+    def doubled():
+        numbers = materialize_step(spark, lambda: spark.range(3))
+        earlier.extend(numbers.inputFiles())
+        return numbers.selectExpr("2 * id AS id")
+
+    assert tuples(materialize_step(spark, doubled)) == [(0,), (2,), (4,)]
+    assert earlier and not any(files.exists(spark, path) for path in earlier)
+
+
 def test_a_keyed_table_rewrites_only_the_files_that_an_update_touches(spark, tmp_path, at_scale):
     store = Store(spark, str(tmp_path / "odd name 100%"))
     table = KeyedTable(store, "state", ["id"])
