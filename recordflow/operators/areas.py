@@ -121,8 +121,17 @@ def pending_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col("region_code").isNull() & has_point())
 
 
-def overwrite_codes(history: DataFrame, decisions: DataFrame, origin: str) -> DataFrame:
-    """Write each decided listing's three codes, nulls included, and its ``origin`` column to all its versions."""
-    decided = decisions.select("listing_id", origin, F.struct(*AREA_CODES).alias("_codes"))
+def _with_decided_codes(history: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    return lookup(history, decisions.select("listing_id", F.struct(*AREA_CODES).alias("_codes")), ["listing_id"], how)
+
+
+def with_other_codes(history: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The versions that ``overwrite_codes`` would change."""
+    decided = _with_decided_codes(history, decisions, "inner")
+    return decided.where(~F.struct(*AREA_CODES).eqNullSafe(F.col("_codes"))).drop("_codes")
+
+
+def overwrite_codes(history: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Write each decided listing's three codes, nulls included, to all its versions."""
     codes = {code: F.expr(f"IF(_codes IS NULL, {code}, _codes.{code})") for code in AREA_CODES}
-    return lookup(history, decided, ["listing_id"]).withColumns(codes).drop("_codes")
+    return _with_decided_codes(history, decisions, "left").withColumns(codes).drop("_codes")

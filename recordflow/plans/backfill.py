@@ -1,8 +1,9 @@
 """The backfill: giving area codes to stored versions that have a point but no area yet.
 
-The codes of a listing's highest pending version that can be placed go to all its versions. The
-history is replaced in one step. So a backfill can simply be started again: it does nothing if it
-got as far as its commit and neither the history nor its source of places has changed since.
+The codes of a listing's highest pending version that can be placed go to all its versions. Only the
+files in which a code changes are rewritten, and they replace the old ones in one step, together with
+the table ``area_decisions``. So a backfill can simply be started again: it does nothing if it got as
+far as its commit and neither the history nor its source of places has changed since.
 """
 
 from collections.abc import Callable
@@ -18,23 +19,34 @@ from recordflow.operators.versions import latest_version
 from recordflow.plans.geocoding import area_changes, read_point_answers
 from recordflow.plans.schedule import DEFAULT_RUN_TIME
 from recordflow.schemas import AREA_CODES, DIMENSIONS, POINT
-from recordflow.sources.store import Changes, Store
+from recordflow.sources.keyed import files_to_rewrite
+from recordflow.sources.store import CHANGED_COLUMNS, Changes, Store, Written
 from recordflow.sources.tables import input_signature, open_store, read_table
 from recordflow.sources.workspace import materialize, side_by_side
 
 _VERSION = ["listing_id", "version_no"]
 
 
-def _backfilled(history: DataFrame, places: DataFrame, origin: str) -> DataFrame:
-    """The history with the codes that ``places`` has for its pending points, and the decision's ``origin``."""
-    pending = areas.pending_versions(history).select(*_VERSION, *POINT)
-    decisions = latest_version(lookup(pending, places, POINT, "inner"))
-    return areas.overwrite_codes(history, decisions.withColumnRenamed("version_no", "source_version_no"), origin)
+def _code_changes(store: Store, places: DataFrame) -> Changes:
+    """Decide each listing's codes by what ``places`` has for its pending points, and write them to the history."""
+    spark, history = store.spark, store.locate("listing_version")
+    pending = areas.pending_versions(history.read(spark)).select(*_VERSION, *POINT)
+    deciding = latest_version(lookup(pending, places, POINT, "inner"))
+    decided = store.write("area_decisions", deciding.withColumnRenamed("version_no", "source_version_no"))
+    decisions = decided.read(spark)
 
+    touched, untouched = files_to_rewrite(spark, history, lambda rows: areas.with_other_codes(rows, decisions))
+    rewritten = store.write("listing_version", areas.overwrite_codes(touched.read(spark), decisions))
+    tables = {"listing_version": Written(untouched + rewritten.paths, history.ddl), "area_decisions": decided}
+    return Changes(replace=tables, facts={CHANGED_COLUMNS: list(AREA_CODES)})
 
-def _unless_current(store: Store, step: str, fill: Callable[[], Changes]) -> None:
-    if store.log[store.last_change("listing_version") - 1]["step"] != step:
+
+def _backfill(store: Store, step: str, fill: Callable[[], Changes], origin: str) -> DataFrame:
+    """Commit ``fill`` unless it is the history's last change. Returns all codes with their decision's ``origin``."""
+    if store.log[store.last_change("listing_version") - 1]["step"] != step or "area_decisions" not in store:
         store.commit(step, fill())
+    codes = store.read("listing_version").select(*_VERSION, *AREA_CODES)
+    return lookup(codes, store.read("area_decisions").select("listing_id", origin), ["listing_id"])
 
 
 def area_backfill(
@@ -47,20 +59,19 @@ def area_backfill(
     store = open_store(spark, data_dir, out_dir, "listing_version", *DIMENSIONS)
 
     def fill() -> Changes:
-        history = store.read("listing_version")
+        pending = areas.pending_versions(store.read("listing_version"))
         answers = materialize(read_point_answers(spark, data_dir, store.read("locality_dim")))
         places = answers.select(*POINT, *AREA_CODES, "response_id")
-        offered = areas.first_asked(areas.pending_versions(history), answers, _VERSION)
-        updated, new_areas = side_by_side(
+        offered = areas.first_asked(pending, answers, _VERSION)
+        new_codes, new_areas = side_by_side(
             spark,
-            lambda: store.write("listing_version", _backfilled(history, places, "response_id")),
+            lambda: _code_changes(store, places),
             lambda: store.write_all(area_changes(store, offered, _VERSION)),
         )
-        return Changes(replace={"listing_version": updated}) | new_areas
+        return new_codes | new_areas
 
     source = input_signature(spark, data_dir, "geocode_responses")
-    _unless_current(store, f"backfill-from-answers/{run_time.isoformat()}/{source}", fill)
-    return store.read("listing_version", "response_id bigint").select(*_VERSION, *AREA_CODES, "response_id")
+    return _backfill(store, f"backfill-from-answers/{run_time.isoformat()}/{source}", fill, "response_id")
 
 
 def area_backfill_spatial(
@@ -73,13 +84,11 @@ def area_backfill_spatial(
     store = open_store(spark, data_dir, out_dir, "listing_version", "locality_dim")
 
     def fill() -> Changes:
-        history = store.read("listing_version")
-        places = LocalityMap.of(store.read("locality_dim")).locate(areas.pending_versions(history))
-        return Changes(replace={"listing_version": _backfilled(history, places, "source_version_no")})
+        pending = areas.pending_versions(store.read("listing_version"))
+        return _code_changes(store, LocalityMap.of(store.read("locality_dim")).locate(pending))
 
     source = input_signature(spark, store.root, "locality_dim")
-    _unless_current(store, f"backfill-from-boundaries/{run_time.isoformat()}/{source}", fill)
-    return store.read("listing_version", "source_version_no int").select(*_VERSION, *AREA_CODES, "source_version_no")
+    return _backfill(store, f"backfill-from-boundaries/{run_time.isoformat()}/{source}", fill, "source_version_no")
 
 
 def pending_geocode(spark: SparkSession, data_dir: str) -> DataFrame:

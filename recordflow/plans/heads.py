@@ -12,11 +12,14 @@ _HISTORY = "listing_version"
 
 
 def head_table(store: Store) -> KeyedTable:
-    """The heads, brought up to date with the versions appended since. A replaced history is read anew."""
+    """The heads, brought up to date with the versions appended since.
+
+    A replaced history is read anew, unless it was only compacted or given area codes.
+    """
     heads = KeyedTable(store, "listing_head", ["listing_id"])
     known_until = store.last_change(heads.name)
     if store.last_change(_HISTORY) > known_until:
-        if since := store.appended_after(known_until, _HISTORY):
+        if since := store.appended_after(known_until, _HISTORY, STATE_COLUMNS):
             changes = heads.updated(materialize(latest_version(since.read(store.spark).select(STATE_COLUMNS))))
         else:
             changes = Changes(replace={heads.name: latest_version(store.read(_HISTORY).select(STATE_COLUMNS))})

@@ -21,10 +21,18 @@ from recordflow.sources import files
 from recordflow.sources.store import Changes, Store, Written
 from recordflow.sources.tables import open_store, read_table, without_known_rejects
 from recordflow.sources.web import Fetch, http_get
+from recordflow.sources.workspace import materialize
 
 REGISTERED_COLUMNS = ["listing_id", "asset_no", "asset_path", "fetch_id"]
 
 
+def _registered_for(store: Store, batch: DataFrame) -> DataFrame:
+    """At least the registered images of a batch's listings. A registry that dwarfs the batch is scanned only once."""
+    registry = store.read("listing_asset").select("listing_id", "asset_no", "asset_path")
+    touched = touched_by(batch, registry, "listing_id")
+    return registry if touched is registry else materialize(touched)
+
+
 def registry_changes(
     store: Store, images: DataFrame, order: Sequence[str], run_time: datetime, like: DataFrame | None = None
 ) -> Changes:
@@ -33,7 +41,7 @@ def registry_changes(
     ``like`` is a frame that holds all the images' listings and is cheaper to read.
     """
     like = images if like is None else like
-    registry = touched_by(like, store.read("listing_asset"), "listing_id")
+    registry = _registered_for(store, like)
     numbered = assets.number_new_images(images, registry, order, like).withColumn("created_at", stamp(run_time))
     # Running out of numbers is rare, so the images are gone through again only if it happened.
     refused = Observation()

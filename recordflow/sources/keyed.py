@@ -1,19 +1,36 @@
-"""Tables of a store that hold one row per key, and are updated file by file."""
+"""Updating the tables of a store file by file, so that a change costs what it touches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.sources.store import Changes, Store, Written
 from recordflow.sources.workspace import broadcast_if_small, is_large
 
 
+def files_to_rewrite(
+    spark: SparkSession, table: Written, outdated: Callable[[DataFrame], DataFrame]
+) -> tuple[Written, list[str]]:
+    """The files of a table that hold a row which the filter ``outdated`` keeps, and the paths of all others.
+
+    A small table is not worth the search, and a partitioned one's files cannot be read apart. Both count whole.
+    """
+    stored = table.read(spark)
+    every_file = Written([unquote(path) for path in stored.inputFiles()], table.ddl)
+    if not is_large(stored) or any("=" in path.split("/")[-2] for path in every_file.paths):
+        return table, []
+    hit = outdated(stored.withColumn("_file", F.col("_metadata.file_name")))
+    names = {name for (name,) in hit.select("_file").distinct().collect()}
+    touched = Written([path for path in every_file.paths if path.rpartition("/")[2] in names], table.ddl)
+    return touched, every_file.without(touched).paths
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """An update rewrites only the files that hold a row it replaces.
+    """A table with one row per key. An update rewrites only the files that hold a row it replaces.
 
     Rows that keep changing thus gather in recent files, and those that have come to rest stay where they are.
     """
@@ -33,13 +50,8 @@ class KeyedTable:
         if self.name not in self.store:
             return Changes(replace={self.name: rows})
         spark, key, current = self.store.spark, list(self.key), self.store.locate(self.name)
-        stored, keys, untouched = current.read(spark), (rows if outdated is None else outdated).select(key), []
-        if is_large(stored):
-            keys = broadcast_if_small(keys)
-            hit = stored.select(*key, F.col("_metadata.file_name")).join(keys, key, "left_semi")
-            names = {name for (name,) in hit.select("file_name").distinct().collect()}
-            every_file = Written([unquote(path) for path in stored.inputFiles()], current.ddl)
-            touched = Written([path for path in every_file.paths if path.rpartition("/")[2] in names], current.ddl)
-            stored, untouched = touched.read(spark), every_file.without(touched).paths
-        written = self.store.write(self.name, rows.unionByName(stored.join(keys, key, "left_anti")))
+        keys = (rows if outdated is None else outdated).select(key)
+        keys = broadcast_if_small(keys) if is_large(current.read(spark)) else keys
+        touched, untouched = files_to_rewrite(spark, current, lambda stored: stored.join(keys, key, "left_semi"))
+        written = self.store.write(self.name, rows.unionByName(touched.read(spark).join(keys, key, "left_anti")))
         return Changes(replace={self.name: Written(untouched + written.paths, current.ddl)})

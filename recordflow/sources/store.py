@@ -7,7 +7,7 @@ not at all, and a restarted job sees which steps are done. Nothing is overwritte
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from threading import Lock
@@ -27,6 +27,8 @@ logger = logging.getLogger(__name__)
 COMMITS_PER_BUNDLE = 100
 # The fact by which a step says that it only moved rows to other files.
 SAME_ROWS = "same_rows"
+# The fact by which a step says that it kept all rows and changed only the columns it lists.
+CHANGED_COLUMNS = "changed_columns"
 
 
 class InputChangedError(RuntimeError):
@@ -111,12 +113,19 @@ class Store:
         writes = (number for number, entry in enumerate(self._log, 1) if _part(entry, table))
         return max((number for number in writes if SAME_ROWS not in self._log[number - 1]["facts"]), default=0)
 
-    def appended_after(self, commit_no: int, table: str) -> Written | None:
-        """The files that later commits appended to a table; ``None`` if one of them replaced it."""
+    def appended_after(self, commit_no: int, table: str, columns: Sequence[str]) -> Written | None:
+        """The files that later commits appended to a table, if they hold all that is new in ``columns``.
+
+        ``None`` if a commit rewrote the table with other values there, or if such a file has been freed.
+        """
         later = self._log[commit_no:]
-        if any(table in entry["replace"] for entry in later):
+        paths = [path for entry in later if table in entry["append"] for path in entry["append"][table]["paths"]]
+        rewrites = [entry["facts"] for entry in later if table in entry["replace"]]
+        changed = (facts.get(CHANGED_COLUMNS, columns) for facts in rewrites if SAME_ROWS not in facts)
+        if not all(map(set(columns).isdisjoint, changed)):
+            return None
+        if rewrites and not all(files.data_files(self.spark, [path]) for path in paths):
             return None
-        paths = [path for entry in later if (part := _part(entry, table)) for path in part["paths"]]
         return Written(paths, self.locate(table).ddl)
 
     @property

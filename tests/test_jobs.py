@@ -8,13 +8,15 @@ from pathlib import Path
 
 import pytest
 
-from recordflow.plans import backfill, cards, geocoding, images, migrations, publishing, runs, versioning
+from recordflow.plans import backfill, cards, geocoding, images, migrations, publishing, runs, upkeep, versioning
+from recordflow.plans.heads import head_table
 from recordflow.reports.crawl import reject_summary
 from recordflow.reports.quality import key_audit
 from recordflow.schemas import AREA_CODES, STORED
-from recordflow.sources.store import InputChangedError, Store
+from recordflow.sources.store import Changes, InputChangedError, Store, Written
 from recordflow.sources.tables import read_table
 from recordflow.sources.web import http_get
+from recordflow.sources.workspace import LARGE_INPUT_SETTING, session_settings
 from tests.odd_tables import answer_body, square
 from tests.pictures import gif
 from tests.support import after, assert_rows, frames_written, plan_of, table_rows, tuples, write_rows, write_tables
@@ -147,6 +149,65 @@ def test_a_backfill_changes_only_the_codes_and_can_be_repeated(spark, odd_dir, o
     assert_rows(job(spark, odd_dir, out), first)
 
 
+def test_a_backfill_rewrites_only_the_files_in_which_a_code_changes(spark, tmp_path, out, at_scale):
+    def version(listing: str, number: int, **values) -> dict:
+        return {"listing_id": listing, "version_no": number, **values}
+
+    pending = [version("a", 3, lng=0.0, lat=0.0)]
+    folder = write_tables(tmp_path, listing_version=pending, geocode_responses=[{"body": answer_body()}])
+    (codes,) = tuples(backfill.area_backfill(spark, folder), *AREA_CODES)
+    parts = {
+        "right": [version("a", 1, **dict(zip(AREA_CODES, codes, strict=True))), version("b", 1)],
+        "incomplete": [version("a", 2, region_code=codes[0]), version("c", 1, region_code="09")],
+        "pending": pending,
+    }
+    for name, rows in parts.items():
+        write_rows(tmp_path / "history" / f"{name}.parquet", "listing_version", rows)
+    history = Written([str(tmp_path / "history")], STORED["listing_version"].ddl)
+    Store(spark, out).commit("import", Changes(replace={"listing_version": history}))
+
+    left_alone = [("b", 1, None, None, None, None), ("c", 1, "09", None, None, None)]
+    assert_rows(backfill.area_backfill(spark, folder, out), [("a", no, *codes, 1) for no in (1, 2, 3)] + left_alone)
+    in_use = {Path(path).stem for path in Store(spark, out).read("listing_version").inputFiles()}
+    assert in_use & set(parts) == {"right"}
+
+
+def test_a_backfill_keeps_the_partition_column_of_a_history(spark, tmp_path, out, at_scale):
+    versions = [{"listing_id": "a", "version_no": 1, "currency": "USD", "lng": 0.0, "lat": 0.0}]
+    versions.append({"listing_id": "b", "version_no": 1, "currency": "PYG"})
+    folder = write_tables(tmp_path, listing_version=versions, geocode_responses=[{"body": answer_body()}])
+    Store(spark, out).publish("listing_version", read_table(spark, folder, "listing_version"), "currency")
+    backfill.area_backfill(spark, folder, out)
+    assert_rows(read_table(spark, out, "listing_version"), [("USD", "01"), ("PYG", None)], "currency", "region_code")
+
+
+@pytest.mark.parametrize("freed", [False, True])
+def test_the_heads_outlast_a_backfill_and_a_compaction(spark, tmp_path, out, at_scale, freed):
+    deep = [{"listing_id": "a", "version_no": number, "price": 0, "lng": 0.0, "lat": 0.0} for number in range(1, 100)]
+    tables = {"listing_records": sightings("a", {}), "geocode_responses": [{"body": answer_body()}]}
+    folder = write_tables(tmp_path, listing_version=deep, **tables)
+    versioning.version_append(spark, folder, out)
+    backfill.area_backfill(spark, folder, out)
+    upkeep.compact_store(spark, out)
+    for (path,) in tuples(upkeep.replaced_files(spark, out), "path") if freed else []:
+        Path(path.removeprefix("file:")).unlink()
+
+    store = Store(spark, out)
+    with frames_written() as written:
+        assert tuples(head_table(store).read(), "listing_id", "version_no", "price") == [("a", 100, 1)]
+    read = {file for rows in written for file in rows.inputFiles()}
+    assert read.isdisjoint(store.read("listing_version").inputFiles()) != freed
+
+
+def test_a_small_batch_scans_the_image_registry_once(spark, tmp_path, out):
+    registry = [{"listing_id": str(key), "asset_no": 4, "asset_path": f"{key}/old.jpg"} for key in range(40_000)]
+    folder = write_tables(tmp_path, listing_asset=registry, asset_fetches=[{"listing_id": "7", "fetched_ok": True}])
+    with session_settings(spark, {LARGE_INPUT_SETTING: "100000"}), frames_written() as written:
+        assert tuples(images.asset_register(spark, folder, out), "listing_id", "asset_no") == [("7", 5)]
+    (scan,) = (rows for rows in written if any(file.endswith("listing_asset.parquet") for file in rows.inputFiles()))
+    assert tuples(scan) == [("7", 4, "7/old.jpg")]
+
+
 def test_the_backfill_inserts_areas_from_all_pending_versions(spark, tmp_path, out):
     responses = [{"lng": float(lng), "body": answer_body(f"0{lng}")} for lng in (1, 2, 3)]
     history = [{"listing_id": "a", "version_no": lng, "lng": float(lng), "lat": 0.0} for lng in (1, 2)]
