@@ -3,12 +3,12 @@
 Masking an address is not enough if the words around it give its owner away elsewhere. The protected
 entities are the direct identifiers in the corpus and any words that the caller names. A term t discloses
 the share PMI(c; t) / IC(c) of an entity c, where IC(c) = -log p(c), and all probabilities are shares of the
-documents of the whole corpus. A term over the threshold is generalised to its first letters, or removed
-if even those disclose too much. That happens wherever it stands, also far from the entity.
+documents of the whole corpus. A term over the threshold is generalised (see ``taxonomy``), or removed
+if even that discloses too much. That happens wherever it stands, also far from the entity.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -22,6 +22,7 @@ from recordflow.llm.arrays import contained, owners, ranges, run_starts, runs, u
 from recordflow.llm.frames import settle
 from recordflow.llm.identifiers import IDENTIFIER_HINT, IDENTIFIER_KINDS, find_identifiers
 from recordflow.llm.spans import SPANS, SPANS_ARROW, Span, in_order, replaced
+from recordflow.llm.taxonomy import Taxonomy
 from recordflow.llm.texts import WORD, Chars, chunks, true_spans, whole_text
 from recordflow.operators.skew import lookup
 from recordflow.sources.workspace import materialize
@@ -30,7 +31,6 @@ KINDS = (*IDENTIFIER_KINDS, "term")
 # Up to so many revealing terms, of eight bytes each, are broadcast. More are joined to the documents that hold them.
 BROADCAST_TERMS = 4_000_000
 
-_GENERAL_LETTERS = 3
 _REMOVED = "[REMOVED]"
 _COUNTS_AT_ONCE = 2_000_000
 
@@ -41,19 +41,22 @@ class Policy:
 
     A term meets an entity in a document if it stands among the ``context_words`` words on either side.
     It must do so in ``min_documents`` documents, as one meeting says nothing about the rest of the corpus.
+    ``broader_terms`` maps single words to what may stand for them, such as a town to its region. What a
+    broader term discloses is counted over all the words under it.
     """
 
     threshold: float = 0.95
     context_words: int = 10
     min_documents: int = 2
     protected_words: Sequence[str] = ()
+    broader_terms: Mapping[str, str] = field(default_factory=dict)
 
 
 class _Reading:
     """The identifiers of some texts, and their other words with two ``terms`` each: in full and generalised."""
 
-    def __init__(self, texts: pa.Array):
-        self.texts = texts.to_pylist()
+    def __init__(self, texts: pa.Array, taxonomy: Taxonomy):
+        self.texts, self._taxonomy = texts.to_pylist(), taxonomy
         self.identifiers: list[list[Span]] = [[] for _ in self.texts]
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, IDENTIFIER_HINT)).to_pylist():
             self.identifiers[row] = find_identifiers(self.texts[row])
@@ -67,8 +70,8 @@ class _Reading:
         is_free = np.searchsorted(mask_starts, ends) == np.searchsorted(mask_ends, starts, "right")
         self.starts, self.ends = starts, ends = starts[is_free], ends[is_free]
         self.rows = chars.rows(starts)
-        general = ~chars.hashes(starts, np.minimum(ends, starts + _GENERAL_LETTERS))
-        self.terms = np.stack([chars.hashes(starts, ends), general]).view(np.int64)
+        self._words = chars.hashes(starts, ends)
+        self.terms = np.stack([self._words, taxonomy.general_hashes(chars, starts, ends, self._words)]).view(np.int64)
 
     def held_terms(self) -> Iterator[tuple[int, np.ndarray]]:
         """Each row that has words, with its distinct terms."""
@@ -95,14 +98,13 @@ class _Reading:
         for word, too_telling in zip(words, contained(self.terms[1, words], revealing), strict=True):
             row = self.rows[word]
             start, end = int(self.starts[word] - self.chars.bounds[row]), int(self.ends[word] - self.chars.bounds[row])
-            general = f"{self.texts[row][start : start + _GENERAL_LETTERS]}*"
-            hides_nothing = too_telling or end - start <= len(general)
-            spans[row].append(Span("term", start, end, _REMOVED if hides_nothing else general))
+            general = not too_telling and self._taxonomy.generalised(self.texts[row][start:end], self._words[word])
+            spans[row].append(Span("term", start, end, general or _REMOVED))
         return [in_order(found, KINDS) for found in spans]
 
 
-def _readings(texts: pa.Array) -> Iterator[_Reading]:
-    return (_Reading(texts[rows]) for rows in chunks(texts))
+def _readings(texts: pa.Array, taxonomy: Taxonomy) -> Iterator[_Reading]:
+    return (_Reading(texts[rows], taxonomy) for rows in chunks(texts))
 
 
 def _protected_terms(policy: Policy) -> np.ndarray:
@@ -112,14 +114,14 @@ def _protected_terms(policy: Policy) -> np.ndarray:
 
 def _count(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of the documents in which a term meets an entity, and, without entity, that hold the term."""
-    protected, held, size = _protected_terms(policy), [], 0
+    protected, taxonomy, held, size = _protected_terms(policy), Taxonomy(policy.broader_terms), [], 0
 
     def term_counts() -> pa.RecordBatch:
         terms, documents = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
         held.clear()
         return pa.record_batch({"entity": pa.nulls(len(terms), pa.int64()), "term": terms, "documents": documents})
 
-    for reading in (reading for batch in batches for reading in _readings(batch["text"])):
+    for reading in (reading for batch in batches for reading in _readings(batch["text"], taxonomy)):
         _, entity, term = reading.meetings(protected, policy.context_words).T
         yield pa.record_batch({"entity": entity, "term": term, "documents": np.ones_like(term)})
         for _, terms in reading.held_terms():
@@ -147,19 +149,19 @@ def disclosures(docs: DataFrame, policy: Policy) -> DataFrame:
     return disclosed.where(F.col("disclosure") >= policy.threshold)
 
 
-def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_terms(taxonomy: Taxonomy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch["text"]):
-            if held := dict(_Reading(batch["text"][rows]).held_terms()):
+            if held := dict(_Reading(batch["text"][rows], taxonomy).held_terms()):
                 holder = np.repeat(list(held), [len(terms) for terms in held.values()])
                 terms = np.concatenate(list(held.values()))
                 yield pa.record_batch({"key": batch["key"][rows].take(holder), "term": terms})
 
 
-def _sanitised(everywhere: Broadcast, texts: pa.Array, joined: pa.Array) -> pa.Array:
+def _sanitised(everywhere: Broadcast, taxonomy: Taxonomy, texts: pa.Array, joined: pa.Array) -> pa.Array:
     revealing = np.sort(np.append(everywhere.value, joined.flatten().to_numpy()))
     spans, results = [], []
-    for reading in _readings(texts):
+    for reading in _readings(texts, taxonomy):
         spans += (found := reading.spans(revealing))
         results += [replaced(text, own) if own else None for text, own in zip(reading.texts, found, strict=True)]
     return pa.StructArray.from_arrays([pa.array(spans, SPANS_ARROW), pa.array(results, pa.string())], ["spans", "text"])
@@ -174,20 +176,21 @@ def sanitise(docs: DataFrame, policy: Policy | None = None, broadcast_terms: int
     """
     policy = policy or Policy()
     revealing = materialize(disclosures(docs, policy).select("term").distinct())
-    everywhere = _protected_terms(policy)
+    everywhere, taxonomy = _protected_terms(policy), Taxonomy(policy.broader_terms)
     rows = docs.drop("spans", "sanitised").select(F.xxhash64("text").alias("key"), F.struct("*").alias("row"))
     if revealing.count() <= broadcast_terms:
         everywhere = np.append(everywhere, revealing.toArrow()["term"].to_numpy())
         rows = rows.withColumn("terms", F.array().cast("array<long>"))
     else:
-        held = rows.select("key", whole_text("row.text").alias("text")).mapInArrow(_list_terms, "key long, term long")
+        texts = rows.select("key", whole_text("row.text").alias("text"))
+        held = texts.mapInArrow(partial(_list_terms, taxonomy), "key long, term long")
         held = lookup(held, revealing, ["term"], "left_semi").groupBy("key").agg(F.collect_set("term").alias("terms"))
         rows = lookup(rows, settle(held), ["key"])
     everywhere = docs.sparkSession.sparkContext.broadcast(everywhere)
 
     @F.arrow_udf(f"spans {SPANS}, text string")
     def sanitised(texts: pa.Array, joined: pa.Array) -> pa.Array:
-        return _sanitised(everywhere, texts, joined)
+        return _sanitised(everywhere, taxonomy, texts, joined)
 
     result = sanitised(whole_text("row.text"), "terms")
     text = F.coalesce(result["text"], "row.text")

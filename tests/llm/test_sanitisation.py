@@ -101,5 +101,15 @@ def test_terms_are_generalised_or_removed_on_odd_rows(spark):
     assert_rows(result, [(doc_id, changed.get(doc_id, text)) for doc_id, text in rows], "doc_id", "sanitised")
 
 
+@pytest.mark.parametrize("broadcast_terms", [1_000_000, 0])
+def test_a_broader_term_stands_in_unless_it_discloses_as_much(spark, broadcast_terms):
+    broader = {"Oakham": "a town", "elmby": "a town", "falconer": "bird keeper", "gout": "illness"}
+    texts = ["The falconer of OAKHAM has gout: f@mail.example"] * 2 + ["Oakham"]
+    texts += ["The illness of Elmby has gone"] * 50
+    policy = Policy(threshold=0.8, protected_words=["gout"], broader_terms=broader)
+    expected = ["The [REMOVED] of a town has illness: [EMAIL]"] * 2 + ["a town", *texts[3:]]
+    assert_rows(sanitise(documents(spark, texts), policy, broadcast_terms), enumerate(expected), "doc_id", "sanitised")
+
+
 def test_an_empty_table(spark):
     assert_rows(sanitise(documents(spark, [])), [])
