@@ -60,12 +60,25 @@ def _both_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     return chosen.union(rejected)
 
 
+def _common_turns() -> Column:
+    """The length of the longest common prefix of both sides' arrays of turns."""
+    is_same = F.zip_with(*_SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
+    return (F.array_position(F.array_append(is_same, False), False) - 1).cast("int")
+
+
+def _split_after(shared: Column, template: ChatTemplate) -> dict[str, Column]:
+    """The first ``shared`` turns as the prompt, and the rest of each side as its completion and mask."""
+    columns = {"n_prompt_turns": shared, "prompt": template.render(F.slice("chosen", 1, shared))}
+    for side in _SIDES:
+        completion = F.slice(side, shared + 1, F.size(side))
+        columns |= {side: template.render(completion), f"{side}_mask": template.mask(completion)}
+    return columns
+
+
 def _paired_parts(turns: DataFrame) -> DataFrame:
     """Per pair and part, both sides' turns in order, and on how many they ``agree`` from its start."""
     sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES)
-    is_same = F.zip_with(*_SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
-    agree = F.array_position(F.array_append(is_same, False), False) - 1
-    return turns.groupBy("pair", "part").agg(*sides).withColumn("agree", agree.cast("int"))
+    return turns.groupBy("pair", "part").agg(*sides).withColumn("agree", _common_turns())
 
 
 def _in_several_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
@@ -102,9 +115,24 @@ def format_preferences(
     if has_long_pairs:
         parts = parts.unionByName(_in_several_parts(lookup(turns, long_pairs, ["pair"], "left_semi"), turns_per_row))
 
-    shared = F.col("agree")
-    columns = {"n_prompt_turns": shared, "prompt": template.render(F.slice("chosen", 1, shared))}
-    for side in _SIDES:
-        completion = F.slice(side, shared + 1, F.size(side))
-        columns |= {side: template.render(completion), f"{side}_mask": template.mask(completion)}
+    columns = _split_after(F.col("agree"), template)
     return parts.select("pair.conv_id", "part", *(column.alias(name) for name, column in columns.items()))
+
+
+def format_pairs(pairs: DataFrame, template: ChatTemplate | None = None, text_field: str = "text") -> DataFrame:
+    """``format_preferences`` for pairs that come as one row each, which needs no shuffle.
+
+    ``chosen`` and ``rejected`` are arrays of turns with a role and a ``text_field``, and are replaced by
+    the completions. A null array has no turns; a null turn, role or text is empty. Turns count in their
+    order, repeated or not, and each row gives one row. Other columns pass through unless they bear a new name.
+    """
+
+    def filled(turn: Column) -> Column:
+        role, text = (F.coalesce(turn[name], F.lit("")) for name in ("role", text_field))
+        return F.struct(role.alias("role"), text.alias("text"))
+
+    return (
+        pairs.withColumns({side: F.transform(F.coalesce(side, F.array()), filled) for side in _SIDES})
+        .withColumn("n_prompt_turns", _common_turns())
+        .withColumns(_split_after(F.col("n_prompt_turns"), template or ChatTemplate()))
+    )

@@ -5,8 +5,9 @@ from collections import defaultdict
 
 import pytest
 
-from recordflow.llm.preferences import ChatTemplate, format_preferences
+from recordflow.llm.preferences import ChatTemplate, format_pairs, format_preferences
 from tests.llm.corpus import prose
+from tests.support import assert_rows, plan_of
 
 
 def turns(spark, rows):
@@ -36,6 +37,25 @@ def test_a_pair_by_hand(spark):
     assert "Python" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pairs_in_one_row_each_need_no_shuffle(spark):
+    asked = [("user", "2+2?"), ("user", "2+2?")]
+    rows = [
+        (1, [*asked, ("assistant", "4")], [*asked, ("assistant", "five")]),
+        (2, [("user", None)], [("user", ""), None]),
+        (None, None, [("assistant", "x")]),
+    ]
+    side = "array<struct<role: string, content: string>>"
+    pairs = spark.createDataFrame(rows, f"id long, chosen {side}, rejected {side}").selectExpr("*", "1 AS prompt")
+    result = format_pairs(pairs, ChatTemplate("[", "]", "$", ""), "content")
+    expected = [
+        (1, "[user]2+2?$[user]2+2?$", "[assistant]4$", "[assistant]five$", [{"start": 11, "end": 16}]),
+        (2, "[user]$", "", "[]$", []),
+        (None, "", "", "[assistant]x$", [{"start": 11, "end": 13}]),
+    ]
+    assert_rows(result, expected, "id", "prompt", "chosen", "rejected", "rejected_mask")
+    assert "Exchange" not in plan_of(result) and format_pairs(pairs.limit(0), text_field="content").isEmpty()
+
+
 def expected_pair(conv_id, *sides):
     def rendered(own):
         return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in own)
