@@ -1,10 +1,12 @@
 """DataFrame helpers that the corpus operators share."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.sources.workspace import broadcast_if_small, materialize, session_settings
+from recordflow.sources.workspace import broadcast_if_small, materialize, materialize_step, session_settings
 
 # Parquet options for rows of up to a few megabytes, which keep a row group, and so a reader's memory, small.
 LARGE_ROWS = {
@@ -22,6 +24,12 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows, options=LARGE_ROWS)
 
 
+def settle_stage(spark: SparkSession, stage: Callable[[], DataFrame]) -> DataFrame:
+    """``settle`` what ``stage`` returns, and then give back all the tables that it wrote on the way."""
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        return materialize_step(spark, stage, LARGE_ROWS)
+
+
 def corpus_size(docs: DataFrame) -> tuple[int, int]:
     """The number of rows and of bytes in their ``text``, from which operators size their buckets."""
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
