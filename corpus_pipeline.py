@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.decontamination import drop_contaminated
-from recordflow.llm.frames import settle
+from recordflow.llm.frames import settle_stage
 from recordflow.llm.jobs import (
     SOURCE_WEIGHTS,
     TOXIC_FROM,
@@ -66,9 +66,16 @@ STAGES = [
 ]
 
 
+def _result_of(spark: SparkSession, stages: list, sf_dir: str) -> DataFrame:
+    if not stages:
+        return read_documents(spark, sf_dir)
+    *earlier, (_, last) = stages
+    return settle_stage(spark, lambda: last(spark, _result_of(spark, earlier, sf_dir), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again.
+
+    It is given back as soon as the next one is written, so that folder never holds more than two results.
+    """
+    return _result_of(spark, STAGES, sf_dir)
