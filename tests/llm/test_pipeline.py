@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from recordflow.sources.workspace import materialize
+from recordflow.sources import files
+from recordflow.sources.workspace import materialize, shared_folder
 from tests.llm.corpus import by_id, prose, with_words
 from tests.support import tuples
 
@@ -62,6 +63,16 @@ def test_each_stage_catches_its_cases_and_nothing_else(spark, tmp_path):
     assert tuples(mixed.where("source = 'a'").select("epoch").distinct())[0] == (1,)
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
+    def tables():
+        return {file.path.split("/")[-2] for file in files.data_files(spark, [shared_folder(spark)])}
+
+    folder, before = write_corpus(tmp_path, [(1, "one two three"), (2, "one two three")], {}, []), tables()
+    mixed = corpus_pipeline.run(spark, folder)
+    assert tuples(mixed, "doc_id", "epoch") == [(1, 1)]
+    assert tables() - before == {path.split("/")[-2] for path in mixed.inputFiles()}
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), (1, None), (1, None)]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, rows, {}, [])).isEmpty()
