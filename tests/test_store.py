@@ -146,6 +146,7 @@ def test_a_keyed_table_rewrites_only_the_files_that_an_update_touches(spark, tmp
     before = set(table.read().inputFiles())
     store.commit("update", table.updated(spark.range(39, 41, 1, 1).selectExpr("id", "'new' AS value")))
     assert len(before & set(table.read().inputFiles())) == 3
+    assert upkeep.replaced_files(spark, store.root).count() == 1
     assert sorted(tuples(table.read())) == [(key, "old" if key < 39 else "new") for key in range(41)]
 
 
