@@ -6,6 +6,7 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import datetime
 from hashlib import sha1
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -164,11 +165,32 @@ def test_relistings_are_scored_whatever_is_remeasured_reworded_or_missing(spark,
     assert len(scores[True]) == 120 and auc(scores[True], scores[False]) > 0.95
 
 
-def test_equal_offers_and_offers_at_a_town_centre_are_not_paired_off(spark, tmp_path):
+def test_equal_offers_meet_their_first_and_offers_at_a_town_centre_all_meet(spark, tmp_path):
     offer = {"version_no": 1, "living_area": "80", "lng": 1.0, "lat": 1.0}
     history = [offer | {"listing_id": f"centre {number}", "title": f"no{number}"} for number in range(300)]
     history += [offer | {"listing_id": f"copy {number}", "title": "villa", "lat": 2.0} for number in range(300)]
-    assert relisting.relisting_match(spark, write_tables(tmp_path, listing_version=history)).count() == 299
+    expected = [("copy 0", f"copy {number}") for number in range(1, 300)]
+    expected += combinations(sorted(f"centre {number}" for number in range(300)), 2)
+    pairs = relisting.relisting_match(spark, write_tables(tmp_path, listing_version=history))
+    assert_rows(pairs, expected, "listing_id", "other_id")
+
+
+@pytest.mark.parametrize("crowd", [51, 300])
+def test_reworded_relistings_at_and_near_a_crowded_pin_are_scored(spark, tmp_path, at_scale, crowd):
+    flat = {"living_area": "80", "lng": 1.0, "lat": 1.0}
+    history = [flat | {"listing_id": f"flat {n}", "version_no": 1, "title": f"no{n}"} for n in range(crowd)]
+    changes = {
+        "same pin": {"living_area": "81"},
+        "next door": {"lat": 1.00045},
+        "unmeasured": {"living_area": None},
+        "too far": {"lat": 1.003},
+        "larger": {"living_area": "160"},
+    }
+    later = [flat | change | {"listing_id": name, "title": name} for name, change in changes.items()]
+    pairs = relisting.relisting_match(spark, write_tables(tmp_path, listing_version=history, new_listings=later))
+    scored = pairs.where("listing_id LIKE 'flat%' AND other_id NOT LIKE 'flat%' AND score BETWEEN 0 AND 1")
+    expected = [(old["listing_id"], new) for old in history for new in ("same pin", "next door", "unmeasured")]
+    assert_rows(scored, expected, "listing_id", "other_id")
 
 
 def test_models_cope_with_odd_rows(spark, odd_dir):
