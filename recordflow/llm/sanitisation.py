@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.arrays import contained, owners, ranges, run_starts, runs, united
@@ -25,7 +25,6 @@ from recordflow.llm.spans import SPANS, SPANS_ARROW, Span, in_order, replaced
 from recordflow.llm.taxonomy import Taxonomy
 from recordflow.llm.texts import WORD, Chars, chunks, true_spans, whole_text
 from recordflow.operators.skew import lookup
-from recordflow.sources.workspace import materialize
 
 KINDS = (*IDENTIFIER_KINDS, "term")
 # Up to so many revealing terms, of eight bytes each, are broadcast. More are joined to the documents that hold them.
@@ -39,19 +38,24 @@ _COUNTS_AT_ONCE = 2_000_000
 class Policy:
     """What is protected, and when a term discloses it.
 
-    A term meets an entity in a document if it stands among the ``context_words`` words on either side.
-    It must do so in ``min_documents`` documents, as one meeting says nothing about the rest of the corpus.
+    A term meets an entity in every document that holds both, and one meeting is enough. To mask less, a caller
+    can count only the ``context_words`` words on either side, or ask for meetings in ``min_documents`` documents.
     ``broader_terms`` maps single words to what may stand for them, such as a town to its region. What a
     broader term discloses is counted over all the words under it.
     """
 
     threshold: float = 0.95
-    context_words: int = 10
-    min_documents: int = 2
+    context_words: int | None = None
+    min_documents: int = 1
     protected_words: Sequence[str] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
 
+def _distinct_rows(*columns: np.ndarray) -> np.ndarray:
+    ordered = np.stack(columns)[:, np.lexsort(columns)]
+    return ordered[:, run_starts(*ordered)].T
+
+
 class _Reading:
     """The identifiers of some texts, and their other words with two ``terms`` each: in full and generalised."""
 
@@ -79,17 +83,25 @@ class _Reading:
             terms = np.sort(self.terms[:, own], axis=None)
             yield self.rows[own.start], terms[run_starts(terms)]
 
-    def meetings(self, protected: np.ndarray, context_words: int) -> np.ndarray:
-        """Distinct rows (row, entity, term). An entity also meets itself, which counts its documents."""
+    def contexts(self, keys: np.ndarray, protected: np.ndarray, context_words: int | None) -> list[np.ndarray]:
+        """The distinct rows (row, context, entity) and (row, context, term). A context's entities meet its terms.
+
+        A context is a whole text that holds entities, known by its key, or the ``context_words`` around one of them.
+        """
         named = contained(self.terms[0], protected)
         starts, ends = np.append(self._masked[0], self.starts[named]), np.append(self._masked[1], self.ends[named])
         entity = self.chars.hashes(starts, ends).view(np.int64)
         row = np.searchsorted(self.chars.bounds, starts, "right") - 1
-        first = np.maximum(np.searchsorted(self.starts, starts) - context_words, np.searchsorted(self.rows, row))
-        last = np.minimum(np.searchsorted(self.starts, ends) + context_words, np.searchsorted(self.rows, row, "right"))
-        mention, word = owners(last - first), ranges(first, last - first)
-        met = [(row, entity, entity), *((row[mention], entity[mention], terms[word]) for terms in self.terms)]
-        return np.unique(np.vstack([np.column_stack(columns) for columns in met]), axis=0)
+        first, last = np.searchsorted(self.rows, row), np.searchsorted(self.rows, row, "right")
+        if context_words is None:
+            context, (_, read) = keys[row], np.unique(row, return_index=True)
+        else:
+            context, read = keys[row] ^ entity, np.arange(len(row))
+            first = np.maximum(np.searchsorted(self.starts, starts) - context_words, first)
+            last = np.minimum(np.searchsorted(self.starts, ends) + context_words, last)
+        sizes = (last - first)[read]
+        mention, terms = np.tile(read[owners(sizes)], 2), self.terms[:, ranges(first[read], sizes)].ravel()
+        return [_distinct_rows(row, context, entity), _distinct_rows(row[mention], context[mention], terms)]
 
     def spans(self, revealing: np.ndarray) -> list[list[Span]]:
         """Each text's identifiers and the words that have one of these terms."""
@@ -112,18 +124,26 @@ def _protected_terms(policy: Policy) -> np.ndarray:
     return np.unique(chars.hashes(*true_spans(chars.kinds == WORD)).view(np.int64))
 
 
+def _counts(documents: np.ndarray, **hashes: np.ndarray) -> pa.RecordBatch:
+    absent = dict.fromkeys(["context", "entity", "term"], pa.nulls(len(documents), pa.int64()))
+    return pa.record_batch(absent | hashes | {"documents": documents})
+
+
 def _count(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the documents in which a term meets an entity, and, without entity, that hold the term."""
+    """Partial counts of the documents with an entity or a term in a context, and, without context, with the term."""
     protected, taxonomy, held, size = _protected_terms(policy), Taxonomy(policy.broader_terms), [], 0
 
     def term_counts() -> pa.RecordBatch:
         terms, documents = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
         held.clear()
-        return pa.record_batch({"entity": pa.nulls(len(terms), pa.int64()), "term": terms, "documents": documents})
-
-    for reading in (reading for batch in batches for reading in _readings(batch["text"], taxonomy)):
-        _, entity, term = reading.meetings(protected, policy.context_words).T
-        yield pa.record_batch({"entity": entity, "term": term, "documents": np.ones_like(term)})
+        return _counts(documents, term=terms)
+
+    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        reading = _Reading(chunk["text"], taxonomy)
+        found = reading.contexts(chunk["key"].to_numpy(), protected, policy.context_words)
+        for column, rows in zip(["entity", "term"], found, strict=True):
+            _, context, hashes = rows.T
+            yield _counts(np.ones_like(context), context=context, **{column: hashes})
         for _, terms in reading.held_terms():
             held.append(terms)
             size += len(terms)
@@ -133,20 +153,39 @@ def _count(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     yield term_counts()
 
 
+def _group_disclosures(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The terms that disclose each ``group`` of entities, and each entity's group.
+
+    Entities with the same contexts are disclosed alike, so a list of thousands of addresses meets its words once.
+    """
+    texts = docs.select(F.xxhash64("text").alias("key"), whole_text("text").alias("text"))
+    counts = texts.mapInArrow(partial(_count, policy), "context long, entity long, term long, documents long")
+    counts = settle(counts.groupBy("context", "entity", "term").agg(F.sum("documents").alias("documents")))
+    total = F.lit(float(docs.count()))
+
+    def disclosure(together: Column) -> Column:
+        information = F.log(total / F.col("with_entity"))
+        return F.try_divide(information + F.log(together / F.col("with_term")), information)
+
+    mentions = counts.where("entity IS NOT NULL")
+    group = F.bit_xor(F.xxhash64("context")).alias("group")
+    entities = settle(mentions.groupBy("entity").agg(F.sum("documents").alias("with_entity"), group))
+    groups = lookup(mentions, entities, ["entity"], "inner").select("context", "group", "with_entity").distinct()
+    with_term = counts.where("context IS NULL").selectExpr("term", "documents AS with_term")
+    terms = lookup(counts.where("context IS NOT NULL AND term IS NOT NULL"), with_term, ["term"], "inner")
+    # No pair meets more often than its rarer side occurs. What falls short even then need not be counted.
+    at_most = disclosure(F.least("with_entity", "with_term"))
+    pairs = terms.join(groups, "context").where(at_most >= policy.threshold)
+    pairs = pairs.groupBy("term", "group", "with_term", "with_entity").agg(F.sum("documents").alias("together"))
+    pairs = pairs.where(F.col("together") >= policy.min_documents)
+    disclosed = pairs.select("term", "group", disclosure(F.col("together")).alias("disclosure"))
+    return disclosed.where(F.col("disclosure") >= policy.threshold), entities
+
+
 def disclosures(docs: DataFrame, policy: Policy) -> DataFrame:
     """Each ``term`` and ``entity``, as hashes, where the term's ``disclosure`` of the entity reaches the threshold."""
-    texts = docs.select(whole_text("text").alias("text"))
-    counts = texts.mapInArrow(partial(_count, policy), "entity long, term long, documents long")
-    counts = counts.groupBy("entity", "term").agg(F.sum("documents").alias("documents"))
-    counts = settle(counts.where(F.col("documents") >= policy.min_documents))
-    with_term = counts.where("entity IS NULL").selectExpr("term", "documents AS with_term")
-    with_entity = counts.where("entity = term").selectExpr("entity", "documents AS with_entity")
-    pairs = lookup(counts.where("entity != term"), with_term, ["term"], "inner")
-    pairs = lookup(pairs, with_entity, ["entity"], "inner")
-    information = F.log(F.lit(float(docs.count())) / F.col("with_entity"))
-    mutual = information + F.log(F.col("documents") / F.col("with_term"))
-    disclosed = pairs.select("term", "entity", F.try_divide(mutual, information).alias("disclosure"))
-    return disclosed.where(F.col("disclosure") >= policy.threshold)
+    disclosed, entities = _group_disclosures(docs, policy)
+    return disclosed.join(entities, "group").where("entity != term").select("term", "entity", "disclosure")
 
 
 def _list_terms(taxonomy: Taxonomy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +214,8 @@ def sanitise(docs: DataFrame, policy: Policy | None = None, broadcast_terms: int
     Other columns pass through, unless they bear one of the two new names. An empty table gives no rows.
     """
     policy = policy or Policy()
-    revealing = materialize(disclosures(docs, policy).select("term").distinct())
+    disclosed, _ = _group_disclosures(docs, policy)
+    revealing = settle(disclosed.select("term").distinct())
     everywhere, taxonomy = _protected_terms(policy), Taxonomy(policy.broader_terms)
     rows = docs.drop("spans", "sanitised").select(F.xxhash64("text").alias("key"), F.struct("*").alias("row"))
     if revealing.count() <= broadcast_terms:

@@ -46,6 +46,9 @@ def test_each_stage_catches_its_cases_and_nothing_else(spark, tmp_path):
         300: texts[0], 301: texts[1] + " more", 302: f"{prose(chance, 50)} {item}", 303: "Write to me@mail.example soon"
     }
     texts |= {304: None, 305: "", 306: prose(chance, 40_000), 307: "you blockhead. you nitwit"}
+    common_words = " ".join(texts[doc_id].split()[0] for doc_id in toxic if not toxic[doc_id])
+    # The addresses are made up for the test.
+    texts[308] = f"{common_words} other@mail.example"
     folder = write_corpus(tmp_path, [*texts.items(), (2, texts[2]), (None, "no id")], toxic, [item])
 
     docs, removed = spark.read.parquet(f"{folder}/documents.parquet"), []
@@ -55,7 +58,10 @@ def test_each_stage_catches_its_cases_and_nothing_else(spark, tmp_path):
         removed.append(set(by_id(before)) - set(by_id(docs)))
     assert removed == [{doc_id for doc_id in toxic if toxic[doc_id]} | {307}, {300, 301, 305}, {302}, set()]
     kept = by_id(docs)
-    assert docs.count() == len(kept) and (kept[303]["text"], kept[303]["n_chars"]) == ("Write to [EMAIL] soon", 21)
+    # No other document has the words of 303, so each of them gives its address away.
+    masked = "[REMOVED] [REMOVED] [EMAIL] [REMOVED]"
+    assert docs.count() == len(kept) and (kept[303]["text"], kept[303]["n_chars"]) == (masked, 37)
+    assert kept.pop(308)["text"] == f"{common_words} [EMAIL]"
     assert all(kept[doc_id]["text"] == texts[doc_id] for doc_id in set(kept) - {303, None})
 
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from recordflow.llm.identifiers import IDENTIFIER_HINT, find_identifiers
-from recordflow.llm.sanitisation import Policy, sanitise
+from recordflow.llm.sanitisation import Policy, disclosures, sanitise
 from tests.llm.corpus import by_id, documents, prose, with_words
 from tests.support import assert_rows
 
@@ -64,7 +64,8 @@ def revealing_words(texts, policy):
         for _, start, end in found:
             with_entity[text[start:end].lower()].add(number)
             before, after = [m for m in free if m.end() <= start], [m for m in free if m.start() >= end]
-            for word in before[-policy.context_words :] + after[: policy.context_words]:
+            reach = policy.context_words or len(free)
+            for word in before[-reach:] + after[:reach]:
                 together[text[start:end].lower(), word[0].lower()].add(number)
     for (entity, word), both in together.items():
         p_entity, p_word, p_both = (len(held) / len(texts) for held in (with_entity[entity], with_word[word], both))
@@ -73,9 +74,10 @@ def revealing_words(texts, policy):
             yield word
 
 
+@pytest.mark.parametrize("context_words", [6, None])
 @pytest.mark.parametrize("broadcast_terms", [1_000_000, 0])
-def test_revealing_terms_equal_brute_force(spark, broadcast_terms):
-    chance, policy = random.Random(9), Policy(threshold=0.7, context_words=6)
+def test_revealing_terms_equal_brute_force(spark, broadcast_terms, context_words):
+    chance, policy = random.Random(9), Policy(threshold=0.7, context_words=context_words)
     people = [f"Name{n} of Town{n % 4} p{n}@mail.example" for n in range(8)] + ["Router 192.0.2.7 Attic"]
     texts = [
         with_words(chance, prose(chance, 40), chance.choices(people, k=chance.choice([0, 0, 0, 1, 2])))
@@ -90,6 +92,22 @@ def test_revealing_terms_equal_brute_force(spark, broadcast_terms):
         assert marked == [word for word in re.findall(r"\w+", text) if word.lower() in revealing]
 
 
+@pytest.mark.parametrize(("letters", "words_between"), [(2, 40), (1, 0)])
+def test_a_name_is_masked_however_far_from_its_address_and_however_rare(spark, letters, words_between):
+    body = "greetings " * words_between
+    # The name and the address are made up for the test.
+    texts = [f"Marzipana {body}mq@mail.example"] * letters + ["market greetings"] * 30
+    expected = [f"Mar* {body}[EMAIL]"] * letters + texts[letters:]
+    assert_rows(sanitise(documents(spark, texts)), enumerate(expected), "doc_id", "sanitised")
+
+
+def test_every_address_of_a_list_is_disclosed(spark):
+    # The addresses are made up for the test.
+    texts = ["the falconers " + " ".join(f"p{n}@mail.example" for n in range(40))] + ["the fall"] * 30
+    found = disclosures(documents(spark, texts), Policy()).collect()
+    assert len(found) == len({row.entity for row in found}) == 40 and {row.disclosure for row in found} == {1.0}
+
+
 def test_terms_are_generalised_or_removed_on_odd_rows(spark):
     letter = "😀 Marzipana Qxwell wrote from mq@mail.example"
     rows = [(1, letter), (1, letter), (None, "the market"), (3, "MARZIPANA has Gout"), (4, None), (5, "")]
@@ -97,7 +115,11 @@ def test_terms_are_generalised_or_removed_on_odd_rows(spark):
     docs = documents(spark, rows, "spans", "row", "key", "terms", "a.b")
     result = sanitise(docs, Policy(threshold=0.8, protected_words=["gout"]))
     changed = {1: "😀 Mar* [REMOVED] wrote from [EMAIL]", 3: "MAR* has [REMOVED]", 6: "word " * 200_000 + "[PHONE]"}
+    # 'has' and 'word' each occur in one document only, and that holds an entity.
+    met_once = changed | {3: "MAR* [REMOVED] [REMOVED]", 6: "[REMOVED] " * 200_000 + "[PHONE]"}
     assert result.columns == ["doc_id", "text", "row", "key", "terms", "a.b", "spans", "sanitised"]
+    assert_rows(result, [(doc_id, met_once.get(doc_id, text)) for doc_id, text in rows], "doc_id", "sanitised")
+    result = sanitise(docs, Policy(threshold=0.8, protected_words=["gout"], min_documents=2))
     assert_rows(result, [(doc_id, changed.get(doc_id, text)) for doc_id, text in rows], "doc_id", "sanitised")
 
 
