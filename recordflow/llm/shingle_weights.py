@@ -5,6 +5,10 @@ the number of its documents that hold it, to the shingle's bucket. So a shingle
 corpus shares costs its bucket one posting per block. The buckets add up and send back only the
 shingles that several documents hold. The others cannot match anything, so only their total weight
 matters, and that follows from the document's length.
+
+Copies make the shingles of their own text frequent, while those of an edit stay rare. By frequency
+alone, the same edit would therefore weigh the more the more copies there are, and the largest groups
+would fall apart. So a shingle that is clearly rarer than the core of its document weighs as that core does.
 """
 
 import hashlib
@@ -29,7 +33,10 @@ from recordflow.llm.texts import SPACE, Chars, chunks, true_spans, whole_text
 # The text of one block, and that whose postings one bucket gets. This bounds a task's memory.
 BLOCK_BYTES = 3 << 20
 
-_VECTORS = """doc_id long, digest binary, n_shingles long, shared_weight double, own_weight double,
+# An IDF counts as clearly higher from this difference on. Below it, near copies keep equal weights for equal shingles.
+_CLEARLY_RARER = 0.25
+
+_VECTORS = """doc_id long, digest binary, n_shingles long, rarity double, shared_weight double, own_weight double,
               shingles array<long>, weights array<double>"""
 
 
@@ -122,7 +129,21 @@ def _exchange(parcels: DataFrame, route: Route) -> DataFrame:
     return parcels
 
 
-def _block_vectors(parcels: pa.Table, documents: int) -> pa.Table:
+def _core_idf(row: np.ndarray, shingles: np.ndarray, idf: np.ndarray, core_share: float) -> np.ndarray:
+    """For each row, the mean IDF of the rarest quarter of its core, the commonest ``core_share`` of its shingles.
+
+    An entry stands for so many ``shingles``. Unlike a quantile, the mean moves little when a text changes little.
+    """
+    order = np.lexsort((idf, row))
+    row, shingles, idf = row[order], shingles[order], idf[order]
+    lengths = np.bincount(row, shingles)
+    core = core_share * lengths[row]
+    ends = np.cumsum(shingles, dtype=np.int64) - (np.cumsum(lengths) - lengths)[row]
+    inside = np.clip(ends, 0.75 * core, core) - np.clip(ends - shingles, 0.75 * core, core)
+    return np.bincount(row, inside * idf) / np.bincount(row, inside)
+
+
+def _block_vectors(parcels: pa.Table, documents: int, core_share: float) -> pa.Table:
     contents = parcels.sort_by("address")["content"]
     doc_ids, lengths, further_shingle, further_row, further_frequency = unpack(contents[0].as_py())
     shingle, _, row, frequency, holders = _Postings.received(contents[1:])
@@ -131,11 +152,17 @@ def _block_vectors(parcels: pa.Table, documents: int) -> pa.Table:
     shingle, row = np.append(shingle, further_shingle).view(np.int64), np.append(row, further_row)
     order = np.lexsort((shingle, row))
     shingle, row, frequency = shingle[order], row[order], np.append(frequency, further_frequency)[order]
-    weight = frequency * inverse_document_frequency(holders[order], documents)
 
     firsts = run_starts(row)
     doc_ids, lengths, sizes = doc_ids[row[firsts]], lengths[row[firsts]], np.diff(firsts, append=len(row))
     own = lengths - np.add.reduceat(frequency, firsts)
+
+    # The shared shingles are followed by one entry for the unshared ones of each document.
+    owner, counts = np.append(owners(sizes), np.arange(len(own))), np.append(frequency, own)
+    idf = inverse_document_frequency(np.append(holders[order], np.ones(len(own))), documents)
+    # A shared shingle counts once here, so that a stock phrase does not become the core by being repeated.
+    core_idf = _core_idf(owner, np.append(np.ones_like(frequency), own), idf, core_share)[owner]
+    weight, own_weight = np.split(counts * np.where(idf > core_idf + _CLEARLY_RARER, core_idf, idf), [len(row)])
     digests = [
         doc_id.tobytes() if has_own else hashlib.sha256(shingle[part].tobytes() + frequency[part].tobytes()).digest()
         for doc_id, has_own, part in zip(doc_ids, own, runs(row), strict=True)
@@ -144,8 +171,9 @@ def _block_vectors(parcels: pa.Table, documents: int) -> pa.Table:
         "doc_id": doc_ids,
         "digest": digests,
         "n_shingles": lengths,
+        "rarity": np.bincount(owner, counts * idf) / lengths,
         "shared_weight": np.add.reduceat(weight, firsts),
-        "own_weight": own * inverse_document_frequency(1, documents),
+        "own_weight": own_weight,
         "shingles": as_lists(shingle, sizes),
         "weights": as_lists(weight, sizes),
     }
@@ -153,12 +181,14 @@ def _block_vectors(parcels: pa.Table, documents: int) -> pa.Table:
 
 
 def shared_shingle_vectors(
-    docs: DataFrame, width: int, block_bytes: int = BLOCK_BYTES, max_fan_out: int = MAX_FAN_OUT
+    docs: DataFrame, width: int, block_bytes: int = BLOCK_BYTES, max_fan_out: int = MAX_FAN_OUT, core_share: float = 0.8
 ) -> DataFrame:
     """The TF-IDF vector of each document that shares a shingle of ``width`` lower-cased words with another.
 
     ``shingles`` are the ascending hashes of the shared ones and ``weights`` theirs, which add up to
     ``shared_weight``; ``own_weight`` is that of all others. ``digest`` is equal for equal vectors.
+    ``core_share`` is the part of a text that its near copies keep. ``rarity`` is the document's mean IDF
+    before any is lowered to that of the core, and so is least for the original of a group.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text")).dropna()
     documents, size = corpus_size(texts)
@@ -166,7 +196,7 @@ def shared_shingle_vectors(
     route = Route.to(buckets, max_fan_out)
 
     def weigh_block(parcels: pa.Table) -> pa.Table:
-        return _block_vectors(parcels, documents) if len(parcels) > 1 else pa.table({})
+        return _block_vectors(parcels, documents, core_share) if len(parcels) > 1 else pa.table({})
 
     # Sorted rows give a retried task the same blocks, which answers to its first attempt may refer to.
     in_order = texts.sortWithinPartitions("doc_id", "text")

@@ -69,9 +69,8 @@ def _followers(vectors: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
     def band_keys(doc_ids: pa.Array, own: pa.Array, shingles: pa.Array, weights: pa.Array) -> pa.Array:
         return _band_keys(bands, rows_per_band, doc_ids, own, shingles, weights)
 
-    rarity = F.expr("(shared_weight + own_weight) / n_shingles AS rarity")
     buckets = F.explode(band_keys("doc_id", "own_weight", "shingles", "weights"))
-    members = materialize(vectors.select("vector", "doc_id", rarity, buckets.alias("bucket")))
+    members = materialize(vectors.select("vector", "doc_id", "rarity", buckets.alias("bucket")))
     most_typical = F.min_by("vector", F.struct("rarity", "doc_id"))
     leaders = members.groupBy("bucket").agg(most_typical.alias("leader"), F.count("*").alias("members"))
     followers = lookup(members, materialize(leaders.where("members > 1").drop("members")), ["bucket"], "inner")
@@ -92,6 +91,7 @@ def near_duplicate_classes(
 
     Words are parted by white space and lower-cased. With the default bands, a pair at similarity 0.8
     shares one with probability 0.9996. The last three settings size the work and do not affect the result.
+    An edit weighs about as much as the text it replaces, however many copies of that text there are.
 
     Texts are read whole. One with fewer words than a shingle is a single shingle, so null, empty and
     blank texts form one class. Repeated rows count as copies in the frequencies and get equal results.
@@ -101,7 +101,8 @@ def near_duplicate_classes(
         raise ValueError("threshold must be above 0 and at most 1")
     # No similarity can exceed the share of a document's weight that other documents hold too.
     may_match = F.col("shared_weight") >= threshold * (F.col("shared_weight") + F.col("own_weight"))
-    candidates = settle(shared_shingle_vectors(docs, shingle_words, block_bytes, max_fan_out).where(may_match))
+    weighted = shared_shingle_vectors(docs, shingle_words, block_bytes, max_fan_out, core_share=threshold)
+    candidates = settle(weighted.where(may_match))
     vectors = first_per_key(candidates, ["digest"], ["doc_id"])
     vectors = settle(vectors.withColumn("vector", F.monotonically_increasing_id()))
     links = verified_links(_followers(vectors, bands, rows_per_band), vectors, threshold, tile_entries)

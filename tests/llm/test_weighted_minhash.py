@@ -30,7 +30,14 @@ def brute_force(rows):
     counted = [(doc_id, shingles(text)) for doc_id, text in rows if doc_id is not None]
     holders = Counter(shingle for _, counts in counted for shingle in counts)
     idf = {shingle: 1 + math.log((1 + len(counted)) / (1 + held)) for shingle, held in holders.items()}
-    vectors = {doc_id: {shingle: n * idf[shingle] for shingle, n in counts.items()} for doc_id, counts in counted}
+
+    def weights(counts):
+        voices = Counter({shingle: 1 if holders[shingle] > 1 else n for shingle, n in counts.items()})
+        fifths = np.repeat(sorted(idf[shingle] for shingle in voices.elements()), 5).reshape(5, -1)
+        core = float(fifths[3].mean())
+        return {shingle: n * (core if idf[shingle] > core + 0.25 else idf[shingle]) for shingle, n in counts.items()}
+
+    vectors = {doc_id: weights(counts) for doc_id, counts in counted}
     totals = {doc_id: sum(vector.values()) for doc_id, vector in vectors.items()}
 
     def similarity(a, b):
@@ -80,6 +87,28 @@ def test_small_blocks_tiles_and_split_keys_change_nothing(spark, rows, at_scale)
     assert_rows(classes, brute_force(rows))
 
 
+def test_a_near_copy_is_found_however_many_copies_there_are(spark):
+    chance = random.Random(9)
+    footer, groups = words(chance, 40), []
+    for copies in (1, 20, 400):
+        original = words(chance, 104)
+
+        def changed(*places, original=original):
+            return [f"edit{chance.random()}" if place in places else word for place, word in enumerate(original)]
+
+        # Two edits leave 90 of 110 shingles in common, and three 85 of 115. Some near copies are repeated themselves.
+        near = [changed(place, place + 50) for place in range(5, 45, 4)]
+        groups += [[original] * copies + near + near[:3], [changed(20, 40, 60)]]
+    groups += [[words(chance, 100) + footer] for _ in range(300)]
+    groups[-1].append(groups[-1][0][:100])
+    groups += [[words(chance, 30) + footer[:5] * 60] for _ in range(60)]
+    texts, expected = [], []
+    for group in groups:
+        expected += [(len(texts) + place, len(texts)) for place in range(len(group))]
+        texts += map(" ".join, group)
+    assert_rows(near_duplicate_classes(documents(spark, texts)), expected, "doc_id", "class_id")
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     docs = documents(
         spark, [(3, "a b"), (2, "a b"), (2, "a b"), (5, "c"), (None, "c"), (6, None), (7, "")], "row", "kept"
