@@ -11,11 +11,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from recordflow.models import change, price, property_type, relisting, zones
+from recordflow.models import change, lookalikes, price, property_type, relisting, zones
 from recordflow.operators.versions import latest_version
 from recordflow.sources.store import Store
 from recordflow.sources.tables import read_table
-from tests.support import assert_rows, latest_rows, table_rows, tuples, write_tables
+from tests.support import assert_rows, frames_written, latest_rows, table_rows, tuples, write_tables
 
 
 def is_held_out(row: dict) -> bool:
@@ -193,6 +193,35 @@ def test_reworded_relistings_at_and_near_a_crowded_pin_are_scored(spark, tmp_pat
     assert_rows(scored, expected, "listing_id", "other_id")
 
 
+def test_the_pairs_of_a_dense_market_come_once_each_and_are_never_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookalikes, "_OFFERS_PER_PIECE", 16)
+    chance, history = random.Random(3), []
+    for number in range(400):
+        spread = chance.choice([0.003, 0.003, 0.04])
+        pin = {axis: 40 + chance.uniform(-spread, spread) if number % 15 else None for axis in ("lng", "lat")}
+        title, area = chance.choice(["sunny villa", "corner flat", f"no{number}"]), chance.choice([None, 70, 74, 78])
+        offer = {"listing_id": f"{number:03}", "version_no": 1, "title": title, "living_area": area and str(area)}
+        history.append(offer | pin | {"property_type": f"type {number}"})
+    fetches = [{"listing_id": f"{number:03}", "fetched_ok": True, "checksum": str(number // 2)} for number in range(80)]
+
+    def is_scored(a: dict, b: dict) -> bool:
+        if int(a["listing_id"]) // 2 == int(b["listing_id"]) // 2 < 40:
+            return True
+        if {a["living_area"], b["living_area"]} == {"70", "78"}:
+            return False
+        if a["lng"] is None or b["lng"] is None:
+            return a["title"] == b["title"]
+        north, east = (math.sin(math.radians(a[axis] - b[axis]) / 2) ** 2 for axis in ("lat", "lng"))
+        haversine = north + math.cos(math.radians(a["lat"])) * math.cos(math.radians(b["lat"])) * east
+        return 2 * 6371008.8 * math.asin(math.sqrt(haversine)) <= (5000 if a["title"] == b["title"] else 250)
+
+    expected = [(a["listing_id"], b["listing_id"]) for a, b in combinations(history, 2) if is_scored(a, b)]
+    with frames_written() as stored:
+        pairs = relisting.relisting_match(spark, write_tables(tmp_path, listing_version=history, asset_fetches=fetches))
+    assert_rows(pairs, expected, "listing_id", "other_id")
+    assert max(frame.count() for frame in stored) <= len(history) < len(expected) / 20
+
+
 def test_models_cope_with_odd_rows(spark, odd_dir):
     assert all(0 < estimate < math.inf for (estimate,) in tuples(price.price_model(spark, odd_dir), "predicted_price"))
     assert set(tuples(property_type.property_type_model(spark, odd_dir), "predicted_type")) <= {("House",), ("Land",)}
