@@ -17,12 +17,12 @@ from recordflow.llm.jobs import (
     read_corpus_table,
     read_documents,
     training_labels,
-    use_small_batches,
 )
 from recordflow.llm.mixing import mix_sources
 from recordflow.llm.sanitisation import sanitise
 from recordflow.llm.toxicity import train_toxicity
 from recordflow.llm.weighted_minhash import drop_near_duplicates
+from recordflow.sources.workspace import use_small_batches
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

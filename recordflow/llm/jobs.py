@@ -20,7 +20,7 @@ from recordflow.llm.secret_scan import SHAPE_KINDS, scan_secrets
 from recordflow.llm.suffix_dedup import remove_repeats
 from recordflow.llm.toxicity import train_toxicity
 from recordflow.llm.weighted_minhash import near_duplicate_classes
-from recordflow.sources.workspace import spread
+from recordflow.sources.workspace import spread, use_small_batches
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
@@ -28,22 +28,12 @@ GOOD_FROM = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 
 _FOLDS = 5
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Let Arrow batches hold 8 MB of text instead of 64, unless the session has its own limit.
-
-    Every task keeps several copies of a batch outside the heap.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-
-
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, spread over all cores if they lie in too few splits."""
     use_small_batches(spark)

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from recordflow.functions.images import OK, inspect_image
 from recordflow.operators.skew import salt
 from recordflow.sources.web import FETCH_ERRORS, Fetch
-from recordflow.sources.workspace import reusable
+from recordflow.sources.workspace import reusable, use_small_batches
 
 ATTEMPTS_PER_TEXT = 2
 
@@ -98,6 +98,7 @@ def save_images(images: DataFrame, image_root: str) -> DataFrame:
         loads = [body.as_py for body in bodies]
         return pa.array(list(map(store.save, paths.to_pylist(), loads)), _OUTCOME)
 
+    use_small_batches(images.sparkSession)
     outcome = save_bodies.asNondeterministic()(F.when(F.isnull("reject_reason"), _safe_path()), "body")
     figures = {name: F.col("outcome")[name] for name in ("bytes", "checksum")}
     figures["reject_reason"] = F.coalesce("reject_reason", "outcome.reject_reason")

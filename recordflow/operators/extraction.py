@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.markup import Node, Selector, container_matches, page_matches
 from recordflow.functions.text import squeeze_spaces
 from recordflow.operators.ordered import last_per_key
+from recordflow.sources.workspace import use_small_batches
 
 # The site's markup: the class names, attributes and icon labels by which its fields are found.
 CARD_CLASS = "gallery-item-container"
@@ -55,6 +56,7 @@ def extract_cards(pages: DataFrame, fields: Sequence[str] = tuple(ALL_FIELDS)) -
 
     With ``price_text`` comes ``price_present``. A page delivered twice gives its cards twice.
     """
+    use_small_batches(pages.sparkSession)
     page_columns = [column for column in pages.columns if column != "html"]
     cards = container_matches(F.col("html"), CARD_CLASS, {field: ALL_FIELDS[field] for field in fields})
     columns = []
@@ -78,6 +80,7 @@ def gallery(html: Column) -> Column:
 
 def latest_galleries(detail_pages: DataFrame) -> DataFrame:
     """``asset_urls`` of the last load of each ``detail_url`` in each ``run_id``."""
+    use_small_batches(detail_pages.sparkSession)
     loads = detail_pages.select(
         "detail_id", "run_id", F.col("url").alias("detail_url"), gallery(F.col("html")).alias("asset_urls")
     )

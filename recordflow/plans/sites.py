@@ -19,7 +19,7 @@ from recordflow.operators.skew import lookup
 from recordflow.schemas import FEEDS, POINT
 from recordflow.sources.tables import in_page_range, read_table
 from recordflow.sources.web import Fetch, http_get, within_site
-from recordflow.sources.workspace import materialize
+from recordflow.sources.workspace import materialize, use_small_batches
 
 DEFAULT_CONNECTIONS = 8
 
@@ -126,6 +126,7 @@ class RecordedSite:
 
     def save_images(self, queue: DataFrame, image_root: str) -> DataFrame:
         """The last answer for an address counts."""
+        use_small_batches(self.spark)
         queue = materialize(queue)
         chosen = self._feed("image_responses").groupBy("asset_url").agg(F.max("download_id").alias("download_id"))
         answers = self._rows("image_responses", chosen.join(queue.select("asset_url").distinct(), "asset_url"))
