@@ -42,3 +42,7 @@ def added_versions(added_rows) -> list[tuple]:
 
 def test_a_crawl_parses_in_small_batches(spark, heavy_pages):
     assert added_versions(crawling.crawl_and_ingest(spark, heavy_pages)) == [("a|1", "500")]
+
+
+def test_a_restarted_ingest_parses_in_small_batches(spark, heavy_pages):
+    assert added_versions(drills.ingest_restart(spark, heavy_pages)) == [("a|1", "500")]
