@@ -46,3 +46,7 @@ def test_a_crawl_parses_in_small_batches(spark, heavy_pages):
 
 def test_a_restarted_ingest_parses_in_small_batches(spark, heavy_pages):
     assert added_versions(drills.ingest_restart(spark, heavy_pages)) == [("a|1", "500")]
+
+
+def test_aborted_ingests_parse_in_small_batches(spark, heavy_pages):
+    assert ("finished",) in tuples(drills.ingest_abort_log(spark, heavy_pages), "finish_reason")
