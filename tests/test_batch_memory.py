@@ -50,3 +50,7 @@ def test_a_restarted_ingest_parses_in_small_batches(spark, heavy_pages):
 
 def test_aborted_ingests_parse_in_small_batches(spark, heavy_pages):
     assert ("finished",) in tuples(drills.ingest_abort_log(spark, heavy_pages), "finish_reason")
+
+
+def test_an_ingest_parses_in_small_batches(spark, heavy_pages):
+    assert added_versions(ingest.ingest_run(spark, heavy_pages)) == [("a|1", "500")]
