@@ -45,7 +45,8 @@ def test_a_crawl_parses_in_small_batches(spark, heavy_pages):
 
 
 def test_a_restarted_ingest_parses_in_small_batches(spark, heavy_pages):
-    assert added_versions(drills.ingest_restart(spark, heavy_pages)) == [("a|1", "500")]
+    figures = drills.ingest_restart(spark, heavy_pages).where("table_name = 'listing_version'")
+    assert tuples(figures, "rows_before", "rows_after", "distinct_keys") == [(0, 1, 1)]
 
 
 def test_aborted_ingests_parse_in_small_batches(spark, heavy_pages):
@@ -54,3 +55,7 @@ def test_aborted_ingests_parse_in_small_batches(spark, heavy_pages):
 
 def test_an_ingest_parses_in_small_batches(spark, heavy_pages):
     assert added_versions(ingest.ingest_run(spark, heavy_pages)) == [("a|1", "500")]
+
+
+def test_cards_are_extracted_in_small_batches(spark, heavy_pages):
+    assert tuples(pages.card_extract(spark, heavy_pages), "listing_id", "price_text") == [("a", "500 USD")] * PAGES
