nearby_comparables: stop multiplying rows as the map fills up

Symptom: 12.2 times the input took 13.4 times the shuffle, 8.8 MB and then 118.6 MB.
Evidence: Every listing was copied to every search grid in use anywhere, 4 and then 6 copies each. On the larger input the neighbours found were shuffled three times, 63 MB in all.
Fix: A listing goes only to the coarsest grid and to the finer ones searched near it. Cells are wider, crowded places are split without parting neighbours, and ranking shares its shuffle with the final join. Results are unchanged.
Effect: at 1 GB of input CPU 432 -> 370 s, shuffle 1.58 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 306 -> 214 MB; at 6 GB of input CPU 1196 -> 820 s, shuffle 9.77 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.94 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 822 -> 940 MB; with hot keys, at 1 GB of input CPU 441 -> 344 s, shuffle 1.58 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 306 -> 214 MB.

@@ -3,8 +3,9 @@
 Listings of a segment that share a pin form a site, and only the first few of a site can ever be
 anyone's neighbour. Each site learns an upper bound for its search radius from the listings next
 to it along a space-filling order, then searches a grid whose cells are about that size. So a
-site looks at few candidates whether it lies in the capital or far out. The grids are cubic and
-lie in space, which makes poles and the date line ordinary places.
+site looks at few candidates whether it lies in the capital or far out. A listing is a candidate on
+the coarsest grid and on those finer ones that are searched near it. The grids are cubic and lie
+in space, which makes poles and the date line ordinary places.
 """
 
 from collections.abc import Sequence
@@ -12,20 +13,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.points import distance_m, in_space
+from recordflow.functions.points import EARTH_RADIUS_M, distance_m, in_space
 from recordflow.operators.skew import HotKeys, lookup, salt
 from recordflow.schemas import POINT
-from recordflow.sources.workspace import is_large, materialize
+from recordflow.sources.workspace import materialize
 
 _AXES = ("x", "y", "z")
 # Distances are ranked in whole millimetres, so a search must reach a little beyond its bound.
 _TIE_MARGIN_M = 0.002
 _STEPS_PER_BLOCK = 1 << 20
+_PATCHES_PER_BLOCK = 1 << 7
+# A finer grid costs a copy of every listing nearby, so it is used only where about so many lie within a cell's width.
+_FEWEST_PER_CELL = 32
 
 
-def _cell(metres: Column) -> Column:
-    """Grid number n has cells of 4 to the power n metres."""
-    return F.floor(metres / F.pow(4.0, "grid"))
+def _grid(reach: Column) -> Column:
+    """The finest grid on which a search of this reach touches at most two cells along each axis."""
+    return F.ceil(F.log(4.0, reach))
+
+
+def _cell(metres: Column, grid: Column | str = "grid") -> Column:
+    """Grid number n has cells of twice 4 to the power n metres."""
+    return F.floor(metres / (2 * F.pow(4.0, grid)))
+
+
+def _in_touched_cells(searches: DataFrame, grid: Column | str = "grid") -> DataFrame:
+    """One row for each cell within a search's reach, with the cell's numbers in place of the coordinates."""
+    for axis in _AXES:
+        touched = F.sequence(_cell(F.col(axis) - F.col("reach"), grid), _cell(F.col(axis) + F.col("reach"), grid))
+        searches = searches.withColumn(axis, F.explode(touched))
+    return searches
 
 
 def _block(size_m: float) -> Column:
@@ -42,22 +59,56 @@ def _place_in_block(size_m: float) -> Column:
 def _with_reach(members: DataFrame, segment: Sequence[str], count: int, radius_m: float) -> DataFrame:
     """Add ``reach``, a distance within which the row's nearest neighbours surely lie, and its ``grid``.
 
-    Any ``count`` other rows give a valid bound, so a crowded block may be split at will.
+    Any ``count`` other rows give a valid bound, so a crowded block may be split at will. Any grid gives the same
+    neighbours, so the choice of one is a matter of cost alone.
     """
     block_m = 8.0 * max(radius_m, 1)
-    blocks = members.withColumn("block", _block(block_m))
-    block = Window.partitionBy("block", *segment, *salt(blocks, ["block", *segment], *POINT))
-    around = block.orderBy(_place_in_block(block_m), *POINT, "listing_id").rowsBetween(-count, count)
+    blocks = members.withColumns(in_space()).withColumns(
+        {"block": _block(block_m), "patch": _block(block_m / _PATCHES_PER_BLOCK)}
+    )
+    block = ["block", *segment]
+    if HotKeys.find(blocks, block):
+        # Dealing out whole patches keeps neighbours together, so that more pieces do not mean looser bounds.
+        block += salt(blocks, block, "patch", *salt(blocks, ["patch", *segment], *POINT))
+    along = Window.partitionBy(*block).orderBy(_place_in_block(block_m), *POINT, "listing_id")
     here = F.struct(*POINT)
     distances = F.sort_array(F.transform("around", lambda other: distance_m(here, other)))
+    crowd_m = F.least(distance_m(here, F.col("behind")), distance_m(here, F.col("ahead")))
     return (
-        blocks.withColumn("around", F.collect_list(here).over(around))
+        blocks.withColumns(
+            {
+                "around": F.collect_list(here).over(along.rowsBetween(-count, count)),
+                "behind": F.lag(here, _FEWEST_PER_CELL).over(along),
+                "ahead": F.lead(here, _FEWEST_PER_CELL).over(along),
+            }
+        )
         .withColumn("reach", F.least(F.get(distances, count), F.lit(radius_m)) + _TIE_MARGIN_M)
-        .withColumn("grid", F.ceil(F.log(4.0, "reach")))
-        .drop("around", "block")
+        .withColumn("grid", _grid(F.greatest("reach", F.least(crowd_m / 2, F.lit(radius_m)))))
+        .select(*members.columns, "reach", "grid")
     )
 
 
+def _on_searched_grids(members: DataFrame, searches: DataFrame, segment: Sequence[str], radius_m: float) -> DataFrame:
+    """Each member on the coarsest ``grid``, and on every finer one with a search that reaches its coarsest cell."""
+    coarsest = _grid(F.lit(radius_m + _TIE_MARGIN_M))
+    finer = (
+        _in_touched_cells(searches.where(F.col("grid") < coarsest), coarsest)
+        .groupBy(F.xxhash64(*_AXES, *segment).alias("quarter"))
+        .agg(F.collect_set("grid").alias("finer"))
+    )
+    quarter = F.xxhash64(*(_cell(F.col(axis), coarsest) for axis in _AXES), *segment)
+    members = lookup(members.withColumn("quarter", quarter), materialize(finer), ["quarter"])
+    return members.withColumn("grid", F.explode(F.array_append(F.coalesce("finer", F.array()), coarsest)))
+
+
+def _in_box(other: Column) -> Column:
+    """True for every point within the row's ``reach`` and for few others. It costs far less than a distance."""
+    degrees = F.degrees(F.col("reach") / EARTH_RADIUS_M)
+    north, east = (F.abs(other[axis] - F.col(axis)) for axis in ("lat", "lng"))
+    narrowest = F.cos(F.radians(F.least(F.abs("lat") + degrees, F.lit(90.0))))
+    return (north <= degrees) & (F.least(east, 360 - east) * narrowest <= degrees)
+
+
 def nearest_listings(listings: DataFrame, segment: Sequence[str], count: int, radius_m: float) -> DataFrame:
     """Pair each listing with the ``count`` nearest others of its segment within ``radius_m``.
 
@@ -66,42 +117,40 @@ def nearest_listings(listings: DataFrame, segment: Sequence[str], count: int, ra
     other listing's columns. Equal distances in whole millimetres are ordered by ``listing_id``.
     """
     site = [*POINT, *segment]
-    details = [column for column in listings.columns if column not in segment]
+    details = {column: f"other_{column}" for column in listings.columns if column not in segment}
+    neighbour = F.struct(*(F.col(other).alias(column) for column, other in details.items()))
     first_at_site = Window.partitionBy(*site).orderBy("listing_id")
     members = listings.withColumn("place", F.row_number().over(first_at_site)).where(F.col("place") <= count + 1)
-    members = materialize(_with_reach(members.withColumns(in_space()), segment, count, radius_m))
+    members = materialize(_with_reach(members, segment, count, radius_m)).withColumns(in_space())
 
     searches = members.where(F.col("place") == 1).select(*site, *_AXES, "reach", "grid")
     candidates = (
-        members.withColumn("grids", searches.agg(F.collect_set("grid")).scalar())
-        .select(*segment, *_AXES, F.struct(*details).alias("neighbour"), F.explode("grids").alias("grid"))
+        _on_searched_grids(members, searches, segment, radius_m)
+        .select(*segment, *_AXES, *details, "grid")
+        .withColumnsRenamed(details)
         .withColumns({axis: _cell(F.col(axis)) for axis in _AXES})
     )
-    for axis in _AXES:
-        touched = F.sequence(_cell(F.col(axis) - F.col("reach")), _cell(F.col(axis) + F.col("reach")))
-        searches = searches.withColumn(axis, F.explode(touched))
-    cell, crowded = [*_AXES, "grid", *segment], None
-    if is_large(members):
-        # Few searches use the coarse grids, on which a whole city quarter would fall into one cell.
-        searched = materialize(searches.select(F.xxhash64(*cell).alias("cell")).distinct())
-        candidates = lookup(candidates.withColumn("cell", F.xxhash64(*cell)), searched, ["cell"], "left_semi")
-        candidates = materialize(candidates.drop("cell"))
-        crowded = HotKeys.find(candidates, cell)
-    met = crowded.join(candidates, searches, "inner") if crowded else searches.join(candidates, cell)
-
-    nearest_first = Window.partitionBy(*site).orderBy(F.floor(F.col("distance_m") * 1000 + 0.5), "neighbour.listing_id")
+    # Both sides are many times larger than the file they come from, by which Spark would weigh a broadcast.
+    searches, cell = _in_touched_cells(searches).hint("merge"), [*_AXES, "grid", *segment]
+    crowded = HotKeys.find(candidates, cell)
+    met = crowded.join(candidates, searches, "inner") if crowded else candidates.join(searches, cell)
+
+    # Spark shuffles anew for every step that is keyed by doubles. The hash of a single double stands for it one to one.
+    pin = {f"{axis}_key": F.xxhash64(axis) for axis in POINT}
+    millimetres, other_id = F.floor(F.col("distance_m") * 1000 + 0.5), F.col("other_listing_id")
     # A site's list holds one more than asked for, since each listing takes itself off it.
     site_lists = (
-        met.withColumn("distance_m", distance_m(F.struct(*POINT), F.col("neighbour")))
+        met.where(_in_box(neighbour))
+        .withColumns({**pin, "distance_m": distance_m(F.struct(*POINT), neighbour)})
         .where(F.col("distance_m") <= F.least("reach", F.lit(radius_m)))
-        .withColumn("place", F.row_number().over(nearest_first))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*pin, *segment).orderBy(millimetres, other_id)))
         .where(F.col("place") <= count + 1)
-        .groupBy(*site)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "distance_m", "neighbour"))).alias("nearest"))
+        .select(*pin, *segment, "place", "distance_m", *details.values())
     )
-    others = F.filter("nearest", lambda entry: entry["neighbour"]["listing_id"] != F.col("listing_id"))
+    after_itself = (millimetres > 0) | (other_id > F.col("listing_id"))
     return (
-        lookup(listings, site_lists, site, "inner")
-        .select(*listings.columns, F.posexplode(F.slice(others, 1, count)).alias("place", "entry"))
-        .selectExpr(*listings.columns, "place + 1 AS neighbour_no", "entry.distance_m", "entry.neighbour")
+        lookup(listings.withColumns(pin), site_lists, [*pin, *segment], "inner")
+        .withColumn("neighbour_no", F.col("place") - after_itself.cast("int"))
+        .where((other_id != F.col("listing_id")) & (F.col("neighbour_no") <= count))
+        .select(*listings.columns, "neighbour_no", "distance_m", neighbour.alias("neighbour"))
     )

@@ -55,6 +55,11 @@ def splitting_hot_keys(spark):
     return session_settings(spark, {LARGE_INPUT_SETTING: "0", HOT_KEY_ROWS_SETTING: "12"})
 
 
+def without_broadcasts(spark):
+    """Keep Spark from broadcasting of its own accord, so that small tests shuffle what large inputs would."""
+    return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @contextmanager
 def frames_written() -> Iterator[list[DataFrame]]:
     """Every frame that is written as Parquet within the block, since a job's result only reads such files back."""
@@ -72,6 +77,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(rows: DataFrame) -> list[tuple[set[str], int]]:
+    """Compute a frame, and give the columns and the number of rows of each shuffle that it took."""
+
+    def below(node) -> Iterator[tuple[set[str], int]]:
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def after(**length) -> datetime:
     return SUNDAY + timedelta(**length)
 
