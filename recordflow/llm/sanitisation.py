personal_data (op4), pipeline: drop harmless words before the shuffle

Symptom: Sanitising 0.51 GB of documents wrote 425 MB of shuffle and read 426 MB.
Evidence: Every term of every text with an identifier was shuffled three times, 6.2 million rows, and only 0.1 million pairs came of them.
Fix: Those texts now travel once with the word counts and are split into terms afterwards. Common terms whose counts rule out a disclosure are dropped on the spot, from a list of at most 250,000 for any corpus. Results are unchanged.
Effect: at 0.6 GB of input CPU 363 -> 348 s, shuffle 0.39 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.28 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 168 -> 115 MB; at 6 GB of input CPU 2016 -> 1837 s, shuffle 3.43 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 14.33 -> 12.68 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 369 -> 136 MB; with hot keys, at 0.6 GB of input CPU 273 -> 242 s, shuffle 0.19 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.38 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from recordflow.llm.arrays import contained, owners, ranges, run_starts, runs, united
 from recordflow.llm.frames import settle
@@ -32,6 +33,12 @@ BROADCAST_TERMS = 4_000_000
 
 _REMOVED = "[REMOVED]"
 _COUNTS_AT_ONCE = 2_000_000
+# A term is common if it makes up one in so many of the terms beside entities. No corpus has more common ones than that.
+_COMMON_TERMS = 250_000
+_ROUNDING = 1e-9
+
+_TOTALS = pa.schema({"text": pa.string()} | dict.fromkeys(["entity", "term", "documents", "beside_entity"], pa.int64()))
+_CONTEXTS = pa.schema(dict.fromkeys(["context", "entity", "term", "documents"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -83,15 +90,19 @@ class _Reading:
             terms = np.sort(self.terms[:, own], axis=None)
             yield self.rows[own.start], terms[run_starts(terms)]
 
+    def mentions(self, protected: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The row, entity, start and end of each identifier and protected word."""
+        named = contained(self.terms[0], protected)
+        starts, ends = np.append(self._masked[0], self.starts[named]), np.append(self._masked[1], self.ends[named])
+        entity = self.chars.hashes(starts, ends).view(np.int64)
+        return np.searchsorted(self.chars.bounds, starts, "right") - 1, entity, starts, ends
+
     def contexts(self, keys: np.ndarray, protected: np.ndarray, context_words: int | None) -> list[np.ndarray]:
         """The distinct rows (row, context, entity) and (row, context, term). A context's entities meet its terms.
 
         A context is a whole text that holds entities, known by its key, or the ``context_words`` around one of them.
         """
-        named = contained(self.terms[0], protected)
-        starts, ends = np.append(self._masked[0], self.starts[named]), np.append(self._masked[1], self.ends[named])
-        entity = self.chars.hashes(starts, ends).view(np.int64)
-        row = np.searchsorted(self.chars.bounds, starts, "right") - 1
+        row, entity, starts, ends = self.mentions(protected)
         first, last = np.searchsorted(self.rows, row), np.searchsorted(self.rows, row, "right")
         if context_words is None:
             context, (_, read) = keys[row], np.unique(row, return_index=True)
@@ -124,55 +135,95 @@ def _protected_terms(policy: Policy) -> np.ndarray:
     return np.unique(chars.hashes(*true_spans(chars.kinds == WORD)).view(np.int64))
 
 
-def _counts(documents: np.ndarray, **hashes: np.ndarray) -> pa.RecordBatch:
-    absent = dict.fromkeys(["context", "entity", "term"], pa.nulls(len(documents), pa.int64()))
-    return pa.record_batch(absent | hashes | {"documents": documents})
+def _counts(schema: pa.Schema, documents: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    absent = {column.name: pa.nulls(len(documents), column.type) for column in schema}
+    return pa.record_batch(absent | columns | {"documents": documents}, schema=schema)
 
 
 def _count(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the documents with an entity or a term in a context, and, without context, with the term."""
-    protected, taxonomy, held, size = _protected_terms(policy), Taxonomy(policy.broader_terms), [], 0
+    """Partial counts of the documents with each entity, each term, and each text that holds an entity.
+
+    ``beside_entity`` says how many of a term's documents hold an entity.
+    """
+    protected, taxonomy, held, beside, size = _protected_terms(policy), Taxonomy(policy.broader_terms), [], [], 0
 
     def term_counts() -> pa.RecordBatch:
-        terms, documents = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
+        none = np.empty(0, np.int64)
+        terms, documents = np.unique(np.concatenate([none, *held]), return_counts=True)
+        beside_entity = np.bincount(np.searchsorted(terms, np.concatenate([none, *beside])), minlength=len(terms))
         held.clear()
-        return _counts(documents, term=terms)
-
-    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-        reading = _Reading(chunk["text"], taxonomy)
-        found = reading.contexts(chunk["key"].to_numpy(), protected, policy.context_words)
-        for column, rows in zip(["entity", "term"], found, strict=True):
-            _, context, hashes = rows.T
-            yield _counts(np.ones_like(context), context=context, **{column: hashes})
-        for _, terms in reading.held_terms():
+        beside.clear()
+        return _counts(_TOTALS, documents, term=terms, beside_entity=beside_entity)
+
+    for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
+        reading = _Reading(texts, taxonomy)
+        rows, entities = _distinct_rows(*reading.mentions(protected)[:2]).T
+        holds_entity = np.bincount(rows, minlength=len(texts)) > 0
+        yield _counts(_TOTALS, np.ones_like(entities), entity=entities)
+        yield _counts(_TOTALS, np.ones(holds_entity.sum(), np.int64), text=texts.filter(holds_entity))
+        for row, terms in reading.held_terms():
             held.append(terms)
             size += len(terms)
+            if holds_entity[row]:
+                beside.append(terms)
         if size >= _COUNTS_AT_ONCE:
             yield term_counts()
             size = 0
     yield term_counts()
 
 
+def _list_contexts(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entities and the terms of each context in distinct texts, with the ``documents`` that its text stands for."""
+    protected, taxonomy = _protected_terms(policy), Taxonomy(policy.broader_terms)
+    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        found = _Reading(chunk["text"], taxonomy).contexts(chunk["key"].to_numpy(), protected, policy.context_words)
+        for column, rows in zip(["entity", "term"], found, strict=True):
+            row, context, hashes = rows.T
+            yield _counts(_CONTEXTS, chunk["documents"].to_numpy()[row], context=context, **{column: hashes})
+
+
+def _sift_terms(counts: DataFrame, total: Column, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The terms whose counts allow them to disclose an entity, each ``with_term``, and the common ones among the rest.
+
+    A term discloses most if one entity stands in just those of its documents that hold any.
+    """
+    widest = F.max(F.when(F.col("entity").isNotNull(), F.col("documents")))
+    most_with_entity, all_beside = counts.agg(widest, F.sum("beside_entity")).fillna(0).first()
+    together = F.least("beside_entity", F.lit(most_with_entity))
+    may_disclose = F.log(total / F.col("with_term")) + _ROUNDING >= policy.threshold * F.log(total / together)
+    terms = counts.where("term IS NOT NULL").withColumnRenamed("documents", "with_term")
+    harmless = terms.where(~may_disclose & (F.col("beside_entity") >= all_beside / _COMMON_TERMS))
+    return terms.where(may_disclose).select("term", "with_term"), harmless.select("term")
+
+
 def _group_disclosures(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
     """The terms that disclose each ``group`` of entities, and each entity's group.
 
     Entities with the same contexts are disclosed alike, so a list of thousands of addresses meets its words once.
+    A text is smaller than its terms, so it is taken apart only when the counts tell which of them are harmless.
     """
-    texts = docs.select(F.xxhash64("text").alias("key"), whole_text("text").alias("text"))
-    counts = texts.mapInArrow(partial(_count, policy), "context long, entity long, term long, documents long")
-    counts = settle(counts.groupBy("context", "entity", "term").agg(F.sum("documents").alias("documents")))
+    counts = settle(
+        docs.select(whole_text("text").alias("text"))
+        .mapInArrow(partial(_count, policy), from_arrow_schema(_TOTALS))
+        .groupBy("text", "entity", "term")
+        .agg(F.sum("documents").alias("documents"), F.sum("beside_entity").alias("beside_entity"))
+        .where("term IS NULL OR beside_entity > 0")
+    )
     total = F.lit(float(docs.count()))
+    suspects, harmless = _sift_terms(counts, total, policy)
+    texts = counts.where("text IS NOT NULL").select(F.xxhash64("text").alias("key"), "text", "documents")
+    contexts = texts.mapInArrow(partial(_list_contexts, policy), from_arrow_schema(_CONTEXTS))
+    contexts = settle(contexts.join(F.broadcast(harmless), "term", "left_anti"))
 
     def disclosure(together: Column) -> Column:
         information = F.log(total / F.col("with_entity"))
         return F.try_divide(information + F.log(together / F.col("with_term")), information)
 
-    mentions = counts.where("entity IS NOT NULL")
+    mentions = contexts.where("entity IS NOT NULL")
     group = F.bit_xor(F.xxhash64("context")).alias("group")
     entities = settle(mentions.groupBy("entity").agg(F.sum("documents").alias("with_entity"), group))
     groups = lookup(mentions, entities, ["entity"], "inner").select("context", "group", "with_entity").distinct()
-    with_term = counts.where("context IS NULL").selectExpr("term", "documents AS with_term")
-    terms = lookup(counts.where("context IS NOT NULL AND term IS NOT NULL"), with_term, ["term"], "inner")
+    terms = lookup(contexts.where("term IS NOT NULL"), suspects, ["term"], "inner")
     # No pair meets more often than its rarer side occurs. What falls short even then need not be counted.
     at_most = disclosure(F.least("with_entity", "with_term"))
     pairs = terms.join(groups, "context").where(at_most >= policy.threshold)

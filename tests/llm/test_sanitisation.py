@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from recordflow.llm.identifiers import IDENTIFIER_HINT, find_identifiers
 from recordflow.llm.sanitisation import Policy, disclosures, sanitise
 from tests.llm.corpus import by_id, documents, prose, with_words
-from tests.support import assert_rows
+from tests.support import assert_rows, frames_written, shuffles, without_broadcasts
 
 
 def plain_identifiers(text):
@@ -133,5 +133,36 @@ def test_a_broader_term_stands_in_unless_it_discloses_as_much(spark, broadcast_t
     assert_rows(sanitise(documents(spark, texts), policy, broadcast_terms), enumerate(expected), "doc_id", "sanitised")
 
 
+@pytest.mark.parametrize("letters", [100, 300])
+def test_common_words_are_not_shuffled_for_each_document(spark, letters):
+    body = " ".join(f"word{n}" for n in range(200))
+    # The addresses are made up for the test.
+    texts = [f"{body} p{n}@mail.example" for n in range(letters)] + [body] * (300 - letters)
+    with without_broadcasts(spark), frames_written() as written:
+        sanitise(documents(spark, texts))
+        assert sum(rows for frame in written for _, rows in shuffles(frame)) < 20 * letters
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.95])
+def test_copies_and_missing_texts_count_as_documents(spark, threshold):
+    # The names and addresses are made up for the test.
+    texts = ["the falconer f@mail.example"] * 20 + ["the falconer of elmby f@mail.example"] * 9 + ["falconer"]
+    texts += ["oakham g@mail.example"] * 2 + ["oakham", "h@mail.example"] + ["the news of elmby", None, ""] * 30
+    revealing = set(revealing_words([text or "" for text in texts], Policy(threshold)))
+    assert revealing == ({"falconer", "oakham"} if threshold < 0.95 else {"falconer"})
+    result = sanitise(documents(spark, [(7, text) for text in texts]), Policy(threshold)).collect()
+    assert len(result) == len(texts)
+    for row in result:
+        marked = [row.text[span.start : span.end] for span in row.spans if span.kind == "term"]
+        assert marked == [word for word in (row.text or "").split() if word in revealing]
+
+
+def test_no_term_is_revealing_if_all_or_no_documents_hold_the_entity(spark):
+    # The address is made up for the test.
+    everywhere = sanitise(documents(spark, ["ask a@mail.example", "ask a@mail.example now"]))
+    assert_rows(everywhere, [("ask [EMAIL]",), ("ask [EMAIL] now",)], "sanitised")
+    assert_rows(sanitise(documents(spark, ["ask", None])), [("ask",), (None,)], "sanitised")
+
+
 def test_an_empty_table(spark):
     assert_rows(sanitise(documents(spark, [])), [])
