@@ -1,13 +1,17 @@
 """Checking downloads, and storing recorded ones. All bodies are made up, many of them corrupted on purpose."""
 
 import struct
+from contextlib import nullcontext
+from hashlib import sha1
 from pathlib import Path
 
+import pytest
+
 from recordflow.functions.images import inspect_image
 from recordflow.plans.images import asset_download_queue, asset_download_store, image_validate
 from recordflow.sources.store import Store
 from tests.pictures import gif, jpeg, png, webp
-from tests.support import assert_rows, tuples, write_tables
+from tests.support import after, assert_rows, shuffles, splitting_hot_keys, tuples, without_broadcasts, write_tables
 
 WHOLE = [
     ("gif", gif()),
@@ -60,3 +64,38 @@ def test_only_whole_recorded_images_are_stored_and_the_others_asked_for_again(sp
 def test_the_whole_queue_is_attempted(spark, sample_dir):
     queue = tuples(asset_download_queue(spark, sample_dir), "asset_path")
     assert_rows(asset_download_store(spark, sample_dir), queue, "asset_path")
+
+
+def _path(listing, url):
+    return f"{listing}/{sha1(url.encode()).hexdigest()}"
+
+
+@pytest.mark.parametrize("settings", [nullcontext, splitting_hot_keys])
+def test_the_queue_shuffles_records_and_registry_but_not_each_image(spark, tmp_path, settings):
+    records = [{"listing_id": f"L{n}", "asset_urls": [f"{n}-{place}" for place in range(20)]} for n in range(50)]
+    records += [{"listing_id": "promoted", "asset_urls": ["logo"]}] * 100
+    registry = [{"listing_id": f"L{n}", "asset_no": 1, "asset_path": _path(f"L{n}", f"{n}-0")} for n in range(50)]
+    folder = write_tables(tmp_path, listing_records=records, listing_asset=registry)
+    with settings(spark), without_broadcasts(spark):
+        queue = asset_download_queue(spark, folder)
+        assert sum(rows for _, rows in shuffles(queue)) < 1.2 * (len(records) + len(registry))
+        assert len(queue.collect()) == 50 * 19 + 1
+
+
+@pytest.mark.parametrize("settings", [nullcontext, splitting_hot_keys])
+def test_the_queue_on_odd_rows(spark, tmp_path, settings):
+    records = [{"record_id": 1, "listing_id": "A", "received_at": after(days=1), "asset_urls": ["x", "kept"]}] * 2
+    records += [{"listing_id": "A", "asset_urls": urls} for urls in ([None, "", "x", "x"], [], None, [None])]
+    records += [{"listing_id": listing, "asset_urls": ["kept", "y"]} for listing in [None, "", "B", *["hot"] * 60]]
+    paths = [("A", _path("A", "kept")), ("A", None), ("gone", _path("A", "x")), ("hot", _path("hot", "y"))]
+    paths += [("B", _path("B", "kept"))] * 60
+    registry = [{"listing_id": listing, "asset_no": n, "asset_path": path} for n, (listing, path) in enumerate(paths)]
+    missing = [("A", "x", 2, 3, 2), ("A", "", 1, 3, 1), ("", "kept", 1, 8, 0), ("", "y", 1, 8, 1), ("B", "y", 1, 9, 1)]
+    missing += [("hot", "kept", 60, 10, 0)]
+    stored = [("A", "kept", 1, 1, 1), ("B", "kept", 1, 9, 0), ("hot", "y", 60, 10, 1)]
+    cases = [(records, registry, missing), (records, [], missing + stored), ([], registry, [])]
+    for number, (records, registry, expected) in enumerate(cases):
+        folder = write_tables(tmp_path / str(number), listing_records=records, listing_asset=registry)
+        with settings(spark):
+            queue = asset_download_queue(spark, folder)
+            assert_rows(queue, expected, "listing_id", "asset_url", "sightings", "record_id", "asset_pos")
